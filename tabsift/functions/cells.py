@@ -38,13 +38,15 @@ def text_cells(names: Sequence[str]) -> Column:
 
 def trimmed(cell: Column) -> Column:
     """The cell as text without its padding; null becomes the empty string."""
-    return F.btrim(F.coalesce(cell.cast("string"), F.lit("")), F.lit(PADDING))
+    text = cell.cast("string")
+    return F.when(_is_bare(text), text).otherwise(F.coalesce(F.btrim(text, F.lit(PADDING)), F.lit("")))
 
 
-def finite(number: Column) -> Column:
-    """The double itself, or null if it is NaN or infinite."""
-    # x % inf is x for finite x and NaN otherwise; unlike a comparison, it evaluates x only once.
-    return F.nanvl(number % math.inf, F.lit(None))
+def non_blank(cell: Column) -> Column:
+    """The trimmed cell, or null if it is blank."""
+    text = cell.cast("string")
+    stripped = F.btrim(text, F.lit(PADDING))
+    return F.when(_is_bare(text), text).when(stripped != "", stripped)
 
 
 def parse_number(text: Column) -> Column:
@@ -52,15 +54,17 @@ def parse_number(text: Column) -> Column:
 
     Decimal and hexadecimal forms count, with an optional sign and ``d`` or ``f`` suffix.
     """
-    # A failed cast is slow. Padding, signs, the point and digits all sort before ':'; words do not.
-    return finite(F.when((text != "") & (text < ":"), text.try_cast("double")))
+    return _finite(_text_as_double(text))
 
 
 def number_in(rows: DataFrame, name: str) -> Column:
-    """The finite number in a column of any type, or null. Typed numbers skip the text parser."""
-    if isinstance(rows.schema[name].dataType, NumericType):
-        return finite(column(name).cast("double"))
-    return parse_number(column(name).cast("string"))
+    """The finite number in a column of any type, or null."""
+    return _finite(_as_double(rows, name))
+
+
+def has_number_in(rows: DataFrame, name: str) -> Column:
+    """A filter for the rows in which `number_in` is not null."""
+    return F.abs(_as_double(rows, name)) < math.inf
 
 
 def scaled(number: Column, low: Column | float, high: Column | float) -> Column:
@@ -78,3 +82,23 @@ def split_line(line: Column) -> Column:
 def month_of(moment: Column | str) -> Column:
     """The calendar month of a date or timestamp as ``YYYY-MM``."""
     return F.date_format(F.to_date(moment), "yyyy-MM")
+
+
+def _as_double(rows: DataFrame, name: str) -> Column:
+    if isinstance(rows.schema[name].dataType, NumericType):
+        return column(name).cast("double")
+    return _text_as_double(column(name).cast("string"))
+
+
+def _text_as_double(text: Column) -> Column:
+    # A failed cast is slow. Padding, signs, the point and digits all sort before ':'; words do not.
+    return F.when((text != "") & (text < ":"), text.try_cast("double"))
+
+
+def _finite(number: Column) -> Column:
+    return F.when(F.abs(number) < math.inf, number)
+
+
+def _is_bare(text: Column) -> Column:
+    """Neither empty nor padded. Most cells are, and looking at both ends is far cheaper than trimming."""
+    return (text >= "!") & (F.substring(text, -1, 1) >= "!")

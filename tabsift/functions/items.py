@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tabsift.functions.cells import text_cells, trimmed
+from tabsift.functions.arrays import computed_array
+from tabsift.functions.cells import column, non_blank
 
 # The text form of results: an item reads column_value, and an itemset reads item;item.
 NAME_SEPARATOR = "_"
@@ -19,21 +21,24 @@ def as_itemset(entries: Column) -> Column:
     return F.sort_array(F.array_distinct(F.array_compact(F.coalesce(entries, F.array()))))
 
 
-def cell_items(names: Column, cells: Column, separator: str = NAME_SEPARATOR) -> Column:
-    """One ``name_value`` item per non-blank cell. Cells beyond the last name give none."""
-    values = F.transform(cells, lambda cell: trimmed(cell))
-    items = F.zip_with(names, values, lambda name, value: F.when(value != "", F.concat(name, F.lit(separator), value)))
-    return as_itemset(items)
+def cell_items(names: Column, cells: Column) -> Column:
+    """One ``name_value`` item per non-blank cell of an array. Cells beyond the last name give none."""
+    return as_itemset(F.zip_with(names, cells, lambda name, cell: F.concat(name, F.lit(NAME_SEPARATOR), non_blank(cell))))
 
 
-def column_items(columns: Sequence[str], separator: str = NAME_SEPARATOR) -> Column:
-    """The items of a table row: one per non-blank cell of ``columns``."""
-    return cell_items(F.lit(list(columns)), text_cells(columns), separator)
+def column_items(columns: Sequence[str], separator: str = NAME_SEPARATOR, names: Sequence[str] | None = None) -> Column:
+    """The items of a table row: one per non-blank cell of ``columns``, under their own or the given ``names``."""
+    sources = sorted(zip([name + separator for name in names or columns], columns))
+    texts = [F.coalesce(F.concat(F.lit(prefix), non_blank(column(name))), F.lit("")) for prefix, name in sources]
+    items = F.array_remove(computed_array(texts), "")
+    # Unless one prefix continues another, the order of the prefixes makes the items sorted and distinct.
+    may_overlap = any(later.startswith(earlier) for (earlier, _), (later, _) in pairwise(sources))
+    return as_itemset(items) if may_overlap else items
 
 
 def list_items(entries: Column) -> Column:
     """The items of a ready-made basket: its distinct trimmed entries, without the blank ones."""
-    return as_itemset(F.array_remove(F.transform(entries, lambda entry: trimmed(entry)), ""))
+    return as_itemset(F.transform(entries, non_blank))
 
 
 def has_item_of(items: Column | str, columns: Sequence[str]) -> Column:

@@ -9,20 +9,20 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabsift.functions.cells import cell_columns, column, number_in, text_cells, trimmed
+from tabsift.functions.arrays import computed_array
+from tabsift.functions.cells import cell_columns, column, has_number_in, number_in, text_cells, trimmed
 
 
 def trim_cells(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Trim ``columns`` in place and add ``n_changed``, the number of cells that were null or padded."""
     names = cell_columns(rows, columns)
-    clean = rows.withColumn("_raw", text_cells(names)).withColumns({name: trimmed(column(name)) for name in names})
-    changes = [(~column(name).eqNullSafe(F.col("_raw")[place])).cast("int") for place, name in enumerate(names)]
-    return clean.withColumn("n_changed", sum(changes)).drop("_raw")
+    changed = F.filter(text_cells(names), lambda cell: ~cell.eqNullSafe(trimmed(cell)))
+    return rows.withColumns({name: trimmed(column(name)) for name in names} | {"n_changed": F.size(changed)})
 
 
 def complete_rows(rows: DataFrame, numeric: Sequence[str]) -> DataFrame:
     """The rows that have a finite number in each of the ``numeric`` columns."""
-    return rows.where(reduce(and_, [number_in(rows, name).isNotNull() for name in numeric], F.lit(True)))
+    return rows.where(reduce(and_, [has_number_in(rows, name) for name in numeric], F.lit(True)))
 
 
 def to_cells(rows: DataFrame, columns: Sequence[str] | None = None, keep: Sequence[str] = ()) -> DataFrame:
@@ -33,8 +33,8 @@ def to_cells(rows: DataFrame, columns: Sequence[str] | None = None, keep: Sequen
 
 def to_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per cell that is a finite number: ``col_index`` from 0, and its ``value``."""
-    numbers = F.array(*[number_in(rows, name) for name in cell_columns(rows, columns)])
-    return rows.select(F.posexplode(numbers).alias("col_index", "value")).where(F.col("value").isNotNull())
+    numbers = rows.select(computed_array(number_in(rows, name) for name in cell_columns(rows, columns)).alias("all"))
+    return numbers.select(F.posexplode_outer("all").alias("col_index", "value")).where(F.col("value").isNotNull())
 
 
 def require_free_names(rows: DataFrame, names: Sequence[str]) -> None:

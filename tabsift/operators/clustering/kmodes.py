@@ -12,6 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabsift.functions.arrays import constant
 from tabsift.functions.cells import cell_columns, text_cells, trimmed
 from tabsift.operators.cleaning import require_free_names
 from tabsift.operators.clustering.centers import nearest
@@ -46,7 +47,7 @@ def fit_kmodes(
     check_settings(k, max_iter)
     require_free_names(rows, ["cluster", "mismatches"])
     names = cell_columns(rows, columns)
-    with_forms = rows.withColumn(_FORM, F.transform(text_cells(names), lambda cell: trimmed(cell)))
+    with_forms = rows.withColumn(_FORM, F.transform(text_cells(names), trimmed))
     forms = with_forms.select(_FORM).persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
         centers, modes = [], []
@@ -100,4 +101,4 @@ def _mismatches(center: Column) -> Column:
 
 
 def _literal(forms: Sequence[Form]) -> Column:
-    return F.lit([list(form) for form in forms]).cast("array<array<string>>")
+    return constant(forms, "array<array<string>>")

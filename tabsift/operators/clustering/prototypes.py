@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tabsift.functions.arrays import computed_array, constant
 from tabsift.operators.clustering.centers import COORDINATES_SCHEMA, DISTANCES, Centers, with_nearest
 from tabsift.operators.clustering.kmeans import load_centers
 from tabsift.operators.encoding import Encoding
@@ -44,7 +45,7 @@ class Prototypes:
 
     def id_at(self, place: Column | str) -> Column:
         """The id of the prototype at a place from 0, such as the number of a center that started there."""
-        return F.get(F.lit(self.ids).cast("array<bigint>"), place)
+        return F.get(constant(self.ids, "array<bigint>"), place)
 
     def coordinates(self) -> DataFrame:
         """The prototypes as center coordinates, numbered from 0."""
@@ -64,7 +65,7 @@ class Prototypes:
         Ties go to the lowest id. Both are null for a row that lacks one of its numbers.
         """
         if len(self.examples) * len(self.encoding.columns) <= _MAX_EXPRESSION_TERMS:
-            labelled = with_nearest(encoded.withColumn(DISTANCES, F.array(*map(_squared_distance, self.examples))))
+            labelled = with_nearest(encoded.withColumn(DISTANCES, computed_array(map(_squared_distance, self.examples))))
         else:
             labelled = self.centers().assign(encoded)
         return labelled.withColumn("cluster", self.id_at("cluster"))

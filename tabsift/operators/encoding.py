@@ -9,6 +9,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tabsift.functions.arrays import computed_array, constant
 from tabsift.functions.cells import cell_columns, column, number_in, scaled, trimmed
 from tabsift.operators.cleaning import complete_rows
 from tabsift.operators.lookup import ROW_OVERHEAD_BYTES, SizedTable
@@ -85,8 +86,8 @@ class Encoding:
             slots.append(F.coalesce(slot, F.lit(NO_SLOT)))
         return joined.select(
             *map(column, rows.columns),
-            F.array(*numbers).cast("array<double>").alias(NUMBERS),
-            F.array(*slots).cast("array<bigint>").alias(HOT),
+            computed_array(numbers).cast("array<double>").alias(NUMBERS),
+            computed_array(slots).cast("array<bigint>").alias(HOT),
             F.lit(1.0).alias(WEIGHT),
             F.lit(0).cast("bigint").alias(GROUP),
         )
@@ -121,23 +122,21 @@ class Encoding:
         """The slot of each row's level, and the rows with whatever join that takes."""
         level = trimmed(column(spec.name))
         if spec.index in self._inline_levels:
-            pairs = self._inline_levels[spec.index]
-            levels, slots = F.lit([row.level for row in pairs]), F.lit([row.slot for row in pairs])
-            return rows, F.try_element_at(F.map_from_arrays(levels.cast("array<string>"), slots), level)
+            return rows, F.try_element_at(constant(self._inline_levels[spec.index], "map<string, bigint>"), level)
         slot = f"_slot_{spec.index}"
         own = self.levels.where(F.col("col_index") == spec.index).select("level", "slot").toDF("_level", slot)
         dictionary = SizedTable(own, spec.n_slots, spec.level_bytes)
         return dictionary.join_to(rows.withColumn("_level", level), ["_level"], "left"), F.col(slot)
 
     @cached_property
-    def _inline_levels(self) -> dict[int, list[Row]]:
-        """The levels of the columns with a short dictionary, commonest first."""
+    def _inline_levels(self) -> dict[int, dict[str, int]]:
+        """The slots of the columns with a short dictionary, commonest level first."""
         limit = min(_INLINE_BYTES, broadcast_limit(self.levels.sparkSession))
-        inline = {spec.index: [] for spec in self.categorical if spec.level_bytes <= limit}
+        inline = {spec.index: {} for spec in self.categorical if spec.level_bytes <= limit}
         if inline:
             fetched = self.levels.where(F.col("col_index").isin(list(inline))).collect()
             for row in sorted(fetched, key=lambda row: -row.n_rows):
-                inline[row.col_index].append(row)
+                inline[row.col_index][row.level] = row.slot
         return inline
 
 
@@ -161,11 +160,12 @@ class EncodedTable(Points):
             F.struct(slot.alias("slot"), feature.alias("feature"), value.alias("slot_value"))
             for slot, feature, value in numbers + levels
         ]
-        return self.rows.select(*keep, F.inline(F.array(*slots))).where(F.col("slot_value") != 0)
+        listed = self.rows.select(*keep, computed_array(slots).alias("_slots"))
+        return listed.select(*keep, F.inline_outer("_slots")).where(F.col("slot_value") != 0)
 
     def moments(self) -> DataFrame:
         """``mean`` and population ``variance`` of every slot. Those of levels follow from their counts."""
-        numbers = self.rows.select(F.posexplode(NUMBERS).alias("dim", "value")).groupBy("dim")
+        numbers = self.rows.select(F.posexplode_outer(NUMBERS).alias("dim", "value")).groupBy("dim")
         measured = numbers.agg(F.avg("value").alias("mean"), F.var_pop("value").alias("variance"))
         n_set, n_rows = F.col("n_rows"), F.lit(max(self.encoding.n_rows, 1))
         # One row per numeric column is broadcast.
@@ -246,16 +246,15 @@ def encode_readably(rows: DataFrame, encoding: Encoding, keep: Sequence[str]) ->
 
 def _tally(rows: DataFrame, names: Sequence[str], as_levels: dict[int, bool]) -> DataFrame:
     """One scan that counts the levels of some columns and ranges the others, whose ``level`` is null."""
-    cells = [
-        F.struct(
-            F.lit(place).alias("col_index"),
-            (F.coalesce(column(names[place]).cast("string"), F.lit("")) if is_level else F.lit(None).cast("string")).alias("text"),
-            (F.lit(None).cast("double") if is_level else number_in(rows, names[place])).alias("number"),
-        )
-        for place, is_level in as_levels.items()
-    ]
-    level = F.when(F.col("text").isNotNull(), trimmed(F.col("text")))
-    grouped = rows.select(F.inline(F.array(*cells))).groupBy("col_index", level.alias("level"))
+    no_level, no_number = F.lit(None).cast("string"), F.lit(None).cast("double")
+
+    def cell(place: int) -> Column:
+        name = names[place]
+        level, number = (trimmed(column(name)), no_number) if as_levels[place] else (no_level, number_in(rows, name))
+        return F.struct(F.lit(place).alias("col_index"), level.alias("level"), number.alias("number"))
+
+    cells = rows.select(computed_array(map(cell, as_levels)).alias("cells")).select(F.inline_outer("cells"))
+    grouped = cells.groupBy("col_index", "level")
     return checkpoint(
         grouped.agg(
             F.count("*").alias("n_rows"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tabsift.functions.items import as_itemset, subsets
 from tabsift.operators.lookup import SizedTable
 from tabsift.operators.mining.baskets import Baskets
+from tabsift.workspace import checkpoint
 
 # Baskets are cut down to the list's items if these are few enough to be written into the plan.
 _MAX_VOCABULARY = 10_000
@@ -92,8 +93,9 @@ def pattern_totals(baskets: Baskets, patterns: ItemsetList, record: str, party:
     """
     records = baskets.only(patterns.vocabulary).merged([record, party, amount]).rows
     sums = [F.sum("weight").alias("weight"), F.sum(amount).alias(amount)]
-    per_party = Baskets(records.groupBy(party, "items").agg(*sums), baskets.max_items)
-    matched = patterns.matches(per_party).groupBy("pattern_id", party).agg(*sums)
+    per_party = Baskets(checkpoint(records.groupBy(party, "items").agg(*sums)), baskets.max_items)
+    held = SizedTable.measure(patterns.matches(per_party.merged()).select("items", "pattern_id"))
+    matched = held.join_to(per_party.rows, ["items"]).groupBy("pattern_id", party).agg(*sums)
     with_unmatched = matched.unionByName(patterns.table.rows.select("pattern_id"), allowMissingColumns=True)
     return with_unmatched.groupBy("pattern_id").agg(
         F.coalesce(F.sum("weight"), F.lit(0)).alias("frequency"),

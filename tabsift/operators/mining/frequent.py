@@ -51,9 +51,7 @@ def frequent_itemsets(
         singles, pruned = _prune_table(baskets, items.withColumn("n_rows", totals.scalar()).where(is_frequent))
 
     if baskets.is_short:
-        listed = pruned.merged([*by, "n_rows"]).rows.withColumn("items", F.explode(subsets(F.col("items"))))
-        counted = listed.where(F.size("items") > 0).groupBy(*by, "n_rows", "items")
-        found = counted.agg(F.sum("weight").alias("frequency")).where(is_frequent)
+        found = _count_subsets(pruned, by).where(is_frequent)
     else:
         found = grow_itemsets(pruned.rows, singles, lambda level: level.where(is_frequent))
 
@@ -83,6 +81,13 @@ def format_itemsets(itemsets: DataFrame) -> DataFrame:
     return itemsets.withColumn("items", itemset_text("items")).withColumnRenamed("items", "itemset")
 
 
+def _count_subsets(pruned: Baskets, by: Sequence[str]) -> DataFrame:
+    """The frequency of every non-empty subset of the distinct baskets."""
+    distinct = pruned.merged([*by, "n_rows"]).rows
+    listed = distinct.withColumn("items", F.explode(subsets(F.col("items")))).where(F.size("items") > 0)
+    return listed.groupBy(*by, "n_rows", "items").agg(F.sum("weight").alias("frequency"))
+
+
 def _prune_table(baskets: Baskets, frequent: DataFrame) -> tuple[DataFrame, Baskets]:
     """The frequent items as itemsets, and the baskets cut down to them.
 

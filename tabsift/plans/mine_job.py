@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabsift.functions.cells import text_cells
-from tabsift.functions.items import NAME_SEPARATOR, cell_items, itemset_text
+from tabsift.functions.items import NAME_SEPARATOR, column_items, itemset_text
 from tabsift.operators.clustering.kmeans import DEFAULT_K, DEFAULT_MAX_ITER
 from tabsift.operators.mining.baskets import item_baskets, table_baskets
 from tabsift.operators.mining.frequent import DEFAULT_MIN_SUPPORT, format_itemsets, frequent_itemsets
@@ -42,7 +41,7 @@ def mine_csv(
     """
     path = result_path(spark, output_dir, ITEMSETS, input_path)
     dataset = read_csv(spark, input_path, dialect)
-    items = cell_items(F.lit(list(dataset.names)), text_cells(dataset.rows.columns))
+    items = column_items(dataset.rows.columns, names=dataset.names)
     baskets = item_baskets(dataset.rows, items, max_items=len(dataset.names))
     itemsets = checkpoint(frequent_itemsets(baskets, min_support))
     write_itemsets(itemsets, path)

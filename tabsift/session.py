@@ -16,6 +16,11 @@ _DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM does not compile longer methods, so wide tables run faster with split code.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Cleaning text costs far more than reading it, so small inputs are worth splitting too.
+    "spark.sql.files.openCostInBytes": "131072",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Iterative jobs run the same few plans many times.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

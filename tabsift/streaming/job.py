@@ -11,8 +11,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Repeats may come arbitrarily late, so the ids seen are never forgotten and would outgrow the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class StreamJob(ABC):
@@ -81,15 +87,12 @@ def first_deliveries(stream: DataFrame, key: Sequence[str]) -> DataFrame:
 
 @contextmanager
 def _disk_backed_state(spark: SparkSession) -> Iterator[None]:
-    """Queries started within keep their state in RocksDB, unless the session names a store itself.
-
-    Repeats may come arbitrarily late, so the ids seen are never forgotten and outgrow the heap.
-    """
-    if spark.conf.get(_STATE_STORE_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB_STORE)
+    """Queries started within keep their state in RocksDB. What the session sets itself takes precedence."""
+    added = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in added:
+        spark.conf.set(name, _STATE_SETTINGS[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        for name in added:
+            spark.conf.unset(name)
