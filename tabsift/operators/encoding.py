@@ -164,12 +164,16 @@ class EncodedTable(Points):
         return listed.select(*keep, F.inline_outer("_slots")).where(F.col("slot_value") != 0)
 
     def moments(self) -> DataFrame:
-        """``mean`` and population ``variance`` of every slot. Those of levels follow from their counts."""
+        """``mean`` and population ``variance`` of every slot, if there are rows.
+
+        Those of the levels follow from their counts; only the numbers take a scan.
+        """
         numbers = self.rows.select(F.posexplode_outer(NUMBERS).alias("dim", "value")).groupBy("dim")
         measured = numbers.agg(F.avg("value").alias("mean"), F.var_pop("value").alias("variance"))
         n_set, n_rows = F.col("n_rows"), F.lit(max(self.encoding.n_rows, 1))
         # One row per numeric column is broadcast.
-        return self.encoding.slots().join(F.broadcast(measured), "dim", "left").select(
+        slots = self.encoding.slots().join(F.broadcast(measured), "dim", "left")
+        return slots.dropna(how="all", subset=["mean", "n_rows"]).select(
             "slot",
             "feature",
             "dim",

@@ -39,8 +39,7 @@ def frequent_itemsets(
     Returns the ``by`` columns, ``items``, ``frequency`` and the group's ``n_rows``, in which empty
     baskets count. ``include_empty`` adds the empty itemset, so that every group has a row.
     """
-    if not 0 < min_support <= 1:
-        raise ValueError(f"min_support must be above 0 and at most 1, not {min_support}")
+    check_support(min_support)
     is_frequent = F.col("frequency") >= F.greatest(F.ceil(F.col("n_rows") * float(min_support)), F.lit(min_count))
     counts = checkpoint(baskets.item_counts(by))
     totals = counts.where(F.col("item").isNull()).select(*by, F.col("frequency").alias("n_rows"))
@@ -81,6 +80,12 @@ def format_itemsets(itemsets: DataFrame) -> DataFrame:
     return itemsets.withColumn("items", itemset_text("items")).withColumnRenamed("items", "itemset")
 
 
+def check_support(min_support: float) -> None:
+    """Reject a support that is not a share of the rows."""
+    if not 0 < min_support <= 1:
+        raise ValueError(f"min_support must be above 0 and at most 1, not {min_support}")
+
+
 def _count_subsets(pruned: Baskets, by: Sequence[str]) -> DataFrame:
     """The frequency of every non-empty subset of the distinct baskets."""
     distinct = pruned.merged([*by, "n_rows"]).rows

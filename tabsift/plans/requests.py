@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tabsift.operators.clustering.kmeans import DEFAULT_K, DEFAULT_MAX_ITER, check_settings
-from tabsift.operators.mining.frequent import DEFAULT_MIN_SUPPORT
+from tabsift.operators.mining.frequent import DEFAULT_MIN_SUPPORT, check_support
 from tabsift.plans.cluster_job import NoRowsError, TooWideError, cluster_dataset
 from tabsift.plans.mine_job import mine_datasets, write_itemsets
 from tabsift.sources.csv_files import CsvTable, write_csv
@@ -77,11 +77,13 @@ def serve_clustering_requests(
         figures = (result.encoding.n_rows, result.encoding.width, result.model.wssse)
         return _Outcome("ok", figures, partial(write_csv, result.rows))
 
+    def cluster_all(datasets: Sequence[str]) -> dict[str, _Outcome]:
+        tables = archive.tables(datasets)
+        return dict(zip(tables, _concurrently(spark, cluster, tables.values())))
+
     check_settings(k, max_iter)
     spark, pending = requests.sparkSession, _pending(requests, "cluster")
-    tables = archive.tables(_datasets(pending))
-    outcomes = dict(zip(tables, _concurrently(spark, cluster, tables.values())))
-    answers = _deliver(spark, pending, outcomes, CLUSTERING_RESULT, output_dir)
+    answers = _deliver(spark, pending, _work_on(_datasets(pending), cluster_all), CLUSTERING_RESULT, output_dir)
     schema = "request_id bigint, status string, result_name string, n_rows bigint, n_slots bigint, wssse double"
     return local_table(spark, answers, schema)
 
@@ -94,8 +96,10 @@ def serve_mining_requests(
     An ``ok`` answer has the ``result_path`` under ``output_dir``, ``n_rows``, ``n_itemsets`` and ``is_current``,
     which is false if a later request has taken over that path.
     """
+    check_support(min_support)
     spark, pending = requests.sparkSession, _pending(requests, "mine")
-    answers = _deliver(spark, pending, _mine(archive, _datasets(pending), min_support), MINING_RESULT, output_dir)
+    outcomes = _work_on(_datasets(pending), lambda datasets: _mine_all(archive.only(datasets), min_support))
+    answers = _deliver(spark, pending, outcomes, MINING_RESULT, output_dir)
     owners = {answer[2]: answer[0] for answer in answers if answer[1] == "ok"}
     marked = [(*answer, owners[answer[2]] == answer[0]) if answer[1] == "ok" else answer for answer in answers]
     schema = "request_id bigint, status string, result_path string, n_rows bigint, n_itemsets bigint, is_current boolean"
@@ -111,24 +115,27 @@ def _datasets(requests: Iterable[Row]) -> list[str]:
     return sorted({request.dataset_path for request in requests})
 
 
-def _mine(archive: LineArchive, datasets: Sequence[str], min_support: float) -> dict[str, _Outcome]:
-    """Mine all ``datasets`` in shared scans. If that fails, each gets a try of its own."""
+def _work_on(datasets: Sequence[str], work: Callable[[Sequence[str]], dict[str, _Outcome]]) -> dict[str, _Outcome]:
+    """Do ``work`` for all datasets in shared scans. If that fails, each dataset gets a try of its own."""
     try:
-        chosen = archive.only(datasets)
-        itemsets = mine_datasets(chosen, min_support, include_empty=True)
-        counts = itemsets.groupBy("dataset_path").agg(F.max("n_rows"), F.count_if(F.size("items") > 0)).collect()
-        present = [row.dataset_path for row in chosen.headers.rows.collect()]
+        return work(datasets) if datasets else {}
     except Exception:
-        logger.exception("Could not mine %s", datasets)
-        if len(datasets) == 1:
-            return {datasets[0]: _FAILED}
-        return {name: outcome for each in datasets for name, outcome in _mine(archive, [each], min_support).items()}
+        logger.exception("Could not process the datasets %s", datasets)
+    if len(datasets) == 1:
+        return {datasets[0]: _FAILED}
+    return {name: outcome for dataset in datasets for name, outcome in _work_on([dataset], work).items()}
+
+
+def _mine_all(archive: LineArchive, min_support: float) -> dict[str, _Outcome]:
+    itemsets, has_items = mine_datasets(archive, min_support, include_empty=True), F.size("items") > 0
+    counts = itemsets.groupBy("dataset_path").agg(F.max("n_rows"), F.count_if(has_items)).collect()
     figures = {dataset: (n_rows, n_itemsets) for dataset, n_rows, n_itemsets in counts}
-    found = itemsets.where(F.size("items") > 0)
-    return {
-        name: _Outcome("ok", figures.get(name, (0, 0)), partial(write_itemsets, found.where(F.col("dataset_path") == name)))
-        for name in present
-    }
+
+    def outcome(dataset: str) -> _Outcome:
+        own = itemsets.where(has_items & (F.col("dataset_path") == dataset))
+        return _Outcome("ok", figures.get(dataset, (0, 0)), partial(write_itemsets, own))
+
+    return {row.dataset_path: outcome(row.dataset_path) for row in archive.headers.rows.collect()}
 
 
 def _deliver(

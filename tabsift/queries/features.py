@@ -88,7 +88,8 @@ ENCODE_NEW_ROWS_SQL = f"""
     WITH {sql.SEGMENTS}, updates AS (SELECT DISTINCT * FROM member_updates)
     SELECT row_id AS update_id,
            {", ".join(f"max(value) FILTER (feature = '{name}') AS {name}" for name in MEMBER_NUMBERS)},
-           coalesce(string_agg(feature, ';' ORDER BY slot) FILTER (level IS NOT NULL AND value = 1), '') AS hot_slots,
+           coalesce(string_agg(feature, ';' ORDER BY list_position({list(MEMBER_CELLS)}, col_name))
+                        FILTER (level IS NOT NULL AND value = 1), '') AS hot_slots,
            ({len(MEMBER_CATEGORIES)} - count(*) FILTER (level IS NOT NULL AND value = 1))::INTEGER AS n_unseen
     FROM ({sql.dense(sql.cells_of("updates", "update_id", MEMBER_CELLS))}) JOIN slots USING (feature)
     GROUP BY row_id"""

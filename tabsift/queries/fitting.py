@@ -97,8 +97,9 @@ KMEANS_COST_TRACE_SQL = f"""
         SELECT iteration, row_id, persona_id, sum((v.value - c.value) ** 2) AS sq_distance
         FROM member_vectors v JOIN centers c USING (feature) GROUP BY iteration, row_id, persona_id
         QUALIFY row_number() OVER (PARTITION BY iteration, row_id ORDER BY round(sq_distance, 12), persona_id) = 1)
-    SELECT iteration, sum(sq_distance) AS wssse, count(*) FILTER (persona_id <> earlier) AS n_moved
+    SELECT iteration, coalesce(sum(sq_distance), 0) AS wssse, count(*) FILTER (persona_id <> earlier) AS n_moved
     FROM (SELECT *, lag(persona_id) OVER (PARTITION BY row_id ORDER BY iteration) AS earlier FROM labels)
+    RIGHT JOIN (SELECT DISTINCT iteration FROM centers) USING (iteration)
     GROUP BY iteration"""
 
 

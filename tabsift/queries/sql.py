@@ -42,7 +42,7 @@ def dense(cells: str) -> str:
     """Cells as rows of (row_id, feature, value) over all of ``slots``, zeros included."""
     return f"""
         SELECT row_id, feature, CASE WHEN level IS NULL THEN {_SCALED} ELSE (cell = level)::DOUBLE END AS value
-        FROM ({cells}) JOIN slots USING (col_index)"""
+        FROM ({cells}) JOIN slots USING (col_name)"""
 
 
 def nearest(vectors: str, centers: str = "persona_vectors") -> str:
@@ -131,10 +131,12 @@ ENCODING = f"""
 
 # The complete members and the personas as dense vectors, and each member's nearest persona as segments.
 SEGMENTS = f"""
-    cells AS (
-        SELECT * REPLACE (CASE WHEN col_name IN {MEMBER_NUMBERS} THEN number END AS number)
-        FROM ({complete(cells_of("members", "member_id", MEMBER_CELLS))})),
-    {ENCODING},
+    cells AS ({complete(cells_of("members", "member_id", MEMBER_CELLS))}),
+    slots AS (
+        SELECT col_name, col_name AS feature, NULL::VARCHAR AS level, min(number) AS low, max(number) AS high
+        FROM (SELECT unnest({list(MEMBER_NUMBERS)}) AS col_name) LEFT JOIN cells USING (col_name) GROUP BY col_name
+        UNION SELECT col_name, col_name || '=' || cell, cell, NULL, NULL
+        FROM cells WHERE col_name NOT IN {MEMBER_NUMBERS}),
     member_vectors AS MATERIALIZED ({dense("SELECT * FROM cells")}),
     persona_vectors AS MATERIALIZED (
         SELECT row_id AS persona_id, feature, value FROM ({dense(cells_of("personas", "persona_id", MEMBER_CELLS))})),

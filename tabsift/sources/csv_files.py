@@ -26,6 +26,9 @@ _FORMAT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Left to itself, the parser takes U+0000 next to a quote for an escape sign and drops it.
+_READ_FORMAT = _FORMAT | {"charToEscapeQuoteEscaping": '"'}
+
 # Spark gives null and the empty string the same partition folder; this name keeps them apart.
 _EMPTY_FOLDER = "__EMPTY__"
 
@@ -65,7 +68,7 @@ def parse_lines(lines: DataFrame, header: str, dialect: str = "plain") -> CsvTab
     else:
         names = next(csv.reader([header])) or [""]
         schema = ", ".join(f"c{place} string" for place in range(len(names)))
-        fields = data.where(trimmed(line) != "").select(F.from_csv(line, schema, _FORMAT).alias("fields"))
+        fields = data.where(trimmed(line) != "").select(F.from_csv(line, schema, _READ_FORMAT).alias("fields"))
         cells = [F.nullif(F.col(f"fields.c{place}"), F.lit("")) for place in range(len(names))]
     return CsvTable(tuple(names), fields.select(*[cell.alias(f"c{place}") for place, cell in enumerate(cells)]))
 
@@ -106,7 +109,7 @@ def read_result(spark: SparkSession, path: str, schema: str, multi_line: bool =
 
     ``multi_line`` is needed if cells may hold line breaks. Each file is then read by one task.
     """
-    reader = spark.read.options(**_FORMAT).schema(schema)
+    reader = spark.read.options(**_READ_FORMAT).schema(schema)
     return reader.csv(literal_path(path), header=True, multiLine=multi_line)
 
 

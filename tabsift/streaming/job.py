@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -20,6 +21,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_start_lock = threading.Lock()
+
 
 class StreamJob(ABC):
     """A job that lives in ``folder``. Starting it on the same folder again resumes where it stopped."""
@@ -32,7 +35,7 @@ class StreamJob(ABC):
         """Process ``stream`` every ``interval``, such as ``"1 minute"``, or else once, up to its present end."""
         writer = self._writer(stream).option("checkpointLocation", f"{self._folder}/progress")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with _disk_backed_state(stream.sparkSession):
+        with _start_lock, _disk_backed_state(stream.sparkSession):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

@@ -33,7 +33,8 @@ def shared_folder(spark: SparkSession) -> str:
         current = context.getCheckpointDir()
         if current and (not configured or is_inside(spark, current, configured)):
             return current
-        context.setCheckpointDir(configured or _temporary_folder(context.master))
+        folder = configured or _temporary_folder(context.master)
+        context.setCheckpointDir(folder)
         return context.getCheckpointDir()
 
 

@@ -1,9 +1,12 @@
 """Every query whose result is fixed returns what the SQL statement beside it returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import duckdb
 import pytest
 
 from tabsift.queries import deliveries, features, fitting, itemsets, jobs, patterns, profiles, segments, streams
+from tabsift.session import BROADCAST_SETTING
 from tests.support import assert_same_rows, plan_of
 
 TABLES = (
@@ -41,10 +44,15 @@ SIZE_SENSITIVE = (
     "top_variance_dims",
 )
 
+CASES = [
+    *[(name, tables, "broadcast") for name in QUERIES for tables in ("small", "odd", "empty")],
+    *[(name, "odd", "distributed") for name in SIZE_SENSITIVE],
+]
+
 
-def check(spark, name, data_dir):
+def compare(spark, name, data_dir):
     query, statement = QUERIES[name]
-    with duckdb.connect() as database:
+    with duckdb.connect(config={"threads": 2}) as database:
         for table in TABLES:
             database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
         expected = database.sql(statement)
@@ -55,12 +63,20 @@ def check(spark, name, data_dir):
         assert node not in plan_of(result)
 
 
-@pytest.mark.parametrize("tables", ["small", "odd", "empty"])
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql(spark, data_dirs, name, tables):
-    check(spark, name, data_dirs[tables])
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dirs):
+    """Starts the selected cases side by side, since a query on small tables leaves most cores idle."""
+    sessions = {"broadcast": spark, "distributed": spark.newSession()}
+    sessions["distributed"].conf.set(BROADCAST_SETTING, "0")
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(5)
+    yield {
+        (name, tables, size): pool.submit(compare, sessions[size], name, data_dirs[tables])
+        for name, tables, size in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", SIZE_SENSITIVE)
-def test_result_is_the_same_when_nothing_may_be_broadcast(spark, data_dirs, nothing_is_small, name):
-    check(spark, name, data_dirs["odd"])
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query_matches_its_sql(comparisons, case):
+    comparisons[case].result()
