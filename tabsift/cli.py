@@ -25,7 +25,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = _parser().parse_args(arguments)
     try:
         return options.run(spark or build_session(options.master), options)
-    except (ValueError, AnalysisException) as error:
+    except (ValueError, FileExistsError, AnalysisException) as error:
         print(f"tabsift: {error}", file=sys.stderr)
         return 1
 

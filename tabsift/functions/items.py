@@ -23,7 +23,8 @@ def as_itemset(entries: Column) -> Column:
 
 def cell_items(names: Column, cells: Column) -> Column:
     """One ``name_value`` item per non-blank cell of an array. Cells beyond the last name give none."""
-    return as_itemset(F.zip_with(names, cells, lambda name, cell: F.concat(name, F.lit(NAME_SEPARATOR), non_blank(cell))))
+    items = F.zip_with(names, cells, lambda name, cell: F.concat(name, F.lit(NAME_SEPARATOR), non_blank(cell)))
+    return as_itemset(items)
 
 
 def column_items(columns: Sequence[str], separator: str = NAME_SEPARATOR, names: Sequence[str] | None = None) -> Column:

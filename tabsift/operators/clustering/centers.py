@@ -88,7 +88,8 @@ def nearest(distances: Column) -> Column:
 
 def with_nearest(rows: DataFrame) -> DataFrame:
     """Replace `DISTANCES` by the nearest ``cluster`` and its ``sq_distance``."""
-    return rows.withColumns({"cluster": nearest(F.col(DISTANCES)), "sq_distance": F.array_min(DISTANCES)}).drop(DISTANCES)
+    labels = {"cluster": nearest(F.col(DISTANCES)), "sq_distance": F.array_min(DISTANCES)}
+    return rows.withColumns(labels).drop(DISTANCES)
 
 
 def cluster_totals(labelled: DataFrame, space: Space, *further: Column) -> DataFrame:
@@ -118,7 +119,8 @@ def mean_coordinates(totals: DataFrame, space: Space, k: int, without_rows: Cent
     key, is_size, n_clusters = [GROUP, "cluster"], F.col("dim") == SIZE_DIM, space.n_groups * k
     size_rows = totals.where(is_size).select(*key, F.col("total").alias("size"))
     sizes = SizedTable(size_rows, n_clusters, n_clusters * ROW_OVERHEAD_BYTES)
-    means = sizes.join_to(totals.where(~is_size), key).select(*key, "dim", (F.col("total") / F.col("size")).alias("value"))
+    mean = F.col("total") / F.col("size")
+    means = sizes.join_to(totals.where(~is_size), key).select(*key, "dim", mean.alias("value"))
     if without_rows is None:
         return means
     unmoved = sizes.join_to(without_rows.coordinates(), key, "left").where(F.col("size").isNull())

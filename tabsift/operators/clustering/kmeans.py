@@ -27,8 +27,10 @@ DEFAULT_K = 5
 DEFAULT_MAX_ITER = 20
 DEFAULT_SEED = 42
 
-# A fit ends once an iteration moves at most this share of every group's rows to another cluster.
+# A fit ends once an iteration has moved at most this share of every group's rows to another cluster,
+# provided that the next would lower the cost by no more than the second share.
 DEFAULT_TOLERANCE = 0.005
+_NEGLIGIBLE_GAIN = 0.001
 
 _BYTES_PER_COORDINATE = 8
 
@@ -131,7 +133,8 @@ class _Fit:
     history: list[tuple[float, int]] = field(default_factory=list)
 
     def advance(self, tolerance: float) -> None:
-        has_settled = self.previous is not None and self.step.moved_share <= tolerance
+        gains_little = self.step.wssse_at_means >= (1 - _NEGLIGIBLE_GAIN) * self.step.wssse
+        has_settled = self.previous is not None and self.step.moved_share <= tolerance and gains_little
         self.is_done = has_settled or self.step.is_exact or not self.iterations_left
         if not self.is_done:
             self.previous, self.centers = self.centers, self.step.means

@@ -53,7 +53,7 @@ class Prototypes:
         for place, example in enumerate(self.examples):
             rows += [(0, place, dim, value) for dim, value in enumerate(example[NUMBERS])]
             rows += [(0, place, offset + slot, 1.0) for slot in example[HOT] if slot != NO_SLOT]
-        return local_table(self.encoding.levels.sparkSession, rows, COORDINATES_SCHEMA)
+        return local_table(self.encoding.spark, rows, COORDINATES_SCHEMA)
 
     def centers(self) -> Centers:
         """The prototypes as starting centers for k-means."""
@@ -65,7 +65,8 @@ class Prototypes:
         Ties go to the lowest id. Both are null for a row that lacks one of its numbers.
         """
         if len(self.examples) * len(self.encoding.columns) <= _MAX_EXPRESSION_TERMS:
-            labelled = with_nearest(encoded.withColumn(DISTANCES, computed_array(map(_squared_distance, self.examples))))
+            distances = computed_array(map(_squared_distance, self.examples))
+            labelled = with_nearest(encoded.withColumn(DISTANCES, distances))
         else:
             labelled = self.centers().assign(encoded)
         return labelled.withColumn("cluster", self.id_at("cluster"))

@@ -8,9 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabsift.functions.cells import number_in, text_cells, trimmed
-from tabsift.operators.clustering.centers import DISTANCES, cluster_scatter, cluster_totals, mean_coordinates, total_square
+from tabsift.operators.clustering.centers import (
+    DISTANCES,
+    cluster_scatter,
+    cluster_totals,
+    mean_coordinates,
+    total_square,
+)
 from tabsift.operators.clustering.kmeans import DEFAULT_SEED, load_centers
-from tabsift.operators.lookup import SizedTable
+from tabsift.operators.lookup import SizedTable, join_growing
 from tabsift.operators.points import GROUP, HOT, NUMBERS, WEIGHT, Space
 from tabsift.operators.ranking import top_per_group
 from tabsift.sources.tables import local_table
@@ -71,13 +77,12 @@ def silhouette(labelled: DataFrame, space: Space, clusters: Sequence[int]) -> Da
     sizes, variances = (F.lit(list(part)) for part in zip(*[shapes.get(each, (0.0, 0.0)) for each in range(k)]))
 
     means = load_centers(mean_coordinates(totals, space, k), space, k)
-    spread = means.with_distances(rows).select("cluster", F.zip_with(DISTANCES, variances, lambda a, b: a + b).alias("to"))
+    to_clusters = F.zip_with(DISTANCES, variances, lambda to_mean, variance: to_mean + variance)
+    spread = means.with_distances(rows).select("cluster", to_clusters.alias("to"))
     size = F.get(sizes, "cluster")
-    compared = spread.select(
-        "cluster",
-        F.try_divide(F.get("to", "cluster") * size, size - 1).alias("own"),
-        F.array_min(F.filter("to", lambda _, other: (other != F.col("cluster")) & (F.get(sizes, other) > 0))).alias("next"),
-    )
+    to_own = F.try_divide(F.get("to", "cluster") * size, size - 1)
+    to_others = F.filter("to", lambda _, other: (other != F.col("cluster")) & (F.get(sizes, other) > 0))
+    compared = spread.select("cluster", to_own.alias("own"), F.array_min(to_others).alias("next"))
     score = F.coalesce(F.try_divide(F.col("next") - F.col("own"), F.greatest("own", "next")), F.lit(0.0))
     scores = compared.groupBy("cluster").agg(F.count("*").alias("n_rows"), F.sum(score).alias("total")).collect()
     overall = sum(row.total for row in scores) / max(sum(row.n_rows for row in scores), 1)
@@ -119,7 +124,7 @@ def fact_totals(facts: DataFrame, labelled: DataFrame, key: str, category: str,
     per_key = facts.groupBy(key, trimmed(F.col(category)).alias(category)).agg(
         F.count("*").alias("n_facts"), F.sum(amount).alias("total")
     )
-    return per_key.join(labelled.select(key, "cluster"), key, "left").groupBy("cluster", category).agg(
+    return join_growing(per_key, labelled.select(key, "cluster"), key).groupBy("cluster", category).agg(
         F.sum("n_facts").alias("n_facts"),
         F.count(key).alias("n_keys"),
         F.coalesce(F.sum("total"), F.lit(0)).alias("total"),
@@ -128,9 +133,8 @@ def fact_totals(facts: DataFrame, labelled: DataFrame, key: str, category: str,
 
 def cluster_migration(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     """How many keys of ``after`` went ``from_cluster`` ``to_cluster``; either is null without a label."""
-    moves = after.select(key, F.col("cluster").alias("to_cluster")).join(
-        before.select(key, F.col("cluster").alias("from_cluster")), key, "left"
-    )
+    origins = before.select(key, F.col("cluster").alias("from_cluster"))
+    moves = join_growing(after.select(key, F.col("cluster").alias("to_cluster")), origins, key)
     return moves.groupBy("from_cluster", "to_cluster").agg(F.count("*").alias("n_rows"))
 
 

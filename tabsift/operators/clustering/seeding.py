@@ -67,9 +67,9 @@ def fill_vacancies(rows: DataFrame, centers: Centers, clusters: DataFrame) -> Da
     strays = labelled.where(F.col("sq_distance") > NEGLIGIBLE_DISTANCE).withColumn("bucket", bucket)
     farthest = greatest_per_key(strays, [GROUP, "bucket"], ["sq_distance", NUMBERS, HOT])
     ranked = top_per_group(farthest, [GROUP], [F.desc("sq_distance"), "bucket"], centers.k, "place")
-    moved = SizedTable.measure(
-        ranked.select(GROUP, F.try_element_at("vacant", "place").alias("cluster"), NUMBERS, HOT).dropna(subset="cluster")
-    )
-    kept = moved.join_to(centers.coordinates(), [GROUP, "cluster"], "left").where(F.col(HOT).isNull()).drop(NUMBERS, HOT)
+    placed = ranked.select(GROUP, F.try_element_at("vacant", "place").alias("cluster"), NUMBERS, HOT)
+    moved = SizedTable.measure(placed.dropna(subset="cluster"))
+    marked = moved.join_to(centers.coordinates(), [GROUP, "cluster"], "left")
+    kept = marked.where(F.col(HOT).isNull()).drop(NUMBERS, HOT)
     fresh = moved.rows.select(GROUP, "cluster", entries(centers.space)).where(F.col("dim") != SIZE_DIM)
     return kept.unionByName(fresh)

@@ -37,7 +37,8 @@ def describe_centers(coordinates: DataFrame, encoding: Encoding) -> DataFrame:
 def describe_model(model: KMeansModel, encoding: Encoding) -> DataFrame:
     """One row per ``cluster``: its scaled numbers under their column names, ``n_rows`` and ``wssse``."""
     numbers = model.centers.coordinates().where(F.col("dim") < len(encoding.numeric))
-    values = numbers.groupBy("cluster").agg(F.map_from_entries(F.collect_list(F.struct("dim", "value"))).alias("values"))
+    by_dim = F.map_from_entries(F.collect_list(F.struct("dim", "value")))
+    values = numbers.groupBy("cluster").agg(by_dim.alias("values"))
     named = [F.col("values")[dim].alias(spec.name) for dim, spec in enumerate(encoding.numeric)]
     return model.clusters().join(values, "cluster", "left").select("cluster", *named, "n_rows", "wssse")
 

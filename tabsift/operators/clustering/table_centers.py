@@ -56,7 +56,8 @@ class TableCenters(Centers):
             return F.when(head.isNull(), float("inf")).otherwise(F.aggregate(gaps, over_slots, lambda a, b: a + b))
 
         joined = self._heads.join_to(overlaps.join_to(rows, [GROUP, HOT], "left"), [GROUP], "left")
-        return joined.withColumn(DISTANCES, F.transform(F.lit(list(range(self.k))), distance)).drop("_heads", "_changes")
+        distances = F.transform(F.lit(list(range(self.k))), distance)
+        return joined.withColumn(DISTANCES, distances).drop("_heads", "_changes")
 
     def in_order(self) -> Centers:
         place = F.row_number().over(Window.partitionBy(GROUP).orderBy("numbers", "cluster")) - 1
@@ -121,9 +122,10 @@ class JoinScanner(Scanner):
             F.bool_or(is_spread & (F.col("n_clusters") < centers.k)),
         ).first()
         means = mean_coordinates(totals, self._space, centers.k, without_rows=centers)
+        n_rows = F.round("total").cast("bigint").alias("n_rows")
         return Step(
             means=TableCenters(means, self._space, centers.k),
-            clusters=lambda: clusters.select(GROUP, "cluster", F.round("total").cast("bigint").alias("n_rows"), "wssse"),
+            clusters=lambda: clusters.select(GROUP, "cluster", n_rows, "wssse"),
             wssse=wssse or 0.0,
             wssse_at_means=scatter or 0.0,
             n_moved=round(n_moved or 0),

@@ -5,29 +5,32 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from dataclasses import astuple, dataclass, replace
 from functools import cached_property
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tabsift.functions.arrays import computed_array, constant
-from tabsift.functions.cells import cell_columns, column, number_in, scaled, trimmed
+from tabsift.functions.cells import cell_columns, column, number_in, parse_number, scaled, text_cells, trimmed
 from tabsift.operators.cleaning import complete_rows
 from tabsift.operators.lookup import ROW_OVERHEAD_BYTES, SizedTable
 from tabsift.operators.points import GROUP, GROUP_SIZE, HOT, NO_SLOT, NUMBERS, WEIGHT, Points, Space
 from tabsift.operators.profiling import feature_name, indicator_variance
 from tabsift.operators.ranking import number_rows
 from tabsift.session import broadcast_limit
-from tabsift.sources.paths import literal_path
-from tabsift.sources.tables import local_table
+from tabsift.sources.tables import local_table, read_parquet, write_parquet
 from tabsift.workspace import checkpoint
 
 # A dictionary up to this size, about 200 short levels, is searched in place instead of joined.
 _INLINE_BYTES = 16 * 1024
 
+_PEEK_ROWS = 500
+
 _COLUMNS_SCHEMA = (
     "index int, name string, is_numeric boolean, first_slot bigint, n_slots bigint,"
     " low double, high double, level_bytes bigint, n_rows bigint"
 )
+_LEVELS_SCHEMA = "col_index int, level string, n_rows bigint, slot bigint"
 
 
 @dataclass(frozen=True)
@@ -56,6 +59,10 @@ class Encoding:
     levels: DataFrame
     n_rows: int
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.levels.sparkSession
+
     @property
     def numeric(self) -> list[ColumnEncoding]:
         return [spec for spec in self.columns if spec.is_numeric]
@@ -98,7 +105,7 @@ class Encoding:
         name = F.get(F.lit([spec.name for spec in self.columns]), "col_index")
         levels = self.levels.select("slot", feature_name(name, F.col("level")), F.col("slot") + len(numbers), "n_rows")
         schema = "slot bigint, feature string, dim bigint, n_rows bigint"
-        return local_table(self.levels.sparkSession, numbers, schema).union(levels)
+        return local_table(self.spark, numbers, schema).union(levels)
 
     def renamed(self, names: Sequence[str]) -> Encoding:
         """The same encoding for columns called ``names``."""
@@ -107,16 +114,15 @@ class Encoding:
     def save(self, folder: str) -> None:
         """Store the encoding as two Parquet tables, in place of an earlier one."""
         columns = [(*astuple(spec), self.n_rows) for spec in self.columns]
-        table = local_table(self.levels.sparkSession, columns, _COLUMNS_SCHEMA)
-        table.write.parquet(f"{folder}/columns", mode="overwrite")
-        self.levels.write.parquet(f"{folder}/levels", mode="overwrite")
+        write_parquet(local_table(self.spark, columns, _COLUMNS_SCHEMA), f"{folder}/columns")
+        write_parquet(self.levels, f"{folder}/levels")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Encoding:
         """Read an encoding stored by `save`."""
-        stored = sorted(spark.read.schema(_COLUMNS_SCHEMA).parquet(literal_path(f"{folder}/columns")).collect())
+        stored = sorted(read_parquet(spark, _COLUMNS_SCHEMA, f"{folder}/columns").collect())
         columns = tuple(ColumnEncoding(*row[:-1]) for row in stored)
-        return cls(columns, spark.read.parquet(literal_path(f"{folder}/levels")), stored[0].n_rows)
+        return cls(columns, read_parquet(spark, _LEVELS_SCHEMA, f"{folder}/levels"), stored[0].n_rows)
 
     def _look_up(self, rows: DataFrame, spec: ColumnEncoding) -> tuple[DataFrame, Column]:
         """The slot of each row's level, and the rows with whatever join that takes."""
@@ -131,7 +137,7 @@ class Encoding:
     @cached_property
     def _inline_levels(self) -> dict[int, dict[str, int]]:
         """The slots of the columns with a short dictionary, commonest level first."""
-        limit = min(_INLINE_BYTES, broadcast_limit(self.levels.sparkSession))
+        limit = min(_INLINE_BYTES, broadcast_limit(self.spark))
         inline = {spec.index: {} for spec in self.categorical if spec.level_bytes <= limit}
         if inline:
             fetched = self.levels.where(F.col("col_index").isin(list(inline))).collect()
@@ -142,10 +148,21 @@ class Encoding:
 
 @dataclass(frozen=True)
 class EncodedTable(Points):
-    """A table's rows under the encoding that was learned from them."""
+    """The rows of ``source`` under the encoding that was learned from them."""
 
+    source: DataFrame
     encoding: Encoding
 
+    @property
+    def own_columns(self) -> list[Column]:
+        """The columns that the rows had before they were encoded."""
+        return list(map(column, self.source.columns))
+
+    def sample(self, fraction: float, seed: int) -> Points:
+        """A random share of the rows; the others are not even encoded."""
+        drawn = self.encoding.apply(self.source.sample(fraction, seed=seed))
+        return Points(drawn.withColumn(GROUP_SIZE, F.lit(self.encoding.n_rows * fraction)), self.space)
+
     def slot_values(self, keep: Sequence[str]) -> DataFrame:
         """One row per row and slot that is not 0: the ``keep`` columns, ``slot``, ``feature`` and ``slot_value``."""
         numbers = [
@@ -182,40 +199,46 @@ class EncodedTable(Points):
         )
 
 
-def learn_encoding(rows: DataFrame, columns: Sequence[str] | None = None, categorical: Collection[str] = ()) -> Encoding:
+def learn_encoding(
+    rows: DataFrame, columns: Sequence[str] | None = None, categorical: Collection[str] | None = None
+) -> Encoding:
     """Learn how to encode ``columns``, by default all.
 
     A column is numeric if all its cells are finite numbers, unless it is listed in ``categorical``.
-    One scan is enough if all categorical columns are listed; otherwise a second counts their levels.
+    One scan counts the levels of the columns known to be categorical and ranges the others. A second
+    is needed only if one of those others turns out to hold a non-number.
     """
     names = cell_columns(rows, columns)
-    tally = _tally(rows, names, {place: name in categorical for place, name in enumerate(names)})
+    known = _plainly_categorical(rows, names) if categorical is None else categorical
+    tally = _tally(rows, names, {place: name in known for place, name in enumerate(names)})
     summaries = _summarise(tally)
-    if inferred := {place: True for place, row in summaries.items() if row.n_numbers < row.n_rows and not row.n_levels}:
-        second = _tally(rows, names, inferred)
+    if missed := [place for place, row in summaries.items() if row.n_numbers < row.n_rows and not row.n_levels]:
+        second = _tally(rows, names, dict.fromkeys(missed, True))
         tally, summaries = tally.union(second), summaries | _summarise(second)
 
     specs, first_slot = [], 0
     for place, name in enumerate(names):
-        row = summaries.get(place, Row(n_levels=0, level_bytes=0, low=None, high=None))
-        is_numeric = not row.n_levels and name not in categorical
+        row = summaries.get(place, Row(n_levels=0, low=0.0, high=0.0, level_bytes=0))
+        is_numeric = not row.n_levels and name not in known
         n_slots = 1 if is_numeric else row.n_levels
-        specs.append(
-            ColumnEncoding(place, name, is_numeric, first_slot, n_slots, row.low or 0.0, row.high or 0.0, row.level_bytes)
-        )
+        specs.append(ColumnEncoding(place, name, is_numeric, first_slot, n_slots, row.low, row.high, row.level_bytes))
         first_slot += n_slots
     return Encoding(tuple(specs), _number_levels(tally, specs), summaries[0].n_rows if summaries else 0)
 
 
-def encode_table(rows: DataFrame, columns: Sequence[str] | None = None, categorical: Collection[str] = ()) -> EncodedTable:
+def encode_table(
+    rows: DataFrame, columns: Sequence[str] | None = None, categorical: Collection[str] | None = None
+) -> EncodedTable:
     """Learn an encoding from ``rows`` and apply it to them."""
     encoding = learn_encoding(rows, columns, categorical)
-    return EncodedTable(encoding.apply(rows).withColumn(GROUP_SIZE, F.lit(encoding.n_rows)), encoding.space, encoding)
+    encoded = encoding.apply(rows).withColumn(GROUP_SIZE, F.lit(encoding.n_rows))
+    return EncodedTable(encoded, encoding.space, rows, encoding)
 
 
 def encode_complete_rows(rows: DataFrame, columns: Sequence[str], categorical: Collection[str] = ()) -> EncodedTable:
     """Encode the rows that have a finite number in each of ``columns`` that is not ``categorical``."""
-    return encode_table(complete_rows(rows, [name for name in columns if name not in categorical]), columns, categorical)
+    numeric = [name for name in columns if name not in categorical]
+    return encode_table(complete_rows(rows, numeric), columns, categorical)
 
 
 def minmax_scale(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -248,6 +271,12 @@ def encode_readably(rows: DataFrame, encoding: Encoding, keep: Sequence[str]) ->
     )
 
 
+def _plainly_categorical(rows: DataFrame, names: Sequence[str]) -> set[str]:
+    """The columns that show a non-number in the very first rows. This saves a scan and changes no result."""
+    is_text = F.transform(text_cells(names), lambda cell: parse_number(cell).isNull())
+    return {name for (flags,) in rows.select(is_text).take(_PEEK_ROWS) for name in compress(names, flags)}
+
+
 def _tally(rows: DataFrame, names: Sequence[str], as_levels: dict[int, bool]) -> DataFrame:
     """One scan that counts the levels of some columns and ranges the others, whose ``level`` is null."""
     no_level, no_number = F.lit(None).cast("string"), F.lit(None).cast("double")
@@ -276,9 +305,9 @@ def _summarise(tally: DataFrame) -> dict[int, Row]:
         F.min("low").alias("low"),
         F.max("high").alias("high"),
         F.count("level").alias("n_levels"),
-        F.coalesce(F.sum(F.octet_length("level") + ROW_OVERHEAD_BYTES), F.lit(0)).alias("level_bytes"),
+        F.sum(F.octet_length("level") + ROW_OVERHEAD_BYTES).alias("level_bytes"),
     )
-    return {row.col_index: row for row in summaries.collect()}
+    return {row.col_index: row for row in summaries.fillna(0).collect()}
 
 
 def _number_levels(tally: DataFrame, specs: Sequence[ColumnEncoding]) -> DataFrame:

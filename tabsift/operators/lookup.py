@@ -68,6 +68,14 @@ class SizedTable:
         return _join(salted_facts, salted_table.hint("merge"), [*on, _SALT], how).drop(_SALT)
 
 
+def join_growing(facts: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Left join by shuffle, for pre-aggregated ``facts`` and a ``table`` that grows with the data.
+
+    Left to itself, Spark would broadcast the table whenever its compressed files look small.
+    """
+    return facts.join(table.hint("merge"), key, "left")
+
+
 def _join(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     renamed = {key: f"_lookup_{key}" for key in on}
     condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
@@ -87,4 +95,4 @@ def _hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
 
 def _salted(rows: DataFrame, on: Sequence[str], hot_keys: DataFrame, salt: Column) -> DataFrame:
     counted = rows.withColumn(_KEY_HASH, F.xxhash64(*on)).join(F.broadcast(hot_keys), _KEY_HASH, "left")
-    return counted.withColumn(_N_SALTS, F.coalesce(_N_SALTS, F.lit(1))).withColumn(_SALT, salt).drop(_KEY_HASH, _N_SALTS)
+    return counted.fillna(1, _N_SALTS).withColumn(_SALT, salt).drop(_KEY_HASH, _N_SALTS)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tabsift.functions.cells import cell_columns, column, number_in
 from tabsift.functions.items import NAME_SEPARATOR, column_items, list_items
 from tabsift.operators.cleaning import to_numbers
+from tabsift.operators.lookup import join_growing
 from tabsift.operators.ranking import exact_quantiles
 from tabsift.workspace import checkpoint
 
@@ -94,7 +95,7 @@ def joined_baskets(
     Equal facts of a key are counted before the join, so a very common key reaches it as a few rows.
     """
     counted = facts.groupBy(key, *map(column, fact_columns)).agg(F.count("*").alias("_weight"))
-    joined = counted.join(dimension.select(key, *map(column, dimension_columns), *keep), key, "left")
+    joined = join_growing(counted, dimension.select(key, *map(column, dimension_columns), *keep), key)
     return _counted_baskets(joined, [*fact_columns, *dimension_columns], keep, NAME_SEPARATOR)
 
 

@@ -19,7 +19,7 @@ def contrast_itemsets(baskets: Baskets, is_target: Column, min_support: float =
     Growth is the ratio of the two shares, and null for an itemset that the rest never holds.
     """
     target, rest = baskets.where(is_target), baskets.where(~is_target.eqNullSafe(True))
-    frequent = frequent_itemsets(target, min_support).withColumnsRenamed({"items": "wanted", "frequency": "target_frequency"})
+    frequent = frequent_itemsets(target, min_support).toDF("wanted", "target_frequency", "n_rows")
     counted = ItemsetList(frequent).with_frequencies(rest_frequency=rest)
     growth = F.try_divide(F.col("target_frequency") / F.col("n_rows"), F.col("rest_frequency") / max(rest.count(), 1))
     return counted.select(F.col("wanted").alias("items"), "target_frequency", "rest_frequency", growth.alias("growth"))

@@ -10,12 +10,13 @@ import math
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabsift.functions.cells import cell_columns, column
 from tabsift.functions.items import itemset_text, subsets
 from tabsift.operators.lookup import SizedTable
-from tabsift.operators.mining.baskets import Baskets
+from tabsift.operators.mining.baskets import Baskets, table_baskets
 from tabsift.operators.mining.levelwise import grow_itemsets
 from tabsift.sources.tables import local_table
 from tabsift.workspace import checkpoint
@@ -59,19 +60,22 @@ def frequent_itemsets(
 
 
 def approx_frequent_itemsets(
-    baskets: Baskets, min_support: float = DEFAULT_MIN_SUPPORT, error: float = 0.01, seed: int = 42
+    rows: DataFrame,
+    columns: Sequence[str] | None = None,
+    min_support: float = DEFAULT_MIN_SUPPORT,
+    error: float = 0.01,
+    seed: int = 42,
 ) -> DataFrame:
-    """``items`` and ``approx_support`` of the itemsets that are frequent in a random sample.
+    """``items`` and ``approx_support`` of the itemsets that are frequent in a random sample of a table.
 
     Hoeffding's bound sizes the sample so that every support is within ``error`` of the true one. That
-    size does not depend on the table; a table below it is mined exactly. So are merged baskets.
+    size does not depend on the table; a table below it is mined exactly.
     """
-    if not baskets.is_short:
-        needed = math.log(2 / _MISS_CHANCE) / (2 * error**2)
-        n_rows, heaviest = baskets.rows.agg(F.count("*"), F.max("weight")).first()
-        if n_rows > needed and heaviest == 1:
-            baskets = replace(baskets, rows=checkpoint(baskets.rows.sample(needed / n_rows, seed=seed)))
-    found = frequent_itemsets(baskets, min_support)
+    names, n_rows = cell_columns(rows, columns), rows.count()
+    needed = math.log(2 / _MISS_CHANCE) / (2 * error**2)
+    if n_rows > needed:
+        rows = checkpoint(rows.select(*map(column, names)).sample(needed / n_rows, seed=seed).hint("rebalance"))
+    found = frequent_itemsets(table_baskets(rows, names), min_support)
     return found.select("items", (F.col("frequency") / F.col("n_rows")).alias("approx_support"))
 
 

@@ -81,15 +81,15 @@ def _count(blocks: DataFrame, candidates: DataFrame, n_bytes: float) -> DataFram
     """Count all candidates: in one pass if they may be broadcast, otherwise in one pass per slice of them."""
     n_slices = math.ceil(n_bytes / max(broadcast_limit(blocks.sparkSession), _MIN_SLICE_BYTES))
     slice_of = F.pmod(F.xxhash64("group", "items"), n_slices)
-    return reduce(DataFrame.union, [_count_slice(blocks, candidates.where(slice_of == each)) for each in range(n_slices)])
+    counted = [_count_slice(blocks, candidates.where(slice_of == each)) for each in range(n_slices)]
+    return reduce(DataFrame.union, counted)
 
 
 def _count_slice(blocks: DataFrame, candidates: DataFrame) -> DataFrame:
     shared = blocks.sparkSession.sparkContext.broadcast(candidates.toArrow().sort_by("group"))
+    schema = f"{candidates.schema.toDDL()}, frequency bigint"
     try:
-        partial = blocks.mapInArrow(
-            lambda batches: bitmaps.count_candidates(batches, shared.value), f"{candidates.schema.toDDL()}, frequency bigint"
-        )
+        partial = blocks.mapInArrow(lambda batches: bitmaps.count_candidates(batches, shared.value), schema)
         return checkpoint(partial.groupBy(*candidates.columns).agg(F.sum("frequency").alias("frequency")))
     finally:
         shared.destroy()

@@ -195,13 +195,11 @@ def column_profile(rows: DataFrame, columns: Sequence[str] | None = None, min_su
 
 def category_drift(known: DataFrame, arrived: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each level's count and share among ``known`` and ``arrived`` rows, and whether it is new, absent or shared."""
-    sides = [to_cells(rows, columns).withColumn("is_known", F.lit(side)) for rows, side in ((known, True), (arrived, False))]
-    counts = checkpoint(
-        sides[0]
-        .unionByName(sides[1])
-        .groupBy("col_index", "cell")
-        .agg(F.count_if("is_known").alias("n_known"), F.count_if(~F.col("is_known")).alias("n_arrived"))
-    )
+    is_known = F.col("is_known")
+    known_cells = to_cells(known, columns).withColumn("is_known", F.lit(True))
+    cells = known_cells.union(to_cells(arrived, columns).withColumn("is_known", F.lit(False)))
+    sides = [F.count_if(is_known).alias("n_known"), F.count_if(~is_known).alias("n_arrived")]
+    counts = checkpoint(cells.groupBy("col_index", "cell").agg(*sides))
     # Every row has exactly one cell in the first column.
     n_known, n_arrived = counts.where(F.col("col_index") == 0).agg(F.sum("n_known"), F.sum("n_arrived")).first()
     status = F.when(F.col("n_known") == 0, "new").when(F.col("n_arrived") == 0, "absent").otherwise("shared")

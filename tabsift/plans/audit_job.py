@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tabsift.functions.cells import split_line, trimmed
 from tabsift.sources.line_archive import LineArchive
+from tabsift.sources.tables import write_parquet
 
 # The table within an audit's output folder.
 QUARANTINE = "quarantine"
@@ -31,8 +32,8 @@ def audit_files(archive: LineArchive, output_dir: str) -> DataFrame:
     )
     judged = archive.headers.join_to(archive.lines, ["dataset_path"]).withColumn("reason", verdict)
 
-    faulty = judged.where(F.col("reason").isin(*_FAULTS)).select("line_id", "reason", "dataset_path", "file_name", "line_text")
-    faulty.write.parquet(f"{output_dir}/{QUARANTINE}", mode="overwrite")
+    faulty = judged.where(F.col("reason").isin(*_FAULTS)).drop("header", "names")
+    write_parquet(faulty, f"{output_dir}/{QUARANTINE}")
 
     return judged.groupBy("dataset_path", "file_name").agg(
         *[F.count_if(F.col("reason") == reason).alias(f"n_{reason}") for reason in ("header", *_FAULTS, "good")],

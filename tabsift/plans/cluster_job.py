@@ -119,4 +119,5 @@ def cluster_csv(
 def _cluster(table: EncodedTable, k: int, max_iter: int, seed: int) -> Clustering:
     model = fit_kmeans(table, k, max_iter, seed)
     axes = [axis.column for axis in plot_axes(table)]
-    return Clustering(model.centers.assign(table.rows).select(*table.own_columns, *axes, "cluster"), table.encoding, model)
+    labelled = model.centers.assign(table.rows).select(*table.own_columns, *axes, "cluster")
+    return Clustering(labelled, table.encoding, model)

@@ -33,7 +33,11 @@ def mine_table(
 
 
 def mine_csv(
-    spark: SparkSession, input_path: str, output_dir: str, min_support: float = DEFAULT_MIN_SUPPORT, dialect: str = "plain"
+    spark: SparkSession,
+    input_path: str,
+    output_dir: str,
+    min_support: float = DEFAULT_MIN_SUPPORT,
+    dialect: str = "plain",
 ) -> DataFrame:
     """Mine the CSV dataset at ``input_path`` and write ``output_dir/itemsets`` in place of an earlier result.
 
@@ -48,7 +52,9 @@ def mine_csv(
     return itemsets
 
 
-def mine_datasets(archive: LineArchive, min_support: float = DEFAULT_MIN_SUPPORT, include_empty: bool = False) -> DataFrame:
+def mine_datasets(
+    archive: LineArchive, min_support: float = DEFAULT_MIN_SUPPORT, include_empty: bool = False
+) -> DataFrame:
     """The frequent itemsets of each ``dataset_path``, under its own header and threshold, in shared scans."""
     baskets = item_baskets(archive.items(), F.col("items"), ["dataset_path"])
     return frequent_itemsets(baskets, min_support, ["dataset_path"], include_empty=include_empty)

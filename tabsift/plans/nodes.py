@@ -18,7 +18,7 @@ from tabsift.operators.mining.frequent import DEFAULT_MIN_SUPPORT, format_itemse
 from tabsift.operators.points import GROUP, GROUP_SIZE, HOT, NUMBERS, WEIGHT, Points, Space
 from tabsift.plans.mine_job import write_itemsets_per_group
 from tabsift.sources.csv_files import write_csv
-from tabsift.sources.paths import literal_path
+from tabsift.sources.tables import read_parquet, write_parquet
 from tabsift.workspace import checkpoint
 
 # The results within these jobs' output folders.
@@ -45,7 +45,12 @@ def cluster_each_node(
 
 
 def merge_node_clusters(
-    points: Points, node: str, output_dir: str, k: int = DEFAULT_K, max_iter: int = DEFAULT_MAX_ITER, seed: int = DEFAULT_SEED
+    points: Points,
+    node: str,
+    output_dir: str,
+    k: int = DEFAULT_K,
+    max_iter: int = DEFAULT_MAX_ITER,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Cluster each node, then cluster the nodes' clusters; adds ``local_cluster`` and ``global_cluster``.
 
@@ -55,9 +60,9 @@ def merge_node_clusters(
     grouped, nodes = split_into_groups(points, [node])
     local = fit_kmeans(grouped, k, max_iter, seed)
     summaries = nodes.join_to(_summaries(local), [GROUP]).select(node, "local_cluster", "n_rows", "center")
-    summaries.write.parquet(f"{output_dir}/{NODE_CENTERS}", mode="overwrite")
+    write_parquet(summaries, f"{output_dir}/{NODE_CENTERS}")
 
-    stored = points.rows.sparkSession.read.schema(summaries.schema).parquet(literal_path(f"{output_dir}/{NODE_CENTERS}"))
+    stored = read_parquet(points.rows.sparkSession, summaries.schema, f"{output_dir}/{NODE_CENTERS}")
     weighted = stored.withColumns(
         {
             NUMBERS: F.col("center"),
@@ -68,23 +73,25 @@ def merge_node_clusters(
         }
     )
     merged = fit_kmeans(Points(weighted, Space(points.space.n_dims)), k, max_iter, seed).centers
-    merged.coordinates().drop(GROUP).write.parquet(f"{output_dir}/{GLOBAL_CENTERS}", mode="overwrite")
+    write_parquet(merged.coordinates().drop(GROUP), f"{output_dir}/{GLOBAL_CENTERS}")
 
     mapping = merged.assign(weighted).select(node, "local_cluster", F.col("cluster").alias("global_cluster"))
     labelled = local.centers.assign(grouped.rows).withColumnRenamed("cluster", "local_cluster")
     return SizedTable.measure(mapping).join_to(labelled, [node, "local_cluster"], "left")
 
 
-def merge_node_itemsets(baskets: Baskets, node: str, output_dir: str, min_support: float = DEFAULT_MIN_SUPPORT) -> DataFrame:
+def merge_node_itemsets(
+    baskets: Baskets, node: str, output_dir: str, min_support: float = DEFAULT_MIN_SUPPORT
+) -> DataFrame:
     """Mine each node, then merge the local results into an exact global one.
 
     Writes one result per node under ``output_dir/node_itemsets`` and the merged one to
     ``output_dir/merged_itemsets``, and returns the latter.
     """
     local = checkpoint(frequent_itemsets(baskets, min_support, [node], include_empty=True))
-    is_empty = F.size("items") == 0
-    write_itemsets_per_group(local.where(~is_empty), local.where(is_empty).select(node), f"{output_dir}/{NODE_ITEMSETS}")
-    merged = checkpoint(format_itemsets(merge_local_itemsets(local.where(~is_empty), baskets, min_support)))
+    reported, nodes = local.where(F.size("items") > 0), local.where(F.size("items") == 0).select(node)
+    write_itemsets_per_group(reported, nodes, f"{output_dir}/{NODE_ITEMSETS}")
+    merged = checkpoint(format_itemsets(merge_local_itemsets(reported, baskets, min_support)))
     write_csv(merged, f"{output_dir}/{MERGED_ITEMSETS}")
     return merged
 

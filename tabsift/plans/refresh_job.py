@@ -39,7 +39,8 @@ class MinedTable:
         self._min_support = min_support
         newest = partial(greatest_per_key, keys=[key], order=versions.columns)
         self.rows = MergedTable(spark, f"{folder}/rows", self._base.schema.toNullable(), newest)
-        self.itemsets = SnapshotTable(spark, f"{folder}/itemsets", "items array<string>, frequency bigint, n_rows bigint")
+        schema = "items array<string>, frequency bigint, n_rows bigint"
+        self.itemsets = SnapshotTable(spark, f"{folder}/itemsets", schema)
 
     def refresh(self, updates: DataFrame) -> DataFrame:
         """Upsert ``updates``, replace the stored itemsets, and report how the itemsets changed.

@@ -102,7 +102,9 @@ def serve_mining_requests(
     answers = _deliver(spark, pending, outcomes, MINING_RESULT, output_dir)
     owners = {answer[2]: answer[0] for answer in answers if answer[1] == "ok"}
     marked = [(*answer, owners[answer[2]] == answer[0]) if answer[1] == "ok" else answer for answer in answers]
-    schema = "request_id bigint, status string, result_path string, n_rows bigint, n_itemsets bigint, is_current boolean"
+    schema = (
+        "request_id bigint, status string, result_path string, n_rows bigint, n_itemsets bigint, is_current boolean"
+    )
     return local_table(spark, marked, schema)
 
 
@@ -163,7 +165,7 @@ def _deliver(
 
     _concurrently(spark, write_last, claims)
     return [
-        (request_id, "ok", names[request_id], *outcome.figures) if outcome.status == "ok" else (request_id, outcome.status)
+        (request_id, outcome.status, names[request_id] if outcome.status == "ok" else None, *outcome.figures)
         for request_id, outcome in results.items()
     ]
 

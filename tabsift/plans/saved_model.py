@@ -12,7 +12,7 @@ from tabsift.operators.cleaning import complete_rows
 from tabsift.operators.clustering.centers import COORDINATES_SCHEMA, Centers
 from tabsift.operators.clustering.kmeans import load_centers
 from tabsift.operators.encoding import Encoding
-from tabsift.sources.paths import literal_path
+from tabsift.sources.tables import read_parquet, write_parquet
 
 
 @dataclass(frozen=True)
@@ -25,17 +25,18 @@ class ClusterModel:
     def label(self, rows: DataFrame) -> DataFrame:
         """The rows that have all their numbers, with the nearest ``cluster`` and its ``sq_distance``."""
         complete = complete_rows(rows, [spec.name for spec in self.encoding.numeric])
-        return self.centers.assign(self.encoding.apply(complete)).select(*map(column, rows.columns), "cluster", "sq_distance")
+        labelled = self.centers.assign(self.encoding.apply(complete))
+        return labelled.select(*map(column, rows.columns), "cluster", "sq_distance")
 
     def save(self, folder: str) -> None:
         """Store the model as Parquet tables, in place of an earlier one."""
         self.encoding.save(folder)
-        self.centers.coordinates().write.parquet(f"{folder}/centers", mode="overwrite")
+        write_parquet(self.centers.coordinates(), f"{folder}/centers")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> ClusterModel:
         """Read a model stored by `save`."""
         encoding = Encoding.load(spark, folder)
-        coordinates = spark.read.schema(COORDINATES_SCHEMA).parquet(literal_path(f"{folder}/centers"))
+        coordinates = read_parquet(spark, COORDINATES_SCHEMA, f"{folder}/centers")
         (last_cluster,) = coordinates.agg(F.max("cluster")).first()
         return cls(encoding, load_centers(coordinates, encoding.space, (last_cluster or 0) + 1))

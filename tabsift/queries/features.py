@@ -49,7 +49,8 @@ ONE_HOT_ENCODE_SQL = f"""
     WITH numbered AS MATERIALIZED (SELECT row_number() OVER () AS delivery, * FROM claims),
     cells AS (SELECT * REPLACE (NULL::DOUBLE AS number) FROM ({sql.cells_of("numbered", "delivery", CLAIM_ITEMS)})),
     {sql.ENCODING},
-    vectors AS (SELECT row_id, list(slot::INTEGER ORDER BY slot) AS hot FROM encoded JOIN slots USING (feature) GROUP BY 1)
+    vectors AS (
+        SELECT row_id, list(slot::INTEGER ORDER BY slot) AS hot FROM encoded JOIN slots USING (feature) GROUP BY row_id)
     SELECT claim_id, {", ".join(f"hot[{place}] AS {name}_slot" for place, name in enumerate(CLAIM_ITEMS, 1))},
            (SELECT count(*)::INTEGER FROM slots) AS vector_width
     FROM numbered JOIN vectors ON row_id = delivery"""

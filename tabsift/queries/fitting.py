@@ -111,7 +111,8 @@ def kmeans_per_node(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_merge_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each complete member's cluster within its office, and the global cluster made from the offices' centers."""
-    merged = nodes.merge_node_clusters(complete_members(spark, data_dir), "node_name", new_folder(spark, "node-clusters"))
+    members = complete_members(spark, data_dir)
+    merged = nodes.merge_node_clusters(members, "node_name", new_folder(spark, "node-clusters"))
     return merged.select("member_id", "node_name", "local_cluster", "global_cluster")
 
 

@@ -84,7 +84,8 @@ MINE_WIDE_TABLE_SQL = f"WITH RECURSIVE {_ANSWER_ITEMSETS} SELECT itemset, freque
 
 def closed_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Those answer combinations condensed to the closed ones, with the maximal ones marked."""
-    return frequent.format_itemsets(summaries.closed_itemsets(frequent.frequent_itemsets(answer_baskets(spark, data_dir))))
+    itemsets = frequent.frequent_itemsets(answer_baskets(spark, data_dir))
+    return frequent.format_itemsets(summaries.closed_itemsets(itemsets))
 
 
 CLOSED_ITEMSETS_SQL = f"""
@@ -97,7 +98,8 @@ CLOSED_ITEMSETS_SQL = f"""
 
 def approx_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of the frequent answer combinations from a sample, each support within 0.01 of the true one."""
-    return frequent.format_itemsets(frequent.approx_frequent_itemsets(answer_baskets(spark, data_dir), error=0.01))
+    preview = frequent.approx_frequent_itemsets(read_table(spark, data_dir, "surveys"), ANSWERS, error=0.01)
+    return frequent.format_itemsets(preview)
 
 
 def top_k_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,7 +71,8 @@ CONTRAST_ITEMSETS_SQL = f"""
 def itemset_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each frequent claim pattern's support month by month, to spot rising, fading and seasonal ones."""
     claims = read_table(spark, data_dir, "claims").withColumn("served_month", month_of("served_at"))
-    return format_itemsets(comparisons.itemset_trend(table_baskets(claims, CLAIM_ITEMS, ["served_month"]), "served_month"))
+    baskets = table_baskets(claims, CLAIM_ITEMS, ["served_month"])
+    return format_itemsets(comparisons.itemset_trend(baskets, "served_month"))
 
 
 ITEMSET_MONTHLY_TREND_SQL = f"""

@@ -90,7 +90,8 @@ CLUSTER_PROFILES_SQL = f"""
 
 def cluster_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 members of each segment that are farthest from its persona."""
-    return reports.cluster_outliers(segmented_members(spark, data_dir), "member_id", 20).withColumnsRenamed(_MEMBER_TERMS)
+    outliers = reports.cluster_outliers(segmented_members(spark, data_dir), "member_id", 20)
+    return outliers.withColumnsRenamed(_MEMBER_TERMS)
 
 
 CLUSTER_OUTLIERS_SQL = f"""
@@ -104,7 +105,8 @@ CLUSTER_OUTLIERS_SQL = f"""
 def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well separated the segments are, by the exact silhouette over all their members."""
     members, personas = members_and_personas(spark, data_dir)
-    return reports.silhouette(personas.assign(members.rows), members.space, personas.ids).withColumnsRenamed(_MEMBER_TERMS)
+    scores = reports.silhouette(personas.assign(members.rows), members.space, personas.ids)
+    return scores.withColumnsRenamed(_MEMBER_TERMS)
 
 
 CLUSTER_SILHOUETTE_SQL = f"""
@@ -161,8 +163,8 @@ CLUSTER_CLAIM_COSTS_SQL = f"""
 def cluster_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many members move between which segments once their latest updates apply."""
     members, personas = members_and_personas(spark, data_dir)
-    updates = personas.label(read_table(spark, data_dir, "member_updates")).select("member_id", *UPDATE_ORDER, "cluster")
-    latest = greatest_per_key(updates, ["member_id"], UPDATE_ORDER)
+    updates = personas.label(read_table(spark, data_dir, "member_updates"))
+    latest = greatest_per_key(updates.select("member_id", *UPDATE_ORDER, "cluster"), ["member_id"], UPDATE_ORDER)
     moves = reports.cluster_migration(personas.assign(members.rows), latest, "member_id")
     return moves.toDF("from_persona_id", "to_persona_id", "n_members")
 

@@ -81,7 +81,8 @@ STREAM_KMEANS_SQL = f"""
         SELECT 0::BIGINT AS step, *, 1::BIGINT AS n FROM persona_vectors
         UNION ALL
         (WITH arrived AS (SELECT * FROM update_vectors WHERE step = (SELECT max(step) + 1 FROM centers))
-         SELECT step + 1, persona_id, feature, coalesce((n * value + total) / (n + n_new), value), n + coalesce(n_new, 0)
+         SELECT step + 1, persona_id, feature,
+                coalesce((n * value + total) / (n + n_new), value), n + coalesce(n_new, 0)
          FROM centers LEFT JOIN (
              SELECT persona_id, feature, sum(value) AS total, count(*) AS n_new
              FROM arrived JOIN ({sql.nearest("arrived", "centers")}) USING (row_id) GROUP BY ALL
@@ -94,7 +95,8 @@ STREAM_KMEANS_SQL = f"""
 def stream_monthly_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's frequent claim patterns, kept exact over a stream with late and repeated claims."""
     job = MonthlyItemsets(spark, new_folder(spark, "monthly-itemsets"), CLAIM_RECORDS)
-    return format_itemsets(job.catch_up(stream_table(spark, data_dir, "claims"))).withColumnRenamed("month", "served_month")
+    monthly = job.catch_up(stream_table(spark, data_dir, "claims"))
+    return format_itemsets(monthly).withColumnRenamed("month", "served_month")
 
 
 STREAM_MONTHLY_ITEMSETS_SQL = f"""

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabsift.functions.cells import split_line, trimmed
-from tabsift.sources.paths import is_inside, literal_path
+from tabsift.sources.paths import check_replaceable, is_inside, literal_path
 
 # plain: every comma separates fields and a blank line is a row.
 # quoted: double quotes may wrap a field that holds commas, and blank lines are skipped.
@@ -86,6 +86,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
     A result without rows is written as the header alone.
     """
+    check_replaceable(rows.sparkSession, path)
     rows.write.options(**_FORMAT).csv(path, mode="overwrite", header=True, emptyValue="")
 
 
@@ -94,6 +95,7 @@ def write_csv_per_group(rows: DataFrame, groups: DataFrame, path: str) -> None:
 
     ``groups`` has the key as its only column. A group without rows gets the header alone.
     """
+    check_replaceable(rows.sparkSession, path)
     (key,) = groups.columns
     keyed = rows.withColumn(key, _folder_value(F.col(key)))
     keyed.write.options(**_FORMAT, partitionOverwriteMode="static").partitionBy(key).csv(

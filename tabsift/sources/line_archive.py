@@ -39,17 +39,21 @@ class LineArchive:
             firsts = self.lines.where(F.col("line_id").isin(ids))
         else:
             firsts = self.lines.join(first_ids, "line_id", "left_semi")
-        header = F.col("line_text")
-        return SizedTable.measure(firsts.select("dataset_path", header.alias("header"), split_line(header).alias("names")))
+        headers = firsts.select("dataset_path", F.col("line_text").alias("header"))
+        return SizedTable.measure(headers.withColumn("names", split_line(F.col("header"))))
 
     def header_fields(self) -> DataFrame:
         """One row per dataset and column: ``dataset_path``, ``col_index`` and the untrimmed ``col_name``."""
         return self.headers.rows.select("dataset_path", F.posexplode("names").alias("col_index", "col_name"))
 
     def data_lines(self, lines: DataFrame | None = None) -> DataFrame:
-        """The rows among ``lines``, by default the archive's own, with their ``names`` and ``fields``."""
-        headed = self.headers.join_to(self.lines if lines is None else lines, ["dataset_path"])
-        rows = headed.where(F.col("line_text") != F.col("header")).drop("header")
+        """The rows among ``lines``, by default the archive's own, with their ``names`` and ``fields``.
+
+        A line of a dataset that the archive does not know is an error, so that no line is lost unnoticed.
+        """
+        headed = self.headers.join_to(self.lines if lines is None else lines, ["dataset_path"], "left")
+        header = F.coalesce("header", F.raise_error(F.concat(F.lit("No header is known for "), "dataset_path")))
+        rows = headed.where(F.col("line_text") != header).drop("header")
         return rows.withColumn("fields", split_line(F.col("line_text")))
 
     def fields(self) -> DataFrame:

@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 _GLOB_SIGNS = re.compile(r"[\\*?\[\]{}]")
 _UNSAFE_IN_SEGMENT = re.compile(r"[%:\\\x00-\x1f]|\A\.(?=\.?\Z)")
 
+# What Spark's writers put into a result folder.
+_RESULT_FILES = "{part-*,_SUCCESS,_temporary,.*.crc,.spark-staging-*,*=*}"
+
 
 def is_inside(spark: SparkSession, path: str, folder: str) -> bool:
     """Whether ``path`` is ``folder`` or lies below it."""
@@ -41,6 +44,19 @@ def child_path(folder: str, name: str) -> str:
     return "/".join([folder.rstrip("/"), *segments])
 
 
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to write a result over anything but an earlier result, whole or half-written."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return
+
+    def count(pattern: str) -> int:
+        return len(file_system.globStatus(_locate(spark, f"{literal_path(path)}/{pattern}")[1]) or [])
+
+    if not file_system.getFileStatus(location).isDirectory() or count("*") > count(_RESULT_FILES):
+        raise FileExistsError(f"{path} holds something other than an earlier result")
+
+
 def write_new_file(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file; fails if it exists."""
     file_system, location = _locate(spark, path)

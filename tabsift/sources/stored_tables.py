@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tabsift.sources.paths import literal_path, matching_paths
+from tabsift.sources.tables import read_parquet, write_parquet
 
 
 class SnapshotTable:
@@ -36,10 +37,10 @@ class SnapshotTable:
 
     def write(self, rows: DataFrame, version: int) -> None:
         """Store ``rows`` as ``version``."""
-        rows.to(self._schema).write.parquet(self._folder(version), mode="overwrite")
+        write_parquet(rows.to(self._schema), self._folder(version))
 
     def _read_folders(self, versions: range) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*[literal_path(self._folder(v)) for v in versions])
+        return read_parquet(self._spark, self._schema, *map(self._folder, versions))
 
     def _folder(self, version: int) -> str:
         return f"{self._path}/version-{version:012d}"

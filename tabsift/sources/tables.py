@@ -1,4 +1,4 @@
-"""Parquet tables kept as ``<folder>/<name>.parquet``, and small tables built in memory."""
+"""Parquet: input tables kept as ``<folder>/<name>.parquet`` and written results. Also small in-memory tables."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tabsift.sources.paths import literal_path
+from tabsift.sources.paths import check_replaceable, literal_path
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -24,6 +24,17 @@ def stream_table(spark: SparkSession, folder: str, name: str, bytes_per_batch: i
     return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(f"{literal_path(folder)}/{{{name}.parquet}}")
 
 
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a result in place of an earlier one."""
+    check_replaceable(rows.sparkSession, path)
+    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+
+
+def read_parquet(spark: SparkSession, schema: StructType | str, *paths: str) -> DataFrame:
+    """Read results back. No paths give a table without rows."""
+    return spark.read.schema(schema).parquet(*map(literal_path, paths))
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows as a DataFrame that is part of the plan, so reading it starts no Python worker.
 

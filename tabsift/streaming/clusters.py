@@ -19,7 +19,7 @@ from tabsift.operators.points import GROUP, HOT, NUMBERS, SIZE_DIM, WEIGHT
 from tabsift.operators.ranking import greatest_per_key
 from tabsift.sources.paths import literal_path, matching_paths
 from tabsift.sources.stored_tables import MergedTable, SnapshotTable
-from tabsift.sources.tables import local_table
+from tabsift.sources.tables import local_table, read_parquet, write_parquet
 from tabsift.streaming.job import BatchwiseJob, first_deliveries
 
 _POINTS_SCHEMA = f"{GROUP} bigint, {NUMBERS} array<double>, {HOT} array<bigint>, {WEIGHT} double"
@@ -34,11 +34,12 @@ class CurrentClusters(BatchwiseJob):
     """
 
     def __init__(self, prototypes: Prototypes, folder: str, update_schema: str):
-        super().__init__(prototypes.encoding.levels.sparkSession, folder)
+        super().__init__(prototypes.encoding.spark, folder)
         self._prototypes = prototypes
         key, *order = self._columns = StructType.fromDDL(update_schema).names
         newest = partial(greatest_per_key, keys=[key], order=order)
-        self._table = MergedTable(self._spark, f"{folder}/clusters", f"{update_schema}, cluster bigint, sq_distance double", newest)
+        schema = f"{update_schema}, cluster bigint, sq_distance double"
+        self._table = MergedTable(self._spark, f"{folder}/clusters", schema, newest)
 
     def result(self) -> DataFrame:
         """One row per key: its latest update's order columns, ``cluster`` and ``sq_distance``."""
@@ -61,7 +62,7 @@ class MonthlyKMeans(BatchwiseJob):
     """
 
     def __init__(self, prototypes: Prototypes, folder: str, id_column: str, time_column: str):
-        super().__init__(prototypes.encoding.levels.sparkSession, folder)
+        super().__init__(prototypes.encoding.spark, folder)
         self._prototypes = prototypes
         self._id_column = id_column
         self._time_column = time_column
@@ -72,7 +73,7 @@ class MonthlyKMeans(BatchwiseJob):
         return self._months_in(f"{self._folder}/centers")
 
     def result(self, month: str | None = None) -> DataFrame:
-        """The centers after ``month``, by default the last: ``cluster``, ``feature``, ``center_value`` and ``n_rows``."""
+        """The centers after ``month``, by default the last, as (cluster, feature, center_value, n_rows)."""
         totals = self._totals_after([each for each in self.months() if month is None or each <= month])
         centers = describe_centers(mean_coordinates(totals, self._space, self._k), self._prototypes.encoding)
         n_rows = (F.col("total").cast("bigint") - 1).alias("n_rows")
@@ -82,12 +83,13 @@ class MonthlyKMeans(BatchwiseJob):
     def _prepare(self, stream: DataFrame) -> DataFrame:
         encoding = self._prototypes.encoding
         dated = complete_rows(stream, [spec.name for spec in encoding.numeric]).dropna(subset=self._time_column)
-        points = encoding.apply(dated).select(self._id_column, GROUP, NUMBERS, HOT, WEIGHT, month_of(self._time_column).alias("month"))
+        month = month_of(self._time_column).alias("month")
+        points = encoding.apply(dated).select(self._id_column, GROUP, NUMBERS, HOT, WEIGHT, month)
         return first_deliveries(points, [self._id_column]).drop(self._id_column)
 
     def _store(self, batch: DataFrame, version: int) -> None:
         arrivals = f"{self._folder}/points/version-{version}"
-        batch.write.partitionBy("month").parquet(arrivals, mode="overwrite")
+        write_parquet(batch, arrivals, partition_by=["month"])
         arrived = self._months_in(arrivals)
         if not arrived:
             return
@@ -102,7 +104,7 @@ class MonthlyKMeans(BatchwiseJob):
 
     def _advance(self, month: str, before: DataFrame, base: DataFrame, arrivals: str, version: int) -> DataFrame:
         """Store ``base`` plus the month's points among ``arrivals``, each given to its nearest center of ``before``."""
-        points = self._spark.read.schema(_POINTS_SCHEMA).parquet(*matching_paths(self._spark, f"{arrivals}/month={month}"))
+        points = read_parquet(self._spark, _POINTS_SCHEMA, *matching_paths(self._spark, f"{arrivals}/month={month}"))
         centers = load_centers(mean_coordinates(before, self._space, self._k), self._space, self._k)
         parts = cluster_totals(centers.assign(points), self._space).unionByName(base)
         self._table(month).write(parts.groupBy(GROUP, "cluster", "dim").agg(F.sum("total").alias("total")), version)

@@ -29,7 +29,7 @@ class CsvIngest(StreamJob):
         """``line_id``, ``dataset_path``, the array of ``cells``, and whether the line ``is_ragged``."""
         stored = self._spark.read.schema(_SCHEMA).parquet(self._table)
         # A partition folder cannot tell the empty name from null, and dataset names are never null.
-        return stored.select("line_id", F.coalesce("dataset_path", F.lit("")).alias("dataset_path"), "cells", "is_ragged")
+        return stored.fillna("", "dataset_path").select("line_id", "dataset_path", "cells", "is_ragged")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         rows = self._archive.data_lines(stream).select(

@@ -77,7 +77,7 @@ class MonthlyItemsets(BatchwiseJob):
         baskets = Baskets(self._baskets.read(version).where(is_touched), len(self._records.item_columns))
         frequent = frequent_itemsets(baskets, self._min_support, ["period"])
         # A row without a frequency withdraws an itemset, and loses to one of the same version that has one.
-        withdrawn = self._itemsets.read(version - 1).where(is_touched).dropna(subset="frequency").select("period", "items")
+        withdrawn = self._itemsets.read(version - 1).where(is_touched).dropna().select("period", "items")
         changes = frequent.unionByName(withdrawn, allowMissingColumns=True)
         self._itemsets.upsert(changes.withColumn("version", F.lit(version).cast("bigint")), version)
 

@@ -67,4 +67,5 @@ class ColumnProfileStream(BatchwiseJob):
 
 def _add_up(parts: DataFrame) -> DataFrame:
     counts = [F.sum(name).alias(name) for name in _COUNTS]
-    return parts.groupBy("col_name").agg(*counts, F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value"))
+    extremes = [F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value")]
+    return parts.groupBy("col_name").agg(*counts, *extremes)

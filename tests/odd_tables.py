@@ -47,7 +47,7 @@ def _tables():
 
 def _typed(dice, *usual):
     value = dice.choice(usual)
-    slips = [None, "", " \t", f" {value}\x1f", value.upper(), f"{value} ", "\U0001f600", "～"]
+    slips = [None, "", " \t", f" {value}\x1f", value.upper(), f"{value}\u00a0", "\U0001f600", "\uff5e"]
     return dice.choice(slips) if dice.random() < 0.15 else value
 
 
@@ -68,13 +68,14 @@ def _cells(dice):
         "diabetic": _typed(dice, "y", "n"),
         "children": dice.choice(["2", "2.0", "+2"]),
         "smoker": dice.choice(["0", "1"]),
-        "region": _typed(dice, "coast", "süderau", "süderau"),
+        "region": _typed(dice, "coast", "süderau", "su\u0308derau"),
         "premium": f"{dice.uniform(900, 9000):.2f}",
     }
 
 
 def _member(dice, number):
-    occupation = dice.choice([None, "", " smith ", 'a "b", c', "two\nlines", "cr\r\nlf\r", "back\\", "#1", "x" * 20_000])
+    texts = [None, "", " smith ", 'a "b", c', "two\nlines", "cr\r\nlf\r", "back\\", "#1", "x" * 20_000]
+    occupation = dice.choice(texts)
     return {"member_id": _LARGE_ID + number, "node_name": dice.choice(_NODES), **_cells(dice), "occupation": occupation}
 
 

@@ -18,8 +18,8 @@ def test_trimming_removes_control_characters_and_nothing_else(spark):
         None: "",
         " \t\r\n": "",
         "\x00 a  b\x1f": "a  b",
-        " a ": " a ",
-        "a  ": "a  ",
+        "\u00a0a\u00a0": "\u00a0a\u00a0",
+        "a \u2028": "a \u2028",
         "!": "!",
         "é ": "é",
     }
@@ -33,7 +33,7 @@ def test_finite_literals_are_numbers(spark):
 
 def test_other_text_is_not_a_number(spark):
     words = ["NaN", " nan", "Infinity", "-Infinity", "inf", "+inf", "n/a"]
-    near_misses = [None, "", " ", "1e999", "0x1F", "1_000", "1 200", "27,5", "-", ".", "5 ", "５"]
+    near_misses = [None, "", " ", "1e999", "0x1F", "1_000", "1 200", "27,5", "-", ".", "5\u00a0", "\uff15"]
     assert set(evaluate(spark, parse_number(F.col("x")), words + near_misses)) == {None}
 
 
@@ -67,7 +67,9 @@ def test_list_items_are_trimmed_and_distinct(spark):
 
 
 def test_subsets(spark):
-    assert evaluate(spark, subsets(F.col("x")), [["a", "b"], []], "x array<string>") == [[[], ["a"], ["b"], ["a", "b"]], [[]]]
+    of_pair, of_nothing = evaluate(spark, subsets(F.col("x")), [["a", "b"], []], "x array<string>")
+    assert of_pair == [[], ["a"], ["b"], ["a", "b"]]
+    assert of_nothing == [[]]
 
 
 @pytest.mark.parametrize(("columns", "message"), [(None, "nested"), (["y"], "no column 'y'"), ([], "at least one")])

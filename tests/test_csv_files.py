@@ -48,7 +48,7 @@ def test_quoted_dialect_reads_whatever_a_csv_writer_produces(spark, tmp_path, qu
 
 def test_header_comes_from_the_first_file_that_has_a_line(spark, tmp_path):
     (tmp_path / "0.csv").write_text("")
-    (tmp_path / "1 [copy] 50%.csv.gz").write_bytes(gzip.compress("﻿x,y\r\n1,2\r\n".encode()))
+    (tmp_path / "1 [copy] 50%.csv.gz").write_bytes(gzip.compress("\ufeffx,y\r\n1,2\r\n".encode()))
     (tmp_path / "2.csv").write_text("x,y,z\n" + "3,4,5\n" * 500)
     table = read_csv(spark, str(tmp_path))
     assert table.names == ("x", "y")
@@ -68,6 +68,14 @@ def test_written_cells_survive_the_round_trip(spark, tmp_path):
     assert_same_rows(read_result(spark, path, schema, multi_line=True).fillna(""), rows)
 
 
+def test_only_an_earlier_result_is_ever_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            write_csv(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_every_group_gets_its_own_result_and_old_groups_go(spark, tmp_path):
     def write(rows, groups):
         keys = local_table(spark, [(group,) for group in groups], "node string")

@@ -17,7 +17,11 @@ def test_negative_constant_and_gappy_columns(spark):
     schema = "neg string, seven string, zero string, minus string, gappy string, single string"
     table = encode_table(local_table(spark, rows, schema))
     assert [spec.name for spec in table.encoding.categorical] == ["gappy", "single"]
-    assert rows_of(table.rows.select(NUMBERS, HOT)) == [([0, 0, 0, 0], [5, 7]), ([0.5, 0, 0, 0], [4, 7]), ([1, 0, 0, 0], [6, 7])]
+    assert rows_of(table.rows.select(NUMBERS, HOT)) == [
+        ([0, 0, 0, 0], [5, 7]),
+        ([0.5, 0, 0, 0], [4, 7]),
+        ([1, 0, 0, 0], [6, 7]),
+    ]
 
 
 def test_slots_interleave_numbers_and_levels_in_column_order(spark, either_size):
@@ -50,16 +54,15 @@ def test_saved_encoding_applies_unclipped_and_ignores_new_levels(spark, tmp_path
 
 def test_moments_divide_by_the_number_of_rows(spark):
     moments = encode_table(local_table(spark, TIERS, "score string, tier string")).moments().drop("dim")
-    assert_same_rows(
-        moments,
-        [(0, "score", 0.5, 0.0625), (1, "tier=a", 0.5, 0.25), (2, "tier=b", 0.375, 0.234375), (3, "tier=c", 0.125, 0.109375)],
-    )
+    levels = [(1, "tier=a", 0.5, 0.25), (2, "tier=b", 0.375, 0.234375), (3, "tier=c", 0.125, 0.109375)]
+    assert_same_rows(moments, [(0, "score", 0.5, 0.0625), *levels])
 
 
 def test_lacking_two_numbers_the_axes_are_the_most_varying_slots(spark):
     rows = local_table(spark, TIERS, "score string, tier string")
     assert [(axis.name, axis.slot) for axis in plot_axes(encode_table(rows))] == [("dim1", 1), ("dim2", 2)]
-    assert rows_of(CellProfile.of_table(rows).top_variance_slots()) == [(1, 1, "tier=a", 0.25), (2, 2, "tier=b", 0.234375)]
+    widest = CellProfile.of_table(rows).top_variance_slots()
+    assert rows_of(widest) == [(1, 1, "tier=a", 0.25), (2, 2, "tier=b", 0.234375)]
 
 
 def test_a_single_slot_leaves_the_second_axis_null(spark):
@@ -70,7 +73,8 @@ def test_a_single_slot_leaves_the_second_axis_null(spark):
 
 
 def test_each_group_has_its_own_column_kinds(spark):
-    rows = local_table(spark, [("a", "1"), ("a", "2"), (None, "1"), (None, "1.0"), (None, " ")], "node string, x string")
+    cells = [("a", "1"), ("a", "2"), (None, "1"), (None, "1.0"), (None, " ")]
+    rows = local_table(spark, cells, "node string, x string")
     profile = CellProfile.of_table(rows, ["x"], by=["node"])
     assert rows_of(profile.kinds()) == [("a", 0, "x", "numeric"), (None, 0, "x", "categorical")]
     assert rows_of(profile.feature_layout()) == [("a", 0, "x", 1, 0, 1), (None, 0, "x", 3, 0, 3)]

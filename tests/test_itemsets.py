@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from tabsift.operators.mining.baskets import Baskets, list_baskets, table_baskets
+from tabsift.operators.mining.baskets import Baskets, list_baskets
 from tabsift.operators.mining.containment import ItemsetList
 from tabsift.operators.mining.frequent import approx_frequent_itemsets, frequent_itemsets
 from tabsift.operators.mining.top_k import top_k_itemsets
@@ -33,7 +33,8 @@ def counts_of(itemsets):
 @pytest.mark.parametrize("max_items", [6, None], ids=["subsets", "bitmaps"])
 def test_weighted_groups_are_mined_apart(spark, max_items):
     dice = random.Random(3)
-    rows = [(dice.choice(["a", "a", "", None]), basket, dice.choice([1, 1, 2, 77])) for basket in random_baskets(1, 300, 9, 6)]
+    nodes, weights = ["a", "a", "", None], [1, 1, 2, 77]
+    rows = [(dice.choice(nodes), basket, dice.choice(weights)) for basket in random_baskets(1, 300, 9, 6)]
     rows.append(("itemless", [], 4))
     baskets = Baskets(local_table(spark, rows, "node string, items array<string>, weight bigint"), max_items)
     expected = set()
@@ -86,7 +87,8 @@ def test_impossible_support_is_rejected(spark, min_support):
     ids=["common items", "no common items", "fewer than k"],
 )
 def test_top_k(spark, baskets):
-    ranked = sorted((-count, len(items), ";".join(items)) for items, count in itemset_counts(baskets).items() if items[1:])
+    counts = itemset_counts(baskets)
+    ranked = sorted((-count, len(items), ";".join(items)) for items, count in counts.items() if len(items) > 1)
     expected = [(place, text.split(";"), -count) for place, (count, _, text) in enumerate(ranked[:30], start=1)]
     assert rows_of(top_k_itemsets(as_baskets(spark, baskets), 30)) == expected
 
@@ -110,7 +112,7 @@ def test_given_itemsets_are_counted_whether_frequent_or_not(spark, max_items):
 def test_sampled_supports_stay_within_their_error(spark):
     moduli = (2, 3, 5, 7, 11, 13, 17)
     rows = spark.range(math.prod(moduli)).select(*[(F.col("id") % modulus).alias(str(modulus)) for modulus in moduli])
-    found = approx_frequent_itemsets(table_baskets(rows), 0.05, error=0.01).collect()
+    found = approx_frequent_itemsets(rows, min_support=0.05, error=0.01).collect()
     errors = [row.approx_support - 1 / math.prod(int(item.split("_")[0]) for item in row["items"]) for row in found]
     assert 0 < max(map(abs, errors)) <= 0.01
     assert sum(row.approx_support > 0.055 for row in found) == sum(moduli) + 2 * 3 + 2 * 5 + 2 * 7 + 3 * 5

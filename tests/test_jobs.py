@@ -131,7 +131,11 @@ def test_clustering_again_replaces_the_result_and_keeps_an_awkward_header(spark,
 
 @pytest.mark.parametrize(
     ("text", "error", "message"),
-    [("a,b\na,b\n", NoRowsError, "no data rows"), ("", NoRowsError, "no data rows"), ("id\na\nb\nc", TooWideError, "'id'")],
+    [
+        ("a,b\na,b\n", NoRowsError, "no data rows"),
+        ("", NoRowsError, "no data rows"),
+        ("id\na\nb\nc", TooWideError, "'id'"),
+    ],
 )
 def test_unusable_datasets_fail_before_anything_is_written(spark, csv_file, output, text, error, message):
     with pytest.raises(error, match=message):
@@ -154,7 +158,8 @@ def test_node_results_and_their_merge_are_written(spark, output):
     rows = local_table(spark, [("a", "x"), ("b", "x"), ("b", "y"), ("b", "y"), ("b", "y")], "node string, c string")
     merge_node_itemsets(table_baskets(rows, ["c"], ["node"]), "node", str(output), min_support=0.5)
     assert written_csv(output / "node_itemsets" / "node=b") == (ITEMSET_HEADER, [["c_y", "3"]])
-    assert written_csv(output / "merged_itemsets")[1] == [["c_x", "1", "1", "2", "false"], ["c_y", "1", "3", "3", "true"]]
+    _, merged = written_csv(output / "merged_itemsets")
+    assert merged == [["c_x", "1", "1", "2", "false"], ["c_y", "1", "3", "3", "true"]]
 
 
 def test_audit_quarantines_blank_and_ragged_lines(spark, output):

@@ -19,7 +19,14 @@ from tabsift.sources.tables import local_table
 from tests import brute_force as plain
 from tests.support import assert_same_rows, plan_of, rows_of
 
-PLANS = [(20, "basic", 100), (22, " basic ", 120), (24, "basic", 110), (56, "gold", 880), (58, "gold", 900), (60, "gold", 890)]
+PLANS = [
+    (20, "basic", 100),
+    (22, " basic ", 120),
+    (24, "basic", 110),
+    (56, "gold", 880),
+    (58, "gold", 900),
+    (60, "gold", 890),
+]
 PLANS_SCHEMA = "age int, plan string, charge int"
 
 
@@ -92,7 +99,8 @@ def test_prototypes_label_complete_rows_and_break_ties_downwards(spark, n_protot
     encoding = encode_table(local_table(spark, [("0",), ("8",)], "x string")).encoding
     prototypes = Prototypes.encode(spark.range(n_prototypes).selectExpr("id + 10 AS id", "2 * id AS x"), "id", encoding)
     labelled = prototypes.label(local_table(spark, [("1",), ("4",), ("n/a",)], "x string"))
-    assert rows_of(labelled.select("x", "cluster", "sq_distance")) == [("1", 10, 1 / 64), ("4", 12, 0), ("n/a", None, None)]
+    expected = [("1", 10, 1 / 64), ("4", 12, 0), ("n/a", None, None)]
+    assert rows_of(labelled.select("x", "cluster", "sq_distance")) == expected
 
 
 def test_kmodes_finds_rare_forms_and_reports_the_modes(spark):

@@ -22,7 +22,7 @@ def test_lookup_matches_null_keys(spark, either_size, how, unmatched):
 
 
 def test_large_lookup_spreads_identical_rows_of_a_hot_key(spark, nothing_is_small):
-    facts = spark.range(60_000, numPartitions=8).select(F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("id"))
+    facts = spark.range(60_000, numPartitions=8).selectExpr("if(id % 2 = 0, 0, id) AS id")
     table = SizedTable.measure(spark.range(60_000).withColumn("twice", F.col("id") * 2))
     with setting(spark, "spark.sql.adaptive.enabled", "false"):
         joined = table.join_to(facts, ["id"])
@@ -32,7 +32,8 @@ def test_large_lookup_spreads_identical_rows_of_a_hot_key(spark, nothing_is_smal
 
 
 def test_rows_are_numbered_across_ranges(spark, either_size):
-    groups = {"hot": [f"{number:04d}" for number in range(900)], None: ["", "a"], "wide": ["Z", "a", "～", "\U0001f600"]}
+    hot = [f"{number:04d}" for number in range(900)]
+    groups = {"hot": hot, None: ["", "a"], "wide": ["Z", "a", "\uff5e", "\U0001f600"]}
     expected = [(group, level, place) for group, levels in groups.items() for place, level in enumerate(levels)]
     shuffled = random.Random(1).sample([row[:2] for row in expected], len(expected))
     with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
@@ -43,7 +44,8 @@ def test_rows_are_numbered_across_ranges(spark, either_size):
 def test_exact_quantiles_with_heavy_ties(spark):
     dice = random.Random(2)
     groups = {0: [dice.random() for _ in range(1001)], 1: [5.0] * 400 + [float(n) for n in range(200)], 2: [3.0]}
-    rows = local_table(spark, [(group, value) for group, values in groups.items() for value in values], "g int, value double")
+    pairs = [(group, value) for group, values in groups.items() for value in values]
+    rows = local_table(spark, pairs, "g int, value double")
     expected = [
         (group, cut, sorted(values)[math.ceil(cut * len(values) / 4) - 1])
         for group, values in groups.items()

@@ -223,7 +223,8 @@ def test_plot_sample_represents_every_segment(spark, data_dirs, tables):
 
 def test_approx_cardinality(spark, data_dir):
     lines, result = records(data_dir, "csv_lines"), profiles.approx_column_cardinality(spark, data_dir).collect()
-    assert sorted(row[:3] for row in result) == sorted(row[:3] for row in profiles.feature_layout(spark, data_dir).collect())
+    columns = profiles.infer_column_kinds(spark, data_dir).collect()
+    assert sorted(row[:3] for row in result) == sorted(row[:3] for row in columns)
     for row in result:
         cells = [plain.trim(cells[row.col_index]) for cells in plain.dataset_rows(lines, row.dataset_path)]
         assert row.n_rows == len(cells)

@@ -32,13 +32,14 @@ SOURCES = {
 def new_job(spark, data_dirs):
     odd = data_dirs["odd"]
     archive, (_, personas) = delivered_lines(spark, odd), members_and_personas(spark, odd)
+    watched, update_schema = read_table(spark, odd, "watch_patterns"), f"member_id bigint, {UPDATE_ORDER_SCHEMA}"
     makers = {
         "ingest": lambda folder: CsvIngest(archive, folder),
         "profile": lambda folder: ColumnProfileStream(spark, folder, "update_id", MEMBER_CELLS),
-        "current clusters": lambda folder: CurrentClusters(personas, folder, f"member_id bigint, {UPDATE_ORDER_SCHEMA}"),
+        "current clusters": lambda folder: CurrentClusters(personas, folder, update_schema),
         "monthly k-means": lambda folder: MonthlyKMeans(personas, folder, "update_id", "received_at"),
         "monthly itemsets": lambda folder: MonthlyItemsets(spark, folder, CLAIM_RECORDS),
-        "pattern support": lambda folder: DailyPatternSupport(read_table(spark, odd, "watch_patterns"), folder, CLAIM_RECORDS),
+        "pattern support": lambda folder: DailyPatternSupport(watched, folder, CLAIM_RECORDS),
     }
     return lambda name, folder: makers[name](str(folder))
 
@@ -69,6 +70,12 @@ def test_batches_in_any_order_with_a_stop_equal_one_batch(spark, data_dirs, new_
     assert_same_rows(resumed, at_once.collect())
 
 
+def test_lines_of_an_unknown_dataset_stop_the_ingest_instead_of_vanishing(spark, new_job, tmp_path):
+    deliver(tmp_path, pa.table({"line_id": [1], "dataset_path": ["new.csv"], "file_name": ["a"], "line_text": ["x"]}))
+    with pytest.raises(StreamingQueryException, match="No header is known for new.csv"):
+        new_job("ingest", tmp_path / "job").catch_up(stream_table(spark, str(tmp_path), "feed"))
+
+
 def test_rows_in_order_leave_the_centers_of_past_months_alone(spark, data_dirs, new_job, tmp_path):
     updates = pq.read_table(f"{data_dirs['odd']}/member_updates.parquet")
     comes_last = (pc.month(pc.field("received_at")) == 6) & (pc.field("smoker") == "1")
