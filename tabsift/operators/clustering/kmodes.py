@@ -50,17 +50,10 @@ def fit_kmodes(
     with_forms = rows.withColumn(_FORM, F.transform(text_cells(names), trimmed))
     forms = with_forms.select(_FORM).persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
-        centers, modes = [], []
-        for _ in range(max_iter):
-            proposed = _fill_up(forms, modes, k, seed)
-            if proposed == centers:
-                break
-            centers, found = proposed, _modes(forms, proposed)
-            modes = list(found.values())
+        centers, modes = _iterate(forms, k, max_iter, seed)
     finally:
         forms.unpersist()
 
-    centers = [centers[cluster] for cluster in found] if modes else []
     labelled = _label(with_forms, centers).withColumn("mismatches", _mismatches(F.get(_literal(modes), "cluster")))
     cells = [(cluster, name, level) for cluster, mode in enumerate(modes) for name, level in zip(names, mode)]
     return KModesResult(
@@ -68,6 +61,17 @@ def fit_kmodes(
     )
 
 
+def _iterate(forms: DataFrame, k: int, max_iter: int, seed: int) -> tuple[list[Form], list[Form]]:
+    """The last centers that got rows, and the modes of those rows. They are equal once the fit has settled."""
+    centers, modes = [], {}
+    for _ in range(max_iter):
+        proposed = _fill_up(forms, list(modes.values()), k, seed)
+        if proposed == centers:
+            break
+        centers, modes = proposed, _modes(forms, proposed)
+    return [centers[cluster] for cluster in modes], list(modes.values())
+
+
 def _fill_up(forms: DataFrame, modes: Sequence[Form], k: int, seed: int) -> list[Form]:
     """The distinct ``modes``, plus random other rows until there are ``k`` or no other row differs."""
     centers = list(dict.fromkeys(modes))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabsift.functions.cells import number_in, text_cells, trimmed
@@ -25,11 +25,11 @@ from tabsift.workspace import checkpoint
 
 def cluster_costs(labelled: DataFrame, clusters: Sequence[int]) -> DataFrame:
     """For each of ``clusters``, with rows or not: ``n_rows``, ``wssse`` and the ``total_wssse`` of all."""
-    listed = labelled.groupBy("cluster").agg(F.count("*").alias("n_rows"), F.sum("sq_distance").alias("wssse"))
-    found = {row.cluster: (row.n_rows, row.wssse) for row in listed.collect()}
-    costs = [(cluster, *found.get(cluster, (0, 0.0))) for cluster in clusters]
-    table = local_table(labelled.sparkSession, costs, "cluster bigint, n_rows bigint, wssse double")
-    return table.withColumn("total_wssse", F.lit(sum(wssse for _, _, wssse in costs)))
+    schema = "cluster bigint, n_rows bigint, wssse double"
+    zeros = local_table(labelled.sparkSession, [(cluster, 0, 0.0) for cluster in clusters], schema)
+    rows = zeros.union(labelled.select("cluster", F.lit(1), "sq_distance"))
+    costs = rows.groupBy("cluster").agg(F.sum("n_rows").alias("n_rows"), F.sum("wssse").alias("wssse"))
+    return costs.withColumn("total_wssse", _sum_over_clusters("wssse"))
 
 
 def cluster_profiles(labelled: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> DataFrame:
@@ -84,12 +84,12 @@ def silhouette(labelled: DataFrame, space: Space, clusters: Sequence[int]) -> Da
     to_others = F.filter("to", lambda _, other: (other != F.col("cluster")) & (F.get(sizes, other) > 0))
     compared = spread.select("cluster", to_own.alias("own"), F.array_min(to_others).alias("next"))
     score = F.coalesce(F.try_divide(F.col("next") - F.col("own"), F.greatest("own", "next")), F.lit(0.0))
-    scores = compared.groupBy("cluster").agg(F.count("*").alias("n_rows"), F.sum(score).alias("total")).collect()
-    overall = sum(row.total for row in scores) / max(sum(row.n_rows for row in scores), 1)
-    return local_table(
-        labelled.sparkSession,
-        [(clusters[row.cluster], row.n_rows, row.total / row.n_rows, overall) for row in scores],
-        "cluster bigint, n_rows bigint, silhouette double, overall_silhouette double",
+    scores = compared.groupBy("cluster").agg(F.count("*").alias("n_rows"), F.sum(score).alias("total"))
+    return scores.select(
+        F.get(ids, "cluster").alias("cluster"),
+        "n_rows",
+        (F.col("total") / F.col("n_rows")).alias("silhouette"),
+        (_sum_over_clusters("total") / _sum_over_clusters("n_rows")).alias("overall_silhouette"),
     )
 
 
@@ -138,6 +138,11 @@ def cluster_migration(before: DataFrame, after: DataFrame, key: str) -> DataFram
     return moves.groupBy("from_cluster", "to_cluster").agg(F.count("*").alias("n_rows"))
 
 
+def _sum_over_clusters(name: str) -> Column:
+    """The sum of a column in a table that has one row per cluster."""
+    return F.sum(name).over(Window.partitionBy())
+
+
 def _floor(number: Column) -> Column:
     """The floor as a double; the built-in one overflows beyond 64-bit integers."""
     whole = F.rint(number)

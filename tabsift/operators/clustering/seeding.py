@@ -15,6 +15,7 @@ from tabsift.operators.clustering.centers import COORDINATES_SCHEMA, NEGLIGIBLE_
 from tabsift.operators.lookup import SizedTable
 from tabsift.operators.points import GROUP, HOT, NUMBERS, SIZE_DIM, WEIGHT, Space, entries
 from tabsift.operators.ranking import greatest_per_key, top_per_group
+from tabsift.session import shuffle_partitions
 
 
 class Start(NamedTuple):
@@ -48,9 +49,9 @@ def draw_seeds(sample: DataFrame, space: Space, starts: Sequence[Start]) -> Data
             }
         )
 
-    n_partitions = int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = max(1, min(shuffle_partitions(sample.sparkSession), space.n_groups * len(starts)))
     copies = sample.withColumn("start", F.explode(F.lit(list(range(len(starts))))))
-    spread = copies.repartition(min(n_partitions, space.n_groups * len(starts)) or 1, GROUP, "start")
+    spread = copies.repartition(n_tasks, GROUP, "start")
     return spread.groupBy(GROUP, "start").applyInArrow(seeds_of, f"{COORDINATES_SCHEMA}, start int")
 
 

@@ -210,10 +210,11 @@ def learn_encoding(
     """
     names = cell_columns(rows, columns)
     known = _plainly_categorical(rows, names) if categorical is None else categorical
-    tally = _tally(rows, names, {place: name in known for place, name in enumerate(names)})
+    counted = [place for place, name in enumerate(names) if name in known]
+    tally = _tally(rows, names, counted, [place for place, name in enumerate(names) if name not in known])
     summaries = _summarise(tally)
     if missed := [place for place, row in summaries.items() if row.n_numbers < row.n_rows and not row.n_levels]:
-        second = _tally(rows, names, dict.fromkeys(missed, True))
+        second = _tally(rows, names, missed)
         tally, summaries = tally.union(second), summaries | _summarise(second)
 
     specs, first_slot = [], 0
@@ -241,52 +242,27 @@ def encode_complete_rows(rows: DataFrame, columns: Sequence[str], categorical: C
     return encode_table(complete_rows(rows, numeric), columns, categorical)
 
 
-def minmax_scale(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Scale ``columns`` in place to [0, 1] over their finite values; other cells become null."""
-    names = cell_columns(rows, columns)
-    numbers = rows.withColumns({name: number_in(rows, name) for name in names})
-    ranges = numbers.agg(*[F.array(F.min(column(name)), F.max(column(name))) for name in names]).first()
-    return numbers.withColumns(
-        {name: scaled(column(name), low or 0.0, high or 0.0) for name, (low, high) in zip(names, ranges)}
-    )
-
-
-def one_hot_encode(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Treat ``columns`` as categories and add each one's ``<name>_slot`` and the ``vector_width``."""
-    table = encode_table(rows, columns, categorical=columns)
-    slots = [F.col(HOT)[place].alias(f"{name}_slot") for place, name in enumerate(columns)]
-    return table.rows.select(*map(column, rows.columns), *slots, F.lit(table.encoding.width).alias("vector_width"))
-
-
-def encode_readably(rows: DataFrame, encoding: Encoding, keep: Sequence[str]) -> DataFrame:
-    """Apply ``encoding`` and show the outcome: scaled numbers by name, ``hot_slots`` and ``n_unseen`` levels."""
-    numbers = [F.col(NUMBERS)[place].alias(spec.name) for place, spec in enumerate(encoding.numeric)]
-    features = [
-        F.when(F.col(HOT)[place] != NO_SLOT, feature_name(F.lit(spec.name), trimmed(column(spec.name))))
-        for place, spec in enumerate(encoding.categorical)
-    ]
-    n_unseen = F.size(HOT) - F.size(F.array_remove(HOT, NO_SLOT))
-    return encoding.apply(rows).select(
-        *keep, *numbers, F.concat_ws(";", *features).alias("hot_slots"), n_unseen.alias("n_unseen")
-    )
-
-
 def _plainly_categorical(rows: DataFrame, names: Sequence[str]) -> set[str]:
     """The columns that show a non-number in the very first rows. This saves a scan and changes no result."""
     is_text = F.transform(text_cells(names), lambda cell: parse_number(cell).isNull())
     return {name for (flags,) in rows.select(is_text).take(_PEEK_ROWS) for name in compress(names, flags)}
 
 
-def _tally(rows: DataFrame, names: Sequence[str], as_levels: dict[int, bool]) -> DataFrame:
-    """One scan that counts the levels of some columns and ranges the others, whose ``level`` is null."""
-    no_level, no_number = F.lit(None).cast("string"), F.lit(None).cast("double")
-
-    def cell(place: int) -> Column:
-        name = names[place]
-        level, number = (trimmed(column(name)), no_number) if as_levels[place] else (no_level, number_in(rows, name))
-        return F.struct(F.lit(place).alias("col_index"), level.alias("level"), number.alias("number"))
+def _tally(rows: DataFrame, names: Sequence[str], counted: Sequence[int], ranged: Sequence[int] = ()) -> DataFrame:
+    """One scan that counts the levels of the columns at ``counted`` and ranges those at ``ranged``.
 
-    cells = rows.select(computed_array(map(cell, as_levels)).alias("cells")).select(F.inline_outer("cells"))
+    A ranged column gives one row, whose ``level`` is null.
+    """
+    arrays = rows.select(
+        text_cells([names[index] for index in counted]).alias("texts"),
+        computed_array(number_in(rows, names[index]) for index in ranged).cast("array<double>").alias("numbers"),
+    )
+    place, indices = F.col("place"), constant([*counted, *ranged], "array<int>")
+    cells = arrays.select("*", F.posexplode(indices).alias("place", "col_index")).select(
+        "col_index",
+        F.when(place < len(counted), trimmed(F.get("texts", place))).alias("level"),
+        F.get("numbers", place - len(counted)).alias("number"),
+    )
     grouped = cells.groupBy("col_index", "level")
     return checkpoint(
         grouped.agg(

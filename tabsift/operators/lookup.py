@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabsift.session import broadcast_limit
+from tabsift.session import broadcast_limit, shuffle_partitions
 from tabsift.sources.tables import local_table
 from tabsift.workspace import checkpoint
 
@@ -85,7 +85,7 @@ def _join(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> Da
 def _hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
     """How many salts the commonest keys need: at most one row per shuffle partition."""
     spark = facts.sparkSession
-    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_partitions = shuffle_partitions(spark)
     counts = facts.sample(_HOT_KEY_SAMPLE, seed=0).select(F.xxhash64(*on).alias(_KEY_HASH)).rollup(_KEY_HASH).count()
     # The rollup's grand total sorts first.
     leading = counts.orderBy(F.desc("count"), F.asc_nulls_first(_KEY_HASH)).take(n_partitions + 1)

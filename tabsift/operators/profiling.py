@@ -1,7 +1,7 @@
 """Column profiles: kinds, ranges, levels and the slots that an encoding would need.
 
-`CellProfile` covers many tables at once, such as all delivered datasets or every office's share of
-a register. The functions below it describe the columns of a single table.
+A profile covers many tables in the same scans, such as all delivered datasets or every office's share
+of a register.
 """
 
 from __future__ import annotations
@@ -13,10 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabsift.functions.cells import cell_columns, parse_number, scaled
-from tabsift.operators.cleaning import to_cells, to_numbers
+from tabsift.operators.cleaning import to_cells
 from tabsift.operators.lookup import SizedTable
 from tabsift.operators.ranking import number_rows, top_per_group
-from tabsift.sources.tables import local_table
 from tabsift.workspace import checkpoint
 
 # 2 ** 15 registers give the distinct-count sketch a standard error of about 0.6%.
@@ -166,66 +165,3 @@ class CellProfile:
         )
         variance = F.coalesce(F.var_pop("value"), indicator_variance(F.count("*"), F.max("n_cells")))
         return encoded.groupBy(*self._column_key, "level").agg(variance.alias("variance"))
-
-
-def column_profile(rows: DataFrame, columns: Sequence[str] | None = None, min_support: float = 0.05) -> DataFrame:
-    """Per column: blank cells, distinct values, values in ``min_support`` of the rows, and the commonest value."""
-    names = cell_columns(rows, columns)
-    threshold = F.ceil(rows.agg(F.count("*")).scalar() * min_support)
-    cell, count = F.col("cell"), F.col("count")
-    counts = to_cells(rows, names).groupBy("col_index", "cell").count()
-    # A zero count for every column keeps the columns of an empty table in the result.
-    zeros = local_table(rows.sparkSession, [(place, "", 0) for place in range(len(names))], counts.schema.toDDL())
-    judged = counts.unionByName(zeros).withColumn("is_frequent", count >= threshold)
-    profile = judged.groupBy("col_index").agg(
-        F.sum(F.when(cell == "", count)).alias("n_blank"),
-        F.count_if(cell != "").alias("n_distinct"),
-        F.count_if((cell != "") & F.col("is_frequent")).alias("n_frequent"),
-        F.min(F.when(cell != "", F.struct(-count, cell, count))).alias("top"),
-    )
-    return profile.select(
-        F.get(F.lit(names), "col_index").alias("col_name"),
-        "n_blank",
-        "n_distinct",
-        "n_frequent",
-        F.col("top.cell").alias("top_value"),
-        F.coalesce("top.count", F.lit(0)).alias("top_count"),
-    )
-
-
-def category_drift(known: DataFrame, arrived: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each level's count and share among ``known`` and ``arrived`` rows, and whether it is new, absent or shared."""
-    is_known = F.col("is_known")
-    known_cells = to_cells(known, columns).withColumn("is_known", F.lit(True))
-    cells = known_cells.union(to_cells(arrived, columns).withColumn("is_known", F.lit(False)))
-    sides = [F.count_if(is_known).alias("n_known"), F.count_if(~is_known).alias("n_arrived")]
-    counts = checkpoint(cells.groupBy("col_index", "cell").agg(*sides))
-    # Every row has exactly one cell in the first column.
-    n_known, n_arrived = counts.where(F.col("col_index") == 0).agg(F.sum("n_known"), F.sum("n_arrived")).first()
-    status = F.when(F.col("n_known") == 0, "new").when(F.col("n_arrived") == 0, "absent").otherwise("shared")
-    return counts.select(
-        F.get(F.lit(list(columns)), "col_index").alias("col_name"),
-        F.col("cell").alias("level"),
-        "n_known",
-        "n_arrived",
-        F.try_divide("n_known", F.lit(n_known)).alias("known_share"),
-        F.try_divide("n_arrived", F.lit(n_arrived)).alias("arrived_share"),
-        status.alias("status"),
-    )
-
-
-def approx_quantiles(
-    rows: DataFrame, columns: Sequence[str], percents: Sequence[int], rank_error: float = 0.0005
-) -> DataFrame:
-    """Per column and percent, one of the column's finite values within ``rank_error`` of that rank."""
-    fractions = [percent / 100 for percent in percents]
-    sketches = to_numbers(rows, columns).groupBy("col_index").agg(
-        F.count("*").alias("n_values"), F.percentile_approx("value", fractions, round(1 / rank_error)).alias("values")
-    )
-    quantiles = sketches.select("*", F.posexplode("values").alias("place", "approx_value"))
-    return quantiles.select(
-        F.get(F.lit(list(columns)), "col_index").alias("col_name"),
-        F.get(F.lit(list(percents)), "place").alias("pct"),
-        "n_values",
-        "approx_value",
-    )

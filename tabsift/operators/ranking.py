@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tabsift.functions.cells import column
 from tabsift.operators.lookup import SizedTable
+from tabsift.session import shuffle_partitions
 from tabsift.workspace import checkpoint
 
 _PART, _PLACE, _SHIFT, _BEFORE = "_part", "_place", "_shift", "_before"
@@ -58,17 +59,15 @@ def exact_quantiles(values: DataFrame, by: str, n_parts: int) -> DataFrame:
 def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], n: int, name: str) -> DataFrame:
     """The first ``n`` rows of each group in ``order``, with their place from 1 as ``name``.
 
-    Every input partition is cut down to ``n`` rows per group before the groups are brought together.
-    Spark does that by itself for a small ``n``.
+    Salted parts of each group are cut down to ``n`` rows first, so a group's last task sees only their winners.
     """
 
     def leading(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         return frame.withColumn(name, place).where(F.col(name) <= n)
 
-    if n > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        rows = leading(rows.withColumn(_PART, F.spark_partition_id()), [*by, _PART]).drop(_PART, name)
-    return leading(rows, by)
+    salted = rows.withColumn(_PART, F.spark_partition_id() % shuffle_partitions(rows.sparkSession))
+    return leading(leading(salted, [*by, _PART]).drop(_PART, name), by)
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

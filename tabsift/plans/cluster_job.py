@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tabsift.functions.cells import column
 from tabsift.operators.cleaning import require_free_names
 from tabsift.operators.clustering.kmeans import (
     DEFAULT_K,
@@ -19,6 +21,7 @@ from tabsift.operators.clustering.kmeans import (
 )
 from tabsift.operators.clustering.selection import describe_centers
 from tabsift.operators.encoding import EncodedTable, Encoding, encode_table
+from tabsift.operators.group_encoding import encode_per_group
 from tabsift.operators.projection import plot_axes
 from tabsift.sources.csv_files import CsvTable, read_csv, result_path, write_csv
 from tabsift.sources.tables import local_table
@@ -72,6 +75,25 @@ def cluster_table(
     return _cluster(encode_table(rows, columns), k, max_iter, seed)
 
 
+def cluster_each_group(
+    rows: DataFrame,
+    by: str,
+    columns: Sequence[str],
+    k: int = DEFAULT_K,
+    max_iter: int = DEFAULT_MAX_ITER,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Encode and cluster every ``by`` group from its own rows alone; adds its ``n_slots`` and a ``cluster``.
+
+    All groups share each pass over the table, and a large group is spread over as many tasks as it fills.
+    """
+    check_settings(k, max_iter)
+    require_free_names(rows, ["n_slots", "vector_width", "cluster", "sq_distance"])
+    points = encode_per_group(rows, columns, [by])
+    labelled = fit_kmeans(points, k, max_iter, seed).centers.assign(points.rows)
+    return labelled.select(*map(column, rows.columns), F.col("vector_width").alias("n_slots"), "cluster")
+
+
 def cluster_dataset(
     dataset: CsvTable,
     k: int = DEFAULT_K,

@@ -1,21 +1,18 @@
-"""Jobs over a table that is divided among nodes, such as the offices of a company."""
+"""Merging what nodes, such as the offices of a company, find in their own shares of a table."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabsift.functions.cells import column
-from tabsift.operators.cleaning import require_free_names
 from tabsift.operators.clustering.kmeans import DEFAULT_K, DEFAULT_MAX_ITER, DEFAULT_SEED, KMeansModel, fit_kmeans
-from tabsift.operators.group_encoding import encode_per_group, split_into_groups
+from tabsift.operators.group_encoding import split_into_groups
 from tabsift.operators.lookup import SizedTable
 from tabsift.operators.mining.baskets import Baskets
 from tabsift.operators.mining.comparisons import merge_local_itemsets
 from tabsift.operators.mining.frequent import DEFAULT_MIN_SUPPORT, format_itemsets, frequent_itemsets
 from tabsift.operators.points import GROUP, GROUP_SIZE, HOT, NUMBERS, WEIGHT, Points, Space
+from tabsift.plans.cluster_job import TooWideError
 from tabsift.plans.mine_job import write_itemsets_per_group
 from tabsift.sources.csv_files import write_csv
 from tabsift.sources.tables import read_parquet, write_parquet
@@ -25,23 +22,8 @@ from tabsift.workspace import checkpoint
 NODE_CENTERS, GLOBAL_CENTERS = "node_centers", "global_centers"
 NODE_ITEMSETS, MERGED_ITEMSETS = "node_itemsets", "merged_itemsets"
 
-
-def cluster_each_node(
-    rows: DataFrame,
-    node: str,
-    columns: Sequence[str],
-    k: int = DEFAULT_K,
-    max_iter: int = DEFAULT_MAX_ITER,
-    seed: int = DEFAULT_SEED,
-) -> DataFrame:
-    """Encode and cluster every node from its own rows alone; adds the node's ``n_slots`` and a ``cluster``.
-
-    All nodes share each pass over the table, and a large node is spread over as many tasks as it fills.
-    """
-    require_free_names(rows, ["n_slots", "vector_width", "cluster", "sq_distance"])
-    points = encode_per_group(rows, columns, [node])
-    labelled = fit_kmeans(points, k, max_iter, seed).centers.assign(points.rows)
-    return labelled.select(*map(column, rows.columns), F.col("vector_width").alias("n_slots"), "cluster")
+# A node's center is passed on as one array with every slot in it.
+MAX_CENTER_SLOTS = 100_000
 
 
 def merge_node_clusters(
@@ -57,6 +39,8 @@ def merge_node_clusters(
     Every local cluster's size and mean is written to ``output_dir/node_centers``. The global centers
     are fitted to that table alone and written to ``output_dir/global_centers``.
     """
+    if points.space.n_slots > MAX_CENTER_SLOTS:
+        raise TooWideError(f"Centers of {points.space.n_slots} slots cannot be merged; the limit is {MAX_CENTER_SLOTS}")
     grouped, nodes = split_into_groups(points, [node])
     local = fit_kmeans(grouped, k, max_iter, seed)
     summaries = nodes.join_to(_summaries(local), [GROUP]).select(node, "local_cluster", "n_rows", "center")

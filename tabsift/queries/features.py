@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabsift.operators import encoding, projection
+from tabsift.operators import encoding, features, projection
 from tabsift.queries import sql
 from tabsift.queries.inputs import (
     ANSWERS,
@@ -26,7 +26,7 @@ _ALL_MEMBERS = f"cells AS ({sql.cells_of('members', 'member_id', MEMBER_CELLS)})
 
 def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lab readings scaled to [0, 1]; a missing or non-finite reading becomes null."""
-    return encoding.minmax_scale(read_table(spark, data_dir, "lab_panels").select("panel_id", *READINGS), READINGS)
+    return features.minmax_scale(read_table(spark, data_dir, "lab_panels").select("panel_id", *READINGS), READINGS)
 
 
 MINMAX_SCALE_SQL = f"""
@@ -40,7 +40,7 @@ MINMAX_SCALE_SQL = f"""
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every claims row, the slot that each of its five attributes sets; no level is dropped."""
-    encoded = encoding.one_hot_encode(read_table(spark, data_dir, "claims"), CLAIM_ITEMS)
+    encoded = features.one_hot_encode(read_table(spark, data_dir, "claims"), CLAIM_ITEMS)
     slots = [*(f"{name}_slot" for name in CLAIM_ITEMS), "vector_width"]
     return encoded.select("claim_id", *[F.col(name).cast("int") for name in slots])
 
@@ -82,7 +82,7 @@ def encode_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "encoding")
     complete_members(spark, data_dir).encoding.save(folder)
     updates = read_table(spark, data_dir, "member_updates").select("update_id", *MEMBER_CELLS).distinct()
-    return encoding.encode_readably(updates, encoding.Encoding.load(spark, folder), ["update_id"])
+    return features.encode_readably(updates, encoding.Encoding.load(spark, folder), ["update_id"])
 
 
 ENCODE_NEW_ROWS_SQL = f"""

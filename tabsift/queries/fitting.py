@@ -105,7 +105,7 @@ KMEANS_COST_TRACE_SQL = f"""
 
 def kmeans_per_node(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every office's members clustered on their own, with the office's own column kinds, ranges and levels."""
-    clustered = nodes.cluster_each_node(read_table(spark, data_dir, "members"), "node_name", MEMBER_CELLS)
+    clustered = cluster_job.cluster_each_group(read_table(spark, data_dir, "members"), "node_name", MEMBER_CELLS)
     return clustered.select("member_id", "node_name", F.col("n_slots").cast("int"), "cluster")
 
 

@@ -24,6 +24,12 @@ def cluster_csv_variance_axes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _clustered_rows(spark, data_dir, "lifestyle.csv").toDF("cells", "dim1", "dim2", "cluster")
 
 
+def cluster_every_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered row's cluster, with all datasets clustered in one run, each under its own encoding."""
+    rows, columns = delivered_lines(spark, data_dir).padded_rows()
+    return cluster_job.cluster_each_group(rows, "dataset_path", columns).select("line_id", "dataset_path", "cluster")
+
+
 def mine_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mining job on the policies files: the written itemsets and their frequencies."""
     output_dir = new_folder(spark, "mining")

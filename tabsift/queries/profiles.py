@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabsift.operators import profiling
+from tabsift.operators import column_reports
+from tabsift.operators.profiling import CellProfile
 from tabsift.queries import sql
-from tabsift.queries.inputs import CLAIM_ITEMS, MEMBER_CATEGORIES, READINGS, delivered_lines
+from tabsift.queries.inputs import CLAIM_ITEMS, MEMBER_CATEGORIES, MEMBER_CELLS, READINGS, delivered_lines
 from tabsift.sources.tables import read_table
 
 _CLAIM_TEXTS = ("node_name", *CLAIM_ITEMS, "remark")
@@ -78,9 +79,20 @@ def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivered_lines(spark, data_dir).profile().approx_cardinality()
 
 
+def node_column_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kind that each office infers for each member cell; where they differ, their models do not compare."""
+    return CellProfile.of_table(read_table(spark, data_dir, "members"), MEMBER_CELLS, by=["node_name"]).kinds()
+
+
+NODE_COLUMN_KINDS_SQL = f"""
+    SELECT node_name, col_index, col_name,
+           CASE WHEN count(number) = count(*) THEN 'numeric' ELSE 'categorical' END AS kind
+    FROM members JOIN ({sql.cells_of("members", "member_id", MEMBER_CELLS)}) ON row_id = member_id GROUP BY ALL"""
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps, distinct values and dominant values of the claims' text columns."""
-    return profiling.column_profile(read_table(spark, data_dir, "claims"), _CLAIM_TEXTS)
+    return column_reports.column_profile(read_table(spark, data_dir, "claims"), _CLAIM_TEXTS)
 
 
 COLUMN_PROFILE_SQL = f"""
@@ -96,7 +108,7 @@ COLUMN_PROFILE_SQL = f"""
 def category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category shares among member updates beside those in the register, to decide when to refit."""
     updates = read_table(spark, data_dir, "member_updates").select("update_id", *MEMBER_CATEGORIES).distinct()
-    drift = profiling.category_drift(read_table(spark, data_dir, "members"), updates, MEMBER_CATEGORIES)
+    drift = column_reports.category_drift(read_table(spark, data_dir, "members"), updates, MEMBER_CATEGORIES)
     return drift.toDF("col_name", "level", "n_members", "n_updates", "member_share", "update_share", "status")
 
 
@@ -116,4 +128,4 @@ CATEGORY_DRIFT_SQL = f"""
 
 def approx_numeric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quantiles of the lab readings, for bin edges and ranges that outliers do not distort."""
-    return profiling.approx_quantiles(read_table(spark, data_dir, "lab_panels"), READINGS, (1, 25, 50, 75, 99))
+    return column_reports.approx_quantiles(read_table(spark, data_dir, "lab_panels"), READINGS, (1, 25, 50, 75, 99))

@@ -37,3 +37,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that a dictionary, a model or a batch of candidates may take when broadcast."""
     return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks a shuffle feeds, and so how many salts are enough to spread a hot key."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

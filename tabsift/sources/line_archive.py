@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabsift.functions.arrays import constant
 from tabsift.functions.cells import split_line, trimmed
 from tabsift.functions.items import cell_items
 from tabsift.operators.lookup import SizedTable
@@ -67,6 +68,17 @@ class LineArchive:
         """Like `fields`, with every cell trimmed and the missing ones blank."""
         return self.fields().withColumn("cell", trimmed(F.col("cell")))
 
+    def padded_rows(self) -> tuple[DataFrame, list[str]]:
+        """All data rows in one table, with ``line_id`` and ``dataset_path``, and the names of its cell columns.
+
+        There are as many as the widest header has; a narrower dataset leaves the last ones null.
+        """
+        (width,) = self.headers.rows.agg(F.max(F.size("names"))).first()
+        columns = [f"c{place}" for place in range(width or 1)]
+        fitted = self.data_lines().withColumn("fields", F.slice("fields", 1, F.size("names")))
+        cells = [F.get("fields", place).alias(name) for place, name in enumerate(columns)]
+        return fitted.select("line_id", "dataset_path", *cells), columns
+
     def profile(self) -> CellProfile:
         """The column profiles of all datasets."""
         return CellProfile(self.cells(), self.header_fields(), ["dataset_path"])
@@ -88,7 +100,7 @@ class LineArchive:
         spark, chosen = self.lines.sparkSession, self.only(datasets)
         headers = {row.dataset_path: row.header for row in chosen.headers.rows.collect()}
         folder = new_folder(spark, "datasets")
-        number = F.array_position(F.lit(list(headers)), F.col("dataset_path"))
+        number = F.array_position(constant(list(headers), "array<string>"), F.col("dataset_path"))
         chosen.lines.select("line_text", number.alias("number")).write.partitionBy("number").parquet(folder)
         divided = spark.read.schema("line_text string, number bigint").parquet(folder)
         return {

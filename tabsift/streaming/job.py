@@ -91,9 +91,13 @@ def first_deliveries(stream: DataFrame, key: Sequence[str]) -> DataFrame:
 @contextmanager
 def _disk_backed_state(spark: SparkSession) -> Iterator[None]:
     """Queries started within keep their state in RocksDB. What the session sets itself takes precedence."""
-    added = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    settings, context = dict(_STATE_SETTINGS), spark.sparkContext
+    if context.master.startswith("local"):
+        # Stateful partitions are never coalesced, and one machine gains nothing from 200 databases.
+        settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    added = [name for name in settings if spark.conf.get(name, None) is None]
     for name in added:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:

@@ -2,7 +2,8 @@
 
 import pytest
 
-from tabsift.operators.encoding import Encoding, encode_readably, encode_table, learn_encoding
+from tabsift.operators.encoding import Encoding, encode_table, learn_encoding
+from tabsift.operators.features import encode_readably
 from tabsift.operators.points import HOT, NUMBERS
 from tabsift.operators.profiling import CellProfile
 from tabsift.operators.projection import plot_axes, principal_axes
@@ -24,6 +25,12 @@ def test_negative_constant_and_gappy_columns(spark):
     ]
 
 
+def test_a_single_late_blank_still_makes_a_column_categorical(spark):
+    rows = spark.range(5000).selectExpr("id AS n", "if(id = 4999, NULL, id % 2) AS late", "'x' AS text")
+    slots = learn_encoding(rows).slots().select("slot", "feature")
+    assert rows_of(slots) == list(enumerate(["n", "late=", "late=0", "late=1", "text=x"]))
+
+
 def test_slots_interleave_numbers_and_levels_in_column_order(spark, either_size):
     rows = [(1, 20, "gold", True, 100.0), (2, 60, " basic ", True, 900.0)]
     frame = local_table(spark, rows, "id int, `age.years` int, `the plan` string, active boolean, charge double")

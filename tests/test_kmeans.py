@@ -12,8 +12,8 @@ from tabsift.operators.clustering.prototypes import Prototypes
 from tabsift.operators.clustering.selection import describe_centers
 from tabsift.operators.encoding import encode_table
 from tabsift.operators.points import NUMBERS
-from tabsift.plans.cluster_job import cluster_table
-from tabsift.plans.nodes import cluster_each_node, merge_node_clusters
+from tabsift.plans.cluster_job import cluster_each_group, cluster_table
+from tabsift.plans.nodes import merge_node_clusters
 from tabsift.queries.inputs import complete_panels
 from tabsift.sources.tables import local_table
 from tests import brute_force as plain
@@ -78,7 +78,7 @@ def test_refining_follows_lloyd_exactly_and_leaves_an_empty_center_in_place(spar
 
 def test_nodes_are_clustered_independently(spark, either_size):
     rows = [("n", "1"), ("n", "2"), ("n", "100"), (None, "x"), (None, "y"), ("alone", "5")]
-    clustered = cluster_each_node(local_table(spark, rows, "node string, x string"), "node", ["x"], k=2)
+    clustered = cluster_each_group(local_table(spark, rows, "node string, x string"), "node", ["x"], k=2)
     found = {(row.node, row.x): (row.n_slots, row.cluster) for row in clustered.collect()}
     assert [found[row] for row in rows[:3] + rows[5:]] == [(1, 0), (1, 0), (1, 1), (1, 0)]
     assert sorted(found[row] for row in rows[3:5]) == [(2, 0), (2, 1)]

@@ -55,10 +55,10 @@ def test_exact_quantiles_with_heavy_ties(spark):
         assert rows_of(exact_quantiles(rows, "g", 4)) == expected
 
 
-@pytest.mark.parametrize(("n", "early_cut"), [(3, "Partial"), (1200, "SPARK_PARTITION_ID")])
-def test_top_rows_are_cut_down_before_a_group_is_gathered(spark, n, early_cut):
+@pytest.mark.parametrize(("n", "early_cuts"), [(3, ["SPARK_PARTITION_ID", "Partial"]), (1200, ["SPARK_PARTITION_ID"])])
+def test_top_rows_are_cut_down_before_a_group_is_gathered(spark, n, early_cuts):
     top = top_per_group(spark.range(5000).withColumn("g", F.col("id") % 2), ["g"], [F.desc("id")], n, "place")
-    assert early_cut in plan_of(top)
+    assert all(cut in plan_of(top) for cut in early_cuts)
     assert rows_of(top) == [(value, value % 2, (4999 - value) // 2 + 1) for value in range(5000 - 2 * n, 5000)]
 
 

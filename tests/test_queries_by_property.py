@@ -74,6 +74,15 @@ def test_clustered_files_hold_every_row_with_its_coordinates(spark, data_dir, qu
     plain.assert_kmeans_labels(plain.encode(rows, columns), [row.cluster for row in result])
 
 
+def test_every_dataset_is_clustered_under_its_own_encoding(spark, data_dir):
+    lines, result = records(data_dir, "csv_lines"), sorted(jobs.cluster_every_dataset(spark, data_dir).collect())
+    for dataset in {line["dataset_path"] for line in lines}:
+        rows, labels = plain.dataset_rows(lines, dataset), [row.cluster for row in result if row[1] == dataset]
+        assert len(labels) == len(rows)
+        if rows:
+            plain.assert_kmeans_labels(plain.encode(rows, range(len(rows[0]))), labels)
+
+
 def test_mined_clusters_extend_the_plain_itemsets(spark, data_dir):
     result = jobs.mine_clustered_csv(spark, data_dir).collect()
     assert {tuple(row) for row in jobs.mine_csv(spark, data_dir).collect()} <= {row[:2] for row in result}
@@ -267,6 +276,7 @@ def test_approx_itemsets_of_a_small_table_are_exact(spark, data_dirs):
         fitting.kmeans_stability,
         fitting.kmodes_surveys,
         itemsets.approx_frequent_itemsets,
+        jobs.cluster_every_dataset,
         profiles.approx_column_cardinality,
         profiles.approx_numeric_quantiles,
         segments.cluster_plot_sample,

@@ -34,6 +34,14 @@ def test_the_last_good_clustering_request_owns_its_name(spark, archive, tmp_path
     assert written_csv(tmp_path / "km_trial.csv")[1] == [["1", "5", "1.0", "5.0", "0"], ["2", "6", "2.0", "6.0", "1"]]
 
 
+@pytest.mark.parametrize("serve", [serve_clustering_requests, serve_mining_requests])
+def test_requests_for_unknown_datasets_only_and_no_requests_at_all(spark, archive, tmp_path, serve):
+    requests = requests_of(spark, ("cluster", "unknown", "x", ""), ("mine", "unknown", "x", ""))
+    assert [row.status for row in serve(requests, archive, str(tmp_path)).collect()] == ["missing"]
+    assert serve(requests_of(spark), archive, str(tmp_path)).collect() == []
+    assert not list(tmp_path.iterdir())
+
+
 def test_mining_results_stay_inside_the_folder_and_replace_half_written_ones(spark, archive, tmp_path):
     result = tmp_path / "out" / "reports" / "north_x_FP_Growth.dat"
     (result / "_temporary").mkdir(parents=True)
