@@ -20,7 +20,7 @@ from tabsift.operators.clustering.centers import (
     Centers,
     Scanner,
     Step,
-    in_seed_sample,
+    seed_chance,
 )
 from tabsift.operators.points import GROUP, HOT, NUMBERS, WEIGHT, Points, Space
 
@@ -83,7 +83,7 @@ class BlockScanner(Scanner):
                 sample = pa.ListArray.from_arrays([0, len(drawn)], drawn)
                 yield vectors.pack(vectors.block_of(*columns)).append_column("sample", sample)
 
-        rows = points.rows.select(GROUP, NUMBERS, HOT, WEIGHT, in_seed_sample(seed).alias("is_drawn"))
+        rows = points.rows.select(GROUP, NUMBERS, HOT, WEIGHT, (F.rand(seed) < seed_chance()).alias("is_drawn"))
         schema = f"{vectors.PACKED_SCHEMA}, sample array<{rows.drop('is_drawn').schema.simpleString()}>"
         self._blocks = rows.mapInArrow(pack_with_sample, schema).persist(StorageLevel.MEMORY_AND_DISK_DESER)
 

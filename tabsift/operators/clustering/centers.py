@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabsift.operators.lookup import ROW_OVERHEAD_BYTES, SizedTable
-from tabsift.operators.points import GROUP, GROUP_SIZE, SIZE_DIM, WEIGHT, Space, entries
+from tabsift.operators.points import GROUP, GROUP_SIZE, SIZE_DIM, WEIGHT, Space, with_entries
 
 DISTANCES = "_distances"
 COORDINATES_SCHEMA = f"{GROUP} bigint, cluster int, dim bigint, value double"
@@ -76,9 +76,9 @@ class Scanner(ABC):
         """Release whatever was cached."""
 
 
-def in_seed_sample(seed: int) -> Column:
-    """Whether a point is drawn into its group's seed sample."""
-    return F.rand(seed) * F.col(GROUP_SIZE) < SEED_SAMPLE_ROWS
+def seed_chance() -> Column:
+    """A row's chance of being drawn into its group's seed sample; above 1 in a small group."""
+    return SEED_SAMPLE_ROWS / F.greatest(GROUP_SIZE, F.lit(1))
 
 
 def nearest(distances: Column) -> Column:
@@ -94,8 +94,8 @@ def with_nearest(rows: DataFrame) -> DataFrame:
 
 def cluster_totals(labelled: DataFrame, space: Space, *further: Column) -> DataFrame:
     """Each cluster's weighted ``total`` in every dim that its rows use; that of `SIZE_DIM` is its size."""
-    exploded = labelled.drop("dim", "value").select("*", entries(space))
-    return exploded.groupBy(GROUP, "cluster", "dim").agg(F.sum(F.col(WEIGHT) * F.col("value")).alias("total"), *further)
+    total = F.sum(F.col(WEIGHT) * F.col("value")).alias("total")
+    return with_entries(labelled, space).groupBy(GROUP, "cluster", "dim").agg(total, *further)
 
 
 def total_square() -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tabsift.functions import vectors
 from tabsift.operators.clustering.centers import COORDINATES_SCHEMA, NEGLIGIBLE_DISTANCE, Centers
 from tabsift.operators.lookup import SizedTable
-from tabsift.operators.points import GROUP, HOT, NUMBERS, SIZE_DIM, WEIGHT, Space, entries
+from tabsift.operators.points import GROUP, HOT, NUMBERS, SIZE_DIM, WEIGHT, Space, with_entries
 from tabsift.operators.ranking import greatest_per_key, top_per_group
 from tabsift.session import shuffle_partitions
 
@@ -71,6 +71,5 @@ def fill_vacancies(rows: DataFrame, centers: Centers, clusters: DataFrame) -> Da
     placed = ranked.select(GROUP, F.try_element_at("vacant", "place").alias("cluster"), NUMBERS, HOT)
     moved = SizedTable.measure(placed.dropna(subset="cluster"))
     marked = moved.join_to(centers.coordinates(), [GROUP, "cluster"], "left")
-    kept = marked.where(F.col(HOT).isNull()).drop(NUMBERS, HOT)
-    fresh = moved.rows.select(GROUP, "cluster", entries(centers.space)).where(F.col("dim") != SIZE_DIM)
-    return kept.unionByName(fresh)
+    fresh = with_entries(moved.rows, centers.space).where(F.col("dim") != SIZE_DIM)
+    return marked.where(F.col(HOT).isNull()).unionByName(fresh).drop(NUMBERS, HOT)

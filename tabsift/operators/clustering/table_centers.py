@@ -2,17 +2,21 @@
 
 A row's squared distance to a center is the distance between their numbers, plus the center's squared
 length over all slots, plus ``1 - 2 * share`` for each slot that the row sets. Only that last part
-needs the center's slots, and only the few that the row sets.
+needs the center's slots. It takes one lookup per categorical column, and only the lookups for columns
+with very many levels shuffle the rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabsift.functions.arrays import computed_array, constant
+from tabsift.functions.cells import column
 from tabsift.operators.clustering.centers import (
     DISTANCES,
     NEGLIGIBLE_DISTANCE,
@@ -21,14 +25,14 @@ from tabsift.operators.clustering.centers import (
     Step,
     cluster_scatter,
     cluster_totals,
-    in_seed_sample,
     mean_coordinates,
     nearest,
+    seed_chance,
     total_square,
     with_nearest,
 )
 from tabsift.operators.lookup import SizedTable
-from tabsift.operators.points import GROUP, HOT, NO_SLOT, NUMBERS, SIZE_DIM, WEIGHT, Points, Space
+from tabsift.operators.points import GROUP, GROUP_SIZE, HOT, NO_SLOT, NUMBERS, SIZE_DIM, WEIGHT, Points, Space
 from tabsift.workspace import checkpoint
 
 
@@ -43,21 +47,16 @@ class TableCenters(Centers):
         return self._stored
 
     def with_distances(self, rows: DataFrame) -> DataFrame:
-        combinations = checkpoint(rows.select(GROUP, HOT).distinct())
-        set_slots = combinations.withColumn("slot", F.explode(F.array_remove(HOT, NO_SLOT)))
-        changes = [F.sum(1 - 2 * F.coalesce(F.col("shares")[cluster], F.lit(0.0))) for cluster in range(self.k)]
-        matched = self._shares.join_to(set_slots, [GROUP, "slot"], "left")
-        overlaps = SizedTable.measure(matched.groupBy(GROUP, HOT).agg(F.array(*changes).alias("_changes")))
-
-        def distance(cluster: Column) -> Column:
-            head = F.try_element_at("_heads", cluster)
-            gaps = F.zip_with(NUMBERS, head["numbers"], lambda value, center: (value - center) * (value - center))
-            over_slots = F.greatest(head["length"] + F.coalesce(F.get("_changes", cluster), F.lit(0.0)), F.lit(0.0))
-            return F.when(head.isNull(), float("inf")).otherwise(F.aggregate(gaps, over_slots, lambda a, b: a + b))
-
-        joined = self._heads.join_to(overlaps.join_to(rows, [GROUP, HOT], "left"), [GROUP], "left")
-        distances = F.transform(F.lit(list(range(self.k))), distance)
-        return joined.withColumn(DISTANCES, distances).drop("_heads", "_changes")
+        joined = rows
+        for place, shares in sorted(self._shares.items(), key=lambda entry: entry[1].is_small):
+            joined = shares.join_to(joined.withColumn("_slot", F.col(HOT)[place]), [GROUP, "_slot"], "left")
+        if self.space.n_groups == 1:
+            joined = joined.withColumn("_heads", self._heads.rows.select("_heads").scalar())
+        else:
+            joined = self._heads.join_to(joined, [GROUP], "left")
+        counted = joined.withColumn("_n_set", F.size(F.array_remove(HOT, NO_SLOT)))
+        distances = computed_array(map(self._distance, range(self.k)))
+        return counted.select(*map(column, rows.columns), distances.alias(DISTANCES))
 
     def in_order(self) -> Centers:
         place = F.row_number().over(Window.partitionBy(GROUP).orderBy("numbers", "cluster")) - 1
@@ -72,16 +71,31 @@ class TableCenters(Centers):
         return checkpoint(self._source)
 
     @cached_property
-    def _shares(self) -> SizedTable:
-        """Per group and slot, every cluster's coordinate."""
-        slots = self._stored.withColumn("slot", F.col("dim") - self.space.n_numbers).where(F.col("slot") >= 0)
-        return SizedTable.measure(slots.groupBy(GROUP, "slot").agg(_values_by("cluster", self.k).alias("shares")))
+    def _shares(self) -> dict[int, SizedTable]:
+        """For each entry of `HOT`, a table that has every cluster's coordinate per group and slot."""
+        slots = self._stored.withColumn("_slot", F.col("dim") - self.space.n_numbers).where(F.col("_slot") >= 0)
+        shares = slots.groupBy(GROUP, "_slot").agg(_values_by("cluster", self.k).alias("shares"))
+        ends = constant([slots.stop for slots in self.space.slot_ranges], "array<bigint>")
+        stored = checkpoint(shares.withColumn("place", F.size(F.filter(ends, lambda end: end <= F.col("_slot")))))
+        return {
+            place: replace(part, rows=part.rows.select(GROUP, "_slot", F.col("shares").alias(f"_shares_{place}")))
+            for place, part in SizedTable.measure_parts(stored, "place").items()
+        }
 
     @cached_property
     def _heads(self) -> SizedTable:
-        """Per group, a map from each of its at most ``k`` clusters to the center's numbers and length."""
-        heads = F.map_from_entries(F.collect_list(F.struct("cluster", F.struct("numbers", "length"))))
-        return SizedTable.measure(self._per_cluster().groupBy(GROUP).agg(heads.alias("_heads")))
+        """Per group, an array with every center's numbers and squared length; null for an absent one."""
+        found = F.map_from_entries(F.collect_list(F.struct("cluster", F.struct("numbers", "length"))))
+        groups = self._per_cluster().groupBy(GROUP).agg(found.alias("found"))
+        heads = F.array(*[F.col("found")[cluster] for cluster in range(self.k)])
+        return SizedTable.measure(groups.select(GROUP, heads.alias("_heads")))
+
+    def _distance(self, cluster: int) -> Column:
+        head = f"_heads[{cluster}]"
+        shared = " + ".join(["0D", *[f"coalesce(_shares_{place}[{cluster}], 0D)" for place in self._shares]])
+        over_slots = f"greatest({head}.length + _n_set - 2 * ({shared}), 0D)"
+        gaps = [f"pow({NUMBERS}[{dim}] - {head}.numbers[{dim}], 2)" for dim in range(self.space.n_numbers)]
+        return F.expr(f"if({head} IS NULL, double('inf'), {' + '.join([over_slots, *gaps])})")
 
     def _per_cluster(self) -> DataFrame:
         share = F.when(F.col("dim") >= self.space.n_numbers, F.col("value")).otherwise(0.0)
@@ -95,11 +109,14 @@ class JoinScanner(Scanner):
 
     def __init__(self, points: Points, seed: int):
         self._space = points.space
-        self._sample = points.rows.where(in_seed_sample(seed)).select(GROUP, NUMBERS, HOT, WEIGHT)
-        self._points = checkpoint(points.rows.groupBy(GROUP, NUMBERS, HOT).agg(F.sum(WEIGHT).alias(WEIGHT)))
+        self._seed = seed
+        distinct = points.rows.groupBy(GROUP, GROUP_SIZE, NUMBERS, HOT)
+        self._points = checkpoint(distinct.agg(F.sum(WEIGHT).alias(WEIGHT), F.count("*").alias("_copies")))
 
     def seed_sample(self) -> DataFrame:
-        return self._sample
+        chance = F.least(F.col("_copies") * seed_chance(), F.lit(1.0))
+        drawn = self._points.where(F.rand(self._seed) < chance)
+        return drawn.select(GROUP, NUMBERS, HOT, (F.col(WEIGHT) / chance).alias(WEIGHT))
 
     def steps(self, pairs: Sequence[tuple[Centers, Centers | None]]) -> list[Step]:
         return [self._step(centers, previous) for centers, previous in pairs]

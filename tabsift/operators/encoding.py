@@ -78,7 +78,8 @@ class Encoding:
 
     @property
     def space(self) -> Space:
-        return Space(len(self.numeric), self.width if self.categorical else 0)
+        slot_ranges = [range(spec.first_slot, spec.first_slot + spec.n_slots) for spec in self.categorical]
+        return Space(len(self.numeric), tuple(slot_ranges))
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add the encoded form to any rows with these columns, batch or streaming.

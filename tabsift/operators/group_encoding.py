@@ -32,21 +32,20 @@ def encode_per_group(rows: DataFrame, columns: Sequence[str], by: Sequence[str])
     names = cell_columns(rows, columns)
     profile = CellProfile.of_table(rows, names, by)
     dictionary = checkpoint(profile.category_dictionary())
-    layout = profile.statistics.join_to(profile.feature_layout(dictionary), [*by, "col_index"])
-    spec = F.struct("col_index", "is_numeric", "min_value", "max_value", "first_slot")
-    groups = _numbered(
-        layout.groupBy(*by, "vector_width").agg(
-            F.max("n_cells").alias(GROUP_SIZE), F.sort_array(F.collect_list(spec)).alias("_specs")
-        ),
-        by,
-    )
+    layout = checkpoint(profile.statistics.join_to(profile.feature_layout(dictionary), [*by, "col_index"]))
+    specs = F.sort_array(F.collect_list(F.struct("col_index", "is_numeric", "min_value", "max_value")))
+    described = layout.groupBy(*by, "vector_width").agg(F.max("n_cells").alias(GROUP_SIZE), specs.alias("_specs"))
+    groups = _numbered(described, by)
 
-    joined, slots = groups.join_to(rows, by), []
+    # A column's slots start at the same place in all groups, with room for the group that needs most.
+    most_slots = dict(layout.groupBy("col_index").agg(F.max("n_slots")).collect())
+    joined, slots, slot_ranges = groups.join_to(rows, by), [], []
     for place, levels in sorted(SizedTable.measure_parts(dictionary, "col_index").items()):
-        index = f"_level_index_{place}"
+        index, first_slot = f"_level_index_{place}", sum(map(len, slot_ranges))
         own = replace(levels, rows=levels.rows.select(*by, "level", "level_index").toDF(*by, "_level", index))
         joined = own.join_to(joined.withColumn("_level", trimmed(column(names[place]))), [*by, "_level"], "left")
-        slots.append(F.coalesce(F.col("_specs")[place]["first_slot"] + F.col(index), F.lit(NO_SLOT)))
+        slots.append(F.coalesce(first_slot + F.col(index), F.lit(NO_SLOT)))
+        slot_ranges.append(range(first_slot, first_slot + most_slots[place]))
 
     encoded = joined.select(
         *map(column, rows.columns),
@@ -57,8 +56,7 @@ def encode_per_group(rows: DataFrame, columns: Sequence[str], by: Sequence[str])
         GROUP,
         GROUP_SIZE,
     )
-    (widest,) = groups.rows.agg(F.max("vector_width")).first()
-    return Points(encoded, Space(len(names), widest or 0, groups.n_rows))
+    return Points(encoded, Space(len(names), tuple(slot_ranges), groups.n_rows))
 
 
 def _numbered(groups: DataFrame, by: Sequence[str]) -> SizedTable:

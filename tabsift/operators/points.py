@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabsift.functions.arrays import constant
+
 NUMBERS = "_numbers"  # array<double>: the scaled numeric columns
 HOT = "_hot"  # array<bigint>: the slot that each categorical column sets, or NO_SLOT
 WEIGHT = "_weight"  # double: how many rows this one stands for
@@ -26,15 +28,18 @@ SIZE_DIM = -1
 
 @dataclass(frozen=True)
 class Space:
-    """The dims of a model: first the numbers, then one dim per slot, for each of ``n_groups``."""
+    """The dims of a model: first the numbers, then one dim per slot, for each of ``n_groups``.
+
+    ``slot_ranges`` has the slots that each entry of `HOT` can take.
+    """
 
     n_numbers: int
-    n_slots: int = 0
+    slot_ranges: tuple[range, ...] = ()
     n_groups: int = 1
 
     @property
     def n_dims(self) -> int:
-        return self.n_numbers + self.n_slots
+        return self.n_numbers + max((slots.stop for slots in self.slot_ranges), default=0)
 
 
 @dataclass(frozen=True)
@@ -45,12 +50,13 @@ class Points:
     space: Space
 
 
-def entries(space: Space) -> Column:
-    """A generator of a row's (dim, value): its numbers, the slots it sets, and `SIZE_DIM`."""
-
-    def entry(dim: Column, value: Column) -> Column:
-        return F.struct(dim.cast("bigint").alias("dim"), value.alias("value"))
-
-    numbers = F.transform(NUMBERS, lambda value, place: entry(place, value))
-    slots = F.transform(F.array_remove(HOT, NO_SLOT), lambda slot: entry(slot + space.n_numbers, F.lit(1.0)))
-    return F.inline(F.concat(numbers, slots, F.array(entry(F.lit(SIZE_DIM), F.lit(1.0)))))
+def with_entries(rows: DataFrame, space: Space) -> DataFrame:
+    """Repeat each encoded row with every ``dim`` it has a ``value`` in: its numbers, `SIZE_DIM` and its slots."""
+    fixed_dims = [*range(space.n_numbers), SIZE_DIM]
+    entries = F.posexplode(F.concat(constant(fixed_dims, "array<bigint>"), HOT)).alias("_place", "_entry")
+    is_fixed, entry = F.col("_place") < len(fixed_dims), F.col("_entry")
+    located = {
+        "dim": F.when(is_fixed, entry).otherwise(entry + space.n_numbers),
+        "value": F.coalesce(F.get(NUMBERS, "_place"), F.lit(1.0)),
+    }
+    return rows.select("*", entries).where(is_fixed | (entry != NO_SLOT)).withColumns(located).drop("_place", "_entry")

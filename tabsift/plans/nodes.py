@@ -39,8 +39,8 @@ def merge_node_clusters(
     Every local cluster's size and mean is written to ``output_dir/node_centers``. The global centers
     are fitted to that table alone and written to ``output_dir/global_centers``.
     """
-    if points.space.n_slots > MAX_CENTER_SLOTS:
-        raise TooWideError(f"Centers of {points.space.n_slots} slots cannot be merged; the limit is {MAX_CENTER_SLOTS}")
+    if points.space.n_dims > MAX_CENTER_SLOTS:
+        raise TooWideError(f"Centers of {points.space.n_dims} slots cannot be merged; the limit is {MAX_CENTER_SLOTS}")
     grouped, nodes = split_into_groups(points, [node])
     local = fit_kmeans(grouped, k, max_iter, seed)
     summaries = nodes.join_to(_summaries(local), [GROUP]).select(node, "local_cluster", "n_rows", "center")
