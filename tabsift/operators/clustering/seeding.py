@@ -23,7 +23,7 @@ class Start(NamedTuple):
 
     k: int
     seed: int
-    attempts: int = 3
+    attempts: int = 8
 
 
 def draw_seeds(sample: DataFrame, space: Space, starts: Sequence[Start]) -> DataFrame:

@@ -132,7 +132,8 @@ def cluster_csv(
     """
     paths = [result_path(spark, output_dir, name, input_path) for name in (CLUSTERS, CENTERS, SUMMARY)]
     result = cluster_dataset(read_csv(spark, input_path, dialect), k, max_iter, seed, max_levels)
-    for rows, path in zip((result.rows, result.centers(), result.summary()), paths):
+    centers = result.centers().hint("rebalance").sortWithinPartitions("cluster", "slot")
+    for rows, path in zip((result.rows, centers, result.summary()), paths):
         write_csv(rows, path)
     logger.info("Clustered %d rows of %s: wssse %s", result.encoding.n_rows, input_path, result.model.wssse)
     return result

@@ -91,8 +91,8 @@ def mine_clustered_csv(
 
 
 def write_itemsets(itemsets: DataFrame, path: str) -> None:
-    """Write itemsets as UTF-8 CSV headed ``Itemset,Frequency``; the header alone if there are none."""
-    write_csv(_as_written(itemsets, []), path)
+    """Write itemsets, commonest first, as UTF-8 CSV headed ``Itemset,Frequency``; the header alone if none."""
+    write_csv(_as_written(itemsets, []).orderBy(F.desc("Frequency"), "Itemset"), path)
 
 
 def write_itemsets_per_group(itemsets: DataFrame, groups: DataFrame, path: str) -> None:

@@ -24,7 +24,7 @@ from tabsift.plans.cluster_job import NoRowsError, TooWideError, cluster_dataset
 from tabsift.plans.mine_job import mine_datasets, write_itemsets
 from tabsift.sources.csv_files import CsvTable, write_csv
 from tabsift.sources.line_archive import LineArchive
-from tabsift.sources.paths import child_path
+from tabsift.sources.paths import child_path, takes_only_ascii
 from tabsift.sources.tables import local_table
 
 logger = logging.getLogger(__name__)
@@ -149,21 +149,21 @@ def _deliver(
         request.request_id: naming.format(**request.asDict(), stem=request.dataset_name.partition(".")[0])
         for request in requests
     }
-    claims = defaultdict(list)
+    rivals, ascii_only = defaultdict(list), takes_only_ascii(spark, output_dir)
     for request_id, outcome in results.items():
         if outcome.status == "ok":
-            claims[child_path(output_dir, names[request_id])].append(request_id)
+            rivals[child_path(output_dir, names[request_id], ascii_only)].append(request_id)
 
     def write_last(path: str) -> None:
         """Only the last result for a path would remain, so an earlier one is written only if that fails."""
-        for request_id in reversed(claims[path]):
+        for request_id in reversed(rivals[path]):
             try:
                 return results[request_id].write(path)
             except Exception:
                 logger.exception("Could not write %s for request %d", path, request_id)
                 results[request_id] = _FAILED
 
-    _concurrently(spark, write_last, claims)
+    _concurrently(spark, write_last, rivals)
     return [
         (request_id, outcome.status, names[request_id] if outcome.status == "ok" else None, *outcome.figures)
         for request_id, outcome in results.items()

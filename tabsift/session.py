@@ -9,9 +9,16 @@ from pyspark.sql import SparkSession
 BROADCAST_SETTING = "spark.tabsift.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
-_DEFAULTS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative jobs run the same few plans many times.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+_SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM does not compile longer methods, so wide tables run faster with split code.
@@ -19,19 +26,28 @@ _DEFAULTS = {
     # Cleaning text costs far more than reading it, so small inputs are worth splitting too.
     "spark.sql.files.openCostInBytes": "131072",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # Iterative jobs run the same few plans many times.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session suited to the library's jobs. Any other session works as well."""
-    builder = SparkSession.builder.appName("tabsift").config(map={**_DEFAULTS, **(settings or {})})
-    if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+    builder = SparkSession.builder.appName("tabsift").config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    add_defaults(spark, _SQL_DEFAULTS)
+    return spark
+
+
+def add_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply those of ``defaults`` that neither the cluster nor the caller has set, and return their names."""
+    added = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in added:
+        spark.conf.set(name, defaults[name])
+    return added
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
 
 
 def broadcast_limit(spark: SparkSession) -> int:

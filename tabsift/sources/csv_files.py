@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabsift.functions.cells import split_line, trimmed
-from tabsift.sources.paths import check_replaceable, is_inside, literal_path
+from tabsift.sources.paths import check_replaceable, is_inside, literal_path, takes_only_ascii
 
 # plain: every comma separates fields and a blank line is a row.
 # quoted: double quotes may wrap a field that holds commas, and blank lines are skipped.
@@ -97,11 +97,11 @@ def write_csv_per_group(rows: DataFrame, groups: DataFrame, path: str) -> None:
     """
     check_replaceable(rows.sparkSession, path)
     (key,) = groups.columns
-    keyed = rows.withColumn(key, _folder_value(F.col(key)))
-    keyed.write.options(**_FORMAT, partitionOverwriteMode="static").partitionBy(key).csv(
-        path, mode="overwrite", header=True, emptyValue=""
-    )
-    without_rows = groups.select(_folder_value(F.col(key)).alias(key)).subtract(keyed.select(key))
+    folder_value = _folder_value(F.col(key), takes_only_ascii(rows.sparkSession, path))
+    keyed = rows.withColumn(key, folder_value)
+    writer = keyed.hint("rebalance", key).write.options(**_FORMAT, partitionOverwriteMode="static").partitionBy(key)
+    writer.csv(path, mode="overwrite", header=True, emptyValue="")
+    without_rows = groups.select(folder_value.alias(key)).subtract(keyed.select(key))
     headers = without_rows.select(key, *[F.lit(name).alias(name) for name in rows.columns if name != key])
     headers.write.options(**_FORMAT).partitionBy(key).csv(path, mode="append", header=False)
 
@@ -123,6 +123,6 @@ def _first_line(spark: SparkSession, file_uris: Sequence[str]) -> str:
     return ""
 
 
-def _folder_value(value: Column) -> Column:
+def _folder_value(value: Column, ascii_only: bool) -> Column:
     text = value.cast("string")
-    return F.when(text == "", _EMPTY_FOLDER).otherwise(text)
+    return F.when(text == "", _EMPTY_FOLDER).otherwise(F.url_encode(text) if ascii_only else text)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+import string
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -29,7 +31,13 @@ def literal_path(path: str) -> str:
     return _GLOB_SIGNS.sub(lambda sign: "\\" + sign.group(), path)
 
 
-def child_path(folder: str, name: str) -> str:
+def takes_only_ascii(spark: SparkSession, folder: str) -> bool:
+    """Whether names in ``folder`` must be ASCII, as on a local disk when the JVM has no UTF-8 locale."""
+    is_local_disk = _qualified(spark, folder).startswith("file:")
+    return is_local_disk and spark._jvm.java.lang.System.getProperty("sun.jnu.encoding") != "UTF-8"
+
+
+def child_path(folder: str, name: str, ascii_only: bool = False) -> str:
     """The path for ``name`` inside ``folder``, for names that come from data.
 
     Slashes make subfolders. Whatever could lead out of ``folder``, such as ``..``, is percent-encoded.
@@ -39,6 +47,8 @@ def child_path(folder: str, name: str) -> str:
         for segment in name.split("/")
         if segment
     ]
+    if ascii_only:
+        segments = [quote(segment, safe=string.printable) for segment in segments]
     if not segments:
         raise ValueError(f"{name!r} does not name anything inside {folder}")
     return "/".join([folder.rstrip("/"), *segments])

@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tabsift.session import add_defaults, is_local
+
 # Repeats may come arbitrarily late, so the ids seen are never forgotten and would outgrow the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -91,13 +93,11 @@ def first_deliveries(stream: DataFrame, key: Sequence[str]) -> DataFrame:
 @contextmanager
 def _disk_backed_state(spark: SparkSession) -> Iterator[None]:
     """Queries started within keep their state in RocksDB. What the session sets itself takes precedence."""
-    settings, context = dict(_STATE_SETTINGS), spark.sparkContext
-    if context.master.startswith("local"):
+    settings = dict(_STATE_SETTINGS)
+    if is_local(spark):
         # Stateful partitions are never coalesced, and one machine gains nothing from 200 databases.
-        settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
-    added = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in added:
-        spark.conf.set(name, settings[name])
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    added = add_defaults(spark, settings)
     try:
         yield
     finally:

@@ -14,6 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabsift.session import is_local
 from tabsift.sources.paths import is_inside
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -33,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
         current = context.getCheckpointDir()
         if current and (not configured or is_inside(spark, current, configured)):
             return current
-        folder = configured or _temporary_folder(context.master)
+        folder = configured or _temporary_folder(spark)
         context.setCheckpointDir(folder)
         return context.getCheckpointDir()
 
@@ -49,8 +50,8 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def _temporary_folder(master: str) -> str:
-    if not master.startswith("local"):
+def _temporary_folder(spark: SparkSession) -> str:
+    if not is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     folder = tempfile.mkdtemp(prefix="tabsift-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)

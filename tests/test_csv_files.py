@@ -115,3 +115,8 @@ def test_archive_with_very_many_datasets(spark):
 )
 def test_names_from_data_stay_inside_the_output_folder(name, path):
     assert child_path("/out/", name) == path
+
+
+def test_names_are_spelled_in_ascii_only_where_the_file_system_needs_it():
+    assert child_path("/out", "fjäll 1.dat") == "/out/fjäll 1.dat"
+    assert child_path("/out", "fjäll 1.dat", ascii_only=True) == "/out/fj%C3%A4ll 1.dat"
