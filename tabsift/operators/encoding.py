@@ -24,6 +24,7 @@ from tabsift.workspace import checkpoint
 # A dictionary up to this size, about 200 short levels, is searched in place instead of joined.
 _INLINE_BYTES = 16 * 1024
 
+# This many first rows are looked at to tell the plainly categorical columns before the scan.
 _PEEK_ROWS = 500
 
 _COLUMNS_SCHEMA = (
@@ -116,7 +117,8 @@ class Encoding:
         """Store the encoding as two Parquet tables, in place of an earlier one."""
         columns = [(*astuple(spec), self.n_rows) for spec in self.columns]
         write_parquet(local_table(self.spark, columns, _COLUMNS_SCHEMA), f"{folder}/columns")
-        write_parquet(self.levels, f"{folder}/levels")
+        # A loaded encoding still reads its levels from the files that are about to be replaced.
+        write_parquet(checkpoint(self.levels), f"{folder}/levels")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Encoding:

@@ -18,6 +18,9 @@ from tabsift.workspace import checkpoint
 # A basket of up to this many items has few enough subsets to list them all.
 SHORT_BASKET = 6
 
+# Up to this many items are written into a plan to cut baskets down to them.
+MAX_VOCABULARY = 10_000
+
 
 @dataclass(frozen=True)
 class Baskets:
@@ -60,6 +63,15 @@ class Baskets:
         return items.groupBy(*by, "item").agg(F.sum("weight").alias("frequency"))
 
 
+def small_vocabulary(items: DataFrame) -> list[str] | None:
+    """A one-column table of distinct items as a list for `Baskets.only`, or None if it is too long.
+
+    Cutting baskets down only saves work, so results are the same without it.
+    """
+    found = [item for (item,) in items.take(MAX_VOCABULARY + 1)]
+    return found if len(found) <= MAX_VOCABULARY else None
+
+
 def row_baskets(
     rows: DataFrame, columns: Sequence[str] | None = None, keep: Sequence[str] = (), separator: str = NAME_SEPARATOR
 ) -> Baskets:

@@ -10,12 +10,9 @@ from pyspark.sql import functions as F
 
 from tabsift.functions.items import as_itemset, subsets
 from tabsift.operators.lookup import SizedTable
-from tabsift.operators.mining.baskets import Baskets
+from tabsift.operators.mining.baskets import Baskets, small_vocabulary
 from tabsift.workspace import checkpoint
 
-# Baskets are cut down to the list's items if these are few enough to be written into the plan.
-_MAX_VOCABULARY = 10_000
-
 
 class ItemsetList:
     """Rows with an array column ``wanted``. Order, repeats and nulls within it do not matter.
@@ -29,10 +26,7 @@ class ItemsetList:
     @cached_property
     def vocabulary(self) -> list[str] | None:
         """The items that occur in the list, or None if there are too many."""
-        if not self.table.is_small:
-            return None
-        items = {item for row in self.table.rows.select("wanted").collect() for item in row.wanted}
-        return sorted(items) if len(items) <= _MAX_VOCABULARY else None
+        return small_vocabulary(self.table.rows.select(F.explode("wanted")).distinct())
 
     def matches(self, baskets: Baskets) -> DataFrame:
         """One row per basket row and list row that it holds, with the columns of both.

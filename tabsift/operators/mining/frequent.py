@@ -10,15 +10,14 @@ import math
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabsift.functions.cells import cell_columns, column
 from tabsift.functions.items import itemset_text, subsets
 from tabsift.operators.lookup import SizedTable
-from tabsift.operators.mining.baskets import Baskets, table_baskets
+from tabsift.operators.mining.baskets import Baskets, small_vocabulary, table_baskets
 from tabsift.operators.mining.levelwise import grow_itemsets
-from tabsift.sources.tables import local_table
 from tabsift.workspace import checkpoint
 
 # The mining job's default share of rows that must hold an itemset.
@@ -48,7 +47,8 @@ def frequent_itemsets(
     if by:
         singles, pruned = _prune_groups(baskets, SizedTable.measure(totals).join_to(items, by).where(is_frequent), by)
     else:
-        singles, pruned = _prune_table(baskets, items.withColumn("n_rows", totals.scalar()).where(is_frequent))
+        n_rows = F.lit(sum(total.n_rows for total in totals.collect())).cast("bigint")
+        singles, pruned = _prune_table(baskets, items.withColumn("n_rows", n_rows).where(is_frequent), n_rows)
 
     if baskets.is_short:
         found = _count_subsets(pruned, by).where(is_frequent)
@@ -97,24 +97,19 @@ def _count_subsets(pruned: Baskets, by: Sequence[str]) -> DataFrame:
     return listed.groupBy(*by, "n_rows", "items").agg(F.sum("weight").alias("frequency"))
 
 
-def _prune_table(baskets: Baskets, frequent: DataFrame) -> tuple[DataFrame, Baskets]:
-    """The frequent items as itemsets, and the baskets cut down to them.
-
-    There are at most (mean basket length / min_support) frequent items, whatever the table's size.
-    """
-    found = frequent.collect()
-    singles = local_table(
-        frequent.sparkSession,
-        [(0, row.n_rows, [row.item], row.frequency) for row in found],
-        "group bigint, n_rows bigint, items array<string>, frequency bigint",
-    )
-    constants = {"group": F.lit(0).cast("bigint"), "n_rows": F.lit(found[0].n_rows if found else 0).cast("bigint")}
-    pruned = baskets.only([row.item for row in found])
-    return singles, replace(pruned, rows=pruned.rows.withColumns(constants))
+def _prune_table(baskets: Baskets, frequent: DataFrame, n_rows: Column) -> tuple[DataFrame, Baskets]:
+    """The frequent items as itemsets, and the baskets cut down to them, all in group 0."""
+    group = F.lit(0).cast("bigint").alias("group")
+    singles = checkpoint(frequent.select(group, "n_rows", F.array("item").alias("items"), "frequency"))
+    pruned = baskets.only(small_vocabulary(singles.select(F.explode("items"))))
+    return singles, replace(pruned, rows=pruned.rows.select(group, n_rows.alias("n_rows"), "items", "weight"))
 
 
 def _prune_groups(baskets: Baskets, frequent: DataFrame, by: Sequence[str]) -> tuple[DataFrame, Baskets]:
-    """`_prune_table` for each group. The same bound holds for each group's list of items."""
+    """`_prune_table` for each group.
+
+    A group's list has at most (mean basket length / min_support) items, however many rows it has.
+    """
     lists = frequent.groupBy(*by, "n_rows").agg(F.collect_list(F.struct("frequency", "item")).alias("singles"))
     commonest_first = F.sort_array("singles", asc=False)
     groups = SizedTable.measure(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabsift.operators.lookup import SizedTable
-from tabsift.operators.mining.baskets import Baskets
+from tabsift.operators.mining.baskets import Baskets, small_vocabulary
 from tabsift.operators.mining.containment import ItemsetList
 
 DEFAULT_MIN_CONFIDENCE = 0.8
@@ -44,10 +44,8 @@ def suggest_items(baskets: Baskets, rules: DataFrame) -> DataFrame:
     distinct basket.
     """
     antecedents = ItemsetList(rules.select(F.col("antecedent").alias("wanted"), "consequent", "confidence"))
-    vocabulary = antecedents.vocabulary
-    if vocabulary is not None:
-        vocabulary = {*vocabulary, *(row.consequent for row in antecedents.table.rows.select("consequent").collect())}
-    relevant = baskets.only(vocabulary)
+    mentioned = antecedents.table.rows.select(F.explode(F.array_append("wanted", F.col("consequent")))).distinct()
+    relevant = baskets.only(small_vocabulary(mentioned))
     lacking = antecedents.matches(relevant.merged()).where(~F.array_contains("items", F.col("consequent")))
     suggestions = lacking.groupBy("items", "consequent").agg(
         F.max("confidence").alias("confidence"), F.count("*").cast("int").alias("n_rules")

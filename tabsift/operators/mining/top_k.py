@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tabsift.functions.items import itemset_text
-from tabsift.operators.lookup import SizedTable
-from tabsift.operators.mining.baskets import Baskets
+from tabsift.operators.mining.baskets import Baskets, small_vocabulary
 from tabsift.operators.mining.levelwise import grow_itemsets
 from tabsift.sources.tables import local_table
 from tabsift.workspace import checkpoint
@@ -58,8 +57,7 @@ def _items_of_best_pairs(baskets: Baskets, eligible: DataFrame, k: int) -> list[
     This serves data without common items, where few of the possible pairs ever occur: it counts
     the pairs that do.
     """
-    sized = SizedTable.measure(eligible.select("item"))
-    distinct = baskets.only([row.item for row in sized.rows.collect()] if sized.is_small else None).merged().rows
+    distinct = baskets.only(small_vocabulary(eligible.select("item"))).merged().rows
     firsts = distinct.select("*", F.posexplode("items").alias("place", "first"))
     pairs = firsts.withColumn("second", F.explode(F.slice("items", F.col("place") + 2, F.size("items"))))
     counted = pairs.groupBy(F.array("first", "second").alias("items")).agg(F.sum("weight").alias("frequency"))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabsift.operators.clustering.kmeans import DEFAULT_K, DEFAULT_MAX_ITER, DEFAULT_SEED, KMeansModel, fit_kmeans
+from tabsift.operators.clustering.kmeans import DEFAULT_K, DEFAULT_MAX_ITER, DEFAULT_SEED, fit_kmeans
+from tabsift.operators.encoding import EncodedTable
 from tabsift.operators.group_encoding import split_into_groups
 from tabsift.operators.lookup import SizedTable
 from tabsift.operators.mining.baskets import Baskets
@@ -22,12 +23,12 @@ from tabsift.workspace import checkpoint
 NODE_CENTERS, GLOBAL_CENTERS = "node_centers", "global_centers"
 NODE_ITEMSETS, MERGED_ITEMSETS = "node_itemsets", "merged_itemsets"
 
-# A node's center is passed on as one array with every slot in it.
+# The global fit holds each local center as one array with every slot in it.
 MAX_CENTER_SLOTS = 100_000
 
 
 def merge_node_clusters(
-    points: Points,
+    table: EncodedTable,
     node: str,
     output_dir: str,
     k: int = DEFAULT_K,
@@ -39,28 +40,23 @@ def merge_node_clusters(
     Every local cluster's size and mean is written to ``output_dir/node_centers``. The global centers
     are fitted to that table alone and written to ``output_dir/global_centers``.
     """
-    if points.space.n_dims > MAX_CENTER_SLOTS:
-        raise TooWideError(f"Centers of {points.space.n_dims} slots cannot be merged; the limit is {MAX_CENTER_SLOTS}")
-    grouped, nodes = split_into_groups(points, [node])
+    width, slots = table.encoding.width, table.encoding.slots().drop("n_rows")
+    if width > MAX_CENTER_SLOTS:
+        raise TooWideError(f"Centers of {width} slots cannot be merged; the limit is {MAX_CENTER_SLOTS}")
+    grouped, nodes = split_into_groups(table, [node])
     local = fit_kmeans(grouped, k, max_iter, seed)
-    summaries = nodes.join_to(_summaries(local), [GROUP]).select(node, "local_cluster", "n_rows", "center")
+    means = local.last_step.means.coordinates().join(local.clusters(), [GROUP, "cluster"]).join(slots, "dim")
+    summaries = nodes.join_to(means, [GROUP]).select(node, "cluster", "n_rows", "slot", "feature", "value")
     write_parquet(summaries, f"{output_dir}/{NODE_CENTERS}")
 
-    stored = read_parquet(points.rows.sparkSession, summaries.schema, f"{output_dir}/{NODE_CENTERS}")
-    weighted = stored.withColumns(
-        {
-            NUMBERS: F.col("center"),
-            HOT: F.array().cast("array<bigint>"),
-            WEIGHT: F.col("n_rows").cast("double"),
-            GROUP: F.lit(0).cast("bigint"),
-            GROUP_SIZE: F.lit(nodes.n_rows * k),
-        }
-    )
-    merged = fit_kmeans(Points(weighted, Space(points.space.n_dims)), k, max_iter, seed).centers
-    write_parquet(merged.coordinates().drop(GROUP), f"{output_dir}/{GLOBAL_CENTERS}")
+    stored = read_parquet(table.encoding.spark, summaries.schema, f"{output_dir}/{NODE_CENTERS}")
+    local_centers = _as_points(stored.withColumnRenamed("cluster", "local_cluster"), node, width, nodes.n_rows * k)
+    merged = fit_kmeans(local_centers, k, max_iter, seed).centers
+    described = merged.coordinates().withColumnRenamed("dim", "slot").join(slots, "slot")
+    write_parquet(described.select("cluster", "slot", "feature", "value"), f"{output_dir}/{GLOBAL_CENTERS}")
 
-    mapping = merged.assign(weighted).select(node, "local_cluster", F.col("cluster").alias("global_cluster"))
-    labelled = local.centers.assign(grouped.rows).withColumnRenamed("cluster", "local_cluster")
+    mapping = merged.assign(local_centers.rows).select(node, "local_cluster", F.col("cluster").alias("global_cluster"))
+    labelled = local.centers.assign(grouped.rows).select(*table.own_columns, F.col("cluster").alias("local_cluster"))
     return SizedTable.measure(mapping).join_to(labelled, [node, "local_cluster"], "left")
 
 
@@ -80,10 +76,17 @@ def merge_node_itemsets(
     return merged
 
 
-def _summaries(model: KMeansModel) -> DataFrame:
-    """Each cluster's ``n_rows`` and its mean as one array over all dims."""
-    key, last_dim = [GROUP, "cluster"], model.centers.space.n_dims - 1
-    zeros = model.clusters().select(*key, "n_rows", F.explode(F.sequence(F.lit(0), F.lit(last_dim))).alias("dim"))
-    dense = zeros.join(model.last_step.means.coordinates(), [*key, "dim"], "left").fillna(0.0, "value")
-    center = F.sort_array(F.collect_list(F.struct("dim", "value")))["value"]
-    return dense.groupBy(GROUP, F.col("cluster").alias("local_cluster"), "n_rows").agg(center.alias("center"))
+def _as_points(summaries: DataFrame, node: str, width: int, max_centers: int) -> Points:
+    """One point per local cluster, weighted by its size, with all its slots as numbers."""
+    key = [node, "local_cluster", "n_rows"]
+    zeros = summaries.select(*key).distinct().withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(width - 1))))
+    filled = summaries.select(*key, "slot", "value").union(zeros.withColumn("value", F.lit(0.0)))
+    values = filled.groupBy(*key, "slot").agg(F.sum("value").alias("value"))
+    centers = values.groupBy(*key).agg(F.sort_array(F.collect_list(F.struct("slot", "value")))["value"].alias(NUMBERS))
+    point_columns = {
+        HOT: F.array().cast("array<bigint>"),
+        WEIGHT: F.col("n_rows").cast("double"),
+        GROUP: F.lit(0).cast("bigint"),
+        GROUP_SIZE: F.lit(max_centers),
+    }
+    return Points(checkpoint(centers.withColumns(point_columns)), Space(width))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabsift.functions.cells import column
-from tabsift.operators.cleaning import complete_rows
+from tabsift.operators.cleaning import complete_rows, require_free_names
 from tabsift.operators.clustering.centers import COORDINATES_SCHEMA, Centers
 from tabsift.operators.clustering.kmeans import load_centers
 from tabsift.operators.encoding import Encoding
@@ -24,6 +24,7 @@ class ClusterModel:
 
     def label(self, rows: DataFrame) -> DataFrame:
         """The rows that have all their numbers, with the nearest ``cluster`` and its ``sq_distance``."""
+        require_free_names(rows, ["cluster", "sq_distance"])
         complete = complete_rows(rows, [spec.name for spec in self.encoding.numeric])
         labelled = self.centers.assign(self.encoding.apply(complete))
         return labelled.select(*map(column, rows.columns), "cluster", "sq_distance")

@@ -54,6 +54,7 @@ def test_a_column_with_a_level_per_row_is_joined_not_inlined(spark):
 def test_saved_encoding_applies_unclipped_and_ignores_new_levels(spark, tmp_path):
     schema = "score string, tier string"
     learn_encoding(local_table(spark, TIERS, schema)).save(str(tmp_path))
+    Encoding.load(spark, str(tmp_path)).save(str(tmp_path))
     later = local_table(spark, [("20", " b"), ("-5", "new"), ("junk", None)], schema)
     encoded = encode_readably(later, Encoding.load(spark, str(tmp_path)), keep=[])
     assert rows_of(encoded) == [(-0.5, "", 1), (2.0, "tier=b", 0), (None, "", 1)]

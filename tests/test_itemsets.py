@@ -52,6 +52,14 @@ def test_candidates_beyond_the_broadcast_limit_are_counted_in_slices(spark, noth
     assert counts_of(frequent_itemsets(as_baskets(spark, baskets), 0.002)) == itemset_counts(baskets, 2)
 
 
+@pytest.mark.parametrize("max_items", [4, None], ids=["subsets", "bitmaps"])
+def test_a_vocabulary_too_long_for_the_plan_changes_nothing(spark, monkeypatch, max_items):
+    monkeypatch.setattr("tabsift.operators.mining.baskets.MAX_VOCABULARY", 2)
+    baskets = random_baskets(7, 99, 6, 4) + [["i1", "rare"]]
+    found = frequent_itemsets(Baskets(as_baskets(spark, baskets).rows, max_items))
+    assert counts_of(found) == itemset_counts(baskets, 5)
+
+
 def test_one_very_long_basket_does_not_blow_up(spark):
     baskets = [[f"i{number}" for number in range(2000)], *[["i1", "i2"]] * 30]
     assert counts_of(frequent_itemsets(as_baskets(spark, baskets))) == {("i1",): 31, ("i2",): 31, ("i1", "i2"): 31}
@@ -65,7 +73,7 @@ def test_one_very_long_basket_does_not_blow_up(spark):
         (["a"] + ["b"] * 20, 0.05, [("c_b", 20)]),
         (["a"] * 7 + ["b"] * 93, 0.07, [("c_b", 93)]),
     ],
-    ids=["blank rows count", "threshold is inclusive", "threshold rounds up", "threshold is a double product"],
+    ids=["blank rows count", "threshold is inclusive", "threshold is a ceiling", "threshold is a double product"],
 )
 def test_threshold(spark, cells, min_support, expected):
     assert rows_of(mine_table(local_table(spark, zip(cells), "c string"), min_support=min_support)) == expected

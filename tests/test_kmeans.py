@@ -89,9 +89,9 @@ def test_global_centers_weigh_the_written_node_centers_by_size(spark, tmp_path):
     table = encode_table(local_table(spark, rows, "node string, x int"), ["x"])
     merged = merge_node_clusters(table, "node", str(tmp_path), k=2)
     assert rows_of(merged.select("x", "global_cluster").distinct()) == [(0, 0), (20, 0), (80, 1), (100, 1)]
-    summaries = [("a", 0, 3, [0.0]), ("a", 1, 1, [1.0]), ("b", 0, 1, [0.2]), ("b", 1, 1, [0.8])]
-    assert rows_of(spark.read.parquet(str(tmp_path / "node_centers"))) == summaries
-    assert_same_rows(spark.read.parquet(str(tmp_path / "global_centers")), [(0, 0, 0.05), (1, 0, 0.9)])
+    summaries = spark.read.parquet(str(tmp_path / "node_centers")).select("node", "cluster", "n_rows", "value")
+    assert rows_of(summaries) == [("a", 0, 3, 0.0), ("a", 1, 1, 1.0), ("b", 0, 1, 0.2), ("b", 1, 1, 0.8)]
+    assert_same_rows(spark.read.parquet(str(tmp_path / "global_centers")), [(0, 0, "x", 0.05), (1, 0, "x", 0.9)])
 
 
 @pytest.mark.parametrize("n_prototypes", [3, 500])
