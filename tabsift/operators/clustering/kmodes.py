@@ -12,7 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabsift.functions.arrays import constant
+from tabsift.functions.arrays import computed_array, constant
 from tabsift.functions.cells import cell_columns, text_cells, trimmed
 from tabsift.operators.cleaning import require_free_names
 from tabsift.operators.clustering.centers import nearest
@@ -54,7 +54,7 @@ def fit_kmodes(
     finally:
         forms.unpersist()
 
-    labelled = _label(with_forms, centers).withColumn("mismatches", _mismatches(F.get(_literal(modes), "cluster")))
+    labelled = _label(with_forms, centers).withColumn("mismatches", F.get(_mismatches(modes), "cluster"))
     cells = [(cluster, name, level) for cluster, mode in enumerate(modes) for name, level in zip(names, mode)]
     return KModesResult(
         labelled.drop(_FORM), local_table(rows.sparkSession, cells, "cluster int, col_name string, level string")
@@ -76,7 +76,7 @@ def _fill_up(forms: DataFrame, modes: Sequence[Form], k: int, seed: int) -> list
     """The distinct ``modes``, plus random other rows until there are ``k`` or no other row differs."""
     centers = list(dict.fromkeys(modes))
     while len(centers) < k:
-        others = forms.where(~F.array_contains(_literal(centers), F.col(_FORM)))
+        others = forms.where(~F.array_contains(constant(centers, "array<array<string>>"), F.col(_FORM)))
         drawn = others.orderBy(F.xxhash64(_FORM, F.lit(seed))).take(_CANDIDATES_PER_MODE * k)
         if not drawn:
             break
@@ -96,13 +96,16 @@ def _modes(forms: DataFrame, centers: Sequence[Form]) -> dict[int, Form]:
 
 
 def _label(forms: DataFrame, centers: Sequence[Form]) -> DataFrame:
-    scored = forms.withColumn("cluster", F.transform(_literal(centers), _mismatches))
+    scored = forms.withColumn("cluster", _mismatches(centers))
     return scored.withColumn("cluster", nearest(F.col("cluster")))
 
 
-def _mismatches(center: Column) -> Column:
-    return F.size(F.array_remove(F.zip_with(_FORM, center, lambda value, other: value == other), True))
+def _mismatches(centers: Sequence[Form]) -> Column:
+    """For each center, the number of columns in which a row differs from it."""
 
+    def count(center: Form) -> Column:
+        # Hexadecimal literals need no quoting, whatever the values hold.
+        matches = [f"{_FORM}[{place}] = string(X'{level.encode().hex()}')" for place, level in enumerate(center)]
+        return F.expr(f"size(array_remove(array({', '.join(matches)}), true))")
 
-def _literal(forms: Sequence[Form]) -> Column:
-    return constant(forms, "array<array<string>>")
+    return computed_array(map(count, centers)).cast("array<int>")

@@ -1,14 +1,16 @@
-"""Encoded values as ordinary named columns, for people and tools that do not want feature vectors."""
+"""Encoded rows in the forms that people and other tools want: named columns or dense vectors."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabsift.functions.arrays import constant
 from tabsift.functions.cells import cell_columns, column, number_in, scaled, trimmed
-from tabsift.operators.encoding import Encoding, encode_table
+from tabsift.operators.encoding import EncodedTable, Encoding, encode_table
 from tabsift.operators.points import HOT, NO_SLOT, NUMBERS
 from tabsift.operators.profiling import feature_name
 
@@ -30,6 +32,18 @@ def one_hot_encode(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return table.rows.select(*table.own_columns, *slots, F.lit(table.encoding.width).alias("vector_width"))
 
 
+def assemble_vectors(table: EncodedTable, name: str = "features") -> DataFrame:
+    """The table with each row's whole feature vector, dense and in slot order, for use with ``pyspark.ml``."""
+    numeric_slots = constant([spec.first_slot for spec in table.encoding.numeric], "array<bigint>")
+
+    def value(slot: Column) -> Column:
+        number = F.get(NUMBERS, (F.array_position(numeric_slots, slot) - 1).cast("int"))
+        return F.coalesce(number, F.array_contains(HOT, slot).cast("double"))
+
+    vector = array_to_vector(F.transform(F.sequence(F.lit(0), F.lit(table.encoding.width - 1)), value))
+    return table.rows.select(*table.own_columns, vector.alias(name))
+
+
 def encode_readably(rows: DataFrame, encoding: Encoding, keep: Sequence[str]) -> DataFrame:
     """Apply ``encoding`` and show the outcome: scaled numbers by name, ``hot_slots`` and ``n_unseen`` levels."""
     numbers = [F.col(NUMBERS)[place].alias(spec.name) for place, spec in enumerate(encoding.numeric)]

@@ -114,7 +114,7 @@ class LineArchive:
         The header line gets the file that sorts first. The others stay in the partitions they are
         in, so that a huge delivered file is not one task's work.
         """
-        lines = self.only([dataset]).lines
+        lines = self.only([dataset]).lines.select("line_id", "line_text")
         first = lines.orderBy("line_id").first()
         others = lines if first is None else lines.where(F.col("line_id") != first.line_id)
         others.select("line_text").write.text(folder)

@@ -3,7 +3,7 @@
 import pytest
 
 from tabsift.operators.encoding import Encoding, encode_table, learn_encoding
-from tabsift.operators.features import encode_readably
+from tabsift.operators.features import assemble_vectors, encode_readably
 from tabsift.operators.points import HOT, NUMBERS
 from tabsift.operators.profiling import CellProfile
 from tabsift.operators.projection import plot_axes, principal_axes
@@ -43,6 +43,8 @@ def test_slots_interleave_numbers_and_levels_in_column_order(spark, either_size)
         (2, 3, "active=true", 1),
         (2, 4, "charge", 1),
     ]
+    vectors = {row.id: list(row.features) for row in assemble_vectors(table).collect()}
+    assert vectors == {1: [0, 0, 1, 1, 0], 2: [1, 1, 0, 1, 1]}
 
 
 def test_a_column_with_a_level_per_row_is_joined_not_inlined(spark):
