@@ -129,24 +129,25 @@ class Encoding:
 
     def _look_up(self, rows: DataFrame, spec: ColumnEncoding) -> tuple[DataFrame, Column]:
         """The slot of each row's level, and the rows with whatever join that takes."""
-        level = trimmed(column(spec.name))
-        if spec.index in self._inline_levels:
-            return rows, F.try_element_at(constant(self._inline_levels[spec.index], "map<string, bigint>"), level)
+        if spec.index in self._inline_slots:
+            return rows, self._inline_slots[spec.index]
         slot = f"_slot_{spec.index}"
         own = self.levels.where(F.col("col_index") == spec.index).select("level", "slot").toDF("_level", slot)
-        dictionary = SizedTable(own, spec.n_slots, spec.level_bytes)
-        return dictionary.join_to(rows.withColumn("_level", level), ["_level"], "left"), F.col(slot)
+        keyed = rows.withColumn("_level", trimmed(column(spec.name)))
+        return SizedTable(own, spec.n_slots, spec.level_bytes).join_to(keyed, ["_level"], "left"), F.col(slot)
 
     @cached_property
-    def _inline_levels(self) -> dict[int, dict[str, int]]:
-        """The slots of the columns with a short dictionary, commonest level first."""
+    def _inline_slots(self) -> dict[int, Column]:
+        """For each column with a short dictionary, an expression that searches it, commonest level first."""
         limit = min(_INLINE_BYTES, broadcast_limit(self.spark))
-        inline = {spec.index: {} for spec in self.categorical if spec.level_bytes <= limit}
-        if inline:
-            fetched = self.levels.where(F.col("col_index").isin(list(inline))).collect()
-            for row in sorted(fetched, key=lambda row: -row.n_rows):
-                inline[row.col_index][row.level] = row.slot
-        return inline
+        short = {spec.index: {} for spec in self.categorical if spec.level_bytes <= limit}
+        fetched = self.levels.where(F.col("col_index").isin(list(short))).collect() if short else []
+        for row in sorted(fetched, key=lambda row: -row.n_rows):
+            short[row.col_index][row.level] = row.slot
+        return {
+            index: F.try_element_at(constant(slots, "map<string, bigint>"), trimmed(column(self.columns[index].name)))
+            for index, slots in short.items()
+        }
 
 
 @dataclass(frozen=True)

@@ -18,6 +18,7 @@ from tabsift.functions.items import itemset_text, subsets
 from tabsift.operators.lookup import SizedTable
 from tabsift.operators.mining.baskets import Baskets, small_vocabulary, table_baskets
 from tabsift.operators.mining.levelwise import grow_itemsets
+from tabsift.operators.points import GROUP
 from tabsift.workspace import checkpoint
 
 # The mining job's default share of rows that must hold an itemset.
@@ -99,7 +100,7 @@ def _count_subsets(pruned: Baskets, by: Sequence[str]) -> DataFrame:
 
 def _prune_table(baskets: Baskets, frequent: DataFrame, n_rows: Column) -> tuple[DataFrame, Baskets]:
     """The frequent items as itemsets, and the baskets cut down to them, all in group 0."""
-    group = F.lit(0).cast("bigint").alias("group")
+    group = F.lit(0).cast("bigint").alias(GROUP)
     singles = checkpoint(frequent.select(group, "n_rows", F.array("item").alias("items"), "frequency"))
     pruned = baskets.only(small_vocabulary(singles.select(F.explode("items"))))
     return singles, replace(pruned, rows=pruned.rows.select(group, n_rows.alias("n_rows"), "items", "weight"))
@@ -115,15 +116,15 @@ def _prune_groups(baskets: Baskets, frequent: DataFrame, by: Sequence[str]) -> t
     groups = SizedTable.measure(
         lists.select(
             *by,
-            F.monotonically_increasing_id().alias("group"),
+            F.monotonically_increasing_id().alias(GROUP),
             "n_rows",
             commonest_first["item"].alias("vocabulary"),
             commonest_first["frequency"].alias("frequencies"),
         )
     )
     singles = groups.rows.select("*", F.posexplode("vocabulary").alias("place", "item")).select(
-        *by, "group", "n_rows", F.array("item").alias("items"), F.get("frequencies", "place").alias("frequency")
+        *by, GROUP, "n_rows", F.array("item").alias("items"), F.get("frequencies", "place").alias("frequency")
     )
     kept = F.filter("items", lambda item: F.array_contains("vocabulary", item))
-    pruned = groups.join_to(baskets.rows, by).select(*by, "group", "n_rows", kept.alias("items"), "weight")
+    pruned = groups.join_to(baskets.rows, by).select(*by, GROUP, "n_rows", kept.alias("items"), "weight")
     return singles, replace(baskets, rows=pruned)

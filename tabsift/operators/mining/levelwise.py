@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tabsift.functions import bitmaps
 from tabsift.functions.items import subsets
 from tabsift.operators.lookup import ROW_OVERHEAD_BYTES
+from tabsift.operators.points import GROUP
 from tabsift.session import broadcast_limit
 from tabsift.workspace import checkpoint
 
@@ -31,13 +32,13 @@ def grow_itemsets(
 ) -> DataFrame:
     """``singles`` and all larger itemsets that ``keep`` accepts, with their exact frequencies.
 
-    ``baskets`` has (group, items, weight). ``singles`` has (group, items, frequency) and any further
+    ``baskets`` has (`GROUP`, items, weight). ``singles`` has (`GROUP`, items, frequency) and any further
     columns that depend on the group, which are carried along. ``keep`` chooses among counted
     candidates; whatever it accepts, it must also have accepted its subsets.
     """
-    filled = baskets.select("group", "items", "weight")
+    filled = baskets.select(GROUP, "items", "weight")
     blocks = checkpoint(filled.mapInArrow(bitmaps.pack_baskets, bitmaps.BLOCK_SCHEMA))
-    carried = [name for name in singles.columns if name not in ("group", "items", "frequency")]
+    carried = [name for name in singles.columns if name not in (GROUP, "items", "frequency")]
     levels, is_last = [singles], False
     while not is_last and len(levels) < max_size:
         families = checkpoint(_families(levels[-1], carried))
@@ -46,7 +47,7 @@ def grow_itemsets(
             break
         is_last = n_remaining <= _LAST_PASS_CANDIDATES
         extended = _with_subsets(families) if is_last else _with_pairs(families)
-        candidates = extended.select("group", F.concat("prefix", "added").alias("items"), *carried)
+        candidates = extended.select(GROUP, F.concat("prefix", "added").alias("items"), *carried)
         levels.append(keep(_count(blocks, candidates, subset_bytes if is_last else pair_bytes)))
     return reduce(DataFrame.unionByName, levels)
 
@@ -55,7 +56,7 @@ def _families(level: DataFrame, carried: list[str]) -> DataFrame:
     """Itemsets that differ only in their last item. ``tails`` is no longer than the group's vocabulary."""
     prefix = F.slice("items", 1, F.size("items") - 1)
     tails = F.sort_array(F.collect_list(F.element_at("items", -1)))
-    return level.groupBy("group", *carried, prefix.alias("prefix")).agg(tails.alias("tails")).where(F.size("tails") > 1)
+    return level.groupBy(GROUP, *carried, prefix.alias("prefix")).agg(tails.alias("tails")).where(F.size("tails") > 1)
 
 
 def _workload(carried: list[str]) -> list[Column]:
@@ -80,13 +81,13 @@ def _with_subsets(families: DataFrame) -> DataFrame:
 def _count(blocks: DataFrame, candidates: DataFrame, n_bytes: float) -> DataFrame:
     """Count all candidates: in one pass if they may be broadcast, otherwise in one pass per slice of them."""
     n_slices = math.ceil(n_bytes / max(broadcast_limit(blocks.sparkSession), _MIN_SLICE_BYTES))
-    slice_of = F.pmod(F.xxhash64("group", "items"), n_slices)
+    slice_of = F.pmod(F.xxhash64(GROUP, "items"), n_slices)
     counted = [_count_slice(blocks, candidates.where(slice_of == each)) for each in range(n_slices)]
     return reduce(DataFrame.union, counted)
 
 
 def _count_slice(blocks: DataFrame, candidates: DataFrame) -> DataFrame:
-    shared = blocks.sparkSession.sparkContext.broadcast(candidates.toArrow().sort_by("group"))
+    shared = blocks.sparkSession.sparkContext.broadcast(candidates.toArrow().sort_by(GROUP))
     schema = f"{candidates.schema.toDDL()}, frequency bigint"
     try:
         partial = blocks.mapInArrow(lambda batches: bitmaps.count_candidates(batches, shared.value), schema)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tabsift.functions.items import itemset_text
 from tabsift.operators.mining.baskets import Baskets, small_vocabulary
 from tabsift.operators.mining.levelwise import grow_itemsets
+from tabsift.operators.points import GROUP
 from tabsift.sources.tables import local_table
 from tabsift.workspace import checkpoint
 
@@ -44,9 +45,9 @@ def _first(itemsets: DataFrame, k: int) -> DataFrame:
 def _best_among(baskets: Baskets, vocabulary: Sequence[str], k: int) -> list[Row]:
     """An itemset ranks behind all its subsets, so only a level's first ``k`` can grow into winners."""
     max_size = next(size for size in count(2) if 2 ** (size + 1) - size - 2 > k)
-    schema = "group bigint, items array<string>, frequency bigint"
+    schema = f"{GROUP} bigint, items array<string>, frequency bigint"
     singles = local_table(baskets.rows.sparkSession, [(0, [item], None) for item in vocabulary], schema)
-    rows = baskets.only(vocabulary).rows.withColumn("group", F.lit(0).cast("bigint"))
+    rows = baskets.only(vocabulary).rows.withColumn(GROUP, F.lit(0).cast("bigint"))
     grown = grow_itemsets(rows, singles, lambda level: _first(level, k), max_size)
     return _first(grown.where(F.size("items") > 1), k).collect()
 

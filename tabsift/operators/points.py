@@ -17,7 +17,7 @@ from tabsift.functions.arrays import constant
 NUMBERS = "_numbers"  # array<double>: the scaled numeric columns
 HOT = "_hot"  # array<bigint>: the slot that each categorical column sets, or NO_SLOT
 WEIGHT = "_weight"  # double: how many rows this one stands for
-GROUP = "_group"  # bigint from 0: groups are clustered independently
+GROUP = "_group"  # bigint from 0: groups are worked on independently
 GROUP_SIZE = "_group_size"  # about how many rows the group has
 
 NO_SLOT = -1

@@ -89,7 +89,7 @@ def cluster_each_group(
     """
     check_settings(k, max_iter)
     require_free_names(rows, ["n_slots", "vector_width", "cluster", "sq_distance"])
-    points = encode_per_group(rows, columns, [by])
+    points = encode_per_group(rows.withColumn("_key", column(by)), columns, ["_key"])
     labelled = fit_kmeans(points, k, max_iter, seed).centers.assign(points.rows)
     return labelled.select(*map(column, rows.columns), F.col("vector_width").alias("n_slots"), "cluster")
 

@@ -50,8 +50,11 @@ class CsvTable:
 
 
 def read_csv(spark: SparkSession, path: str, dialect: str = "plain") -> CsvTable:
-    """Read a file, folder or pattern whose header is the first line of its first file by name."""
-    lines = spark.read.text(path)
+    """Read a file, folder or pattern whose header is the first line of its first file by name.
+
+    Bytes that are not UTF-8 become the replacement character.
+    """
+    lines = spark.read.text(path).select(F.make_valid_utf8("value"))
     return parse_lines(lines, _first_line(spark, lines.inputFiles()), dialect)
 
 
@@ -117,9 +120,9 @@ def read_result(spark: SparkSession, path: str, schema: str, multi_line: bool =
 
 def _first_line(spark: SparkSession, file_uris: Sequence[str]) -> str:
     for path in sorted(map(unquote, file_uris)):
-        start = spark.read.text(literal_path(path)).where(F.col("_metadata.file_block_start") == 0).first()
-        if start is not None:
-            return start.value
+        opening = spark.read.text(literal_path(path)).where(F.col("_metadata.file_block_start") == 0)
+        for (line,) in opening.select(F.make_valid_utf8("value")).take(1):
+            return line
     return ""
 
 

@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 
 from tabsift.sources.paths import check_replaceable, literal_path
 
+# Whatever the cluster's defaults, a result is replaced whole and marked once it is complete.
+_WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table, which may be one file or a folder of files."""
@@ -27,7 +30,7 @@ def stream_table(spark: SparkSession, folder: str, name: str, bytes_per_batch: i
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a result in place of an earlier one."""
     check_replaceable(rows.sparkSession, path)
-    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    rows.write.options(**_WRITE_OPTIONS).parquet(path, mode="overwrite", partitionBy=list(partition_by))
 
 
 def read_parquet(spark: SparkSession, schema: StructType | str, *paths: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The Spark session and the input tables that all tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -18,6 +19,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
+            # The rest only lowers Spark's fixed cost per job, which dominates on tables this small.
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m",
             "spark.buffer.pageSize": "1m",
             "spark.sql.artifact.isolation.enabled": "false",
@@ -41,6 +43,22 @@ def data_dirs(tmp_path_factory):
     }
 
 
+@pytest.fixture(scope="session")
+def sessions(spark):
+    """The shared session, and one in which nothing counts as small enough to broadcast."""
+    distributed = spark.newSession()
+    distributed.conf.set(BROADCAST_SETTING, "0")
+    return {"broadcast": spark, "distributed": distributed}
+
+
+@pytest.fixture(scope="module")
+def pool():
+    """Threads in which a module starts its queries side by side, since each leaves most cores idle."""
+    threads = ThreadPoolExecutor(5)
+    yield threads
+    threads.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def nothing_is_small(spark):
     """Sends every size check down the path for data that is too large to broadcast."""

@@ -36,13 +36,13 @@ def test_weighted_groups_are_mined_apart(spark, max_items):
     nodes, weights = ["a", "a", "", None], [1, 1, 2, 77]
     rows = [(dice.choice(nodes), basket, dice.choice(weights)) for basket in random_baskets(1, 300, 9, 6)]
     rows.append(("itemless", [], 4))
-    baskets = Baskets(local_table(spark, rows, "node string, items array<string>, weight bigint"), max_items)
+    baskets = Baskets(local_table(spark, rows, "group string, items array<string>, weight bigint"), max_items)
     expected = set()
     for node in {row[0] for row in rows}:
         own = [basket for key, basket, weight in rows if key == node for _ in range(weight)]
         counts = itemset_counts(own, math.ceil(0.03 * len(own))) | {(): len(own)}
         expected |= {(node, items, count, len(own)) for items, count in counts.items()}
-    found = frequent_itemsets(baskets, 0.03, by=["node"], include_empty=True).collect()
+    found = frequent_itemsets(baskets, 0.03, by=["group"], include_empty=True).collect()
     assert len(found) == len(expected)
     assert {(node, tuple(items), count, n_rows) for node, items, count, n_rows in found} == expected
 

@@ -95,6 +95,15 @@ def test_mining_again_replaces_its_result_and_nothing_else(spark, csv_file, outp
     assert (output / "notes.txt").read_text() == "keep"
 
 
+def test_bytes_that_are_not_utf8_are_mined_as_replacement_characters(spark, tmp_path, output):
+    # Made up for the test: a Latin-1 export in a partition folder.
+    (tmp_path / "in" / "year=2025").mkdir(parents=True)
+    (tmp_path / "in" / "year=2025" / "a.csv").write_text("tür,b\ncafé,x\n", encoding="latin-1")
+    mine_csv(spark, str(tmp_path / "in"), str(output))
+    item = "t\N{REPLACEMENT CHARACTER}r_caf\N{REPLACEMENT CHARACTER}"
+    assert written_csv(output / "itemsets")[1] == [["b_x", "1"], [f"b_x;{item}", "1"], [item, "1"]]
+
+
 def test_read_and_write_errors_fail_the_mining_job(spark, csv_file, output):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         mine_csv(spark, str(output / "absent.csv"), str(output))

@@ -1,12 +1,9 @@
 """Every query whose result is fixed returns what the SQL statement beside it returns."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import duckdb
 import pytest
 
 from tabsift.queries import deliveries, features, fitting, itemsets, jobs, patterns, profiles, segments, streams
-from tabsift.session import BROADCAST_SETTING
 from tests.support import assert_same_rows, plan_of
 
 TABLES = (
@@ -64,17 +61,13 @@ def compare(spark, name, data_dir):
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, data_dirs):
-    """Starts the selected cases side by side, since a query on small tables leaves most cores idle."""
-    sessions = {"broadcast": spark, "distributed": spark.newSession()}
-    sessions["distributed"].conf.set(BROADCAST_SETTING, "0")
+def comparisons(request, pool, sessions, data_dirs):
+    """The selected cases, all started at once."""
     selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(5)
-    yield {
+    return {
         (name, tables, size): pool.submit(compare, sessions[size], name, data_dirs[tables])
         for name, tables, size in selected
     }
-    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("case", CASES, ids="-".join)

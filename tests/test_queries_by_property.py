@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -19,6 +20,44 @@ from tabsift.queries.inputs import (
 from tests import brute_force as plain
 from tests.support import records
 
+FILE_JOBS = (jobs.cluster_csv, jobs.cluster_csv_variance_axes, jobs.mine_clustered_csv, jobs.serve_clustering_requests)
+TABLE_QUERIES = (
+    features.plot_axes_pca,
+    fitting.cluster_table,
+    fitting.kmeans_choose_k,
+    fitting.kmeans_fit,
+    fitting.kmeans_many_levels,
+    fitting.kmeans_merge_nodes,
+    fitting.kmeans_on_sample,
+    fitting.kmeans_per_node,
+    fitting.kmeans_score_new_rows,
+    fitting.kmeans_stability,
+    fitting.kmodes_surveys,
+    itemsets.approx_frequent_itemsets,
+    jobs.cluster_every_dataset,
+    profiles.approx_column_cardinality,
+    profiles.approx_numeric_quantiles,
+    segments.cluster_plot_sample,
+)
+
+
+@pytest.fixture(scope="module")
+def run(pool, sessions, data_dirs):
+    """Gives a query's rows. Most of the runs that the tests ask for are started ahead of them."""
+
+    def collect(query, data_dir, size):
+        return query(sessions[size], data_dir).collect()
+
+    ahead = [(fitting.kmeans_many_levels, "distributed"), *product(FILE_JOBS + TABLE_QUERIES, ["broadcast"])]
+    cases = [(query, data_dirs[tables], size) for query, size in ahead for tables in ("small", "odd")]
+    started = {case: pool.submit(collect, *case) for case in cases}
+
+    def rows(query, data_dir, size="broadcast"):
+        future = started.get((query, data_dir, size))
+        return future.result() if future and not future.cancel() else collect(query, data_dir, size)
+
+    return rows
+
 
 @pytest.fixture(params=["small", "odd"])
 def data_dir(request, data_dirs):
@@ -27,9 +66,8 @@ def data_dir(request, data_dirs):
 
 def aligned(result, rows, key):
     """The result's rows in the order of the input ``rows``; there must be exactly one for each."""
-    found = result.collect()
-    assert sorted(row[key] for row in found) == sorted(row[key] for row in rows)
-    by_key = {row[key]: row for row in found}
+    assert sorted(row[key] for row in result) == sorted(row[key] for row in rows)
+    by_key = {row[key]: row for row in result}
     return [by_key[row[key]] for row in rows]
 
 
@@ -65,8 +103,8 @@ def assert_model(model, vectors, k):
 @pytest.mark.parametrize(
     ("query", "dataset"), [(jobs.cluster_csv, "policies.csv"), (jobs.cluster_csv_variance_axes, "lifestyle.csv")]
 )
-def test_clustered_files_hold_every_row_with_its_coordinates(spark, data_dir, query, dataset):
-    result = query(spark, data_dir).collect()
+def test_clustered_files_hold_every_row_with_its_coordinates(run, data_dir, query, dataset):
+    result = run(query, data_dir)
     rows = [row.cells.split(",") for row in result]
     columns = range(len(rows[0]))
     assert sorted(rows) == sorted(plain.dataset_rows(records(data_dir, "csv_lines"), dataset))
@@ -74,8 +112,8 @@ def test_clustered_files_hold_every_row_with_its_coordinates(spark, data_dir, qu
     plain.assert_kmeans_labels(plain.encode(rows, columns), [row.cluster for row in result])
 
 
-def test_every_dataset_is_clustered_under_its_own_encoding(spark, data_dir):
-    lines, result = records(data_dir, "csv_lines"), sorted(jobs.cluster_every_dataset(spark, data_dir).collect())
+def test_every_dataset_is_clustered_under_its_own_encoding(run, data_dir):
+    lines, result = records(data_dir, "csv_lines"), sorted(run(jobs.cluster_every_dataset, data_dir))
     for dataset in {line["dataset_path"] for line in lines}:
         rows, labels = plain.dataset_rows(lines, dataset), [row.cluster for row in result if row[1] == dataset]
         assert len(labels) == len(rows)
@@ -83,9 +121,9 @@ def test_every_dataset_is_clustered_under_its_own_encoding(spark, data_dir):
             plain.assert_kmeans_labels(plain.encode(rows, range(len(rows[0]))), labels)
 
 
-def test_mined_clusters_extend_the_plain_itemsets(spark, data_dir):
-    result = jobs.mine_clustered_csv(spark, data_dir).collect()
-    assert {tuple(row) for row in jobs.mine_csv(spark, data_dir).collect()} <= {row[:2] for row in result}
+def test_mined_clusters_extend_the_plain_itemsets(run, data_dir):
+    result = run(jobs.mine_clustered_csv, data_dir)
+    assert {tuple(row) for row in run(jobs.mine_csv, data_dir)} <= {row[:2] for row in result}
     sizes = {row.cluster: row.frequency for row in result if row.itemset == f"cluster_{row.cluster}"}
     assert sizes
     for row in result:
@@ -94,10 +132,10 @@ def test_mined_clusters_extend_the_plain_itemsets(spark, data_dir):
         assert row.cluster_share == (None if row.cluster is None else row.frequency / sizes[row.cluster])
 
 
-def test_clustering_requests_are_answered_from_their_datasets(spark, data_dir):
+def test_clustering_requests_are_answered_from_their_datasets(run, data_dir):
     lines = records(data_dir, "csv_lines")
     requests = [request for request in records(data_dir, "job_requests") if request["service"] == "cluster"]
-    answers = aligned(jobs.serve_clustering_requests(spark, data_dir), requests, "request_id")
+    answers = aligned(run(jobs.serve_clustering_requests, data_dir), requests, "request_id")
     for request, answer in zip(requests, answers):
         if request["dataset_path"] not in {line["dataset_path"] for line in lines}:
             assert answer[1:] == ("missing", None, None, None, None)
@@ -111,19 +149,19 @@ def test_clustering_requests_are_answered_from_their_datasets(spark, data_dir):
             assert 0 <= answer.wssse < plain.scatter(vectors, [0] * len(rows))
 
 
-def test_cluster_table(spark, data_dir):
+def test_cluster_table(run, data_dir):
     members = records(data_dir, "members")
-    result = aligned(fitting.cluster_table(spark, data_dir), members, "member_id")
+    result = aligned(run(fitting.cluster_table, data_dir), members, "member_id")
     assert np.allclose([(row.plot_x, row.plot_y) for row in result], plain.plot_coordinates(members, MEMBER_CELLS))
     plain.assert_kmeans_labels(plain.encode(members, MEMBER_CELLS), [row.cluster for row in result])
 
 
-def test_kmeans_fit(spark, data_dir):
-    assert_model(fitting.kmeans_fit(spark, data_dir).collect(), complete_panels(data_dir)[1], k=5)
+def test_kmeans_fit(run, data_dir):
+    assert_model(run(fitting.kmeans_fit, data_dir), complete_panels(data_dir)[1], k=5)
 
 
-def test_kmeans_choose_k(spark, data_dir):
-    result, (_, vectors) = fitting.kmeans_choose_k(spark, data_dir).collect(), complete_panels(data_dir)
+def test_kmeans_choose_k(run, data_dir):
+    result, (_, vectors) = run(fitting.kmeans_choose_k, data_dir), complete_panels(data_dir)
     assert len(result) == sum(range(2, 9))
     for k in range(2, 9):
         model = [row for row in result if row.k == k]
@@ -131,9 +169,9 @@ def test_kmeans_choose_k(spark, data_dir):
         assert [row.total_wssse for row in model] == pytest.approx([sum(row.wssse for row in model)] * k)
 
 
-def test_kmeans_stability(spark, data_dir):
+def test_kmeans_stability(run, data_dir):
     panels, vectors = complete_panels(data_dir)
-    result = aligned(fitting.kmeans_stability(spark, data_dir), panels, "panel_id")
+    result = aligned(run(fitting.kmeans_stability, data_dir), panels, "panel_id")
     runs = [[row[name] for row in result] for name in ("run1", "run2", "run3")]
     for labels in runs:
         plain.assert_kmeans_labels(vectors, labels)
@@ -144,25 +182,26 @@ def test_kmeans_stability(spark, data_dir):
 
 
 @pytest.mark.parametrize("tables", ["medium", "odd"])
-def test_kmeans_on_sample_fits_the_rows_it_did_not_see(spark, data_dirs, tables):
+def test_kmeans_on_sample_fits_the_rows_it_did_not_see(run, data_dirs, tables):
     panels, vectors = complete_panels(data_dirs[tables])
-    result = aligned(fitting.kmeans_on_sample(spark, data_dirs[tables]), panels, "panel_id")
+    result = aligned(run(fitting.kmeans_on_sample, data_dirs[tables]), panels, "panel_id")
     labels = [row.cluster for row in result]
     plain.assert_kmeans_labels(vectors, labels, min_share=0.9)
     assert 1 - 1e-9 <= sum(row.sq_distance for row in result) / plain.scatter(vectors, labels) <= 1.05
 
 
-def test_kmeans_many_levels(spark, data_dir, either_size):
+@pytest.mark.parametrize("size", ["broadcast", "distributed"])
+def test_kmeans_many_levels(run, data_dir, size):
     claims, columns = records(data_dir, "claims"), ("provider_id", *CLAIM_ITEMS)
-    result = aligned(fitting.kmeans_many_levels(spark, data_dir), claims, "claim_id")
+    result = aligned(run(fitting.kmeans_many_levels, data_dir, size), claims, "claim_id")
     vectors = plain.encode(claims, columns, categorical=columns)
     assert {row.n_slots for row in result} == {vectors.shape[1]}
     plain.assert_kmeans_labels(vectors, [row.cluster for row in result])
 
 
-def test_kmeans_per_node(spark, data_dir):
+def test_kmeans_per_node(run, data_dir):
     members = records(data_dir, "members")
-    result = aligned(fitting.kmeans_per_node(spark, data_dir), members, "member_id")
+    result = aligned(run(fitting.kmeans_per_node, data_dir), members, "member_id")
     assert [row.node_name for row in result] == [member["node_name"] for member in members]
     for places in places_by(members, "node_name"):
         vectors = plain.encode([members[place] for place in places], MEMBER_CELLS)
@@ -170,9 +209,9 @@ def test_kmeans_per_node(spark, data_dir):
         plain.assert_kmeans_labels(vectors, [result[place].cluster for place in places])
 
 
-def test_kmeans_merge_nodes(spark, data_dir):
+def test_kmeans_merge_nodes(run, data_dir):
     members, vectors = complete_members(data_dir)
-    result = aligned(fitting.kmeans_merge_nodes(spark, data_dir), members, "member_id")
+    result = aligned(run(fitting.kmeans_merge_nodes, data_dir), members, "member_id")
     assert [row.node_name for row in result] == [member["node_name"] for member in members]
     for places in places_by(result, "node_name"):
         plain.assert_kmeans_labels(vectors[places], [result[place].local_cluster for place in places])
@@ -182,10 +221,10 @@ def test_kmeans_merge_nodes(spark, data_dir):
     plain.assert_kmeans_labels(local_means, [row.global_cluster for row in result])
 
 
-def test_kmeans_score_new_rows(spark, data_dir):
+def test_kmeans_score_new_rows(run, data_dir):
     members, vectors = complete_members(data_dir)
     updates = {row["update_id"]: row for row in plain.complete(records(data_dir, "member_updates"), MEMBER_NUMBERS)}
-    result = fitting.kmeans_score_new_rows(spark, data_dir).collect()
+    result = run(fitting.kmeans_score_new_rows, data_dir)
     clusters = {(row.origin, row.row_id): row.cluster for row in result}
     assert len(result) == len(members) + len(updates)
     labels = [clusters["member", member["member_id"]] for member in members]
@@ -195,9 +234,9 @@ def test_kmeans_score_new_rows(spark, data_dir):
     assert plain.share_nearest(later, later_labels, plain.cluster_means(vectors, labels)) >= 0.95
 
 
-def test_kmodes(spark, data_dir):
+def test_kmodes(run, data_dir):
     rows = records(data_dir, "surveys")
-    result = aligned(fitting.kmodes_surveys(spark, data_dir), rows, "survey_id")
+    result = aligned(run(fitting.kmodes_surveys, data_dir), rows, "survey_id")
     forms = np.array([[plain.trim(row[name]) for name in QUESTIONS] for row in rows])
     labels = np.array([row.cluster for row in result])
     assert set(labels) == set(range(5))
@@ -208,18 +247,18 @@ def test_kmodes(spark, data_dir):
     assert (own == mismatches.min(axis=1)).mean() >= 0.95
 
 
-def test_principal_components(spark, data_dir):
+def test_principal_components(run, data_dir):
     panels, vectors = complete_panels(data_dir)
-    result = aligned(features.plot_axes_pca(spark, data_dir), panels, "panel_id")
+    result = aligned(run(features.plot_axes_pca, data_dir), panels, "panel_id")
     centered = vectors - vectors.mean(axis=0)
     axes = [axis * np.sign(axis[np.abs(axis).argmax()]) for axis in np.linalg.svd(centered).Vh[:2]]
     assert np.allclose([(row.pc1, row.pc2) for row in result], centered @ np.transpose(axes))
 
 
 @pytest.mark.parametrize("tables", ["medium", "odd"])
-def test_plot_sample_represents_every_segment(spark, data_dirs, tables):
-    everyone = segments.clustered_csv_sink(spark, data_dirs[tables]).collect()
-    sample = segments.cluster_plot_sample(spark, data_dirs[tables]).collect()
+def test_plot_sample_represents_every_segment(run, data_dirs, tables):
+    everyone = run(segments.clustered_csv_sink, data_dirs[tables])
+    sample = run(segments.cluster_plot_sample, data_dirs[tables])
     assert len({row.member_id for row in sample}) == len(sample)
     for cluster in {row.cluster for row in everyone}:
         points = {row.member_id: (row.plot_x, row.plot_y) for row in everyone if row.cluster == cluster}
@@ -230,9 +269,9 @@ def test_plot_sample_represents_every_segment(spark, data_dirs, tables):
         assert (abs(part.mean(axis=0) - whole.mean(axis=0)) <= 0.35 * whole.std(axis=0) + 1e-9).all()
 
 
-def test_approx_cardinality(spark, data_dir):
-    lines, result = records(data_dir, "csv_lines"), profiles.approx_column_cardinality(spark, data_dir).collect()
-    columns = profiles.infer_column_kinds(spark, data_dir).collect()
+def test_approx_cardinality(run, data_dir):
+    lines, result = records(data_dir, "csv_lines"), run(profiles.approx_column_cardinality, data_dir)
+    columns = run(profiles.infer_column_kinds, data_dir)
     assert sorted(row[:3] for row in result) == sorted(row[:3] for row in columns)
     for row in result:
         cells = [plain.trim(cells[row.col_index]) for cells in plain.dataset_rows(lines, row.dataset_path)]
@@ -241,9 +280,9 @@ def test_approx_cardinality(spark, data_dir):
 
 
 @pytest.mark.parametrize("tables", ["medium", "odd"])
-def test_approx_quantiles(spark, data_dirs, tables):
+def test_approx_quantiles(run, data_dirs, tables):
     panels = records(data_dirs[tables], "lab_panels")
-    result = profiles.approx_numeric_quantiles(spark, data_dirs[tables]).collect()
+    result = run(profiles.approx_numeric_quantiles, data_dirs[tables])
     assert len(result) == 5 * len(READINGS)
     for row in result:
         values = sorted(panel[row.col_name] for panel in plain.complete(panels, [row.col_name]))
@@ -252,35 +291,15 @@ def test_approx_quantiles(spark, data_dirs, tables):
         assert min(abs(rank - row.pct * len(values) / 100) for rank in ranks) <= 0.002 * len(values) + 1
 
 
-def test_approx_itemsets_of_a_small_table_are_exact(spark, data_dirs):
+def test_approx_itemsets_of_a_small_table_are_exact(run, data_dirs):
     forms = records(data_dirs["odd"], "surveys")
     baskets = [{f"{name}_{plain.trim(form[name])}" for name in ANSWERS} for form in forms]
-    result = dict(itemsets.approx_frequent_itemsets(spark, data_dirs["odd"]).collect())
-    assert set(result) == {row.itemset for row in itemsets.mine_wide_table(spark, data_dirs["odd"]).collect()}
+    result = dict(run(itemsets.approx_frequent_itemsets, data_dirs["odd"]))
+    assert set(result) == {row.itemset for row in run(itemsets.mine_wide_table, data_dirs["odd"])}
     for itemset, support in result.items():
         assert math.isclose(support, sum(basket.issuperset(itemset.split(";")) for basket in baskets) / len(forms))
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        features.plot_axes_pca,
-        fitting.cluster_table,
-        fitting.kmeans_choose_k,
-        fitting.kmeans_fit,
-        fitting.kmeans_many_levels,
-        fitting.kmeans_merge_nodes,
-        fitting.kmeans_on_sample,
-        fitting.kmeans_per_node,
-        fitting.kmeans_score_new_rows,
-        fitting.kmeans_stability,
-        fitting.kmodes_surveys,
-        itemsets.approx_frequent_itemsets,
-        jobs.cluster_every_dataset,
-        profiles.approx_column_cardinality,
-        profiles.approx_numeric_quantiles,
-        segments.cluster_plot_sample,
-    ],
-)
-def test_tables_without_rows_give_no_rows(spark, data_dirs, query):
-    assert query(spark, data_dirs["empty"]).collect() == []
+@pytest.mark.parametrize("query", TABLE_QUERIES)
+def test_tables_without_rows_give_no_rows(run, data_dirs, query):
+    assert run(query, data_dirs["empty"]) == []
