@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tabsift.functions.cells import cell_columns, column
 from tabsift.functions.items import itemset_text, subsets
 from tabsift.operators.lookup import SizedTable
-from tabsift.operators.mining.baskets import Baskets, small_vocabulary, table_baskets
+from tabsift.operators.mining.baskets import SHORT_BASKET, Baskets, small_vocabulary, table_baskets
 from tabsift.operators.mining.levelwise import grow_itemsets
 from tabsift.operators.points import GROUP
 from tabsift.workspace import checkpoint
@@ -54,7 +54,8 @@ def frequent_itemsets(
     if baskets.is_short:
         found = _count_subsets(pruned, by).where(is_frequent)
     else:
-        found = grow_itemsets(pruned.rows, singles, lambda level: level.where(is_frequent))
+        rows = pruned.merged([GROUP]).rows if _mostly_repeat(singles) else pruned.rows
+        found = grow_itemsets(rows, singles, lambda level: level.where(is_frequent))
 
     result = found.select(*by, "items", "frequency", "n_rows")
     return result.union(totals.select(*by, F.array(), "n_rows", "n_rows")) if include_empty else result
@@ -91,6 +92,12 @@ def check_support(min_support: float) -> None:
         raise ValueError(f"min_support must be above 0 and at most 1, not {min_support}")
 
 
+def _mostly_repeat(singles: DataFrame) -> bool:
+    """Whether pruned baskets are short on average, so that merging equal ones is worth its shuffle."""
+    lengths = singles.groupBy(GROUP).agg(F.sum(F.col("frequency") / F.col("n_rows")).alias("mean_length"))
+    return lengths.where(F.col("mean_length") > SHORT_BASKET).isEmpty()
+
+
 def _count_subsets(pruned: Baskets, by: Sequence[str]) -> DataFrame:
     """The frequency of every non-empty subset of the distinct baskets."""
     distinct = pruned.merged([*by, "n_rows"]).rows
