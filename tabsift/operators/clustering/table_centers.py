@@ -48,6 +48,7 @@ class TableCenters(Centers):
 
     def with_distances(self, rows: DataFrame) -> DataFrame:
         joined = rows
+        # Large lookups go first: each samples its input for hot keys, and so repeats the joins before it.
         for place, shares in sorted(self._shares.items(), key=lambda entry: entry[1].is_small):
             joined = shares.join_to(joined.withColumn("_slot", F.col(HOT)[place]), [GROUP, "_slot"], "left")
         if self.space.n_groups == 1:
@@ -75,7 +76,7 @@ class TableCenters(Centers):
         """For each entry of `HOT`, a table that has every cluster's coordinate per group and slot."""
         slots = self._stored.withColumn("_slot", F.col("dim") - self.space.n_numbers).where(F.col("_slot") >= 0)
         shares = slots.groupBy(GROUP, "_slot").agg(_values_by("cluster", self.k).alias("shares"))
-        ends = constant([slots.stop for slots in self.space.slot_ranges], "array<bigint>")
+        ends = constant([own.stop for own in self.space.slot_ranges], "array<bigint>")
         stored = checkpoint(shares.withColumn("place", F.size(F.filter(ends, lambda end: end <= F.col("_slot")))))
         return {
             place: replace(part, rows=part.rows.select(GROUP, "_slot", F.col("shares").alias(f"_shares_{place}")))

@@ -51,6 +51,24 @@ class _Outcome:
 _MISSING, _FAILED = _Outcome("missing"), _Outcome("failed")
 
 
+@dataclass
+class _Answer:
+    """A request, the name of its result, and how it went."""
+
+    request_id: int
+    name: str
+    outcome: _Outcome
+
+    @property
+    def is_ok(self) -> bool:
+        return self.outcome.status == "ok"
+
+    def row(self, *further: object) -> tuple:
+        """The id and status; only an ``ok`` answer goes on with the name, the figures and ``further`` values."""
+        details = (self.name, *self.outcome.figures, *further) if self.is_ok else ()
+        return (self.request_id, self.outcome.status, *details)
+
+
 def serve_clustering_requests(
     requests: DataFrame,
     archive: LineArchive,
@@ -85,7 +103,7 @@ def serve_clustering_requests(
     spark, pending = requests.sparkSession, _pending(requests, "cluster")
     answers = _deliver(spark, pending, _work_on(_datasets(pending), cluster_all), CLUSTERING_RESULT, output_dir)
     schema = "request_id bigint, status string, result_name string, n_rows bigint, n_slots bigint, wssse double"
-    return local_table(spark, answers, schema)
+    return local_table(spark, [answer.row() for answer in answers], schema)
 
 
 def serve_mining_requests(
@@ -100,12 +118,11 @@ def serve_mining_requests(
     spark, pending = requests.sparkSession, _pending(requests, "mine")
     outcomes = _work_on(_datasets(pending), lambda datasets: _mine_all(archive.only(datasets), min_support))
     answers = _deliver(spark, pending, outcomes, MINING_RESULT, output_dir)
-    owners = {answer[2]: answer[0] for answer in answers if answer[1] == "ok"}
-    marked = [(*answer, owners[answer[2]] == answer[0]) if answer[1] == "ok" else answer for answer in answers]
+    owners = {answer.name: answer for answer in answers if answer.is_ok}
     schema = (
         "request_id bigint, status string, result_path string, n_rows bigint, n_itemsets bigint, is_current boolean"
     )
-    return local_table(spark, marked, schema)
+    return local_table(spark, [answer.row(owners.get(answer.name) is answer) for answer in answers], schema)
 
 
 def _pending(requests: DataFrame, service: str) -> list[Row]:
@@ -142,32 +159,27 @@ def _mine_all(archive: LineArchive, min_support: float) -> dict[str, _Outcome]:
 
 def _deliver(
     spark: SparkSession, requests: Sequence[Row], outcomes: Mapping[str, _Outcome], naming: str, output_dir: str
-) -> list[tuple]:
-    """Write the results and return (request_id, status), followed by the name and figures where ``ok``."""
-    results = {request.request_id: outcomes.get(request.dataset_path, _MISSING) for request in requests}
-    names = {
-        request.request_id: naming.format(**request.asDict(), stem=request.dataset_name.partition(".")[0])
-        for request in requests
-    }
-    rivals, ascii_only = defaultdict(list), takes_only_ascii(spark, output_dir)
-    for request_id, outcome in results.items():
-        if outcome.status == "ok":
-            rivals[child_path(output_dir, names[request_id], ascii_only)].append(request_id)
+) -> list[_Answer]:
+    """Write the results of the ``ok`` requests and answer all of them, in order."""
+    answers, rivals, ascii_only = [], defaultdict(list), takes_only_ascii(spark, output_dir)
+    for request in requests:
+        name = naming.format(**request.asDict(), stem=request.dataset_name.partition(".")[0])
+        answers.append(_Answer(request.request_id, name, outcomes.get(request.dataset_path, _MISSING)))
+        if answers[-1].is_ok:
+            rivals[child_path(output_dir, name, ascii_only)].append(answers[-1])
 
     def write_last(path: str) -> None:
         """Only the last result for a path would remain, so an earlier one is written only if that fails."""
-        for request_id in reversed(rivals[path]):
+        for answer in reversed(rivals[path]):
             try:
-                return results[request_id].write(path)
+                answer.outcome.write(path)
+                break
             except Exception:
-                logger.exception("Could not write %s for request %d", path, request_id)
-                results[request_id] = _FAILED
+                logger.exception("Could not write %s for request %d", path, answer.request_id)
+                answer.outcome = _FAILED
 
     _concurrently(spark, write_last, rivals)
-    return [
-        (request_id, outcome.status, names[request_id] if outcome.status == "ok" else None, *outcome.figures)
-        for request_id, outcome in results.items()
-    ]
+    return answers
 
 
 def _concurrently(spark: SparkSession, job: Callable, inputs: Iterable) -> list:
