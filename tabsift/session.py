@@ -30,7 +30,7 @@ _SQL_DEFAULTS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session suited to the library's jobs. Any other session works as well."""
+    """Start a session suited to the library's jobs, without a web UI. Any other session works as well."""
     builder = SparkSession.builder.appName("tabsift").config(map={**_STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     add_defaults(spark, _SQL_DEFAULTS)
