@@ -6,9 +6,10 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tabsift.functions.cells import column
 from tabsift.session import broadcast_limit, shuffle_partitions
 from tabsift.sources.tables import local_table
 from tabsift.workspace import checkpoint
@@ -20,9 +21,9 @@ _HOT_KEY_SAMPLE = 0.01
 _KEY_HASH, _N_SALTS, _SALT = "_key_hash", "_n_salts", "_salt"
 
 
-def row_bytes() -> Column:
+def row_bytes(rows: DataFrame) -> Column:
     """An estimate of the memory that a row takes."""
-    return F.octet_length(F.struct("*").cast("string")).cast("bigint") + ROW_OVERHEAD_BYTES
+    return F.octet_length(F.struct(*map(column, rows.columns)).cast("string")).cast("bigint") + ROW_OVERHEAD_BYTES
 
 
 @dataclass(frozen=True)
@@ -35,15 +36,15 @@ class SizedTable:
 
     @classmethod
     def measure(cls, rows: DataFrame) -> SizedTable:
-        """Checkpoint ``rows`` and measure them."""
-        stored = checkpoint(rows)
-        n_rows, n_bytes = stored.select(row_bytes().alias("n")).agg(F.count("*"), F.sum("n")).first()
-        return cls(stored, n_rows, n_bytes or 0)
+        """Checkpoint ``rows``, and measure them in the job that writes them."""
+        size = Observation()
+        stored = checkpoint(rows.observe(size, F.count("*").alias("n_rows"), F.sum(row_bytes(rows)).alias("n_bytes")))
+        return cls(stored, size.get.get("n_rows", 0), size.get.get("n_bytes") or 0)
 
     @classmethod
     def measure_parts(cls, stored: DataFrame, key: str) -> dict[int, SizedTable]:
         """Measure an already stored table separately for each of the few values of ``key``."""
-        sizes = stored.select(key, row_bytes().alias("n")).groupBy(key).agg(F.count("*"), F.sum("n")).collect()
+        sizes = stored.select(key, row_bytes(stored).alias("n")).groupBy(key).agg(F.count("*"), F.sum("n")).collect()
         return {part: cls(stored.where(F.col(key) == part), n_rows, n_bytes) for part, n_rows, n_bytes in sizes}
 
     @property
