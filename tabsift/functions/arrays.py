@@ -5,8 +5,10 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def constant(value: list | tuple | dict, data_type: str) -> Column:
@@ -14,6 +16,14 @@ def constant(value: list | tuple | dict, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type, {"mode": "FAILFAST"})
 
 
+def sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """An MLlib vector of ``size`` slots from ascending ``indices`` and their ``values``, built within the JVM."""
+    parts = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    stored = F.to_json(F.struct(F.struct(*(part.alias(name) for name, part in parts.items())).alias("vector")))
+    # Parsing is the only built-in way to give a struct a user-defined type.
+    return F.from_json(stored, StructType().add("vector", VectorUDT()), {"mode": "FAILFAST"})["vector"]
+
+
 def computed_array(elements: Iterable[Column]) -> Column:
     """An array of many computed elements.
 

@@ -12,22 +12,27 @@ from tabsift.operators.lookup import SizedTable
 from tabsift.session import shuffle_partitions
 from tabsift.workspace import checkpoint
 
-_PART, _PLACE, _SHIFT, _BEFORE = "_part", "_place", "_shift", "_before"
+_PART, _PLACE, _SIZE, _SHIFT, _BEFORE = "_part", "_place", "_size", "_shift", "_before"
 
 
 def number_rows(table: SizedTable, by: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Add ``name``, each row's place from 0 within its ``by`` group in ascending ``order``.
-
-    A large table is sorted into ranges. Each range numbers its own rows and is then shifted by the
-    sizes of the ranges before it, so only one row per range passes through a window.
-    """
+    """Add ``name``, each row's place from 0 within its ``by`` group in ascending ``order``."""
     if table.is_small:
         place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
         return table.rows.withColumn(name, place.cast("bigint") - 1)
-    ranged = _sort_into_ranges(table.rows, [*by, *order])
-    ranges = ranged.groupBy(*by, _PART).agg(F.count("*").alias("size"), F.min(_PLACE).alias("start"))
-    before = F.sum("size").over(Window.partitionBy(*by).orderBy(_PART)) - F.col("size")
-    shifts = SizedTable.measure(ranges.select(*by, _PART, (before - F.col("start")).alias(_SHIFT)))
+    return number_in_ranges(table.rows, by, order, name)
+
+
+def number_in_ranges(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """`number_rows` for a table of any size.
+
+    The rows are sorted into ranges. Each range numbers its own rows and is then shifted by the sizes
+    of the ranges before it, so only one row per range passes through a window.
+    """
+    ranged = _sort_into_ranges(rows, [*by, *order])
+    ranges = ranged.groupBy(*by, _PART).agg(F.count("*").alias(_SIZE), F.min(_PLACE).alias(_PLACE))
+    before = F.sum(_SIZE).over(Window.partitionBy(*by).orderBy(_PART)) - F.col(_SIZE)
+    shifts = SizedTable.measure(ranges.select(*by, _PART, (before - F.col(_PLACE)).alias(_SHIFT)))
     numbered = shifts.join_to(ranged, [*by, _PART]).withColumn(name, F.col(_PLACE) + F.col(_SHIFT))
     return numbered.drop(_PART, _PLACE, _SHIFT)
 

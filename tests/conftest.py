@@ -8,7 +8,7 @@ import pytest
 
 from tabsift.session import BROADCAST_SETTING, build_session
 from tests.odd_tables import write_empty_tables, write_odd_tables
-from tests.support import setting
+from tests.support import record_plans, setting
 
 
 @pytest.fixture(scope="session")
@@ -27,7 +27,9 @@ def spark(tmp_path_factory):
         },
     )
     session.sparkContext.setLogLevel("OFF")
-    yield session
+    with pytest.MonkeyPatch.context() as monkeypatch:
+        record_plans(monkeypatch)
+        yield session
     session.stop()
 
 

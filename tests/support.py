@@ -1,17 +1,21 @@
 """Small helpers for building inputs and comparing results."""
 
 import csv
+import threading
 from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tabsift.sources.line_archive import LineArchive
 from tabsift.sources.tables import local_table
 
 LINES_SCHEMA = "line_id bigint, dataset_path string, file_name string, line_text string"
 
+_recording = threading.local()
+
 
 def rows_of(frame):
     """A DataFrame's rows as sorted tuples."""
@@ -53,6 +57,32 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_plans():
+    """A list that receives the plan of everything this thread checkpoints, collects or writes."""
+    _recording.plans = plans = []
+    try:
+        yield plans
+    finally:
+        del _recording.plans
+
+
+def record_plans(monkeypatch):
+    """Make the actions of DataFrames report to `recorded_plans`."""
+
+    def recording(action):
+        def run(frame, *args, **options):
+            if hasattr(_recording, "plans") and not frame.isStreaming:
+                _recording.plans.append(plan_of(frame))
+            return action(frame, *args, **options)
+
+        return run
+
+    for name in ("checkpoint", "collect", "toArrow"):
+        monkeypatch.setattr(DataFrame, name, recording(getattr(DataFrame, name)))
+    monkeypatch.setattr(DataFrame, "write", property(recording(DataFrame.write.fget)))
+
+
 @contextmanager
 def setting(spark, name, value):
     """Change a session setting for a while."""
