@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from tabsift.llm.kernels.batches import slices
 from tabsift.operators.lookup import SizedTable
+from tabsift.operators.ranking import top_per_group
 
 _SMALL_INPUT_BYTES = 24 << 20
 
@@ -70,6 +71,17 @@ def look_up(rows: DataFrame, keys: Mapping[str, Column], table: SizedTable) -> D
     return table.join_to(rows.select(F.struct("*").alias("row"), *named(keys)), list(keys), "left")
 
 
-def bounded_sample(rows: DataFrame, n: int) -> DataFrame:
-    """The ``n`` distinct rows of lowest hash: a uniform sample that does not depend on the partitioning."""
-    return rows.distinct().orderBy(F.xxhash64(*rows.columns)).limit(n)
+def unpack_row(rows: DataFrame, added: Mapping[str, Column]) -> DataFrame:
+    """The columns kept in the struct ``row``, with ``added`` beside them or in their place."""
+    row = F.col("row")
+    for name, value in added.items():
+        row = row.withField(name, value)
+    return rows.select(row.alias("row")).select("row.*")
+
+
+def sample_per_class(rows: DataFrame, by: str, n: int) -> DataFrame:
+    """For each of the few values of ``by``, the ``n`` distinct rows of lowest hash, numbered as ``draw``.
+
+    The sample is uniform and does not depend on how the rows are partitioned.
+    """
+    return top_per_group(rows.distinct(), [by], [F.xxhash64(*rows.columns)], n, "draw")

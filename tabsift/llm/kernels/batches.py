@@ -49,6 +49,18 @@ def changes(values: np.ndarray) -> np.ndarray:
     return changed
 
 
+def in_company(is_first: np.ndarray) -> np.ndarray:
+    """The indexes that lie in a run of two or more, given which elements start a run."""
+    return np.flatnonzero(~(is_first & np.roll(is_first, -1)))
+
+
+def among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """Which values occur in a sorted array."""
+    if not len(ordered):
+        return np.zeros(len(values), bool)
+    return ordered.take(np.searchsorted(ordered, values), mode="clip") == values
+
+
 def true_runs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and ends of the maximal runs of true values."""
     edges = np.flatnonzero(np.diff(mask, prepend=False, append=False))
@@ -78,6 +90,12 @@ def slices(texts: pa.Array, max_bytes: int) -> Iterator[pa.Array]:
         start = end
 
 
+def split_by(batch: pa.RecordBatch, key: str) -> list[pa.RecordBatch]:
+    """The runs of rows with equal ``key``."""
+    starts = np.flatnonzero(changes(batch[key].to_numpy())).tolist()
+    return [batch[start:end] for start, end in zip(starts, [*starts[1:], len(batch)])]
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Batches that are sorted by ``key``, cut anew so that no key is divided between two of them."""
     pending: list[pa.RecordBatch] = []

@@ -109,8 +109,7 @@ def _repeated_words(word_hashes: np.ndarray, lengths: set[int]) -> Iterator[tupl
         hashes = hashes[:n_fitting] * batches.HASH_BASE + word_hashes[starts + n - 1]
         if n in lengths:
             order = np.argsort(hashes)
-            first = batches.changes(hashes[order])
-            repeated = np.sort(order[~(first & np.roll(first, -1))])
+            repeated = np.sort(order[batches.in_company(batches.changes(hashes[order]))])
             starts, hashes = starts[repeated], hashes[repeated]
             covered = np.zeros(len(word_hashes), bool)
             for step in range(n):

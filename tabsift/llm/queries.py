@@ -6,12 +6,21 @@ Every query is a function of ``(spark, data_dir)``, where ``data_dir`` holds the
 
 from __future__ import annotations
 
+import os
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabsift.llm import pii, secret_scan
 from tabsift.llm.decontamination import find_leaks
+from tabsift.llm.extraction import extract_main_text, fit_block_classifier
+from tabsift.llm.packing import pack_documents
 from tabsift.llm.quality import judge_quality
 from tabsift.llm.simhash import group_near_duplicates
+from tabsift.llm.spans import count_spans, spans_as_text
+from tabsift.llm.substring_dedup import remove_repeated_passages
+from tabsift.llm.toxicity import fit_toxicity, score_toxicity
 from tabsift.llm.url_filter import ALLOW, BLOCK, ListedRule, filter_urls, label_urls, mine_url_rules
 from tabsift.sources.tables import read_table
 
@@ -28,11 +37,36 @@ LISTED_RULES = (
 UNWANTED_HOST_WORDS = ("adult", "porn", "xxx", "bets", "betting", "casino", "poker", "pills", "viagra", "ads", "spam")
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, by the patterns and by a tagger trained on their matches."""
+    docs = read_table(spark, data_dir, "documents")
+    return _describe_spans(pii.find_personal_data(docs, pii.fit_tagger(pii.label_spans(docs))), pii.KINDS)
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds 80% of a benchmark item's five-word shingles, with that item."""
     return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without its boilerplate."""
+    pages = read_table(spark, data_dir, "pages")
+    return extract_main_text(pages, fit_block_classifier(pages)).select("page_id", "url", "text", "n_chars")
+
+
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds credentials, by the patterns and by formats inferred from their matches."""
+    docs = read_table(spark, data_dir, "documents")
+    formats = secret_scan.fit_formats(secret_scan.label_credentials(docs))
+    return _describe_spans(secret_scan.find_secrets(docs, formats), secret_scan.KINDS)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the pieces of all tokenized documents lie in sequences of 2,048 tokens, with a checksum of their ids."""
+    packing = pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file())
+    return describe_pieces(packing.pieces).drop("ids")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word counts and repetition measures, and whether it is kept."""
     judged = judge_quality(read_table(spark, data_dir, "documents"))
@@ -46,8 +80,46 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, from a model that has not seen the labels of the fifth that is ``held_out``."""
+    docs, held_out = read_table(spark, data_dir, "documents"), F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's url is allowed: by the crawl's list, or else by rules mined from the labelled urls."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     mined = mine_url_rules(label_urls(pages, LISTED_RULES, UNWANTED_HOST_WORDS))
     return filter_urls(pages, LISTED_RULES, mined).select("page_id", "host", "path", "rule", "verdict", "mined_rule")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 50 or more bytes of an earlier one, and a digest of what remains."""
+    return remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def tokenizer_file(folder: str | None = None) -> str:
+    """The corpus's tokenizer in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def describe_pieces(pieces: DataFrame) -> DataFrame:
+    """Packed pieces with the CRC-32 of their ids."""
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
+
+
+def _describe_spans(found: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    return found.select(
+        "doc_id",
+        *(count_spans("pattern_spans", kind).alias(f"n_{kind}") for kind in kinds),
+        F.sha2(spans_as_text("pattern_spans"), 256).alias("base_sha256"),
+        spans_as_text("spans").alias("spans"),
+    )

@@ -10,7 +10,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabsift.llm.frames import look_up, text_or_empty
+from tabsift.llm.frames import look_up, text_or_empty, unpack_row
 from tabsift.operators.lookup import SizedTable
 from tabsift.session import shuffle_partitions
 from tabsift.workspace import checkpoint
@@ -58,10 +58,7 @@ def filter_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame
         "mined_rule": F.col("best.name"),
         "verdict": F.coalesce(rule["verdict"], F.col("best.verdict"), F.lit(ALLOW)),
     }
-    row = F.col("row")
-    for name, value in added.items():
-        row = row.withField(name, value)
-    return judged.select(row.alias("row")).select("row.*")
+    return unpack_row(judged, added)
 
 
 def mine_url_rules(
