@@ -1,13 +1,13 @@
 """Task-side arithmetic of k-means on one Arrow batch of encoded rows.
 
-Centers are an array of shape (groups, clusters, dims) in which a cluster that does not exist is NaN.
-The dims are a row's scaled numbers followed by all one-hot slots.
+Centers are a sparse array of shape (groups, clusters, dims), so a group costs only the slots that it
+uses. The dims are a row's scaled numbers, then all one-hot slots, then the totals of a tally.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -17,23 +17,67 @@ from pyspark import cloudpickle
 # Tasks receive these functions by value, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-PACKED_SCHEMA = "group binary, weight binary, numbers binary, hot binary"
+PACKED_SCHEMA = "group binary, weight binary, numbers binary, keys binary, hot binary"
 
 # A tally holds a cluster's sum in every dim, followed by these three totals.
 N_TOTALS = 3
 SIZE, COST, MOVED = -3, -2, -1
 
-_SEED_ITERATIONS = 30
+# Distances within this factor tie, so that the order of additions never decides a row's cluster.
+TIE_FACTOR = 1 + 1e-12
+
+_SLOT_BITS = 32
+_PENDING_ENTRIES = 1 << 20
 
 
 class Block(NamedTuple):
-    """Encoded rows, stored by column: ``numbers`` and ``hot`` have one row per table column."""
+    """Encoded rows, stored by column: ``numbers`` and ``hot`` have one row per table column.
+
+    ``hot`` points into ``keys``, the distinct pairs of group and slot in the block; -1 there is no slot.
+    """
 
     group: np.ndarray
     weight: np.ndarray
     numbers: np.ndarray
+    keys: np.ndarray
     hot: np.ndarray
 
+    def slots(self) -> np.ndarray:
+        """The slot that each categorical column sets in each row, or -1."""
+        return np.where(self.keys < 0, -1, self.keys % (1 << _SLOT_BITS))[self.hot]
+
+
+class Sparse(NamedTuple):
+    """Some entries of an array of (groups, clusters, dims), by their ascending flat ``places``."""
+
+    shape: tuple[int, int, int]
+    places: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def summed(cls, shape: tuple[int, int, int], parts: Sequence[tuple[np.ndarray, np.ndarray]]) -> Sparse:
+        """The sum of several pairs of places and values."""
+        places, values = map(np.concatenate, zip((np.empty(0, np.int64), np.empty(0)), *parts))
+        distinct, inverse = np.unique(places, return_inverse=True)
+        return cls(shape, distinct, np.bincount(inverse, values).astype(float))
+
+    def indices(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each entry's group, cluster and dim."""
+        centers, dims = np.divmod(self.places, self.shape[2])
+        return *np.divmod(centers, self.shape[1]), dims
+
+    def dense(self, dims: range) -> np.ndarray:
+        """A range of dims as a full array."""
+        group, cluster, dim = self.indices()
+        array, inside = np.zeros((*self.shape[:2], len(dims))), (dims.start <= dim) & (dim < dims.stop)
+        array[group[inside], cluster[inside], dim[inside] - dims.start] = self.values[inside]
+        return array
+
+    def per_center(self, values: np.ndarray | None = None) -> np.ndarray:
+        """The sum of one value per entry, by default 1, for each group and cluster."""
+        n_groups, k, width = self.shape
+        return np.bincount(self.places // width, values, n_groups * k).reshape(n_groups, k)
+
 
 def block_of(group: pa.Array, numbers: pa.ListArray, hot: pa.ListArray, weight: pa.Array | None = None) -> Block:
     """Read Arrow columns whose lists all have the same length."""
@@ -44,7 +88,8 @@ def block_of(group: pa.Array, numbers: pa.ListArray, hot: pa.ListArray, weight:
         return np.ascontiguousarray(values.reshape(n_rows, len(values) // max(n_rows, 1)).T)
 
     weights = np.ones(n_rows) if weight is None else weight.to_numpy()
-    return Block(group.to_numpy(), weights, by_column(numbers), by_column(hot))
+    keys, places = np.unique((group.to_numpy() << _SLOT_BITS) | by_column(hot), return_inverse=True)
+    return Block(group.to_numpy(), weights, by_column(numbers), keys, places)
 
 
 def pack(block: Block) -> pa.RecordBatch:
@@ -57,29 +102,40 @@ def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
     """The blocks in batches of packed rows."""
     for batch in batches:
         for row in batch.to_pylist():
-            group = np.frombuffer(row["group"], np.int32)
-            numbers = np.frombuffer(row["numbers"], np.float64).reshape(-1, len(group))
+            group = np.frombuffer(row["group"], np.int32).astype(np.int64)
+            numbers = np.frombuffer(row["numbers"]).reshape(-1, len(group))
             hot = np.frombuffer(row["hot"], np.int32).reshape(-1, len(group))
-            yield Block(group.astype(np.int64), np.frombuffer(row["weight"], np.float64), numbers, hot)
+            yield Block(group, np.frombuffer(row["weight"]), numbers, np.frombuffer(row["keys"], np.int64), hot)
+
+
+def slot_lengths(centers: Sparse, n_numbers: int) -> np.ndarray:
+    """Each center's squared length over the slots; infinite for a center that does not exist."""
+    shares = centers.values * (centers.indices()[2] >= n_numbers)
+    return np.where(centers.per_center() > 0, centers.per_center(shares**2), np.inf)
 
 
 class Distances:
     """Squared distances from rows to the centers of their group, at a cost independent of the slots."""
 
-    def __init__(self, centers: np.ndarray, n_numbers: int):
-        by_cluster = np.nan_to_num(centers).transpose(1, 0, 2)
-        shares = by_cluster[:, :, n_numbers:]
-        self._numbers = np.ascontiguousarray(by_cluster[:, :, :n_numbers].transpose(2, 0, 1))
-        self._no_slot_set = np.where(np.isnan(centers).any(axis=2).T, np.inf, (shares**2).sum(axis=2))
-        # Setting a slot turns its term from share² into (1 - share)². The first entry is "no slot".
-        self._slot_change = np.pad(1 - 2 * shares, ((0, 0), (0, 0), (1, 0))).reshape(len(shares), -1)
-        self._stride = shares.shape[2] + 1
+    def __init__(self, centers: Sparse, n_numbers: int):
+        self._numbers = np.ascontiguousarray(centers.dense(range(n_numbers)).T)
+        self._no_slot_set = np.ascontiguousarray(slot_lengths(centers, n_numbers).T)
+        group, cluster, dim = centers.indices()
+        is_slot = dim >= n_numbers
+        keys, places = np.unique(((group << _SLOT_BITS) + dim - n_numbers)[is_slot], return_inverse=True)
+        # Setting a slot turns its term from share² into (1 - share)². The first entry is "no slot",
+        # and the last is any slot that no center has.
+        self._keys = np.concatenate([[-1], keys, [np.iinfo(np.int64).max]])
+        self._slot_change = np.tile((self._keys >= 0).astype(float), (centers.shape[1], 1))
+        self._slot_change[cluster[is_slot], places + 1] -= 2 * centers.values[is_slot]
 
     def __call__(self, block: Block) -> np.ndarray:
         """An array of shape (clusters, rows)."""
+        found = np.searchsorted(self._keys, block.keys)
+        changes = self._slot_change.take(np.where(self._keys[found] == block.keys, found, -1), axis=1)
         distances = self._no_slot_set.take(block.group, axis=1)
-        for slots in block.hot:
-            distances += self._slot_change.take(block.group * self._stride + slots + 1, axis=1)
+        for places in block.hot:
+            distances += changes.take(places, axis=1)
         np.maximum(distances, 0, out=distances)
         for values, coordinates in zip(block.numbers, self._numbers):
             gaps = values - (coordinates if coordinates.shape[1] == 1 else coordinates.take(block.group, axis=1))
@@ -87,70 +143,52 @@ class Distances:
         return distances
 
 
+def nearest_of(distances: np.ndarray) -> np.ndarray:
+    """For each column of distances, the lowest cluster among the nearest."""
+    return (distances <= distances.min(axis=0) * TIE_FACTOR).argmax(axis=0)
+
+
 class Tally:
     """Running sums, sizes and costs of the rows nearest to each center."""
 
-    def __init__(self, centers: np.ndarray, previous: np.ndarray | None, n_numbers: int):
+    def __init__(self, centers: Sparse, previous: Sparse | None, n_numbers: int):
         self._distances = Distances(centers, n_numbers)
         self._previous = None if previous is None else Distances(previous, n_numbers)
-        self.totals = np.zeros((*centers.shape[:2], centers.shape[2] + N_TOTALS))
+        self._shape = n_groups, k, width = centers.shape
+        self._dense_dims = np.array([*range(n_numbers), *range(width - N_TOTALS, width)])
+        self._dense = np.zeros((len(self._dense_dims), n_groups * k))
+        self._slots: list[tuple[np.ndarray, np.ndarray]] = []
+        self._n_pending = 0
 
     def add(self, block: Block) -> None:
         """Count each row of ``block`` for its nearest center; ties go to the lowest cluster."""
         distances = self._distances(block)
-        nearest = distances.argmin(axis=0)
-        _, n_clusters, width = self.totals.shape
-        flat, start = self.totals.reshape(-1), (block.group * n_clusters + nearest) * width
-        for dim, values in enumerate(block.numbers):
-            np.add.at(flat, start + dim, block.weight * values)
-        for slots in block.hot:
-            np.add.at(flat, start + len(block.numbers) + slots, block.weight * (slots >= 0))
-        np.add.at(flat, start + width + SIZE, block.weight)
-        np.add.at(flat, start + width + COST, block.weight * distances.min(axis=0))
-        if self._previous is not None:
-            has_moved = self._previous(block).argmin(axis=0) != nearest
-            np.add.at(flat, start + width + MOVED, block.weight * has_moved)
-
-
-def means(totals: np.ndarray, centers: np.ndarray) -> np.ndarray:
+        nearest, (_, k, width) = nearest_of(distances), self._shape
+        has_moved = self._previous is not None and nearest_of(self._previous(block)) != nearest
+        centers = block.group * k + nearest
+        for sums, values in zip(self._dense, [*block.numbers, 1, distances.min(axis=0), has_moved]):
+            np.add.at(sums, centers, block.weight * values)
+
+        sums = np.bincount((block.hot * np.int64(k) + nearest).ravel(), np.tile(block.weight, len(block.hot)))
+        filled = np.flatnonzero(sums)
+        filled = filled[block.keys[filled // k] >= 0]
+        group, slot = np.divmod(block.keys[filled // k], 1 << _SLOT_BITS)
+        self._slots.append(((group * k + filled % k) * width + len(block.numbers) + slot, sums[filled]))
+        self._n_pending += len(filled)
+        if self._n_pending > _PENDING_ENTRIES:
+            self._slots, self._n_pending = [Sparse.summed(self._shape, self._slots)[1:]], 0
+
+    def totals(self) -> Sparse:
+        """Everything counted so far, for the clusters that have rows."""
+        used = np.flatnonzero(self._dense[SIZE])
+        places = used * self._shape[2] + self._dense_dims[:, None]
+        return Sparse.summed(self._shape, [*self._slots, (places.ravel(), self._dense[:, used].ravel())])
+
+
+def means(totals: Sparse, centers: Sparse) -> Sparse:
     """Every center moved to the mean of its rows; a center without rows stays."""
-    sizes = totals[:, :, SIZE, None]
-    return np.divide(totals[:, :, :-N_TOTALS], sizes, out=centers.copy(), where=sizes > 0)
-
-
-def choose_seeds(sample: Block, k: int, seed: int, attempts: int) -> tuple[np.ndarray, np.ndarray]:
-    """Starting centers from one group's bounded sample: the cheapest of a few k-means++ fits.
-
-    Returns the dims that the sample uses and, over those dims, up to ``k`` centers in ascending order.
-    """
-    n_numbers = len(sample.numbers)
-    slots = np.unique(sample.hot[sample.hot >= 0])
-    hot = np.where(sample.hot >= 0, np.searchsorted(slots, sample.hot), -1)
-    # Rows arrive from a shuffle in any order; sorting them lets the seed alone decide the draws.
-    order = np.lexsort([sample.weight, *sample.numbers, *hot])
-    compact = Block(np.zeros_like(sample.group), sample.weight[order], sample.numbers[:, order], hot[:, order])
-    random = np.random.default_rng(seed)
-    fits = [_settle(compact, _spread(compact, k, len(slots), random)) for _ in range(attempts)]
-    _, centers = min(fits, key=lambda fit: fit[0])
-    return np.concatenate([np.arange(n_numbers), n_numbers + slots]), np.array(sorted(centers[0].tolist()))
-
-
-def _spread(sample: Block, k: int, n_slots: int, random: np.random.Generator) -> np.ndarray:
-    """Draw up to ``k`` distinct rows, each with a chance that grows with its distance to those before."""
-    chosen, nearest, chances = [], np.inf, sample.weight
-    while len(chosen) < k and chances.sum() > 0:
-        row = random.choice(len(chances), p=chances / chances.sum())
-        chosen.append(np.concatenate([sample.numbers[:, row], np.isin(np.arange(n_slots), sample.hot[:, row])]))
-        nearest = np.minimum(nearest, Distances(chosen[-1][None, None], len(sample.numbers))(sample)[0])
-        chances = sample.weight * nearest
-    return np.array([chosen])
-
-
-def _settle(sample: Block, centers: np.ndarray) -> tuple[float, np.ndarray]:
-    for _ in range(_SEED_ITERATIONS):
-        tally = Tally(centers, None, len(sample.numbers))
-        tally.add(sample)
-        centers, before = means(tally.totals, centers), centers
-        if np.array_equal(centers, before):
-            break
-    return tally.totals[:, :, COST].sum(), centers
+    width = totals.shape[2]
+    sizes = totals.dense(range(width + SIZE, width + SIZE + 1)).ravel()
+    is_sum, stays = totals.places % width < width - N_TOTALS, sizes[centers.places // width] == 0
+    moved = totals.places[is_sum], (totals.values / sizes[totals.places // width])[is_sum]
+    return Sparse.summed(totals.shape, [moved, (centers.places[stays], centers.values[stays])])

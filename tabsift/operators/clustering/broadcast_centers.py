@@ -1,34 +1,47 @@
-"""Centers small enough to send to every task. A pass over the points then shuffles only sums."""
+"""Centers small enough to send to every task. A pass over the points then moves only sums."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabsift.functions import vectors
+from tabsift.functions.arrays import constant
+from tabsift.functions.cells import column
 from tabsift.operators.clustering.centers import (
     CLUSTERS_SCHEMA,
+    COORDINATE_BYTES,
     COORDINATES_SCHEMA,
     DISTANCES,
+    HEADS,
     NEGLIGIBLE_DISTANCE,
     Centers,
     Scanner,
     Step,
-    seed_chance,
+    Visitor,
+    shares_name,
+    with_looked_up_distances,
 )
-from tabsift.operators.points import GROUP, HOT, NUMBERS, WEIGHT, Points, Space
+from tabsift.operators.points import GROUP, HOT, NO_SLOT, NUMBERS, WEIGHT, Points, Space
+from tabsift.session import broadcast_limit
+
+# Centers of up to this many coordinates, zeros included, label rows as literals within the JVM.
+_LITERAL_COORDINATES = 30_000
+# Beyond this many centers times columns, that expression would take too long to compile.
+_EXPRESSION_TERMS = 400
 
 
 class BroadcastCenters(Centers):
-    """Centers held as an array of (groups, clusters, dims), in which absent clusters are NaN."""
+    """Centers held as a sparse array of (groups, clusters, dims)."""
 
-    def __init__(self, spark: SparkSession, array: np.ndarray, space: Space):
+    def __init__(self, spark: SparkSession, array: vectors.Sparse, space: Space):
         super().__init__(space, array.shape[1])
         self.spark = spark
         self.array = array
@@ -37,20 +50,22 @@ class BroadcastCenters(Centers):
     def collect(cls, coordinates: DataFrame, space: Space, k: int) -> BroadcastCenters:
         """Gather centers whose size the caller has checked."""
         table = coordinates.select(GROUP, "cluster", "dim", "value").toArrow()
-        group, cluster, dim, value = (values.to_numpy() for values in table.columns)
-        exists = np.zeros((space.n_groups, k, 1), bool)
-        exists[group, cluster] = True
-        array = np.where(exists, np.zeros(space.n_dims), np.nan)
-        array[group, cluster, dim] = value
-        return cls(coordinates.sparkSession, array, space)
+        return cls._of(coordinates.sparkSession, [values.to_numpy() for values in table.columns], space, k)
+
+    @classmethod
+    def _of(cls, spark: SparkSession, columns: Sequence[np.ndarray], space: Space, k: int) -> BroadcastCenters:
+        (group, cluster, dim, value), width = columns, space.n_dims + vectors.N_TOTALS
+        places = (group * k + cluster) * width + dim
+        return cls(spark, vectors.Sparse.summed((space.n_groups, k, width), [(places, value)]), space)
 
     def coordinates(self) -> DataFrame:
-        is_number = np.arange(self.space.n_dims) < self.space.n_numbers
-        places = np.nonzero(~np.isnan(self.array) & (is_number | (self.array != 0)))
-        return _table_of(self.spark, [*places, self.array[places]], COORDINATES_SCHEMA)
+        return _table_of(self.spark, [*self.array.indices(), self.array.values], COORDINATES_SCHEMA)
 
     def with_distances(self, rows: DataFrame) -> DataFrame:
-        array, n_numbers = self.array, self.space.n_numbers
+        array, n_numbers, n_categories = self.array, self.space.n_numbers, len(self.space.slot_ranges)
+        if np.prod(array.shape) <= _LITERAL_COORDINATES and self.k * (n_numbers + n_categories) <= _EXPRESSION_TERMS:
+            measured = with_looked_up_distances(rows.withColumns(self._literals()), self, range(n_categories))
+            return measured.select(*map(column, rows.columns), DISTANCES)
 
         @F.arrow_udf("array<double>")
         def squared_distances(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -63,32 +78,49 @@ class BroadcastCenters(Centers):
         return rows.withColumn(DISTANCES, squared_distances(GROUP, NUMBERS, HOT))
 
     def in_order(self) -> Centers:
-        numbers = self.array[:, :, : self.space.n_numbers].transpose(2, 0, 1)
-        order = np.lexsort([*numbers[::-1], np.isnan(self.array).any(axis=2)])
+        numbers = self.array.dense(range(self.space.n_numbers)).transpose(2, 0, 1)
+        order = np.lexsort([*numbers[::-1], self.array.per_center() == 0])
         if (order == np.arange(self.k)).all():
             return self
-        return BroadcastCenters(self.spark, np.take_along_axis(self.array, order[:, :, None], axis=1), self.space)
+        group, cluster, dim = self.array.indices()
+        renumbered = order.argsort(axis=1)[group, cluster]
+        return self._of(self.spark, [group, renumbered, dim, self.array.values], self.space, self.k)
+
+    def _literals(self) -> dict[str, Column]:
+        """The columns that `with_looked_up_distances` reads, looked up in literal arrays."""
+        n_numbers, group = self.space.n_numbers, F.col(GROUP).cast("int")
+        numbers, lengths = self.array.dense(range(n_numbers)).tolist(), vectors.slot_lengths(self.array, n_numbers)
+        heads = [
+            [{"numbers": center, "length": length} if length < np.inf else None for center, length in zip(*of_group)]
+            for of_group in zip(numbers, lengths.tolist())
+        ]
+        found = {HEADS: F.get(constant(heads, "array<array<struct<numbers: array<double>, length: double>>>"), group)}
+        for place, slots in enumerate(self.space.slot_ranges):
+            shares = self.array.dense(range(n_numbers + slots.start, n_numbers + slots.stop)).swapaxes(1, 2)
+            of_group, slot = F.get(constant(shares.tolist(), "array<array<array<double>>>"), group), F.col(HOT)[place]
+            found[shares_name(place)] = F.when(slot != NO_SLOT, F.get(of_group, (slot - slots.start).cast("int")))
+        return found
 
 
 class BlockScanner(Scanner):
     """Caches the points as packed blocks, without moving them. Lost blocks are rebuilt from the source."""
 
-    def __init__(self, points: Points, seed: int):
+    def __init__(self, points: Points):
         self._space = points.space
+        self._candidates: list[pa.Table] = []
+
+        def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (vectors.pack(vectors.block_of(*batch.columns)) for batch in batches)
 
-        def pack_with_sample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                *columns, is_drawn = batch.columns
-                drawn = batch.filter(is_drawn).select(range(len(columns))).to_struct_array()
-                sample = pa.ListArray.from_arrays([0, len(drawn)], drawn)
-                yield vectors.pack(vectors.block_of(*columns)).append_column("sample", sample)
+        blocks = points.rows.select(GROUP, NUMBERS, HOT, WEIGHT).mapInArrow(pack, vectors.PACKED_SCHEMA)
+        self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
 
-        rows = points.rows.select(GROUP, NUMBERS, HOT, WEIGHT, (F.rand(seed) < seed_chance()).alias("is_drawn"))
-        schema = f"{vectors.PACKED_SCHEMA}, sample array<{rows.drop('is_drawn').schema.simpleString()}>"
-        self._blocks = rows.mapInArrow(pack_with_sample, schema).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    def add_candidates(self, candidates: DataFrame) -> None:
+        self._candidates.append(candidates.toArrow())
 
-    def seed_sample(self) -> DataFrame:
-        return self._blocks.select(F.inline("sample"))
+    def visit(self, visitor: Visitor, schema: str) -> DataFrame:
+        candidates = pa.concat_tables(self._candidates) if self._candidates else None
+        return self._blocks.mapInArrow(lambda batches: visitor(vectors.unpack(batches), candidates), schema)
 
     def steps(self, pairs: Sequence[tuple[BroadcastCenters, BroadcastCenters | None]]) -> list[Step]:
         arrays = [(centers.array, previous and previous.array) for centers, previous in pairs]
@@ -99,40 +131,40 @@ class BlockScanner(Scanner):
             for block in vectors.unpack(batches):
                 for each in tallies:
                     each.add(block)
-            flat = np.concatenate([each.totals.ravel() for each in tallies])
-            places = np.flatnonzero(flat)
-            yield pa.RecordBatch.from_pydict({"place": places, "total": flat[places]})
-
-        partial = self._blocks.drop("sample").mapInArrow(tally, "place bigint, total double")
-        places, sums = partial.groupBy("place").sum("total").toArrow().columns
-        shapes = [(self._space.n_groups, centers.k, self._space.n_dims + vectors.N_TOTALS) for centers, _ in pairs]
-        ends = np.cumsum([np.prod(shape) for shape in shapes])
-        flat = np.zeros(ends[-1])
-        flat[places.to_numpy()] = sums.to_numpy()
+            for model, (_, places, totals) in enumerate(each.totals() for each in tallies):
+                yield pa.record_batch([np.full(len(places), model), places, totals], ["model", "place", "total"])
+
+        partial = self._blocks.mapInArrow(tally, "model bigint, place bigint, total double")
+        task_bytes = sum(centers.k for centers, _ in pairs) * self._space.n_coordinates * COORDINATE_BYTES
+        if self._n_tasks * task_bytes > broadcast_limit(partial.sparkSession):
+            partial = partial.groupBy("model", "place").sum("total")
+        models, places, totals = (values.to_numpy() for values in partial.toArrow().columns)
         return [
-            _step(centers, totals.reshape(shape))
-            for (centers, _), totals, shape in zip(pairs, np.split(flat, ends[:-1]), shapes)
+            _step(centers, places[models == model], totals[models == model]) for model, (centers, _) in enumerate(pairs)
         ]
 
     def close(self) -> None:
         self._blocks.unpersist()
 
+    @cached_property
+    def _n_tasks(self) -> int:
+        return self._blocks.rdd.getNumPartitions()
+
 
-def _step(centers: BroadcastCenters, totals: np.ndarray) -> Step:
-    sizes, costs, moved = (totals[:, :, place] for place in (vectors.SIZE, vectors.COST, vectors.MOVED))
-    group_sizes = sizes.sum(axis=1)
-    is_spread = costs.sum(axis=1) > NEGLIGIBLE_DISTANCE * group_sizes
-    used = np.nonzero(sizes)
-    means = vectors.means(totals, centers.array)
-    shifts = ((means[used] - centers.array[used]) ** 2).sum(axis=1)
+def _step(centers: BroadcastCenters, places: np.ndarray, sums: np.ndarray) -> Step:
+    before = centers.array
+    totals, width = vectors.Sparse.summed(before.shape, [(places, sums)]), before.shape[2]
+    sizes, costs, moved = totals.dense(range(width - vectors.N_TOTALS, width)).transpose(2, 0, 1)
+    is_spread = costs.sum(axis=1) > NEGLIGIBLE_DISTANCE * sizes.sum(axis=1)
+    used, means = np.nonzero(sizes), vectors.means(totals, before)
+    shifts = vectors.Sparse.summed(before.shape, [(means.places, means.values), (before.places, -before.values)])
     return Step(
         means=BroadcastCenters(centers.spark, means, centers.space),
         clusters=lambda: _table_of(centers.spark, [*used, sizes[used].round(), costs[used]], CLUSTERS_SCHEMA),
         wssse=float(costs.sum()),
-        wssse_at_means=float(costs.sum() - sizes[used] @ shifts),
+        wssse_at_means=float(costs.sum() - (sizes * shifts.per_center(shifts.values**2)).sum()),
         n_moved=round(moved.sum()),
-        moved_share=float((moved.sum(axis=1) / np.maximum(group_sizes, 1)).max(initial=0)),
-        is_exact=not is_spread.any(),
+        squared_shift=float(shifts.per_center(shifts.values**2).max(initial=0)),
         has_vacancy=bool((is_spread & (sizes == 0).any(axis=1)).any()),
     )
 

@@ -3,24 +3,31 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabsift.functions.arrays import computed_array
+from tabsift.functions.vectors import TIE_FACTOR, Block
 from tabsift.operators.lookup import ROW_OVERHEAD_BYTES, SizedTable
-from tabsift.operators.points import GROUP, GROUP_SIZE, SIZE_DIM, WEIGHT, Space, with_entries
+from tabsift.operators.points import GROUP, HOT, NO_SLOT, NUMBERS, SIZE_DIM, WEIGHT, Space, with_entries
 
 DISTANCES = "_distances"
+HEADS = "_heads"
 COORDINATES_SCHEMA = f"{GROUP} bigint, cluster int, dim bigint, value double"
 CLUSTERS_SCHEMA = f"{GROUP} bigint, cluster int, n_rows bigint, wssse double"
 
 # Squared distances up to this are the arithmetic noise of averaging equal rows.
 NEGLIGIBLE_DISTANCE = 1e-24
 
-# Starting centers are chosen among about this many rows of each group.
-SEED_SAMPLE_ROWS = 4096
+# A coordinate in memory is its place and its value.
+COORDINATE_BYTES = 16
+
+# What a task does with its points and the candidate rows of their groups, if any have been drawn yet.
+Visitor = Callable[[Iterable[Block], pa.Table | None], Iterator[pa.RecordBatch]]
 
 
 class Centers(ABC):
@@ -55,9 +62,8 @@ class Step:
     clusters: Callable[[], DataFrame]  # size and cost of every cluster that has rows
     wssse: float  # summed squared distance of the rows to their nearest center
     wssse_at_means: float  # the same to the mean of their cluster
-    n_moved: int  # rows whose nearest center is not the one they had under the previous centers
-    moved_share: float  # the same as a share of the group, for the most restless group
-    is_exact: bool  # every row lies on its center
+    n_moved: int  # rows whose nearest center is not the one they had under the previous centers, if given
+    squared_shift: float  # the longest squared way from a center to its mean
     has_vacancy: bool  # some group has an empty cluster, and a row that could fill it
 
 
@@ -65,8 +71,12 @@ class Scanner(ABC):
     """Points kept ready for repeated passes."""
 
     @abstractmethod
-    def seed_sample(self) -> DataFrame:
-        """About `SEED_SAMPLE_ROWS` random points of each group."""
+    def add_candidates(self, candidates: DataFrame) -> None:
+        """Keep a few more rows of each group for later visits."""
+
+    @abstractmethod
+    def visit(self, visitor: Visitor, schema: str) -> DataFrame:
+        """What ``visitor`` makes of all points, each seen together with the candidates of its group."""
 
     @abstractmethod
     def steps(self, pairs: Sequence[tuple[Centers, Centers | None]]) -> list[Step]:
@@ -76,20 +86,42 @@ class Scanner(ABC):
         """Release whatever was cached."""
 
 
-def seed_chance() -> Column:
-    """A row's chance of being drawn into its group's seed sample; above 1 in a small group."""
-    return SEED_SAMPLE_ROWS / F.greatest(GROUP_SIZE, F.lit(1))
+def shares_name(place: int) -> str:
+    """The column with every center's coordinate in the slot that a row's categorical column at ``place`` sets."""
+    return f"_shares_{place}"
 
 
-def nearest(distances: Column) -> Column:
-    """The place of the first smallest distance."""
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+def with_looked_up_distances(rows: DataFrame, centers: Centers, places: Iterable[int]) -> DataFrame:
+    """Add `DISTANCES` to rows that carry their shares for ``places`` and each center's numbers and length as `HEADS`.
+
+    A row's squared distance to a center is the distance between their numbers, plus the center's squared
+    length over all slots, plus ``1 - 2 * share`` for each slot that the row sets.
+    """
+    names, dims = list(map(shares_name, places)), range(centers.space.n_numbers)
+
+    def distance(cluster: int) -> Column:
+        head = f"{HEADS}[{cluster}]"
+        shared = " + ".join(["0D", *[f"coalesce({name}[{cluster}], 0D)" for name in names]])
+        over_slots = f"greatest({head}.length + _n_set - 2 * ({shared}), 0D)"
+        gaps = [f"pow({NUMBERS}[{dim}] - {head}.numbers[{dim}], 2)" for dim in dims]
+        return F.expr(f"if({head} IS NULL, double('inf'), {' + '.join([over_slots, *gaps])})")
+
+    counted = rows.withColumn("_n_set", F.size(F.array_remove(HOT, NO_SLOT)))
+    return counted.withColumn(DISTANCES, computed_array(map(distance, range(centers.k))))
 
 
 def with_nearest(rows: DataFrame) -> DataFrame:
     """Replace `DISTANCES` by the nearest ``cluster`` and its ``sq_distance``."""
-    labels = {"cluster": nearest(F.col(DISTANCES)), "sq_distance": F.array_min(DISTANCES)}
-    return rows.withColumns(labels).drop(DISTANCES)
+    is_nearest = F.transform(DISTANCES, lambda distance: distance <= F.col("_least") * TIE_FACTOR)
+    cluster = F.when(F.isnotnull("_least"), F.array_position(is_nearest, True) - 1).cast("int")
+    measured = rows.withColumn("_least", F.array_min(DISTANCES))
+    return measured.withColumns({"cluster": cluster, "sq_distance": F.col("_least")}).drop(DISTANCES, "_least")
+
+
+def values_by(key: str, size: int) -> Column:
+    """An aggregate: the array of ``value`` at each ``key`` from 0 to ``size - 1``, 0 where there is none."""
+    values = [F.sum(F.when(F.col(key) == place, F.col("value")).otherwise(0.0)) for place in range(size)]
+    return F.array(*values).cast("array<double>")
 
 
 def cluster_totals(labelled: DataFrame, space: Space, *further: Column) -> DataFrame:

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabsift.operators.clustering.broadcast_centers import BlockScanner, BroadcastCenters
-from tabsift.operators.clustering.centers import Centers, Scanner, Step
-from tabsift.operators.clustering.seeding import Start, draw_seeds, fill_vacancies
+from tabsift.operators.clustering.centers import COORDINATE_BYTES, NEGLIGIBLE_DISTANCE, Centers, Scanner, Step
+from tabsift.operators.clustering.seeding import CANDIDATES_PER_CLUSTER, Start, draw_seeds, fill_vacancies
 from tabsift.operators.clustering.table_centers import JoinScanner, TableCenters
 from tabsift.operators.points import Points, Space
 from tabsift.session import broadcast_limit
@@ -27,12 +27,8 @@ DEFAULT_K = 5
 DEFAULT_MAX_ITER = 20
 DEFAULT_SEED = 42
 
-# A fit ends once an iteration has moved at most this share of every group's rows to another cluster,
-# provided that the next would lower the cost by no more than the second share.
-DEFAULT_TOLERANCE = 0.005
-_NEGLIGIBLE_GAIN = 0.001
-
-_BYTES_PER_COORDINATE = 8
+# A fit ends once no center would move farther than this, in encoded space.
+DEFAULT_TOLERANCE = 1e-4
 
 _Loader = Callable[[DataFrame, Space, int], Centers]
 
@@ -68,7 +64,10 @@ def fit_kmeans(
     seed: int = DEFAULT_SEED,
     tolerance: float = DEFAULT_TOLERANCE,
 ) -> KMeansModel:
-    """Fit ``k`` centers to each group of ``points``, or as many as the group has distinct vectors."""
+    """Fit ``k`` centers to each group of ``points``, or as many as the group has distinct vectors.
+
+    The fit depends on the rows and the seed, but not on their partitioning or on how the centers are held.
+    """
     return fit_together(points, [Start(k, seed)], max_iter, tolerance)[0]
 
 
@@ -76,10 +75,10 @@ def fit_together(
     points: Points, starts: Sequence[Start], max_iter: int = DEFAULT_MAX_ITER, tolerance: float = DEFAULT_TOLERANCE
 ) -> list[KMeansModel]:
     """Fit one model per start. The models that are still moving share each pass over the points."""
-    check_settings(min(start.k for start in starts), max_iter)
+    check_settings(min(start.k for start in starts), max_iter, tolerance)
     load, open_scanner = _methods(points.rows, points.space, sum(start.k for start in starts))
-    with closing(open_scanner(points, starts[0].seed)) as scanner:
-        seeds = draw_seeds(scanner.seed_sample(), points.space, starts)
+    with closing(open_scanner(points)) as scanner:
+        seeds = draw_seeds(scanner, points.space, starts)
         seeds = checkpoint(seeds) if len(starts) > 1 else seeds
         fits = [
             _Fit(load(seeds.where(F.col("start") == place), points.space, start.k), max_iter, repairs_left=2 * start.k)
@@ -98,26 +97,31 @@ def fit_together(
     return [fit.model() for fit in fits]
 
 
-def refine_centers(points: Points, start: Centers, max_iter: int = DEFAULT_MAX_ITER) -> KMeansModel:
+def refine_centers(
+    points: Points, start: Centers, max_iter: int = DEFAULT_MAX_ITER, count_moves: bool = False
+) -> KMeansModel:
     """The state after ``max_iter`` iterations from given centers, which keep their numbers.
 
     A center without rows stays where it is. Iterations that could change nothing are skipped.
+    ``count_moves`` records how many rows change their cluster, which doubles the distances to compute.
     """
     _, open_scanner = _methods(points.rows, points.space, start.k)
-    fit = _Fit(start, max_iter)
-    with closing(open_scanner(points, DEFAULT_SEED)) as scanner:
+    fit = _Fit(start, max_iter, count_moves=count_moves)
+    with closing(open_scanner(points)) as scanner:
         while not fit.is_done:
             _measure(scanner, [fit])
             fit.advance(tolerance=0.0)
     return fit.model()
 
 
-def check_settings(k: int, max_iter: int) -> None:
+def check_settings(k: int, max_iter: int, tolerance: float = DEFAULT_TOLERANCE) -> None:
     """Reject settings with which there is nothing to fit."""
     if k < 2:
         raise ValueError(f"k must be at least 2, not {k}")
     if max_iter < 1:
         raise ValueError(f"max_iter must be at least 1, not {max_iter}")
+    if not tolerance >= 0:
+        raise ValueError(f"tolerance must be 0 or more, not {tolerance}")
 
 
 @dataclass
@@ -127,17 +131,17 @@ class _Fit:
     centers: Centers
     iterations_left: int
     repairs_left: int = 0
+    count_moves: bool = False
     previous: Centers | None = None
     step: Step | None = None
     is_done: bool = False
     history: list[tuple[float, int]] = field(default_factory=list)
 
     def advance(self, tolerance: float) -> None:
-        gains_little = self.step.wssse_at_means >= (1 - _NEGLIGIBLE_GAIN) * self.step.wssse
-        has_settled = self.previous is not None and self.step.moved_share <= tolerance and gains_little
-        self.is_done = has_settled or self.step.is_exact or not self.iterations_left
+        has_settled = self.step.squared_shift <= max(tolerance**2, NEGLIGIBLE_DISTANCE)
+        self.is_done = has_settled or not self.iterations_left
         if not self.is_done:
-            self.previous, self.centers = self.centers, self.step.means
+            self.previous, self.centers = self.centers if self.count_moves else None, self.step.means
             self.iterations_left -= 1
 
     def restart_from(self, centers: Centers) -> None:
@@ -161,8 +165,10 @@ def _measure(scanner: Scanner, fits: Sequence[_Fit]) -> None:
             fit.history.append((step.wssse, step.n_moved))
 
 
-def _methods(rows: DataFrame, space: Space, n_centers: int) -> tuple[_Loader, Callable[[Points, int], Scanner]]:
-    """How to hold centers and how to pass over points, by the size of the model."""
-    if space.n_groups * n_centers * space.n_dims * _BYTES_PER_COORDINATE <= broadcast_limit(rows.sparkSession):
+def _methods(rows: DataFrame, space: Space, n_centers: int) -> tuple[_Loader, Callable[[Points], Scanner]]:
+    """How to hold centers and how to pass over points, by the size of the model and of its candidates."""
+    n_candidate_values = space.n_groups * CANDIDATES_PER_CLUSTER * (space.n_numbers + len(space.slot_ranges))
+    n_bytes = n_centers * max(space.n_coordinates, n_candidate_values) * COORDINATE_BYTES
+    if n_bytes <= broadcast_limit(rows.sparkSession):
         return BroadcastCenters.collect, BlockScanner
     return TableCenters, JoinScanner

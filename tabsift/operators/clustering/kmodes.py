@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from tabsift.functions.arrays import computed_array, constant
 from tabsift.functions.cells import cell_columns, text_cells, trimmed
 from tabsift.operators.cleaning import require_free_names
-from tabsift.operators.clustering.centers import nearest
 from tabsift.operators.clustering.kmeans import DEFAULT_K, DEFAULT_MAX_ITER, DEFAULT_SEED, check_settings
 from tabsift.sources.tables import local_table
 
@@ -97,7 +96,7 @@ def _modes(forms: DataFrame, centers: Sequence[Form]) -> dict[int, Form]:
 
 def _label(forms: DataFrame, centers: Sequence[Form]) -> DataFrame:
     scored = forms.withColumn("cluster", _mismatches(centers))
-    return scored.withColumn("cluster", nearest(F.col("cluster")))
+    return scored.withColumn("cluster", (F.array_position("cluster", F.array_min("cluster")) - 1).cast("int"))
 
 
 def _mismatches(centers: Sequence[Form]) -> Column:

@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tabsift.functions.arrays import computed_array, constant
-from tabsift.operators.clustering.centers import COORDINATES_SCHEMA, DISTANCES, Centers, with_nearest
+from tabsift.operators.clustering.centers import DISTANCES, Centers, with_nearest
 from tabsift.operators.clustering.kmeans import load_centers
 from tabsift.operators.encoding import Encoding
-from tabsift.operators.points import HOT, NO_SLOT, NUMBERS
-from tabsift.sources.tables import local_table
-
-# Every row is compared with every prototype, so a longer list is a mistake rather than a model.
-MAX_PROTOTYPES = 10_000
+from tabsift.operators.lookup import SizedTable
+from tabsift.operators.points import GROUP, HOT, NO_SLOT, NUMBERS, SIZE_DIM, with_entries
+from tabsift.operators.ranking import number_rows
+from tabsift.workspace import checkpoint
 
 # Up to this many prototypes times columns, distances are plain column expressions.
 _MAX_EXPRESSION_TERMS = 400
@@ -23,58 +23,61 @@ _MAX_EXPRESSION_TERMS = 400
 
 @dataclass(frozen=True)
 class Prototypes:
-    """Encoded example rows in ascending order of their ids."""
+    """A stored table of encoded example rows, each with its ``id``."""
 
     encoding: Encoding
-    examples: tuple[Row, ...]
+    examples: SizedTable
 
     @classmethod
     def encode(cls, rows: DataFrame, id_column: str, encoding: Encoding) -> Prototypes:
         """Give ``rows`` an encoding learned from the table that they are to divide."""
-        encoded = encoding.apply(rows).select(F.col(id_column).cast("bigint").alias("id"), NUMBERS, HOT)
-        examples = encoded.orderBy("id").take(MAX_PROTOTYPES + 1)
-        if not 1 <= len(examples) <= MAX_PROTOTYPES:
-            raise ValueError(f"There must be between 1 and {MAX_PROTOTYPES} prototypes")
-        if incomplete := [row.id for row in examples if None in row[NUMBERS]]:
-            raise ValueError(f"Prototypes {incomplete} lack a finite number")
-        return cls(encoding, tuple(examples))
-
-    @property
+        encoded = encoding.apply(rows).select(F.col(id_column).cast("bigint").alias("id"), GROUP, NUMBERS, HOT)
+        examples = SizedTable.measure(encoded)
+        if not examples.n_rows:
+            raise ValueError("There must be at least one prototype")
+        if incomplete := examples.rows.where(F.exists(NUMBERS, F.isnull)).first():
+            raise ValueError(f"Prototype {incomplete.id} lacks a finite number")
+        return cls(encoding, examples)
+
+    @cached_property
     def ids(self) -> list[int]:
-        return [row.id for row in self.examples]
+        """The ids in ascending order, for reports that have a line for every prototype."""
+        return sorted(row.id for row in self.examples.rows.select("id").collect())
 
-    def id_at(self, place: Column | str) -> Column:
-        """The id of the prototype at a place from 0, such as the number of a center that started there."""
-        return F.get(constant(self.ids, "array<bigint>"), place)
+    def with_ids(self, rows: DataFrame) -> DataFrame:
+        """Replace ``cluster``, the number of a center that started at a prototype, by that prototype's id."""
+        ids = replace(self.examples, rows=self._numbered.select("cluster", F.col("id").alias("_id")))
+        return ids.join_to(rows, ["cluster"], "left").withColumn("cluster", F.col("_id")).drop("_id")
 
     def coordinates(self) -> DataFrame:
-        """The prototypes as center coordinates, numbered from 0."""
-        offset, rows = self.encoding.space.n_numbers, []
-        for place, example in enumerate(self.examples):
-            rows += [(0, place, dim, value) for dim, value in enumerate(example[NUMBERS])]
-            rows += [(0, place, offset + slot, 1.0) for slot in example[HOT] if slot != NO_SLOT]
-        return local_table(self.encoding.spark, rows, COORDINATES_SCHEMA)
+        """The prototypes as center coordinates, numbered from 0 in the order of their ids."""
+        entries = with_entries(self._numbered, self.encoding.space).where(F.col("dim") != SIZE_DIM)
+        return entries.select(GROUP, "cluster", "dim", "value")
 
     def centers(self) -> Centers:
         """The prototypes as starting centers for k-means."""
-        return load_centers(self.coordinates(), self.encoding.space, len(self.examples))
+        return load_centers(self.coordinates(), self.encoding.space, self.examples.n_rows)
 
     def assign(self, encoded: DataFrame) -> DataFrame:
         """Add the id of the nearest prototype as ``cluster``, and ``sq_distance``.
 
         Ties go to the lowest id. Both are null for a row that lacks one of its numbers.
         """
-        if len(self.examples) * len(self.encoding.columns) <= _MAX_EXPRESSION_TERMS:
-            distances = computed_array(map(_squared_distance, self.examples))
-            labelled = with_nearest(encoded.withColumn(DISTANCES, distances))
-        else:
-            labelled = self.centers().assign(encoded)
-        return labelled.withColumn("cluster", self.id_at("cluster"))
+        if self.examples.n_rows * len(self.encoding.columns) > _MAX_EXPRESSION_TERMS:
+            return self.with_ids(self.centers().assign(encoded))
+        examples = sorted(self.examples.rows.collect())
+        labelled = with_nearest(encoded.withColumn(DISTANCES, computed_array(map(_squared_distance, examples))))
+        return labelled.withColumn("cluster", F.get(constant([row.id for row in examples], "array<bigint>"), "cluster"))
 
     def label(self, rows: DataFrame) -> DataFrame:
         """Encode ``rows`` and `assign` them."""
         return self.assign(self.encoding.apply(rows))
 
+    @cached_property
+    def _numbered(self) -> DataFrame:
+        numbered = number_rows(self.examples, [GROUP], ["id"], "cluster")
+        return checkpoint(numbered.withColumn("cluster", F.col("cluster").cast("int")))
+
 
 def _squared_distance(example: Row) -> Column:
     """The slots add a whole number, so rows that are equally far in theory tie exactly."""

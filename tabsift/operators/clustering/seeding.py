@@ -2,21 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabsift.functions import vectors
-from tabsift.operators.clustering.centers import COORDINATES_SCHEMA, NEGLIGIBLE_DISTANCE, Centers
+from tabsift.functions.seeds import Candidates, choose_seeds, race
+from tabsift.functions.vectors import Block, block_of
+from tabsift.operators.clustering.centers import COORDINATES_SCHEMA, NEGLIGIBLE_DISTANCE, Centers, Scanner
 from tabsift.operators.lookup import SizedTable
 from tabsift.operators.points import GROUP, HOT, NUMBERS, SIZE_DIM, WEIGHT, Space, with_entries
 from tabsift.operators.ranking import greatest_per_key, top_per_group
 from tabsift.session import shuffle_partitions
 
+# Tasks receive the visitors by value, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# One uniform draw and two by distance, each of up to this many candidates per cluster.
+_N_DRAWS, _OVERSAMPLING = 3, 4
+CANDIDATES_PER_CLUSTER = _N_DRAWS * _OVERSAMPLING
+
+_CANDIDATE = ["seed", GROUP, NUMBERS, HOT]
+_CANDIDATE_SCHEMA = f"seed bigint, {GROUP} bigint, {NUMBERS} array<double>, {HOT} array<bigint>"
+
 
 class Start(NamedTuple):
     """One model to fit: its number of clusters, its random seed, and how many starts compete."""
@@ -26,18 +41,25 @@ class Start(NamedTuple):
     attempts: int = 8
 
 
-def draw_seeds(sample: DataFrame, space: Space, starts: Sequence[Start]) -> DataFrame:
+def draw_seeds(scanner: Scanner, space: Space, starts: Sequence[Start]) -> DataFrame:
     """Coordinates of the starting centers of every group, with the place in ``starts`` as ``start``.
 
-    Each group and start is one task's work on that group's bounded sample. Good starts are what
-    keeps the number of passes over the whole table low.
+    This is k-means|| (Bahmani et al., 2012). A few passes over all rows draw candidates, favouring
+    vectors far from those drawn before, and one more weighs each by the rows nearest to it. Only the
+    weighted candidates of a group meet in one task. Starts with the same seed share their candidates.
     """
     settings = [tuple(start) for start in starts]
+    n_lanes = {start.seed: _OVERSAMPLING * start.k for start in sorted(starts)}
+    for number in range(_N_DRAWS):
+        entrants = scanner.visit(partial(_draw, n_lanes, number), f"{_CANDIDATE_SCHEMA}, lane bigint, time double")
+        winners = entrants.groupBy("seed", GROUP, "lane").agg(F.min(F.struct("time", NUMBERS, HOT)).alias("winner"))
+        scanner.add_candidates(winners.select("seed", GROUP, f"winner.{NUMBERS}", f"winner.{HOT}"))
+    weights = scanner.visit(partial(_weigh, list(n_lanes)), f"{_CANDIDATE_SCHEMA}, {WEIGHT} double")
 
     def seeds_of(key: tuple[pa.Scalar, pa.Scalar], rows: pa.Table) -> pa.Table:
         group, start = (part.as_py() for part in key)
-        block = vectors.block_of(*[rows[name].combine_chunks() for name in (GROUP, NUMBERS, HOT, WEIGHT)])
-        dims, centers = vectors.choose_seeds(block, *settings[start])
+        block = block_of(*[rows[name].combine_chunks() for name in (GROUP, NUMBERS, HOT, WEIGHT)])
+        dims, centers = choose_seeds(Candidates(block), *settings[start])
         clusters, places = np.nonzero((centers != 0) | (dims < len(block.numbers)))
         return pa.table(
             {
@@ -49,9 +71,10 @@ def draw_seeds(sample: DataFrame, space: Space, starts: Sequence[Start]) -> Data
             }
         )
 
-    n_tasks = max(1, min(shuffle_partitions(sample.sparkSession), space.n_groups * len(starts)))
-    copies = sample.withColumn("start", F.explode(F.lit(list(range(len(starts))))))
-    spread = copies.repartition(n_tasks, GROUP, "start")
+    n_tasks = max(1, min(shuffle_partitions(weights.sparkSession), space.n_groups * len(starts)))
+    candidates = weights.groupBy(*_CANDIDATE).agg(F.sum(WEIGHT).alias(WEIGHT))
+    copies = candidates.select("*", F.posexplode(F.lit([start.seed for start in starts])).alias("start", "own_seed"))
+    spread = copies.where("seed = own_seed").repartition(n_tasks, GROUP, "start")
     return spread.groupBy(GROUP, "start").applyInArrow(seeds_of, f"{COORDINATES_SCHEMA}, start int")
 
 
@@ -73,3 +96,39 @@ def fill_vacancies(rows: DataFrame, centers: Centers, clusters: DataFrame) -> Da
     marked = moved.join_to(centers.coordinates(), [GROUP, "cluster"], "left")
     fresh = with_entries(moved.rows, centers.space).where(F.col("dim") != SIZE_DIM)
     return marked.where(F.col(HOT).isNull()).unionByName(fresh).drop(NUMBERS, HOT)
+
+
+def _draw(
+    n_lanes: Mapping[int, int], number: int, blocks: Iterable[Block], candidates: pa.Table | None
+) -> Iterator[pa.RecordBatch]:
+    """Each block's entrants for the draw ``number`` of every seed."""
+    known = {} if candidates is None else {seed: _pool(candidates, seed)[1] for seed in n_lanes}
+    for block in blocks:
+        for seed in n_lanes:
+            distances = known[seed].nearest(block)[1] if known else np.ones(len(block.group))
+            rows, lanes, times = race(block, distances, n_lanes[seed], (seed, number))
+            vectors = [_lists(block.numbers[:, rows]), _lists(block.slots()[:, rows])]
+            columns = [np.full(len(rows), seed), block.group[rows], *vectors, lanes, times]
+            yield pa.record_batch(columns, [*_CANDIDATE, "lane", "time"])
+
+
+def _weigh(seeds: Sequence[int], blocks: Iterable[Block], candidates: pa.Table) -> Iterator[pa.RecordBatch]:
+    """The candidates with the weight of those rows of ``blocks`` that are nearest to them."""
+    pools = [_pool(candidates, seed) for seed in seeds]
+    weights = [np.zeros(len(rows)) for rows, _ in pools]
+    for block in blocks:
+        for (_, pool), sums in zip(pools, weights):
+            np.add.at(sums, pool.nearest(block)[0], block.weight)
+    for (rows, _), sums in zip(pools, weights):
+        columns = [rows[name].combine_chunks() for name in _CANDIDATE]
+        yield pa.record_batch([*columns, sums], [*_CANDIDATE, WEIGHT]).filter(sums > 0)
+
+
+def _pool(candidates: pa.Table, seed: int) -> tuple[pa.Table, Candidates]:
+    rows = candidates.filter(pc.equal(candidates["seed"], seed))
+    return rows, Candidates(block_of(*[rows[name].combine_chunks() for name in (GROUP, NUMBERS, HOT)]))
+
+
+def _lists(by_column: np.ndarray) -> pa.ListArray:
+    n_columns, n_rows = by_column.shape
+    return pa.ListArray.from_arrays(np.arange(n_rows + 1) * n_columns, by_column.T.ravel())

@@ -57,7 +57,7 @@ def compare_cluster_counts(
 
 def cost_trace(points: Points, start: Centers, max_iter: int = DEFAULT_MAX_ITER) -> DataFrame:
     """``wssse`` and ``n_moved`` after each ``iteration`` from 0 to ``max_iter``, also past convergence."""
-    history = list(refine_centers(points, start, max_iter).history)
+    history = list(refine_centers(points, start, max_iter, count_moves=True).history)
     final_cost, _ = history[-1]
     history += [(final_cost, 0)] * (max_iter + 1 - len(history))
     rows = [(iteration, *state) for iteration, state in enumerate(history)]

@@ -1,40 +1,46 @@
 """Centers too large to broadcast. They stay a distributed table and meet the points in joins.
 
-A row's squared distance to a center is the distance between their numbers, plus the center's squared
-length over all slots, plus ``1 - 2 * share`` for each slot that the row sets. Only that last part
-needs the center's slots. It takes one lookup per categorical column, and only the lookups for columns
-with very many levels shuffle the rows.
+Distances take one lookup per categorical column, and only the lookups for columns with very many
+levels shuffle the rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
-from functools import cached_property
+from functools import cache, cached_property, partial
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tabsift.functions.arrays import computed_array, constant
+from tabsift.functions.arrays import constant
 from tabsift.functions.cells import column
+from tabsift.functions.vectors import block_of
 from tabsift.operators.clustering.centers import (
     DISTANCES,
+    HEADS,
     NEGLIGIBLE_DISTANCE,
     Centers,
     Scanner,
     Step,
-    cluster_scatter,
+    Visitor,
     cluster_totals,
     mean_coordinates,
-    nearest,
-    seed_chance,
-    total_square,
+    shares_name,
+    values_by,
+    with_looked_up_distances,
     with_nearest,
 )
-from tabsift.operators.lookup import SizedTable
-from tabsift.operators.points import GROUP, GROUP_SIZE, HOT, NO_SLOT, NUMBERS, SIZE_DIM, WEIGHT, Points, Space
+from tabsift.operators.lookup import SizedTable, find_hot_keys
+from tabsift.operators.points import GROUP, HOT, NUMBERS, SIZE_DIM, WEIGHT, Points, Space
 from tabsift.workspace import checkpoint
 
+# While starts are drawn, a group's distinct points meet its candidates in parts of about this size.
+_POINTS_PER_PART = 50_000
+
 
 class TableCenters(Centers):
     """Centers kept as a checkpointed table of coordinates."""
@@ -46,18 +52,17 @@ class TableCenters(Centers):
     def coordinates(self) -> DataFrame:
         return self._stored
 
-    def with_distances(self, rows: DataFrame) -> DataFrame:
-        joined = rows
-        # Large lookups go first: each samples its input for hot keys, and so repeats the joins before it.
-        for place, shares in sorted(self._shares.items(), key=lambda entry: entry[1].is_small):
-            joined = shares.join_to(joined.withColumn("_slot", F.col(HOT)[place]), [GROUP, "_slot"], "left")
+    def with_distances(self, rows: DataFrame, hot_keys: Callable[[int | None], DataFrame] | None = None) -> DataFrame:
+        """A caller that comes again with the same rows can pass `_hot_keys_of` them, which it remembers."""
+        joined, hot_keys = rows, hot_keys or partial(_hot_keys_of, rows)
+        for place, shares in self._shares.items():
+            keyed = joined.withColumn("_slot", F.col(HOT)[place])
+            joined = shares.join_to(keyed, [GROUP, "_slot"], "left", partial(hot_keys, place))
         if self.space.n_groups == 1:
-            joined = joined.withColumn("_heads", self._heads.rows.select("_heads").scalar())
+            joined = joined.withColumn(HEADS, self._heads.rows.select(HEADS).scalar())
         else:
-            joined = self._heads.join_to(joined, [GROUP], "left")
-        counted = joined.withColumn("_n_set", F.size(F.array_remove(HOT, NO_SLOT)))
-        distances = computed_array(map(self._distance, range(self.k)))
-        return counted.select(*map(column, rows.columns), distances.alias(DISTANCES))
+            joined = self._heads.join_to(joined, [GROUP], "left", partial(hot_keys, None))
+        return with_looked_up_distances(joined, self, self._shares).select(*map(column, rows.columns), DISTANCES)
 
     def in_order(self) -> Centers:
         place = F.row_number().over(Window.partitionBy(GROUP).orderBy("numbers", "cluster")) - 1
@@ -75,11 +80,11 @@ class TableCenters(Centers):
     def _shares(self) -> dict[int, SizedTable]:
         """For each entry of `HOT`, a table that has every cluster's coordinate per group and slot."""
         slots = self._stored.withColumn("_slot", F.col("dim") - self.space.n_numbers).where(F.col("_slot") >= 0)
-        shares = slots.groupBy(GROUP, "_slot").agg(_values_by("cluster", self.k).alias("shares"))
+        shares = slots.groupBy(GROUP, "_slot").agg(values_by("cluster", self.k).alias("shares"))
         ends = constant([own.stop for own in self.space.slot_ranges], "array<bigint>")
         stored = checkpoint(shares.withColumn("place", F.size(F.filter(ends, lambda end: end <= F.col("_slot")))))
         return {
-            place: replace(part, rows=part.rows.select(GROUP, "_slot", F.col("shares").alias(f"_shares_{place}")))
+            place: replace(part, rows=part.rows.select(GROUP, "_slot", F.col("shares").alias(shares_name(place))))
             for place, part in SizedTable.measure_parts(stored, "place").items()
         }
 
@@ -89,81 +94,96 @@ class TableCenters(Centers):
         found = F.map_from_entries(F.collect_list(F.struct("cluster", F.struct("numbers", "length"))))
         groups = self._per_cluster().groupBy(GROUP).agg(found.alias("found"))
         heads = F.array(*[F.col("found")[cluster] for cluster in range(self.k)])
-        return SizedTable.measure(groups.select(GROUP, heads.alias("_heads")))
-
-    def _distance(self, cluster: int) -> Column:
-        head = f"_heads[{cluster}]"
-        shared = " + ".join(["0D", *[f"coalesce(_shares_{place}[{cluster}], 0D)" for place in self._shares]])
-        over_slots = f"greatest({head}.length + _n_set - 2 * ({shared}), 0D)"
-        gaps = [f"pow({NUMBERS}[{dim}] - {head}.numbers[{dim}], 2)" for dim in range(self.space.n_numbers)]
-        return F.expr(f"if({head} IS NULL, double('inf'), {' + '.join([over_slots, *gaps])})")
+        return SizedTable.measure(groups.select(GROUP, heads.alias(HEADS)))
 
     def _per_cluster(self) -> DataFrame:
         share = F.when(F.col("dim") >= self.space.n_numbers, F.col("value")).otherwise(0.0)
         return self._stored.groupBy(GROUP, "cluster").agg(
-            _values_by("dim", self.space.n_numbers).alias("numbers"), F.sum(share * share).alias("length")
+            values_by("dim", self.space.n_numbers).alias("numbers"), F.sum(share * share).alias("length")
         )
 
 
 class JoinScanner(Scanner):
     """Checkpoints each distinct point once, with its weight, since every pass shuffles the points."""
 
-    def __init__(self, points: Points, seed: int):
+    def __init__(self, points: Points):
         self._space = points.space
-        self._seed = seed
-        distinct = points.rows.groupBy(GROUP, GROUP_SIZE, NUMBERS, HOT)
-        self._points = checkpoint(distinct.agg(F.sum(WEIGHT).alias(WEIGHT), F.count("*").alias("_copies")))
+        self._points = checkpoint(points.rows.groupBy(GROUP, NUMBERS, HOT).agg(F.sum(WEIGHT).alias(WEIGHT)))
+        self._hot_keys = cache(partial(_hot_keys_of, self._points))
+        self._candidates: DataFrame | None = None
+
+    def add_candidates(self, candidates: DataFrame) -> None:
+        self._candidates = checkpoint(candidates if self._candidates is None else self._candidates.union(candidates))
+
+    def visit(self, visitor: Visitor, schema: str) -> DataFrame:
+        names, arrow_schema = self._points.columns, to_arrow_schema(StructType.fromDDL(schema))
+        if self._candidates is None:
+            return self._points.mapInArrow(lambda rows: visitor((block_of(*b.columns) for b in rows), None), schema)
+
+        def visit_part(points: pa.Table, candidates: pa.Table) -> pa.Table:
+            blocks = [block_of(*batch.columns) for batch in points.select(names).to_batches() if len(batch)]
+            return pa.Table.from_batches(visitor(blocks, candidates), arrow_schema)
+
+        def in_parts(rows: DataFrame, part: str) -> GroupedData:
+            sized = self._parts.join_to(rows, [GROUP], hot_keys=partial(self._hot_keys, None))
+            return sized.withColumn("_part", F.expr(part)).drop("_n_parts").groupBy(GROUP, "_part")
 
-    def seed_sample(self) -> DataFrame:
-        chance = F.least(F.col("_copies") * seed_chance(), F.lit(1.0))
-        drawn = self._points.where(F.rand(self._seed) < chance)
-        return drawn.select(GROUP, NUMBERS, HOT, (F.col(WEIGHT) / chance).alias(WEIGHT))
+        points = in_parts(self._points, f"pmod(xxhash64({NUMBERS}, {HOT}), _n_parts)")
+        candidates = in_parts(self._candidates, "explode(sequence(0L, _n_parts - 1))")
+        return points.cogroup(candidates).applyInArrow(visit_part, schema)
 
     def steps(self, pairs: Sequence[tuple[Centers, Centers | None]]) -> list[Step]:
         return [self._step(centers, previous) for centers, previous in pairs]
 
+    @cached_property
+    def _parts(self) -> SizedTable:
+        n_parts = F.ceil(F.count("*") / _POINTS_PER_PART).alias("_n_parts")
+        return SizedTable.measure(self._points.groupBy(GROUP).agg(n_parts))
+
     def _step(self, centers: Centers, previous: Centers | None) -> Step:
         cost = F.sum(F.col(WEIGHT) * F.col("sq_distance")).alias("wssse")
         moved = F.sum(F.when(F.col("cluster") != F.col("before"), F.col(WEIGHT)).otherwise(0.0)).alias("moved")
-        totals = checkpoint(cluster_totals(self._label(centers, previous), self._space, total_square(), cost, moved))
+        totals = checkpoint(cluster_totals(self._label(centers, previous), self._space, cost, moved))
         clusters = totals.where(F.col("dim") == SIZE_DIM)
-        sums = [F.sum(name).alias(name) for name in ("size", "wssse", "scatter", "moved")]
-        measured = clusters.join(cluster_scatter(totals), [GROUP, "cluster"])
-        groups = measured.groupBy(GROUP).agg(F.count("*").alias("n_clusters"), *sums)
-        is_spread = F.col("wssse") > NEGLIGIBLE_DISTANCE * F.col("size")
-        wssse, scatter, n_moved, moved_share, any_spread, has_vacancy = groups.agg(
-            F.sum("wssse"),
-            F.sum("scatter"),
-            F.sum("moved"),
-            F.max(F.col("moved") / F.col("size")),
-            F.bool_or(is_spread),
-            F.bool_or(is_spread & (F.col("n_clusters") < centers.k)),
-        ).first()
-        means = mean_coordinates(totals, self._space, centers.k, without_rows=centers)
+        means = TableCenters(mean_coordinates(totals, self._space, centers.k, centers), self._space, centers.k)
+        both = means.coordinates().union(centers.coordinates().withColumn("value", -F.col("value")))
+        ways = both.groupBy(GROUP, "cluster", "dim").agg(F.pow(F.sum("value"), 2).alias("shift"))
+        measured = clusters.join(ways.groupBy(GROUP, "cluster").agg(F.sum("shift").alias("shift")), [GROUP, "cluster"])
+        groups = measured.groupBy(GROUP).agg(
+            F.sum("wssse").alias("wssse"),
+            F.sum(F.col("total") * F.col("shift")).alias("gain"),
+            F.sum("moved").alias("moved"),
+            F.max("shift").alias("shift"),
+            ((F.sum("wssse") > NEGLIGIBLE_DISTANCE * F.sum("total")) & (F.count("*") < centers.k)).alias("has_vacancy"),
+        )
+        overall = groups.agg(F.sum("wssse"), F.sum("gain"), F.sum("moved"), F.max("shift"), F.bool_or("has_vacancy"))
+        wssse, gain, n_moved, squared_shift, has_vacancy = (value or 0.0 for value in overall.first())
         n_rows = F.round("total").cast("bigint").alias("n_rows")
         return Step(
-            means=TableCenters(means, self._space, centers.k),
+            means=means,
             clusters=lambda: clusters.select(GROUP, "cluster", n_rows, "wssse"),
-            wssse=wssse or 0.0,
-            wssse_at_means=scatter or 0.0,
-            n_moved=round(n_moved or 0),
-            moved_share=moved_share or 0.0,
-            is_exact=not any_spread,
+            wssse=wssse,
+            wssse_at_means=wssse - gain,
+            n_moved=round(n_moved),
+            squared_shift=squared_shift,
             has_vacancy=bool(has_vacancy),
         )
 
     def _label(self, centers: Centers, previous: Centers | None) -> DataFrame:
         """The points with their ``cluster`` now and ``before``; one set of joins serves both."""
-        if previous is None:
-            return centers.assign(self._points).withColumn("before", F.col("cluster"))
         k = centers.k
+        if previous is None:
+            stored = centers if isinstance(centers, TableCenters) else TableCenters(centers.coordinates(), self._space, k)
+            return with_nearest(stored.with_distances(self._points, self._hot_keys)).withColumn("before", F.col("cluster"))
         earlier = previous.coordinates().withColumn("cluster", F.col("cluster") + k)
-        both = TableCenters(centers.coordinates().union(earlier), self._space, 2 * k).with_distances(self._points)
-        halves = {"before": nearest(F.slice(DISTANCES, k + 1, k)), DISTANCES: F.slice(DISTANCES, 1, k)}
-        return with_nearest(both.withColumns(halves))
+        both = TableCenters(centers.coordinates().union(earlier), self._space, 2 * k)
+        halves = {"_now": F.slice(DISTANCES, 1, k), DISTANCES: F.slice(DISTANCES, k + 1, k)}
+        before = with_nearest(both.with_distances(self._points, self._hot_keys).withColumns(halves))
+        return with_nearest(before.withColumnsRenamed({"cluster": "before", "_now": DISTANCES}))
 
 
-def _values_by(key: str, size: int) -> Column:
-    """An aggregate: the array of ``value`` at each ``key`` from 0 to ``size - 1``, 0 where there is none."""
-    values = [F.sum(F.when(F.col(key) == place, F.col("value")).otherwise(0.0)) for place in range(size)]
-    return F.array(*values).cast("array<double>")
+def _hot_keys_of(rows: DataFrame, place: int | None) -> DataFrame:
+    """The commonest groups of encoded rows or, given the ``place`` of a categorical column, its commonest slots."""
+    if place is None:
+        return find_hot_keys(rows, [GROUP])
+    return find_hot_keys(rows.withColumn("_slot", F.col(HOT)[place]), [GROUP, "_slot"])

@@ -14,7 +14,7 @@ from tabsift.functions.arrays import computed_array, constant
 from tabsift.functions.cells import cell_columns, column, number_in, parse_number, scaled, text_cells, trimmed
 from tabsift.operators.cleaning import complete_rows
 from tabsift.operators.lookup import ROW_OVERHEAD_BYTES, SizedTable
-from tabsift.operators.points import GROUP, GROUP_SIZE, HOT, NO_SLOT, NUMBERS, WEIGHT, Points, Space
+from tabsift.operators.points import GROUP, HOT, NO_SLOT, NUMBERS, WEIGHT, Points, Space
 from tabsift.operators.profiling import feature_name, indicator_variance
 from tabsift.operators.ranking import number_rows
 from tabsift.session import broadcast_limit
@@ -164,8 +164,7 @@ class EncodedTable(Points):
 
     def sample(self, fraction: float, seed: int) -> Points:
         """A random share of the rows; the others are not even encoded."""
-        drawn = self.encoding.apply(self.source.sample(fraction, seed=seed))
-        return Points(drawn.withColumn(GROUP_SIZE, F.lit(self.encoding.n_rows * fraction)), self.space)
+        return Points(self.encoding.apply(self.source.sample(fraction, seed=seed)), self.space)
 
     def slot_values(self, keep: Sequence[str]) -> DataFrame:
         """One row per row and slot that is not 0: the ``keep`` columns, ``slot``, ``feature`` and ``slot_value``."""
@@ -236,8 +235,7 @@ def encode_table(
 ) -> EncodedTable:
     """Learn an encoding from ``rows`` and apply it to them."""
     encoding = learn_encoding(rows, columns, categorical)
-    encoded = encoding.apply(rows).withColumn(GROUP_SIZE, F.lit(encoding.n_rows))
-    return EncodedTable(encoded, encoding.space, rows, encoding)
+    return EncodedTable(encoding.apply(rows), encoding.space, rows, encoding)
 
 
 def encode_complete_rows(rows: DataFrame, columns: Sequence[str], categorical: Collection[str] = ()) -> EncodedTable:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tabsift.functions.cells import cell_columns, column, parse_number, scaled, text_cells, trimmed
 from tabsift.operators.lookup import SizedTable
-from tabsift.operators.points import GROUP, GROUP_SIZE, HOT, NO_SLOT, NUMBERS, WEIGHT, Points, Space
+from tabsift.operators.points import GROUP, HOT, NO_SLOT, NUMBERS, WEIGHT, Points, Space
 from tabsift.operators.profiling import CellProfile
 from tabsift.operators.ranking import number_rows
 from tabsift.workspace import checkpoint
@@ -18,8 +18,8 @@ from tabsift.workspace import checkpoint
 
 def split_into_groups(points: Points, by: Sequence[str]) -> tuple[Points, SizedTable]:
     """Divide points that share an encoding by the ``by`` columns; also returns each group's number."""
-    groups = _numbered(points.rows.groupBy(*by).agg(F.count("*").alias(GROUP_SIZE)), by)
-    rows = groups.join_to(points.rows.drop(GROUP, GROUP_SIZE), by)
+    groups = _numbered(points.rows.select(*by).distinct(), by)
+    rows = groups.join_to(points.rows.drop(GROUP), by)
     return Points(rows, replace(points.space, n_groups=groups.n_rows)), groups
 
 
@@ -34,13 +34,14 @@ def encode_per_group(rows: DataFrame, columns: Sequence[str], by: Sequence[str])
     dictionary = checkpoint(profile.category_dictionary())
     layout = checkpoint(profile.statistics.join_to(profile.feature_layout(dictionary), [*by, "col_index"]))
     specs = F.sort_array(F.collect_list(F.struct("col_index", "is_numeric", "min_value", "max_value")))
-    described = layout.groupBy(*by, "vector_width").agg(F.max("n_cells").alias(GROUP_SIZE), specs.alias("_specs"))
+    described = layout.groupBy(*by, "vector_width").agg(specs.alias("_specs"))
     groups = _numbered(described, by)
 
-    # A column's slots start at the same place in all groups, with room for the group that needs most.
+    # A column's slots start at the same number in all groups. Centers are sparse, so unused ones cost nothing.
     most_slots = dict(layout.groupBy("col_index").agg(F.max("n_slots")).collect())
     joined, slots, slot_ranges = groups.join_to(rows, by), [], []
-    for place, levels in sorted(SizedTable.measure_parts(dictionary, "col_index").items()):
+    parts = SizedTable.measure_parts(dictionary, "col_index")
+    for place, levels in sorted(parts.items()):
         index, first_slot = f"_level_index_{place}", sum(map(len, slot_ranges))
         own = replace(levels, rows=levels.rows.select(*by, "level", "level_index").toDF(*by, "_level", index))
         joined = own.join_to(joined.withColumn("_level", trimmed(column(names[place]))), [*by, "_level"], "left")
@@ -54,9 +55,9 @@ def encode_per_group(rows: DataFrame, columns: Sequence[str], by: Sequence[str])
         F.array(*slots).cast("array<bigint>").alias(HOT),
         F.lit(1.0).alias(WEIGHT),
         GROUP,
-        GROUP_SIZE,
     )
-    return Points(encoded, Space(len(names), tuple(slot_ranges), groups.n_rows))
+    n_levels = sum(levels.n_rows for levels in parts.values())
+    return Points(encoded, Space(len(names), tuple(slot_ranges), groups.n_rows, n_levels))
 
 
 def _numbered(groups: DataFrame, by: Sequence[str]) -> SizedTable:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -18,6 +18,7 @@ from tabsift.workspace import checkpoint
 ROW_OVERHEAD_BYTES = 64
 
 _HOT_KEY_SAMPLE = 0.01
+_STREAM_SALTS = 16
 _KEY_HASH, _N_SALTS, _SALT = "_key_hash", "_n_salts", "_salt"
 
 
@@ -52,21 +53,32 @@ class SizedTable:
         """Whether the table may be broadcast or handled by a single task."""
         return self.n_bytes <= broadcast_limit(self.rows.sparkSession)
 
-    def join_to(self, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    def join_to(
+        self, facts: DataFrame, on: Sequence[str], how: str = "inner", hot_keys: Callable[[], DataFrame] | None = None
+    ) -> DataFrame:
         """Add this table's other columns to ``facts`` by an inner or left join in which null keys match.
 
-        A small table is broadcast. A large one is joined by shuffle, with the commonest keys of
-        ``facts`` spread over as many tasks as their share of the rows calls for.
+        A small table is broadcast, and a large one takes `join_salted`.
         """
         if self.is_small:
             return _join(facts, F.broadcast(self.rows), on, how)
-        if facts.isStreaming:
-            return _join(facts, self.rows, on, how)
-        hot_keys = _hot_keys(facts, on)
-        # A row's partition is the same when a task is retried, and tells identical rows apart.
-        salted_facts = _salted(facts, on, hot_keys, F.pmod(F.spark_partition_id(), F.col(_N_SALTS)))
-        salted_table = _salted(self.rows, on, hot_keys, F.explode(F.sequence(F.lit(0), F.col(_N_SALTS) - 1)))
-        return _join(salted_facts, salted_table.hint("merge"), [*on, _SALT], how).drop(_SALT)
+        return join_salted(facts, self.rows, on, how, hot_keys and hot_keys())
+
+
+def join_salted(
+    facts: DataFrame, table: DataFrame, on: Sequence[str], how: str, hot_keys: DataFrame | None = None
+) -> DataFrame:
+    """A shuffle join that spreads the commonest keys of ``facts`` over as many tasks as their share calls for.
+
+    They are sampled from ``facts`` unless `find_hot_keys` has already found them. A stream cannot be
+    sampled, so without them each of its keys gets a few salts.
+    """
+    if hot_keys is None and not facts.isStreaming:
+        hot_keys = find_hot_keys(facts, on)
+    # A row's partition is the same when a task is retried, and tells identical rows apart.
+    salted_facts = _salted(facts, on, hot_keys, F.pmod(F.spark_partition_id(), F.col(_N_SALTS)))
+    salted_table = _salted(table, on, hot_keys, F.explode(F.sequence(F.lit(0), F.col(_N_SALTS) - 1)))
+    return _join(salted_facts, salted_table.hint("merge"), [*on, _SALT], how).drop(_SALT)
 
 
 def join_growing(facts: DataFrame, table: DataFrame, key: str) -> DataFrame:
@@ -83,7 +95,7 @@ def _join(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> Da
     return facts.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def _hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
+def find_hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
     """How many salts the commonest keys need: at most one row per shuffle partition."""
     spark = facts.sparkSession
     n_partitions = shuffle_partitions(spark)
@@ -94,6 +106,8 @@ def _hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
     return local_table(spark, salts, f"{_KEY_HASH} bigint, {_N_SALTS} int")
 
 
-def _salted(rows: DataFrame, on: Sequence[str], hot_keys: DataFrame, salt: Column) -> DataFrame:
+def _salted(rows: DataFrame, on: Sequence[str], hot_keys: DataFrame | None, salt: Column) -> DataFrame:
+    if hot_keys is None:
+        return rows.withColumn(_N_SALTS, F.lit(_STREAM_SALTS)).withColumn(_SALT, salt).drop(_N_SALTS)
     counted = rows.withColumn(_KEY_HASH, F.xxhash64(*on)).join(F.broadcast(hot_keys), _KEY_HASH, "left")
     return counted.fillna(1, _N_SALTS).withColumn(_SALT, salt).drop(_KEY_HASH, _N_SALTS)

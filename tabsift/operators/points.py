@@ -7,6 +7,7 @@ column the slot that is 1.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -18,7 +19,6 @@ NUMBERS = "_numbers"  # array<double>: the scaled numeric columns
 HOT = "_hot"  # array<bigint>: the slot that each categorical column sets, or NO_SLOT
 WEIGHT = "_weight"  # double: how many rows this one stands for
 GROUP = "_group"  # bigint from 0: groups are worked on independently
-GROUP_SIZE = "_group_size"  # about how many rows the group has
 
 NO_SLOT = -1
 
@@ -30,17 +30,25 @@ SIZE_DIM = -1
 class Space:
     """The dims of a model: first the numbers, then one dim per slot, for each of ``n_groups``.
 
-    ``slot_ranges`` has the slots that each entry of `HOT` can take.
+    ``slot_ranges`` has the slots that each entry of `HOT` can take. ``n_group_slots`` bounds the pairs
+    of a group and a slot that occur, where that is less than all slots in all groups.
     """
 
     n_numbers: int
     slot_ranges: tuple[range, ...] = ()
     n_groups: int = 1
+    n_group_slots: float = math.inf
 
     @property
     def n_dims(self) -> int:
         return self.n_numbers + max((slots.stop for slots in self.slot_ranges), default=0)
 
+    @property
+    def n_coordinates(self) -> int:
+        """The most coordinates that one center for each group can take together."""
+        n_slots = sum(map(len, self.slot_ranges))
+        return self.n_groups * self.n_numbers + min(self.n_groups * n_slots, self.n_group_slots)
+
 
 @dataclass(frozen=True)
 class Points:

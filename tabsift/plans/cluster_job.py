@@ -15,6 +15,7 @@ from tabsift.operators.clustering.kmeans import (
     DEFAULT_K,
     DEFAULT_MAX_ITER,
     DEFAULT_SEED,
+    DEFAULT_TOLERANCE,
     KMeansModel,
     check_settings,
     fit_kmeans,
@@ -64,15 +65,17 @@ def cluster_table(
     k: int = DEFAULT_K,
     max_iter: int = DEFAULT_MAX_ITER,
     seed: int = DEFAULT_SEED,
+    tolerance: float = DEFAULT_TOLERANCE,
 ) -> Clustering:
     """Cluster a table by ``columns``, by default all; the other columns are carried along.
 
     The coordinates are ``plot_x`` and ``plot_y``, the first two numeric columns unscaled. With fewer
-    numeric columns they are ``dim1`` and ``dim2``, the two encoded slots of highest variance.
+    numeric columns they are ``dim1`` and ``dim2``, the two encoded slots of highest variance. The fit
+    ends after ``max_iter`` iterations, or once no center would move farther than ``tolerance``.
     """
-    check_settings(k, max_iter)
+    check_settings(k, max_iter, tolerance)
     require_free_names(rows, ["plot_x", "plot_y", "dim1", "dim2", "cluster", "sq_distance"])
-    return _cluster(encode_table(rows, columns), k, max_iter, seed)
+    return _cluster(encode_table(rows, columns), k, max_iter, seed, tolerance)
 
 
 def cluster_each_group(
@@ -82,15 +85,16 @@ def cluster_each_group(
     k: int = DEFAULT_K,
     max_iter: int = DEFAULT_MAX_ITER,
     seed: int = DEFAULT_SEED,
+    tolerance: float = DEFAULT_TOLERANCE,
 ) -> DataFrame:
     """Encode and cluster every ``by`` group from its own rows alone; adds its ``n_slots`` and a ``cluster``.
 
     All groups share each pass over the table, and a large group is spread over as many tasks as it fills.
     """
-    check_settings(k, max_iter)
+    check_settings(k, max_iter, tolerance)
     require_free_names(rows, ["n_slots", "vector_width", "cluster", "sq_distance"])
     points = encode_per_group(rows.withColumn("_key", column(by)), columns, ["_key"])
-    labelled = fit_kmeans(points, k, max_iter, seed).centers.assign(points.rows)
+    labelled = fit_kmeans(points, k, max_iter, seed, tolerance).centers.assign(points.rows)
     return labelled.select(*map(column, rows.columns), F.col("vector_width").alias("n_slots"), "cluster")
 
 
@@ -100,9 +104,10 @@ def cluster_dataset(
     max_iter: int = DEFAULT_MAX_ITER,
     seed: int = DEFAULT_SEED,
     max_levels: int | None = None,
+    tolerance: float = DEFAULT_TOLERANCE,
 ) -> Clustering:
     """Validate a CSV dataset and cluster it by all its columns. The result uses the header's names."""
-    check_settings(k, max_iter)
+    check_settings(k, max_iter, tolerance)
     table = encode_table(dataset.rows)
     encoding = table.encoding.renamed(dataset.names)
     if not encoding.n_rows:
@@ -110,7 +115,7 @@ def cluster_dataset(
     for spec in encoding.categorical:
         if max_levels is not None and spec.n_slots > max_levels:
             raise TooWideError(f"Column {spec.name!r} has {spec.n_slots} levels, more than the {max_levels} allowed")
-    result = _cluster(table, k, max_iter, seed)
+    result = _cluster(table, k, max_iter, seed, tolerance)
     added = result.rows.columns[len(dataset.names) :]
     return Clustering(result.rows.toDF(*dataset.names, *added), encoding, result.model)
 
@@ -124,6 +129,7 @@ def cluster_csv(
     seed: int = DEFAULT_SEED,
     dialect: str = "plain",
     max_levels: int | None = None,
+    tolerance: float = DEFAULT_TOLERANCE,
 ) -> Clustering:
     """Cluster the CSV dataset at ``input_path`` and write three CSV results in place of earlier ones.
 
@@ -131,7 +137,7 @@ def cluster_csv(
     the cost. Nothing else in ``output_dir`` is touched.
     """
     paths = [result_path(spark, output_dir, name, input_path) for name in (CLUSTERS, CENTERS, SUMMARY)]
-    result = cluster_dataset(read_csv(spark, input_path, dialect), k, max_iter, seed, max_levels)
+    result = cluster_dataset(read_csv(spark, input_path, dialect), k, max_iter, seed, max_levels, tolerance)
     centers = result.centers().hint("rebalance").sortWithinPartitions("cluster", "slot")
     for rows, path in zip((result.rows, centers, result.summary()), paths):
         write_csv(rows, path)
@@ -139,8 +145,8 @@ def cluster_csv(
     return result
 
 
-def _cluster(table: EncodedTable, k: int, max_iter: int, seed: int) -> Clustering:
-    model = fit_kmeans(table, k, max_iter, seed)
+def _cluster(table: EncodedTable, k: int, max_iter: int, seed: int, tolerance: float) -> Clustering:
+    model = fit_kmeans(table, k, max_iter, seed, tolerance)
     axes = [axis.column for axis in plot_axes(table)]
     labelled = model.centers.assign(table.rows).select(*table.own_columns, *axes, "cluster")
     return Clustering(labelled, table.encoding, model)

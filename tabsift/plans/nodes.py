@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabsift.operators.clustering.kmeans import DEFAULT_K, DEFAULT_MAX_ITER, DEFAULT_SEED, fit_kmeans
+from tabsift.operators.clustering.sparse_kmeans import fit_sparse_kmeans
 from tabsift.operators.encoding import EncodedTable
 from tabsift.operators.group_encoding import split_into_groups
-from tabsift.operators.lookup import SizedTable
 from tabsift.operators.mining.baskets import Baskets
 from tabsift.operators.mining.comparisons import merge_local_itemsets
 from tabsift.operators.mining.frequent import DEFAULT_MIN_SUPPORT, format_itemsets, frequent_itemsets
-from tabsift.operators.points import GROUP, GROUP_SIZE, HOT, NUMBERS, WEIGHT, Points, Space
-from tabsift.plans.cluster_job import TooWideError
+from tabsift.operators.points import GROUP
 from tabsift.plans.mine_job import write_itemsets_per_group
 from tabsift.sources.csv_files import write_csv
 from tabsift.sources.tables import read_parquet, write_parquet
@@ -23,9 +24,6 @@ from tabsift.workspace import checkpoint
 NODE_CENTERS, GLOBAL_CENTERS = "node_centers", "global_centers"
 NODE_ITEMSETS, MERGED_ITEMSETS = "node_itemsets", "merged_itemsets"
 
-# The global fit holds each local center as one array with every slot in it.
-MAX_CENTER_SLOTS = 100_000
-
 
 def merge_node_clusters(
     table: EncodedTable,
@@ -40,9 +38,7 @@ def merge_node_clusters(
     Every local cluster's size and mean is written to ``output_dir/node_centers``. The global centers
     are fitted to that table alone and written to ``output_dir/global_centers``.
     """
-    width, slots = table.encoding.width, table.encoding.slots().drop("n_rows")
-    if width > MAX_CENTER_SLOTS:
-        raise TooWideError(f"Centers of {width} slots cannot be merged; the limit is {MAX_CENTER_SLOTS}")
+    slots = table.encoding.slots().drop("n_rows")
     grouped, nodes = split_into_groups(table, [node])
     local = fit_kmeans(grouped, k, max_iter, seed)
     means = local.last_step.means.coordinates().join(local.clusters(), [GROUP, "cluster"]).join(slots, "dim")
@@ -50,14 +46,16 @@ def merge_node_clusters(
     write_parquet(summaries, f"{output_dir}/{NODE_CENTERS}")
 
     stored = read_parquet(table.encoding.spark, summaries.schema, f"{output_dir}/{NODE_CENTERS}")
-    local_centers = _as_points(stored.withColumnRenamed("cluster", "local_cluster"), node, width, nodes.n_rows * k)
-    merged = fit_kmeans(local_centers, k, max_iter, seed).centers
-    described = merged.coordinates().withColumnRenamed("dim", "slot").join(slots, "slot")
-    write_parquet(described.select("cluster", "slot", "feature", "value"), f"{output_dir}/{GLOBAL_CENTERS}")
+    point = F.struct(node, "cluster").alias("point")
+    entries = stored.select(point, F.col("n_rows").cast("double").alias("weight"), "slot", "value")
+    numeric_slots = [spec.first_slot for spec in table.encoding.numeric]
+    mapping, centers = fit_sparse_kmeans(entries, k, max_iter, seed, numeric_slots)
+    described = centers.join(slots, "slot").select("cluster", "slot", "feature", "value")
+    write_parquet(described, f"{output_dir}/{GLOBAL_CENTERS}")
 
-    mapping = merged.assign(local_centers.rows).select(node, "local_cluster", F.col("cluster").alias("global_cluster"))
+    renamed = mapping.rows.select("point.*", "cluster").toDF(node, "local_cluster", "global_cluster")
     labelled = local.centers.assign(grouped.rows).select(*table.own_columns, F.col("cluster").alias("local_cluster"))
-    return SizedTable.measure(mapping).join_to(labelled, [node, "local_cluster"], "left")
+    return replace(mapping, rows=renamed).join_to(labelled, [node, "local_cluster"], "left")
 
 
 def merge_node_itemsets(
@@ -74,19 +72,3 @@ def merge_node_itemsets(
     merged = checkpoint(format_itemsets(merge_local_itemsets(reported, baskets, min_support)))
     write_csv(merged, f"{output_dir}/{MERGED_ITEMSETS}")
     return merged
-
-
-def _as_points(summaries: DataFrame, node: str, width: int, max_centers: int) -> Points:
-    """One point per local cluster, weighted by its size, with all its slots as numbers."""
-    key = [node, "local_cluster", "n_rows"]
-    zeros = summaries.select(*key).distinct().withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(width - 1))))
-    filled = summaries.select(*key, "slot", "value").union(zeros.withColumn("value", F.lit(0.0)))
-    values = filled.groupBy(*key, "slot").agg(F.sum("value").alias("value"))
-    centers = values.groupBy(*key).agg(F.sort_array(F.collect_list(F.struct("slot", "value")))["value"].alias(NUMBERS))
-    point_columns = {
-        HOT: F.array().cast("array<bigint>"),
-        WEIGHT: F.col("n_rows").cast("double"),
-        GROUP: F.lit(0).cast("bigint"),
-        GROUP_SIZE: F.lit(max_centers),
-    }
-    return Points(checkpoint(centers.withColumns(point_columns)), Space(width))

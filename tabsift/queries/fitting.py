@@ -66,7 +66,7 @@ def kmeans_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     members, personas = members_and_personas(spark, data_dir)
     refined = refine_centers(members, personas.centers()).centers
     centers = selection.describe_centers(refined.coordinates(), members.encoding)
-    return centers.select(personas.id_at("cluster").alias("persona_id"), "feature", "center_value")
+    return personas.with_ids(centers).select(F.col("cluster").alias("persona_id"), "feature", "center_value")
 
 
 _ITERATIONS = f"""{sql.SEGMENTS},

@@ -21,6 +21,7 @@ from tabsift.sources.paths import literal_path, matching_paths
 from tabsift.sources.stored_tables import MergedTable, SnapshotTable
 from tabsift.sources.tables import local_table, read_parquet, write_parquet
 from tabsift.streaming.job import BatchwiseJob, first_deliveries
+from tabsift.workspace import checkpoint
 
 _POINTS_SCHEMA = f"{GROUP} bigint, {NUMBERS} array<double>, {HOT} array<bigint>, {WEIGHT} double"
 _TOTALS_SCHEMA = f"{GROUP} bigint, cluster int, dim bigint, total double"
@@ -66,7 +67,7 @@ class MonthlyKMeans(BatchwiseJob):
         self._prototypes = prototypes
         self._id_column = id_column
         self._time_column = time_column
-        self._space, self._k = prototypes.encoding.space, len(prototypes.ids)
+        self._space, self._k = prototypes.encoding.space, prototypes.examples.n_rows
 
     def months(self) -> list[str]:
         """The months that have stored centers, in order."""
@@ -78,18 +79,20 @@ class MonthlyKMeans(BatchwiseJob):
         centers = describe_centers(mean_coordinates(totals, self._space, self._k), self._prototypes.encoding)
         n_rows = (F.col("total").cast("bigint") - 1).alias("n_rows")
         counted = centers.join(F.broadcast(totals.where(F.col("dim") == SIZE_DIM).select("cluster", n_rows)), "cluster")
-        return counted.select(self._prototypes.id_at("cluster").alias("cluster"), "feature", "center_value", "n_rows")
+        return self._prototypes.with_ids(counted).select("cluster", "feature", "center_value", "n_rows")
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         encoding = self._prototypes.encoding
         dated = complete_rows(stream, [spec.name for spec in encoding.numeric]).dropna(subset=self._time_column)
-        month = month_of(self._time_column).alias("month")
-        points = encoding.apply(dated).select(self._id_column, GROUP, NUMBERS, HOT, WEIGHT, month)
-        return first_deliveries(points, [self._id_column]).drop(self._id_column)
+        needed = dict.fromkeys([self._id_column, self._time_column, *(spec.name for spec in encoding.columns)])
+        return first_deliveries(dated.select(*map(column, needed)), [self._id_column])
 
     def _store(self, batch: DataFrame, version: int) -> None:
         arrivals = f"{self._folder}/points/version-{version}"
-        write_parquet(batch, arrivals, partition_by=["month"])
+        # Levels are looked up within the batch, where a large dictionary can be joined with its hot keys salted.
+        encoded = self._prototypes.encoding.apply(checkpoint(batch))
+        points = encoded.select(GROUP, NUMBERS, HOT, WEIGHT, month_of(self._time_column).alias("month"))
+        write_parquet(points, arrivals, partition_by=["month"])
         arrived = self._months_in(arrivals)
         if not arrived:
             return

@@ -6,11 +6,13 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from tabsift.operators.clustering.broadcast_centers import BroadcastCenters
 from tabsift.operators.clustering.kmeans import fit_kmeans, refine_centers
 from tabsift.operators.clustering.kmodes import fit_kmodes
 from tabsift.operators.clustering.prototypes import Prototypes
 from tabsift.operators.clustering.selection import describe_centers
 from tabsift.operators.encoding import encode_table
+from tabsift.operators.group_encoding import encode_per_group
 from tabsift.operators.points import NUMBERS
 from tabsift.plans.cluster_job import cluster_each_group, cluster_table
 from tabsift.plans.nodes import merge_node_clusters
@@ -37,8 +39,45 @@ def test_two_clear_clusters(spark, either_size):
     assert (result.model.wssse, result.model.last_step.wssse_at_means) == pytest.approx((0.010625, 0.010625))
 
 
-def test_labelling_shuffles_no_rows(spark):
-    assert "Exchange" not in plan_of(cluster_table(local_table(spark, PLANS, PLANS_SCHEMA), k=2).rows)
+def test_labelling_shuffles_no_rows_and_stays_in_the_jvm(spark):
+    plan = plan_of(cluster_table(local_table(spark, PLANS, PLANS_SCHEMA).repartition(2).checkpoint(), k=2).rows)
+    assert "Exchange" not in plan and "Python" not in plan
+
+
+@pytest.mark.parametrize("seed", [42, 43, 44])
+def test_starts_are_drawn_from_all_rows(spark, seed):
+    rows = spark.range(0, 400_000, 1, 4).selectExpr(
+        "if(id % 40000 = 7, 1000, rand(1)) AS x", "if(id % 40000 = 9, 1000, rand(2)) AS y"
+    )
+    model = fit_kmeans(encode_table(rows), max_iter=3, seed=seed)
+    assert model.wssse < 0.04
+    assert rows_of(model.clusters().select("n_rows"))[:2] == [(10,), (10,)]
+
+
+def test_the_iteration_limit_and_the_tolerance_take_effect(spark):
+    rows = spark.range(0, 3000, 1, 2).selectExpr("rand(1) AS x", "rand(2) AS y")
+    once, often = (cluster_table(rows, max_iter=limit).model for limit in (1, 20))
+    loose = cluster_table(rows, tolerance=0.02).model
+    assert once.wssse > often.wssse and loose.wssse > often.wssse
+    assert len(once.history) <= 3 and len(loose.history) < len(often.history) <= 22
+
+
+def test_the_size_of_a_model_changes_only_the_plan(sessions):
+    def labels(session, n_partitions):
+        rows = session.range(0, 24_000, 1, n_partitions).selectExpr(
+            "id", "id % 2 AS node", "hash(id, 1) AS x", "hash(id, 2) % 50 AS y", "concat('c', hash(id) % 4) AS c"
+        )
+        return rows_of(cluster_each_group(rows, "node", ["x", "y", "c"], max_iter=4).select("id", "cluster"))
+
+    assert labels(sessions["broadcast"], 3) == labels(sessions["distributed"], 5)
+
+
+def test_one_wide_group_does_not_widen_the_others(spark):
+    rows = spark.range(6000).selectExpr("if(id < 3000, -1, id % 500) AS node", "concat('v', id) AS code")
+    points = encode_per_group(rows, ["code"], ["node"])
+    centers = fit_kmeans(points, max_iter=2).centers
+    assert isinstance(centers, BroadcastCenters) and len(centers.array.values) <= 6000 + 5 * 501
+    assert centers.assign(points.rows).select("node", "cluster").distinct().count() == 5 * 501
 
 
 def test_fewer_distinct_rows_than_clusters(spark):
@@ -47,7 +86,7 @@ def test_fewer_distinct_rows_than_clusters(spark):
     assert result.model.wssse == pytest.approx(0)
 
 
-def test_rare_rows_that_the_seed_sample_misses_still_get_clusters(spark, either_size):
+def test_rare_rows_among_very_many_copies_still_get_clusters(spark, either_size):
     rows = spark.range(200_000).select(F.when(F.col("id") < 3, F.col("id")).otherwise(0).alias("x"))
     model = fit_kmeans(encode_table(rows), k=3)
     assert rows_of(model.clusters().select("cluster", "n_rows")) == [(0, 199_998), (1, 1), (2, 1)]
@@ -94,7 +133,15 @@ def test_global_centers_weigh_the_written_node_centers_by_size(spark, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path / "global_centers")), [(0, 0, "x", 0.05), (1, 0, "x", 0.9)])
 
 
-@pytest.mark.parametrize("n_prototypes", [3, 500])
+def test_nodes_with_very_many_levels_are_merged(spark, tmp_path):
+    rows = spark.range(110_000).selectExpr("id % 3 AS node", "concat('v', id) AS code", "id % 2 AS x", "id % 2 AS y")
+    table = encode_table(rows, ["code", "x", "y"])
+    merged = merge_node_clusters(table, "node", str(tmp_path), k=2)
+    assert table.encoding.width > 100_000
+    assert rows_of(merged.groupBy("x", "global_cluster").count().drop("x")) == [(0, 55_000), (1, 55_000)]
+
+
+@pytest.mark.parametrize("n_prototypes", [3, 12_000])
 def test_prototypes_label_complete_rows_and_break_ties_downwards(spark, n_prototypes):
     encoding = encode_table(local_table(spark, [("0",), ("8",)], "x string")).encoding
     prototypes = Prototypes.encode(spark.range(n_prototypes).selectExpr("id + 10 AS id", "2 * id AS x"), "id", encoding)
