@@ -37,7 +37,7 @@ def pack_baskets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     yield pa.RecordBatch.from_pydict(block)
 
 
-def count_candidates(blocks: Iterable[pa.RecordBatch], candidates: pa.Table) -> Iterator[pa.RecordBatch]:
+def count_candidates(blocks: Iterable[pa.RecordBatch], candidates: pa.Table) -> pa.Table:
     """The candidates that occur in ``blocks``, with their frequency there.
 
     ``candidates`` starts with the columns (group, items) and is sorted by group.
@@ -51,7 +51,7 @@ def count_candidates(blocks: Iterable[pa.RecordBatch], candidates: pa.Table) ->
             bitmaps = np.frombuffer(bits.as_py(), np.uint64).reshape(len(items), -1)
             bitmap_of_item = pc.index_in(vocabulary, items.values).fill_null(-1).to_numpy()
             totals[first:last] += weight.as_py() * _count(bitmaps, bitmap_of_item[members[first:last]])
-    yield from candidates.append_column("frequency", pa.array(totals)).filter(totals > 0).to_batches()
+    return candidates.append_column("frequency", pa.array(totals)).filter(totals > 0)
 
 
 def _bitmaps(baskets: pa.ListArray) -> tuple[list[str], np.ndarray]:

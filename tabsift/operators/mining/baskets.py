@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tabsift.functions.cells import cell_columns, column, number_in
 from tabsift.functions.items import NAME_SEPARATOR, column_items, list_items
 from tabsift.operators.cleaning import to_numbers
-from tabsift.operators.lookup import join_growing
+from tabsift.operators.lookup import join_salted
 from tabsift.operators.ranking import exact_quantiles
 from tabsift.workspace import checkpoint
 
@@ -104,10 +104,11 @@ def joined_baskets(
 ) -> Baskets:
     """One basket per fact, with further items and the ``keep`` columns from its row of ``dimension``, if any.
 
-    Equal facts of a key are counted before the join, so a very common key reaches it as a few rows.
+    The facts are shuffled once, with their commonest keys salted, and counted where the join leaves them.
     """
-    counted = facts.groupBy(key, *map(column, fact_columns)).agg(F.count("*").alias("_weight"))
-    joined = join_growing(counted, dimension.select(key, *map(column, dimension_columns), *keep), key)
+    weighted = facts.select(key, *map(column, fact_columns), F.lit(1).alias("_weight"))
+    known = dimension.where(F.isnotnull(key)).select(key, *map(column, dimension_columns), *keep)
+    joined = join_salted(weighted, known, [key], "left")
     return _counted_baskets(joined, [*fact_columns, *dimension_columns], keep, NAME_SEPARATOR)
 
 

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabsift.operators.lookup import SizedTable
 from tabsift.operators.mining.baskets import Baskets
 from tabsift.operators.mining.containment import ItemsetList
 from tabsift.operators.mining.frequent import DEFAULT_MIN_SUPPORT, frequent_itemsets
-
-# A trend has a row for every itemset and period, so periods must be coarse, like days or months.
-MAX_PERIODS = 100_000
+from tabsift.operators.ranking import number_rows
 
 
 def contrast_itemsets(baskets: Baskets, is_target: Column, min_support: float = DEFAULT_MIN_SUPPORT) -> DataFrame:
@@ -34,16 +35,15 @@ def itemset_trend(baskets: Baskets, period: str, min_support: float = DEFAULT_MI
     overall = (F.col("frequency") / F.col("n_rows")).alias("overall")
     frequent = ItemsetList(frequent_itemsets(baskets, min_support).select(F.col("items").alias("wanted"), overall))
     dated = baskets.where(F.col(period).isNotNull())
-    totals = dated.totals([period]).take(MAX_PERIODS + 1)
-    if len(totals) > MAX_PERIODS:
-        raise ValueError(f"Column {period!r} has more than {MAX_PERIODS} values; use coarser periods")
-    periods = F.lit([row[period] for row in totals]).cast(f"array<{dict(dated.rows.dtypes)[period]}>")
-    sizes = F.map_from_arrays(periods, F.lit([row.n_rows for row in totals]).cast("array<bigint>"))
+    totals = SizedTable.measure(dated.totals([period]))
+    periods = replace(totals, rows=number_rows(totals, [], [period], "_number").drop("n_rows"))
+    numbers = F.slice(F.sequence(F.lit(0).cast("bigint"), F.lit(totals.n_rows)), 1, totals.n_rows)
+    numbered = frequent.table.rows.select("*", F.explode(numbers).alias("_number"), F.lit(0).alias("frequency"))
+    zeros = periods.join_to(numbered, ["_number"]).drop("_number")
 
-    zeros = frequent.table.rows.select("*", F.explode(periods).alias(period), F.lit(0).alias("frequency"))
     counted = frequent.frequencies(dated, [period]).unionByName(zeros).groupBy("wanted", "overall", period)
-    support = F.col("frequency") / sizes[F.col(period)]
-    return counted.agg(F.sum("frequency").alias("frequency")).select(
+    support = F.col("frequency") / F.col("n_rows")
+    return totals.join_to(counted.agg(F.sum("frequency").alias("frequency")), [period]).select(
         F.col("wanted").alias("items"),
         period,
         "frequency",

@@ -2,29 +2,34 @@
 
 This is count distribution (Agrawal and Shafer, "Parallel Mining of Association Rules", 1996): the
 baskets stay in their partitions, as bitmaps; each level's candidates go to them; and only partial
-counts are shuffled.
+counts are shuffled. A level too large to broadcast stays distributed and meets the bitmaps in a grid.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabsift.functions import bitmaps
 from tabsift.functions.items import subsets
-from tabsift.operators.lookup import ROW_OVERHEAD_BYTES
+from tabsift.operators.lookup import ROW_OVERHEAD_BYTES, SizedTable
 from tabsift.operators.points import GROUP
-from tabsift.session import broadcast_limit
+from tabsift.session import broadcast_limit, shuffle_partitions
 from tabsift.workspace import checkpoint
 
 # Once no more than this many itemsets remain possible, one pass counts them all, whatever their size.
 _LAST_PASS_CANDIDATES = 20_000
 
-_MIN_SLICE_BYTES = 256 * 1024
+# A cell of the grid holds about this much of one group's candidates, and as much of its bitmaps.
+_CELL_BYTES = 32 << 20
+
+# A task pairs this many of a family's items with those after them.
+_FIRSTS_PER_TASK = 64
 
 
 def grow_itemsets(
@@ -42,13 +47,19 @@ def grow_itemsets(
     levels, is_last = [singles], False
     while not is_last and len(levels) < max_size:
         families = checkpoint(_families(levels[-1], carried))
-        n_remaining, pair_bytes, subset_bytes = families.agg(*_workload(carried)).first()
-        if not n_remaining:
+        workload = families.agg(*_workload(carried)).first()
+        if not workload.n_remaining:
             break
-        is_last = n_remaining <= _LAST_PASS_CANDIDATES
-        extended = _with_subsets(families) if is_last else _with_pairs(families)
+        is_last = workload.n_remaining <= _LAST_PASS_CANDIDATES
+        n_bytes = "subset_bytes" if is_last else "pair_bytes"
+        is_small = workload[n_bytes] <= broadcast_limit(blocks.sparkSession)
+        extended = _with_subsets(families) if is_last else _with_pairs(families, spread=not is_small)
         candidates = extended.select(GROUP, F.concat("prefix", "added").alias("items"), *carried)
-        levels.append(keep(_count(blocks, candidates, subset_bytes if is_last else pair_bytes)))
+        if is_small:
+            levels.append(keep(_count_by_broadcast(blocks, candidates)))
+        else:
+            sizes = families.groupBy(GROUP).agg(*_workload(carried)).select(GROUP, F.col(n_bytes).alias("n_bytes"))
+            levels.append(keep(_count_in_grid(blocks, candidates, sizes)))
     return reduce(DataFrame.unionByName, levels)
 
 
@@ -65,32 +76,62 @@ def _workload(carried: list[str]) -> list[Column]:
     longest = F.array_max(F.transform("tails", lambda item: F.octet_length(item)))
     fixed = F.octet_length(F.struct("prefix", *carried).cast("string")) + ROW_OVERHEAD_BYTES
     n_pairs, n_subsets = n_tails * (n_tails - 1) / 2, F.pow(2, n_tails) - n_tails - 1
-    return [F.sum(n_subsets), F.sum(n_pairs * (fixed + 2 * longest)), F.sum(n_subsets * (fixed + n_tails * longest))]
+    return [
+        F.sum(n_subsets).alias("n_remaining"),
+        F.sum(n_pairs * (fixed + 2 * longest)).alias("pair_bytes"),
+        F.sum(n_subsets * (fixed + n_tails * longest)).alias("subset_bytes"),
+    ]
 
 
-def _with_pairs(families: DataFrame) -> DataFrame:
-    firsts = families.select("*", F.posexplode("tails").alias("place", "first"))
-    seconds = firsts.withColumn("second", F.explode(F.slice("tails", F.col("place") + 2, F.size("tails"))))
-    return seconds.withColumn("added", F.array("first", "second"))
+def _with_pairs(families: DataFrame, spread: bool) -> DataFrame:
+    """Every two tails of a family as ``added``. With ``spread``, many tasks share the pairs of one family."""
+    chunks = families.withColumn("skip", F.explode(F.sequence(F.lit(0), F.size("tails") - 2, F.lit(_FIRSTS_PER_TASK))))
+    if spread:
+        chunks = chunks.repartition(shuffle_partitions(families.sparkSession), GROUP, "prefix", "skip")
+    own = F.slice("tails", F.col("skip") + 1, _FIRSTS_PER_TASK)
+    later = F.slice("tails", F.col("skip") + F.col("place") + 2, F.size("tails"))
+    pairs = chunks.select("*", F.posexplode(own).alias("place", "first")).withColumn("second", F.explode(later))
+    return pairs.withColumn("added", F.array("first", "second"))
 
 
 def _with_subsets(families: DataFrame) -> DataFrame:
     return families.withColumn("added", F.explode(subsets(F.col("tails")))).where(F.size("added") > 1)
 
 
-def _count(blocks: DataFrame, candidates: DataFrame, n_bytes: float) -> DataFrame:
-    """Count all candidates: in one pass if they may be broadcast, otherwise in one pass per slice of them."""
-    n_slices = math.ceil(n_bytes / max(broadcast_limit(blocks.sparkSession), _MIN_SLICE_BYTES))
-    slice_of = F.pmod(F.xxhash64(GROUP, "items"), n_slices)
-    counted = [_count_slice(blocks, candidates.where(slice_of == each)) for each in range(n_slices)]
-    return reduce(DataFrame.union, counted)
+def _count_in_grid(blocks: DataFrame, candidates: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Count in one job: each slice of a group's candidates meets each bucket of its bitmaps in one cell."""
+    grouped = blocks.withColumnRenamed("group", GROUP)
+    block_bytes = F.length("bits") + F.octet_length(F.array_join("items", ",")) + ROW_OVERHEAD_BYTES
+    buckets = grouped.groupBy(GROUP).agg(F.ceil(F.sum(block_bytes) / _CELL_BYTES).alias("_n_buckets"))
+    slices = sizes.select(GROUP, F.ceil(F.col("n_bytes") / _CELL_BYTES).alias("_n_slices"))
+    grid, cell = SizedTable.measure(buckets.join(slices, GROUP)), [GROUP, "_slice", "_bucket"]
+    # The blocks are checkpointed, so a retried task numbers them alike.
+    dealt_blocks = grid.join_to(grouped.withColumn("_number", F.monotonically_increasing_id()), [GROUP]).selectExpr(
+        "*", "pmod(xxhash64(_number), _n_buckets) AS _bucket", "explode(sequence(0L, _n_slices - 1)) AS _slice"
+    )
+    dealt_candidates = grid.join_to(candidates, [GROUP]).selectExpr(
+        "*", "pmod(xxhash64(items), _n_slices) AS _slice", "explode(sequence(0L, _n_buckets - 1)) AS _bucket"
+    )
+    block_names, names = grouped.columns, candidates.columns
+
+    def count_cell(own_blocks: pa.Table, own_candidates: pa.Table) -> pa.Table:
+        return bitmaps.count_candidates(own_blocks.select(block_names).to_batches(), own_candidates.select(names))
 
+    left, right = (dealt.drop("_n_buckets", "_n_slices").groupBy(*cell) for dealt in (dealt_blocks, dealt_candidates))
+    return _added_up(left.cogroup(right).applyInArrow(count_cell, f"{candidates.schema.toDDL()}, frequency bigint"))
 
-def _count_slice(blocks: DataFrame, candidates: DataFrame) -> DataFrame:
+
+def _count_by_broadcast(blocks: DataFrame, candidates: DataFrame) -> DataFrame:
     shared = blocks.sparkSession.sparkContext.broadcast(candidates.toArrow().sort_by(GROUP))
-    schema = f"{candidates.schema.toDDL()}, frequency bigint"
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from bitmaps.count_candidates(batches, shared.value).to_batches()
+
     try:
-        partial = blocks.mapInArrow(lambda batches: bitmaps.count_candidates(batches, shared.value), schema)
-        return checkpoint(partial.groupBy(*candidates.columns).agg(F.sum("frequency").alias("frequency")))
+        return _added_up(blocks.mapInArrow(count, f"{candidates.schema.toDDL()}, frequency bigint"))
     finally:
         shared.destroy()
+
+
+def _added_up(partial: DataFrame) -> DataFrame:
+    return checkpoint(partial.groupBy(*partial.columns[:-1]).agg(F.sum("frequency").alias("frequency")))

@@ -2,19 +2,21 @@
 
 import math
 import random
+import re
 from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
-from tabsift.operators.mining.baskets import Baskets, list_baskets
+from tabsift.operators.mining.baskets import Baskets, joined_baskets, list_baskets
+from tabsift.operators.mining.comparisons import itemset_trend
 from tabsift.operators.mining.containment import ItemsetList
 from tabsift.operators.mining.frequent import approx_frequent_itemsets, frequent_itemsets
 from tabsift.operators.mining.top_k import top_k_itemsets
 from tabsift.plans.mine_job import mine_table
 from tabsift.sources.tables import local_table
 from tests.brute_force import itemset_counts
-from tests.support import rows_of
+from tests.support import recorded_plans, rows_of
 
 
 def random_baskets(seed, n_baskets, n_items, max_length):
@@ -47,7 +49,36 @@ def test_weighted_groups_are_mined_apart(spark, max_items):
     assert {(node, tuple(items), count, n_rows) for node, items, count, n_rows in found} == expected
 
 
-def test_candidates_beyond_the_broadcast_limit_are_counted_in_slices(spark, nothing_is_small):
+def test_many_groups_are_mined_without_gathering_their_candidates(spark, nothing_is_small, monkeypatch):
+    monkeypatch.delattr("tabsift.operators.mining.levelwise._count_by_broadcast")
+    groups = {node: random_baskets(node, 300 if node == 0 else 12, 9, 8) for node in range(40)}
+    rows = [(node, basket, 1) for node, baskets in groups.items() for basket in baskets]
+    baskets = Baskets(local_table(spark, rows, "node int, items array<string>, weight bigint"), None)
+    assert rows_of(frequent_itemsets(baskets, 0.25, by=["node"]).drop("n_rows")) == sorted(
+        (node, list(items), count)
+        for node, own in groups.items()
+        for items, count in itemset_counts(own, len(own) // 4).items()
+    )
+
+
+def test_joined_baskets_shuffle_the_facts_once_and_salted(spark):
+    facts = spark.range(3000).selectExpr("if(id % 3 = 0, 0, nullif(id % 50, 7)) AS member", "id % 2 AS kind")
+    members = spark.range(50).selectExpr("nullif(id, 7) AS member", "'all' AS plan")
+    with recorded_plans() as plans:
+        baskets = joined_baskets(facts, ["kind"], members, "member", ["plan"])
+    assert re.findall(r"Exchange hashpartitioning\((?:coalesce\()?(\w+)", plans[-1]) == ["kind", "member", "_lookup_member"]
+    assert "_salt" in plans[-1]
+    assert counts_of(frequent_itemsets(baskets, 0.9)) == {("plan_all",): 2960}
+
+
+def test_a_trend_has_room_for_any_number_of_periods(spark):
+    rows = spark.range(100_010).selectExpr("id AS tick", "array(if(id % 4 = 0, 'a', 'b')) AS items", "1L AS weight")
+    trend = itemset_trend(Baskets(rows, 1), "tick", 0.5)
+    assert rows_of(trend.groupBy("items", "frequency", "support").count()) == [(["b"], 0, 0, 25_003), (["b"], 1, 1, 75_007)]
+
+
+def test_candidates_beyond_the_broadcast_limit_are_counted_in_a_grid(spark, nothing_is_small, monkeypatch):
+    monkeypatch.setattr("tabsift.operators.mining.levelwise._CELL_BYTES", 10_000)
     baskets = random_baskets(2, 500, 130, 5) + [[f"i{number}" for number in range(10)]] * 250
     assert counts_of(frequent_itemsets(as_baskets(spark, baskets), 0.002)) == itemset_counts(baskets, 2)
 
