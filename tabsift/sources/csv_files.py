@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabsift.functions.cells import split_line, trimmed
-from tabsift.sources.paths import check_replaceable, is_inside, literal_path, takes_only_ascii
+from tabsift.sources.paths import check_replaceable, first_bytes, is_inside, literal_path, takes_only_ascii
+from tabsift.workspace import checkpoint
 
 # plain: every comma separates fields and a blank line is a row.
 # quoted: double quotes may wrap a field that holds commas, and blank lines are skipped.
@@ -32,6 +33,8 @@ _READ_FORMAT = _FORMAT | {"charToEscapeQuoteEscaping": '"'}
 # Spark gives null and the empty string the same partition folder; this name keeps them apart.
 _EMPTY_FOLDER = "__EMPTY__"
 
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 @dataclass(frozen=True)
 class CsvTable:
@@ -52,10 +55,12 @@ class CsvTable:
 def read_csv(spark: SparkSession, path: str, dialect: str = "plain") -> CsvTable:
     """Read a file, folder or pattern whose header is the first line of its first file by name.
 
-    Bytes that are not UTF-8 become the replacement character.
+    Bytes that are not UTF-8 become the replacement character. A byte-order mark is part of the header.
     """
-    lines = spark.read.text(path).select(F.make_valid_utf8("value"))
-    return parse_lines(lines, _first_line(spark, lines.inputFiles()), dialect)
+    files = spark.read.text(path)
+    header = _first_line(spark, files.inputFiles())
+    lines = _without_unmarked_headers(files, header[1:]) if header.startswith(_BYTE_ORDER_MARK) else files
+    return parse_lines(lines.select(F.make_valid_utf8("value")), header, dialect)
 
 
 def parse_lines(lines: DataFrame, header: str, dialect: str = "plain") -> CsvTable:
@@ -122,10 +127,20 @@ def _first_line(spark: SparkSession, file_uris: Sequence[str]) -> str:
     for path in sorted(map(unquote, file_uris)):
         opening = spark.read.text(literal_path(path)).where(F.col("_metadata.file_block_start") == 0)
         for (line,) in opening.select(F.make_valid_utf8("value")).take(1):
-            return line
+            mark = _BYTE_ORDER_MARK.encode()
+            return _BYTE_ORDER_MARK + line if first_bytes(spark, path, len(mark)) == mark else line
     return ""
 
 
+def _without_unmarked_headers(files: DataFrame, unmarked: str) -> DataFrame:
+    """Drop the header where it opens a file, since the reader takes its mark away there and nowhere else."""
+    is_alike = F.make_valid_utf8("value") == unmarked
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+    placed = files.select("_metadata.file_path", place, is_alike.cast("int").alias("alike"))
+    surplus = placed.groupBy("file_path").agg((F.sum("alike") - F.min_by("alike", "place")).cast("int").alias("n"))
+    return files.where(~is_alike).union(checkpoint(surplus).select(F.explode(F.array_repeat(F.lit(unmarked), "n"))))
+
+
 def _folder_value(value: Column, ascii_only: bool) -> Column:
     text = value.cast("string")
     return F.when(text == "", _EMPTY_FOLDER).otherwise(F.url_encode(text) if ascii_only else text)

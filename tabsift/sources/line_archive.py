@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,15 +11,17 @@ from pyspark.sql import functions as F
 from tabsift.functions.arrays import constant
 from tabsift.functions.cells import split_line, trimmed
 from tabsift.functions.items import cell_items
-from tabsift.operators.lookup import SizedTable
+from tabsift.operators.lookup import SizedTable, find_hot_keys
 from tabsift.operators.profiling import CellProfile
 from tabsift.sources.csv_files import CsvTable, parse_lines
-from tabsift.sources.paths import write_new_file
 from tabsift.workspace import new_folder
 
 # Up to this many header lines are fetched by a filter on their ids, which skips most of the table.
 _FILTERED_HEADERS = 1000
 
+# Spark's increasing ids start at a multiple of this in every partition.
+_ROWS_PER_PARTITION = 1 << 33
+
 
 class LineArchive:
     """Lines with the columns ``line_id``, ``dataset_path``, ``file_name`` and ``line_text``.
@@ -52,7 +54,8 @@ class LineArchive:
 
         A line of a dataset that the archive does not know is an error, so that no line is lost unnoticed.
         """
-        headed = self.headers.join_to(self.lines if lines is None else lines, ["dataset_path"], "left")
+        hot_datasets = partial(find_hot_keys, self.lines, ["dataset_path"])
+        headed = self.headers.join_to(self.lines if lines is None else lines, ["dataset_path"], "left", hot_datasets)
         header = F.coalesce("header", F.raise_error(F.concat(F.lit("No header is known for "), "dataset_path")))
         rows = headed.where(F.col("line_text") != header).drop("header")
         return rows.withColumn("fields", split_line(F.col("line_text")))
@@ -111,13 +114,13 @@ class LineArchive:
     def restore(self, dataset: str, folder: str) -> str:
         """Write a dataset's lines, unchanged, as text files into the new ``folder`` and return it.
 
-        The header line gets the file that sorts first. The others stay in the partitions they are
-        in, so that a huge delivered file is not one task's work.
+        The lines stay in the partitions they are in, so that a huge delivered file is not one task's
+        work. Every file starts with the header, so no other line can lose a byte-order mark to the reader.
         """
         lines = self.only([dataset]).lines.select("line_id", "line_text")
-        first = lines.orderBy("line_id").first()
-        others = lines if first is None else lines.where(F.col("line_id") != first.line_id)
-        others.select("line_text").write.text(folder)
-        if first is not None:
-            write_new_file(lines.sparkSession, f"{folder}/header.txt", first.line_text + "\n")
+        header = "".join(f"{row.line_text}\n" for row in lines.orderBy("line_id").take(1))
+        opens_file = F.monotonically_increasing_id() % _ROWS_PER_PARTITION == 0
+        # This merges nothing, but keeps Spark from numbering in-memory lines before it has partitioned them.
+        partitioned = lines.coalesce(2**31 - 1)
+        partitioned.select(F.concat_ws("", F.when(opens_file, F.lit(header)), "line_text")).write.text(folder)
         return folder

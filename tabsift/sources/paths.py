@@ -67,12 +67,13 @@ def check_replaceable(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} holds something other than an earlier result")
 
 
-def write_new_file(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file; fails if it exists."""
-    file_system, location = _locate(spark, path)
-    stream = file_system.create(location, False)
+def first_bytes(spark: SparkSession, path: str, n_bytes: int) -> bytes:
+    """The start of a file, decompressed if its name calls for that."""
+    _, location = _locate(spark, path)
+    codecs = spark._jvm.org.apache.spark.sql.execution.datasources.CodecStreams
+    stream = codecs.createInputStream(spark._jsc.hadoopConfiguration(), location)
     try:
-        stream.write(text.encode())
+        return bytes(spark._jvm.java.io.BufferedInputStream(stream).readNBytes(n_bytes))
     finally:
         stream.close()
 

@@ -20,6 +20,20 @@ def every_text(alphabet, max_length):
     return ["".join(signs) for length in range(max_length + 1) for signs in itertools.product(alphabet, repeat=length)]
 
 
+@pytest.mark.parametrize("suffix", ["csv", "csv.gz"])
+def test_a_byte_order_mark_is_part_of_the_header_in_every_file(spark, tmp_path, suffix):
+    header = "\ufeffage,bmi"
+    files = [[header, "1,5", "2,6", header, "3,7"], [header, "age,bmi", "\ufeff4,8"], [header]]
+    for number, lines in enumerate(files):
+        data = "".join(f"{line}\n" for line in lines).encode()
+        (tmp_path / f"{number}.{suffix}").write_bytes(gzip.compress(data) if suffix.endswith("gz") else data)
+    archive = archive_of(spark, {"set": [line for lines in files for line in lines]})
+    restored = archive.restore("set", str(tmp_path / "restored"))
+    for table in (read_csv(spark, f"{tmp_path}/*.{suffix}"), read_csv(spark, restored), archive.tables(["set"])["set"]):
+        assert table.names == ("\ufeffage", "bmi")
+        assert_same_rows(table.rows, [("1", "5"), ("2", "6"), ("3", "7"), ("age", "bmi"), ("\ufeff4", "8")])
+
+
 def test_plain_dialect_splits_at_every_comma_and_keeps_blank_lines(spark, tmp_path):
     (tmp_path / "in.csv").write_text(RAGGED)
     table = read_csv(spark, str(tmp_path / "in.csv"))
@@ -51,7 +65,7 @@ def test_header_comes_from_the_first_file_that_has_a_line(spark, tmp_path):
     (tmp_path / "1 [copy] 50%.csv.gz").write_bytes(gzip.compress("\ufeffx,y\r\n1,2\r\n".encode()))
     (tmp_path / "2.csv").write_text("x,y,z\n" + "3,4,5\n" * 500)
     table = read_csv(spark, str(tmp_path))
-    assert table.names == ("x", "y")
+    assert table.names == ("\ufeffx", "y")
     assert rows_of(table.rows.distinct()) == [("1", "2"), ("3", "4"), ("x", "y")]
 
 
