@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from tabsift.operators.clustering.kmeans import DEFAULT_K, DEFAULT_MAX_ITER, DEFAULT_SEED
+from tabsift.operators.clustering.kmeans import DEFAULT_K, DEFAULT_MAX_ITER, DEFAULT_SEED, DEFAULT_TOLERANCE
 from tabsift.operators.mining.frequent import DEFAULT_MIN_SUPPORT
 from tabsift.plans.cluster_job import cluster_csv
 from tabsift.plans.mine_job import ITEMSETS, mine_csv
@@ -34,6 +34,9 @@ def _parser() -> argparse.ArgumentParser:
     clustering = argparse.ArgumentParser(add_help=False)
     clustering.add_argument("--k", type=int, default=DEFAULT_K, help="number of clusters (%(default)s)")
     clustering.add_argument("--max-iter", type=int, default=DEFAULT_MAX_ITER, help="iteration limit (%(default)s)")
+    clustering.add_argument(
+        "--tolerance", type=float, default=DEFAULT_TOLERANCE, help="stop once no center moves farther (%(default)s)"
+    )
     mining = argparse.ArgumentParser(add_help=False)
     mining.add_argument(
         "--min-support", type=float, default=DEFAULT_MIN_SUPPORT, help="least share of rows per itemset (%(default)s)"
@@ -56,14 +59,14 @@ def _parser() -> argparse.ArgumentParser:
 
     serve = commands.add_parser("serve", parents=[clustering, mining], help="answer a table of requests")
     serve.add_argument("requests", help="Parquet table of requests")
-    serve.add_argument("lines", help="Parquet table of the datasets' lines")
+    serve.add_argument("lines", nargs="?", help="Parquet table of lines; without it, datasets are CSV paths")
     serve.add_argument("output_dir", help="the folder that receives the results")
     serve.set_defaults(run=_serve)
     return parser
 
 
 def _cluster(spark: SparkSession, options: argparse.Namespace) -> int:
-    settings = {name: getattr(options, name) for name in ("k", "max_iter", "seed", "dialect", "max_levels")}
+    settings = {name: getattr(options, name) for name in ("k", "max_iter", "seed", "dialect", "max_levels", "tolerance")}
     result = cluster_csv(spark, options.input_path, options.output_dir, **settings)
     encoding = result.encoding
     print(f"{encoding.n_rows} rows, {encoding.width} slots, wssse {result.model.wssse:.6g}: see {options.output_dir}")
@@ -78,9 +81,10 @@ def _mine(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _serve(spark: SparkSession, options: argparse.Namespace) -> int:
     """Print one JSON line per request. The status is 1 if any request ran into an error."""
-    inputs = spark.read.parquet(options.requests), LineArchive(spark.read.parquet(options.lines)), options.output_dir
+    archive = LineArchive(spark.read.parquet(options.lines)) if options.lines else None
+    inputs = spark.read.parquet(options.requests), archive, options.output_dir
     answers = [
-        *serve_clustering_requests(*inputs, options.k, options.max_iter).collect(),
+        *serve_clustering_requests(*inputs, options.k, options.max_iter, tolerance=options.tolerance).collect(),
         *serve_mining_requests(*inputs, options.min_support).collect(),
     ]
     for answer in sorted(answers, key=lambda answer: answer.request_id):

@@ -12,7 +12,7 @@ from tabsift.operators.clustering.kmeans import DEFAULT_K, DEFAULT_MAX_ITER
 from tabsift.operators.mining.baskets import item_baskets, table_baskets
 from tabsift.operators.mining.frequent import DEFAULT_MIN_SUPPORT, format_itemsets, frequent_itemsets
 from tabsift.plans.cluster_job import CLUSTERS, cluster_csv
-from tabsift.sources.csv_files import read_csv, read_result, result_path, write_csv, write_csv_per_group
+from tabsift.sources.csv_files import CsvTable, read_csv, read_result, result_path, write_csv, write_csv_per_group
 from tabsift.sources.line_archive import LineArchive
 from tabsift.sources.paths import literal_path
 from tabsift.workspace import checkpoint
@@ -44,14 +44,18 @@ def mine_csv(
     Returns what it wrote, with the ``items`` as arrays. Errors in reading or writing fail the job.
     """
     path = result_path(spark, output_dir, ITEMSETS, input_path)
-    dataset = read_csv(spark, input_path, dialect)
-    items = column_items(dataset.rows.columns, names=dataset.names)
-    baskets = item_baskets(dataset.rows, items, max_items=len(dataset.names))
-    itemsets = checkpoint(frequent_itemsets(baskets, min_support))
+    itemsets = mine_dataset(read_csv(spark, input_path, dialect), min_support)
     write_itemsets(itemsets, path)
     return itemsets
 
 
+def mine_dataset(dataset: CsvTable, min_support: float = DEFAULT_MIN_SUPPORT, include_empty: bool = False) -> DataFrame:
+    """The frequent itemsets of one CSV dataset under its header's names, already computed."""
+    items = column_items(dataset.rows.columns, names=dataset.names)
+    baskets = item_baskets(dataset.rows, items, max_items=len(dataset.names))
+    return checkpoint(frequent_itemsets(baskets, min_support, include_empty=include_empty))
+
+
 def mine_datasets(
     archive: LineArchive, min_support: float = DEFAULT_MIN_SUPPORT, include_empty: bool = False
 ) -> DataFrame:

@@ -1,8 +1,9 @@
 """Serving a table of requests for the clustering and mining jobs.
 
-A request names a dataset of a `LineArchive` and where its result goes. Each dataset is worked on
-once, however often it is requested. A request that fails is answered with a status, writes nothing,
-and does not hold up the others. Serving the same requests again rewrites all their results.
+A request names a dataset and where its result goes. The dataset is one of a `LineArchive` or, without
+an archive, a CSV path. Each dataset is worked on once, however often it is requested. A request that
+fails is answered with a status and the ``reason``, writes nothing, and does not hold up the others.
+Serving the same requests again rewrites all their results.
 """
 
 from __future__ import annotations
@@ -11,20 +12,22 @@ import logging
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tabsift.operators.clustering.kmeans import DEFAULT_K, DEFAULT_MAX_ITER, check_settings
+from tabsift.operators.clustering.kmeans import DEFAULT_K, DEFAULT_MAX_ITER, DEFAULT_TOLERANCE, check_settings
 from tabsift.operators.mining.frequent import DEFAULT_MIN_SUPPORT, check_support
 from tabsift.plans.cluster_job import NoRowsError, TooWideError, cluster_dataset
-from tabsift.plans.mine_job import mine_datasets, write_itemsets
-from tabsift.sources.csv_files import CsvTable, write_csv
+from tabsift.plans.mine_job import mine_dataset, mine_datasets, write_itemsets
+from tabsift.sources.csv_files import CsvTable, read_csv, write_csv
 from tabsift.sources.line_archive import LineArchive
-from tabsift.sources.paths import child_path, takes_only_ascii
+from tabsift.sources.paths import child_path, is_inside, takes_only_ascii
 from tabsift.sources.tables import local_table
 
 logger = logging.getLogger(__name__)
@@ -37,6 +40,7 @@ MINING_RESULT = "{output_path}/{node_name}_{stem}_FP_Growth.dat"
 DEFAULT_MAX_LEVELS = 1000
 
 _CONCURRENT_JOBS = 6
+_ANSWER_SCHEMA = "request_id bigint, status string, reason string"
 
 
 @dataclass(frozen=True)
@@ -46,9 +50,20 @@ class _Outcome:
     status: str
     figures: tuple = ()
     write: Callable[[str], None] | None = None
+    reason: str | None = None
 
+    @classmethod
+    def of_error(cls, error: Exception) -> _Outcome:
+        """A status by the kind of error, and the first line of its message as the reason."""
+        is_missing = isinstance(error, AnalysisException) and error.getCondition() == "PATH_NOT_FOUND"
+        status = "missing" if is_missing else {NoRowsError: "empty", TooWideError: "too_wide"}.get(type(error), "failed")
+        if status == "failed":
+            logger.error("A request failed", exc_info=error)
+        message = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
+        return cls(status, reason=message.strip().partition("\n")[0])
 
-_MISSING, _FAILED = _Outcome("missing"), _Outcome("failed")
+
+_NOT_ARCHIVED = _Outcome("missing", reason="The archive has no lines of this dataset")
 
 
 @dataclass
@@ -64,18 +79,19 @@ class _Answer:
         return self.outcome.status == "ok"
 
     def row(self, *further: object) -> tuple:
-        """The id and status; only an ``ok`` answer goes on with the name, the figures and ``further`` values."""
+        """The id, status and reason; only an ``ok`` answer goes on with the name, figures and ``further`` values."""
         details = (self.name, *self.outcome.figures, *further) if self.is_ok else ()
-        return (self.request_id, self.outcome.status, *details)
+        return (self.request_id, self.outcome.status, self.outcome.reason, *details)
 
 
 def serve_clustering_requests(
     requests: DataFrame,
-    archive: LineArchive,
+    archive: LineArchive | None,
     output_dir: str,
     k: int = DEFAULT_K,
     max_iter: int = DEFAULT_MAX_ITER,
     max_levels: int = DEFAULT_MAX_LEVELS,
+    tolerance: float = DEFAULT_TOLERANCE,
 ) -> DataFrame:
     """Answer the requests for service ``cluster`` with ``ok``, ``missing``, ``empty``, ``too_wide`` or ``failed``.
 
@@ -83,45 +99,47 @@ def serve_clustering_requests(
     """
 
     def cluster(dataset: CsvTable) -> _Outcome:
-        try:
-            result = cluster_dataset(dataset, k, max_iter, max_levels=max_levels)
-        except NoRowsError:
-            return _Outcome("empty")
-        except TooWideError:
-            return _Outcome("too_wide")
-        except Exception:
-            logger.exception("Could not cluster the dataset with columns %s", dataset.names)
-            return _FAILED
+        result = cluster_dataset(dataset, k, max_iter, max_levels=max_levels, tolerance=tolerance)
         figures = (result.encoding.n_rows, result.encoding.width, result.model.wssse)
         return _Outcome("ok", figures, partial(write_csv, result.rows))
 
     def cluster_all(datasets: Sequence[str]) -> dict[str, _Outcome]:
+        if archive is None:
+            return _work_on_files(spark, datasets, cluster)
         tables = archive.tables(datasets)
-        return dict(zip(tables, _concurrently(spark, cluster, tables.values())))
+        return dict(zip(tables, _concurrently(spark, partial(_attempt, cluster), tables.values())))
 
-    check_settings(k, max_iter)
+    check_settings(k, max_iter, tolerance)
     spark, pending = requests.sparkSession, _pending(requests, "cluster")
     answers = _deliver(spark, pending, _work_on(_datasets(pending), cluster_all), CLUSTERING_RESULT, output_dir)
-    schema = "request_id bigint, status string, result_name string, n_rows bigint, n_slots bigint, wssse double"
+    schema = f"{_ANSWER_SCHEMA}, result_name string, n_rows bigint, n_slots bigint, wssse double"
     return local_table(spark, [answer.row() for answer in answers], schema)
 
 
 def serve_mining_requests(
-    requests: DataFrame, archive: LineArchive, output_dir: str, min_support: float = DEFAULT_MIN_SUPPORT
+    requests: DataFrame, archive: LineArchive | None, output_dir: str, min_support: float = DEFAULT_MIN_SUPPORT
 ) -> DataFrame:
     """Answer the requests for service ``mine`` with ``ok``, ``missing`` or ``failed``.
 
     An ``ok`` answer has the ``result_path`` under ``output_dir``, ``n_rows``, ``n_itemsets`` and ``is_current``,
     which is false if a later request has taken over that path.
     """
+
+    def mine(dataset: CsvTable) -> _Outcome:
+        itemsets, has_items = mine_dataset(dataset, min_support, include_empty=True), F.size("items") > 0
+        n_rows, n_itemsets = itemsets.agg(F.max("n_rows"), F.count_if(has_items)).first()
+        return _Outcome("ok", (n_rows or 0, n_itemsets), partial(write_itemsets, itemsets.where(has_items)))
+
+    def mine_all(datasets: Sequence[str]) -> dict[str, _Outcome]:
+        if archive is None:
+            return _work_on_files(spark, datasets, mine)
+        return _mine_archive(archive.only(datasets), min_support)
+
     check_support(min_support)
     spark, pending = requests.sparkSession, _pending(requests, "mine")
-    outcomes = _work_on(_datasets(pending), lambda datasets: _mine_all(archive.only(datasets), min_support))
-    answers = _deliver(spark, pending, outcomes, MINING_RESULT, output_dir)
+    answers = _deliver(spark, pending, _work_on(_datasets(pending), mine_all), MINING_RESULT, output_dir)
     owners = {answer.name: answer for answer in answers if answer.is_ok}
-    schema = (
-        "request_id bigint, status string, result_path string, n_rows bigint, n_itemsets bigint, is_current boolean"
-    )
+    schema = f"{_ANSWER_SCHEMA}, result_path string, n_rows bigint, n_itemsets bigint, is_current boolean"
     return local_table(spark, [answer.row(owners.get(answer.name) is answer) for answer in answers], schema)
 
 
@@ -138,14 +156,42 @@ def _work_on(datasets: Sequence[str], work: Callable[[Sequence[str]], dict[str,
     """Do ``work`` for all datasets in shared scans. If that fails, each dataset gets a try of its own."""
     try:
         return work(datasets) if datasets else {}
-    except Exception:
-        logger.exception("Could not process the datasets %s", datasets)
-    if len(datasets) == 1:
-        return {datasets[0]: _FAILED}
+    except Exception as error:
+        if len(datasets) == 1:
+            return {datasets[0]: _Outcome.of_error(error)}
+        logger.exception("Could not process the datasets %s together", datasets)
     return {name: outcome for dataset in datasets for name, outcome in _work_on([dataset], work).items()}
 
 
-def _mine_all(archive: LineArchive, min_support: float) -> dict[str, _Outcome]:
+def _work_on_files(
+    spark: SparkSession, paths: Sequence[str], work: Callable[[CsvTable], _Outcome]
+) -> dict[str, _Outcome]:
+    """Do ``work`` for each CSV path. No result may take the place of any of them."""
+
+    def work_on(path: str) -> _Outcome:
+        outcome = work(read_csv(spark, path))
+
+        def write(target: str) -> None:
+            if any(is_inside(spark, source, target) for source in paths if outcomes[source].write):
+                raise ValueError(f"Writing {target} would replace a requested dataset")
+            outcome.write(target)
+
+        return replace(outcome, write=write)
+
+    named = list(filter(None, paths))
+    outcomes = dict.fromkeys(paths, _Outcome("missing", reason="The request names no path"))
+    outcomes.update(zip(named, _concurrently(spark, partial(_attempt, work_on), named)))
+    return outcomes
+
+
+def _attempt(work: Callable[..., _Outcome], source: CsvTable | str) -> _Outcome:
+    try:
+        return work(source)
+    except Exception as error:
+        return _Outcome.of_error(error)
+
+
+def _mine_archive(archive: LineArchive, min_support: float) -> dict[str, _Outcome]:
     itemsets, has_items = mine_datasets(archive, min_support, include_empty=True), F.size("items") > 0
     counts = itemsets.groupBy("dataset_path").agg(F.max("n_rows"), F.count_if(has_items)).collect()
     figures = {dataset: (n_rows, n_itemsets) for dataset, n_rows, n_itemsets in counts}
@@ -164,7 +210,7 @@ def _deliver(
     answers, rivals, ascii_only = [], defaultdict(list), takes_only_ascii(spark, output_dir)
     for request in requests:
         name = naming.format(**request.asDict(), stem=request.dataset_name.partition(".")[0])
-        answers.append(_Answer(request.request_id, name, outcomes.get(request.dataset_path, _MISSING)))
+        answers.append(_Answer(request.request_id, name, outcomes.get(request.dataset_path, _NOT_ARCHIVED)))
         if answers[-1].is_ok:
             rivals[child_path(output_dir, name, ascii_only)].append(answers[-1])
 
@@ -174,9 +220,8 @@ def _deliver(
             try:
                 answer.outcome.write(path)
                 break
-            except Exception:
-                logger.exception("Could not write %s for request %d", path, answer.request_id)
-                answer.outcome = _FAILED
+            except Exception as error:
+                answer.outcome = _Outcome.of_error(error)
 
     _concurrently(spark, write_last, rivals)
     return answers

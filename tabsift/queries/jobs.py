@@ -61,13 +61,13 @@ def mine_clustered_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def serve_clustering_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every clustering request, after its result has been written."""
     pending, archive = read_table(spark, data_dir, "job_requests"), delivered_lines(spark, data_dir)
-    return requests.serve_clustering_requests(pending, archive, new_folder(spark, "served"))
+    return requests.serve_clustering_requests(pending, archive, new_folder(spark, "served")).drop("reason")
 
 
 def serve_mining_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every mining request, after its result has been written."""
     pending, archive = read_table(spark, data_dir, "job_requests"), delivered_lines(spark, data_dir)
-    return requests.serve_mining_requests(pending, archive, new_folder(spark, "served"))
+    return requests.serve_mining_requests(pending, archive, new_folder(spark, "served")).drop("reason")
 
 
 SERVE_MINING_REQUESTS_SQL = f"""

@@ -54,7 +54,7 @@ def test_mining_results_stay_inside_the_folder_and_replace_half_written_ones(spa
         ("mine", "unknown", "x", "reports"),
         ("mine", "bare", "y", ".."),
     )
-    assert rows_of(serve_mining_requests(requests, archive, str(tmp_path / "out"))) == [
+    assert rows_of(serve_mining_requests(requests, archive, str(tmp_path / "out")).drop("reason")) == [
         (0, "ok", "reports/north_x_FP_Growth.dat", 2, 6, False),
         (1, "ok", "reports/north_x_FP_Growth.dat", 1, 1, True),
         (2, "missing", None, None, None, None),
@@ -84,3 +84,20 @@ def test_an_unwritable_result_fails_only_its_own_request(spark, archive, tmp_pat
     assert main(["serve", str(tmp_path / "requests"), str(tmp_path / "lines"), str(tmp_path)], spark) == 1
     assert [json.loads(line)["status"] for line in capsys.readouterr().out.splitlines()] == ["failed", "ok"]
     assert written_csv(tmp_path / "free" / "north_x_FP_Growth.dat") == (HEADER, [["a_1", "1"]])
+
+
+def test_requests_for_csv_paths_say_why_they_failed(spark, tmp_path, capsys):
+    (tmp_path / "good.csv").write_text("b,c\n1,5\n2,6\n")
+    (tmp_path / "bare.csv").write_text("b,c\n")
+    # Made up for the test: a file that is not what its name says.
+    (tmp_path / "broken.csv.gz").write_text("not compressed")
+    paths = [*(str(tmp_path / name) for name in ("good.csv", "absent.csv", "broken.csv.gz", "bare.csv")), ""]
+    calls = [(service, path, f"set{number}", "") for service in ("cluster", "mine") for number, path in enumerate(paths)]
+    requests_of(spark, *calls).write.parquet(str(tmp_path / "requests"))
+    assert main(["serve", str(tmp_path / "requests"), str(tmp_path / "out"), "--tolerance", "0.01"], spark) == 1
+    answers = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
+    assert [answer["status"] for answer in answers] == "ok missing failed empty missing ok missing failed ok missing".split()
+    assert all((answer["reason"] is None) == (answer["status"] == "ok") for answer in answers)
+    assert "absent.csv" in answers[1]["reason"] and "broken.csv.gz" in answers[2]["reason"]
+    assert len(written_csv(tmp_path / "out" / "km_set0.csv")[1]) == 2
+    assert len(written_csv(tmp_path / "out" / "north_set0_FP_Growth.dat")[1]) == answers[5]["n_itemsets"] == 6
