@@ -1,14 +1,14 @@
-"""Encoded rows in the forms that people and other tools want: named columns or dense vectors."""
+"""Encoded rows in the forms that people and other tools want: named columns or sparse vectors."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabsift.functions.arrays import constant
+from tabsift.functions.arrays import computed_array, sparse_vector
 from tabsift.functions.cells import cell_columns, column, number_in, scaled, trimmed
 from tabsift.operators.encoding import EncodedTable, Encoding, encode_table
 from tabsift.operators.points import HOT, NO_SLOT, NUMBERS
@@ -33,14 +33,13 @@ def one_hot_encode(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def assemble_vectors(table: EncodedTable, name: str = "features") -> DataFrame:
-    """The table with each row's whole feature vector, dense and in slot order, for use with ``pyspark.ml``."""
-    numeric_slots = constant([spec.first_slot for spec in table.encoding.numeric], "array<bigint>")
-
-    def value(slot: Column) -> Column:
-        number = F.get(NUMBERS, (F.array_position(numeric_slots, slot) - 1).cast("int"))
-        return F.coalesce(number, F.array_contains(HOT, slot).cast("double"))
-
-    vector = array_to_vector(F.transform(F.sequence(F.lit(0), F.lit(table.encoding.width - 1)), value))
+    """The table with each row's sparse feature vector, one entry per column, for use with ``pyspark.ml``."""
+    numbers, hot = (map(F.col(encoded).getItem, count()) for encoded in (NUMBERS, HOT))
+    entries = [
+        (F.lit(spec.first_slot), next(numbers)) if spec.is_numeric else (next(hot), F.lit(1.0))
+        for spec in table.encoding.columns
+    ]
+    vector = sparse_vector(table.encoding.width, *map(computed_array, zip(*entries)))
     return table.rows.select(*table.own_columns, vector.alias(name))
 
 
