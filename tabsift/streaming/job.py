@@ -5,14 +5,13 @@ from __future__ import annotations
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tabsift.session import add_defaults, is_local
+from tabsift.session import is_local, temporary_defaults
 
 # Repeats may come arbitrarily late, so the ids seen are never forgotten and would outgrow the heap.
 _STATE_SETTINGS = {
@@ -37,7 +36,7 @@ class StreamJob(ABC):
         """Process ``stream`` every ``interval``, such as ``"1 minute"``, or else once, up to its present end."""
         writer = self._writer(stream).option("checkpointLocation", f"{self._folder}/progress")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with _start_lock, _disk_backed_state(stream.sparkSession):
+        with _start_lock, temporary_defaults(stream.sparkSession, _disk_backed_state(stream.sparkSession)):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -90,16 +89,10 @@ def first_deliveries(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     return stream.mapInArrow(drop_copies, stream.schema).dropDuplicates(names)
 
 
-@contextmanager
-def _disk_backed_state(spark: SparkSession) -> Iterator[None]:
-    """Queries started within keep their state in RocksDB. What the session sets itself takes precedence."""
+def _disk_backed_state(spark: SparkSession) -> dict[str, str]:
+    """The settings under which a query keeps its state in RocksDB."""
     settings = dict(_STATE_SETTINGS)
     if is_local(spark):
         # Stateful partitions are never coalesced, and one machine gains nothing from 200 databases.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    added = add_defaults(spark, settings)
-    try:
-        yield
-    finally:
-        for name in added:
-            spark.conf.unset(name)
+    return settings

@@ -67,6 +67,15 @@ def recorded_plans():
         del _recording.plans
 
 
+@contextmanager
+def scalable_plans():
+    """Fails if any step within, also one before a checkpoint, pairs all rows or runs Python row by row."""
+    with recorded_plans() as plans:
+        yield
+    for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert not [plan for plan in plans if node in plan], node
+
+
 def record_plans(monkeypatch):
     """Make the actions of DataFrames report to `recorded_plans`."""
 

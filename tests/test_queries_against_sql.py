@@ -4,7 +4,7 @@ import duckdb
 import pytest
 
 from tabsift.queries import deliveries, features, fitting, itemsets, jobs, patterns, profiles, segments, streams
-from tests.support import assert_same_rows, plan_of
+from tests.support import assert_same_rows, scalable_plans
 
 TABLES = (
     "claims",
@@ -53,11 +53,10 @@ def compare(spark, name, data_dir):
         for table in TABLES:
             database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
         expected = database.sql(statement)
-        result = query(spark, data_dir)
-        assert result.columns == expected.columns
-        assert_same_rows(result, expected.fetchall())
-    for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert node not in plan_of(result)
+        with scalable_plans():
+            result = query(spark, data_dir)
+            assert result.columns == expected.columns
+            assert_same_rows(result, expected.fetchall())
 
 
 @pytest.fixture(scope="module")

@@ -18,7 +18,7 @@ from tabsift.queries.inputs import (
     READINGS,
 )
 from tests import brute_force as plain
-from tests.support import records
+from tests.support import records, scalable_plans
 
 FILE_JOBS = (jobs.cluster_csv, jobs.cluster_csv_variance_axes, jobs.mine_clustered_csv, jobs.serve_clustering_requests)
 TABLE_QUERIES = (
@@ -46,7 +46,8 @@ def run(pool, sessions, data_dirs):
     """Gives a query's rows. Most of the runs that the tests ask for are started ahead of them."""
 
     def collect(query, data_dir, size):
-        return query(sessions[size], data_dir).collect()
+        with scalable_plans():
+            return query(sessions[size], data_dir).collect()
 
     ahead = [(fitting.kmeans_many_levels, "distributed"), *product(FILE_JOBS + TABLE_QUERIES, ["broadcast"])]
     cases = [(query, data_dirs[tables], size) for query, size in ahead for tables in ("small", "odd")]
