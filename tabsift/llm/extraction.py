@@ -37,13 +37,13 @@ _FAR = 8
 _NEWTON_STEPS = 25
 
 
-def extract_main_text(pages: DataFrame, weights: Features, smoothness: float = 3.0) -> DataFrame:
+def extract_main_text(pages: DataFrame, weights: Features, smoothness: float = 2.5) -> DataFrame:
     """Add each page's article as ``text``, and its code points as ``n_chars``.
 
     The whole ``html`` is cut into text blocks, with references decoded and white space collapsed. The
     classifier's cost of calling a block boilerplate is its capacity from the source, and the cost of
     calling it content its capacity to the sink. Neighbours in the page and in the element tree are tied
-    by edges of up to ``smoothness``. The blocks that the minimum cut leaves with the source are joined
+    by edges scaled by ``smoothness``. The blocks that the minimum cut leaves with the source are joined
     by line feeds; a block whose labels tie is dropped.
 
     A page that is null, empty or all boilerplate gives an empty text. Rows are handled singly, without
@@ -106,11 +106,12 @@ def _main_text(page: str, weights: Features, smoothness: float) -> str:
 
 def _edges(blocks: Sequence[Block], strength: int) -> Iterator[tuple[int, int, int]]:
     """Edges between consecutive blocks, weaker with their distance in the tree, and between like siblings."""
-    for place, (left, right) in enumerate(pairwise(blocks)):
-        yield place, place + 1, strength // (1 + tree_distance(left.element, right.element, _FAR))
+    containers = [block.element.container for block in blocks]
+    for place, (left, right) in enumerate(pairwise(containers)):
+        yield place, place + 1, 2 * strength // max(2, tree_distance(left, right, _FAR))
     last_sibling: dict[tuple, int] = {}
-    for place, block in enumerate(blocks):
-        family = block.element.parent, block.element.tag
+    for place, container in enumerate(containers):
+        family = container.parent, container.tag
         if family in last_sibling:
             yield last_sibling[family], place, strength // 4
         last_sibling[family] = place

@@ -39,6 +39,12 @@ class Element:
     parent: Element | None
     in_link: bool = False
     hidden: bool = False
+    inline_within: Element | None = None
+
+    @property
+    def container(self) -> Element:
+        """The element itself or, if it is inline, the nearest one around it that is not."""
+        return self.inline_within or self
 
 
 class Block(NamedTuple):
@@ -121,8 +127,10 @@ class _Tree:
         parent = self._stack[-1]
         hidden = tag in _UNSEEN or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
         in_link = parent.in_link or (tag == "a" and "href" in attributes)
-        self.elements.append(Element(len(self.elements), tag, attributes, parent, in_link, parent.hidden or hidden))
-        self._stack.append(self.elements[-1])
+        within = parent.container if tag in _INLINE else None
+        element = Element(len(self.elements), tag, attributes, parent, in_link, parent.hidden or hidden, within)
+        self.elements.append(element)
+        self._stack.append(element)
         self._open[tag] += 1
 
     def close(self, tag: str) -> None:
