@@ -1,13 +1,14 @@
 """Containment search against the containment of all pairs."""
 
+import re
 from random import Random
 
 import pytest
-import regex
 
 from tabsift.llm.decontamination import drop_contaminated, find_leaks
 from tabsift.sources.tables import local_table
 from tests.llm.corpus import assert_other_columns_kept, documents, odd_rows, prose, with_clashing_columns
+from tests.llm.direct import direct_leaks
 from tests.support import assert_same_rows, recorded_plans
 
 
@@ -15,21 +16,6 @@ def benchmark(spark, rows):
     return local_table(spark, rows, "item_id bigint, text string")
 
 
-def shingles(text):
-    words = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
-    return {tuple(words[start : start + 5]) for start in range(len(words) - 4)}
-
-
-def direct_leaks(rows, items):
-    item_sets = [(item_id, shingles(text)) for item_id, text in set(items)]
-    return [
-        (doc_id, item_id, len(item), len(item & held), len(item & held) / len(item))
-        for doc_id, held in [(doc_id, shingles(text)) for doc_id, text in set(rows)]
-        for item_id, item in item_sets
-        if item and 5 * len(item & held) >= 4 * len(item)
-    ]
-
-
 @pytest.mark.parametrize("item_lengths", [(5, 14, 40), (14, 29, 60), (150, 400)])
 def test_leaks_equal_those_of_all_pairs(spark, item_lengths):
     random = Random(3)
@@ -65,4 +51,4 @@ def test_empty_tables(spark):
 def test_no_step_runs_python_or_pairs_all_rows(spark):
     with recorded_plans() as plans:
         find_leaks(documents(spark, [(1, prose(20, 1))]), benchmark(spark, [(1, prose(9, 1))])).collect()
-    assert len(plans) > 3 and not regex.search("Python|Pandas|InArrow|Cartesian|NestedLoop", "".join(plans))
+    assert len(plans) > 3 and not re.search("Python|Pandas|InArrow|Cartesian|NestedLoop", "".join(plans))

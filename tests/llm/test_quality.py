@@ -1,39 +1,13 @@
 """Repetition coverage against a direct count."""
 
-import re
-from collections import Counter
 from random import Random
 
-from tabsift.llm.quality import NGRAM_LIMITS, drop_low_quality, judge_quality
+from tabsift.llm.quality import drop_low_quality, judge_quality
 from tests.llm.corpus import assert_other_columns_kept, documents, odd_rows, prose, with_clashing_columns
+from tests.llm.direct import direct_measures
 from tests.support import plan_of, rows_of
 
 
-def words_of(text):
-    return re.findall(r"[^\x20\x09-\x0D]+", text)
-
-
-def repeated_words(words, n):
-    windows = [tuple(words[start : start + n]) for start in range(len(words) - n + 1)]
-    counts = Counter(windows)
-    places = {start + step for start, window in enumerate(windows) if counts[window] > 1 for step in range(n)}
-    return [words[place] for place in places]
-
-
-def direct_measures(text):
-    words, lines = words_of(text), [line for line in text.split("\n") if words_of(line)]
-    repeats = [line for place, line in enumerate(lines) if line in lines[:place]]
-    return {
-        "n_words": len(words),
-        "word_chars": len("".join(words)),
-        "n_symbols": len(re.findall("[#*$%&|<>]", text)),
-        "n_dup_lines": len(repeats),
-        "dup_line_chars": len("".join(words_of(" ".join(repeats)))),
-        "n_repeat_words": len(repeated_words(words, 3)),
-        **{f"dup_{n}gram_chars": len("".join(repeated_words(words, n))) for n in NGRAM_LIMITS},
-    }
-
-
 def test_measures_equal_a_direct_count(spark):
     random = Random(1)
     parts = ["a ", "a ", "é# ", "<b> ", "𝔘\t", "\n", "\n", " ", "\r", "c "]

@@ -1,17 +1,15 @@
 """SimHash groups against fingerprints and distances computed one by one."""
 
-import re
-from itertools import combinations
 from random import Random
 
 import pytest
-import xxhash
 
 from tabsift.llm.components import connected_components
 from tabsift.llm.simhash import drop_near_duplicates, group_near_duplicates, link_fingerprints
 from tabsift.operators.lookup import SizedTable
 from tabsift.sources.tables import local_table
 from tests.llm.corpus import assert_other_columns_kept, documents, odd_rows, prose, with_clashing_columns
+from tests.llm.direct import close_pairs, components_of, direct_fingerprint
 from tests.support import assert_same_rows, rows_of
 
 
@@ -19,26 +17,6 @@ def signed(value):
     return value - (value >> 63 << 64)
 
 
-def direct_fingerprint(text):
-    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
-    shingles = [words[start : start + 4] for start in range(max(len(words) - 3, bool(words)))]
-    hashes = [xxhash.xxh64(" ".join(shingle).encode(), seed=42).intdigest() for shingle in shingles]
-    return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
-
-
-def components_of(nodes, links):
-    groups = {node: frozenset([node]) for node in nodes}
-    for left, right in links:
-        if right not in groups[left]:
-            united = groups[left] | groups[right]
-            groups.update(dict.fromkeys(united, united))
-    return groups
-
-
-def close_pairs(prints, distance):
-    return [pair for pair in combinations(prints, 2) if ((pair[0] ^ pair[1]) % 2**64).bit_count() <= distance]
-
-
 def test_groups_equal_those_of_all_pairs(spark):
     base = prose(300, "base").split()
     edits = [" ".join([*base[:place], "changed", *base[place + 1 :]]) for place in range(0, 300, 6)]
