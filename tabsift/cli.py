@@ -66,7 +66,8 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _cluster(spark: SparkSession, options: argparse.Namespace) -> int:
-    settings = {name: getattr(options, name) for name in ("k", "max_iter", "seed", "dialect", "max_levels", "tolerance")}
+    names = ("k", "max_iter", "seed", "dialect", "max_levels", "tolerance")
+    settings = {name: getattr(options, name) for name in names}
     result = cluster_csv(spark, options.input_path, options.output_dir, **settings)
     encoding = result.encoding
     print(f"{encoding.n_rows} rows, {encoding.width} slots, wssse {result.model.wssse:.6g}: see {options.output_dir}")

@@ -49,7 +49,8 @@ def fit_sparse_kmeans(
         else:
             break
     leading = sorted(centers.rows.where(F.col("slot").isin(list(order_slots))).collect())
-    order = constant(sorted(used, key=lambda cluster: [*(row.shares[cluster] for row in leading), cluster]), "array<int>")
+    used.sort(key=lambda cluster: [*(row.shares[cluster] for row in leading), cluster])
+    order = constant(used, "array<int>")
     number = (F.array_position(order, F.col("cluster")) - 1).cast("int").alias("cluster")
     coordinates = centers.rows.select("slot", F.posexplode("shares").alias("cluster", "value"))
     numbered = coordinates.select(number, "slot", "value").where("cluster >= 0")

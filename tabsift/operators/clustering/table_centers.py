@@ -173,8 +173,10 @@ class JoinScanner(Scanner):
         """The points with their ``cluster`` now and ``before``; one set of joins serves both."""
         k = centers.k
         if previous is None:
-            stored = centers if isinstance(centers, TableCenters) else TableCenters(centers.coordinates(), self._space, k)
-            return with_nearest(stored.with_distances(self._points, self._hot_keys)).withColumn("before", F.col("cluster"))
+            if not isinstance(centers, TableCenters):
+                centers = TableCenters(centers.coordinates(), self._space, k)
+            labelled = with_nearest(centers.with_distances(self._points, self._hot_keys))
+            return labelled.withColumn("before", F.col("cluster"))
         earlier = previous.coordinates().withColumn("cluster", F.col("cluster") + k)
         both = TableCenters(centers.coordinates().union(earlier), self._space, 2 * k)
         halves = {"_now": F.slice(DISTANCES, 1, k), DISTANCES: F.slice(DISTANCES, k + 1, k)}

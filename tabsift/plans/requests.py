@@ -40,6 +40,7 @@ MINING_RESULT = "{output_path}/{node_name}_{stem}_FP_Growth.dat"
 DEFAULT_MAX_LEVELS = 1000
 
 _CONCURRENT_JOBS = 6
+_REFUSALS = {NoRowsError: "empty", TooWideError: "too_wide"}
 _ANSWER_SCHEMA = "request_id bigint, status string, reason string"
 
 
@@ -56,7 +57,7 @@ class _Outcome:
     def of_error(cls, error: Exception) -> _Outcome:
         """A status by the kind of error, and the first line of its message as the reason."""
         is_missing = isinstance(error, AnalysisException) and error.getCondition() == "PATH_NOT_FOUND"
-        status = "missing" if is_missing else {NoRowsError: "empty", TooWideError: "too_wide"}.get(type(error), "failed")
+        status = "missing" if is_missing else _REFUSALS.get(type(error), "failed")
         if status == "failed":
             logger.error("A request failed", exc_info=error)
         message = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)

@@ -36,10 +36,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory):
     """Folders of the insurer's tables: the given ones, small awkward ones, and ones without rows."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the test tables")
     given = Path(os.environ["TEST_DATA_DIR"])
     return {
         "small": str(given / "sf0.001"),
         "medium": str(given / "sf0.01"),
+        "dirty": str(given / "odd"),
         "odd": write_odd_tables(tmp_path_factory.mktemp("odd")),
         "empty": write_empty_tables(tmp_path_factory.mktemp("empty")),
     }

@@ -5,7 +5,7 @@ import sys
 
 from pyspark import cloudpickle
 
-from tabsift.functions import bitmaps, vectors
+from tabsift.functions import bitmaps, seeds, vectors
 from tabsift.operators.clustering.broadcast_centers import BlockScanner
 from tabsift.queries import fitting, itemsets, profiles
 from tests.support import assert_same_rows
@@ -20,7 +20,7 @@ def lose_executor_storage(spark):
 
 
 def test_task_code_loads_without_the_package(tmp_path):
-    shipped = cloudpickle.dumps([vectors.choose_seeds, bitmaps.count_candidates])
+    shipped = cloudpickle.dumps([seeds.choose_seeds, vectors.Tally, bitmaps.count_candidates])
     script = "import pickle, sys; pickle.load(sys.stdin.buffer); assert 'tabsift' not in sys.modules"
     subprocess.run([sys.executable, "-c", script], input=shipped, cwd=tmp_path, check=True)
 

@@ -66,7 +66,8 @@ def test_joined_baskets_shuffle_the_facts_once_and_salted(spark):
     members = spark.range(50).selectExpr("nullif(id, 7) AS member", "'all' AS plan")
     with recorded_plans() as plans:
         baskets = joined_baskets(facts, ["kind"], members, "member", ["plan"])
-    assert re.findall(r"Exchange hashpartitioning\((?:coalesce\()?(\w+)", plans[-1]) == ["kind", "member", "_lookup_member"]
+    shuffled_by = re.findall(r"Exchange hashpartitioning\((?:coalesce\()?(\w+)", plans[-1])
+    assert shuffled_by == ["kind", "member", "_lookup_member"]
     assert "_salt" in plans[-1]
     assert counts_of(frequent_itemsets(baskets, 0.9)) == {("plan_all",): 2960}
 
@@ -74,7 +75,8 @@ def test_joined_baskets_shuffle_the_facts_once_and_salted(spark):
 def test_a_trend_has_room_for_any_number_of_periods(spark):
     rows = spark.range(100_010).selectExpr("id AS tick", "array(if(id % 4 = 0, 'a', 'b')) AS items", "1L AS weight")
     trend = itemset_trend(Baskets(rows, 1), "tick", 0.5)
-    assert rows_of(trend.groupBy("items", "frequency", "support").count()) == [(["b"], 0, 0, 25_003), (["b"], 1, 1, 75_007)]
+    expected = [(["b"], 0, 0, 25_003), (["b"], 1, 1, 75_007)]
+    assert rows_of(trend.groupBy("items", "frequency", "support").count()) == expected
 
 
 def test_candidates_beyond_the_broadcast_limit_are_counted_in_a_grid(spark, nothing_is_small, monkeypatch):

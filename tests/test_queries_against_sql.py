@@ -1,5 +1,7 @@
 """Every query whose result is fixed returns what the SQL statement beside it returns."""
 
+import os
+
 import duckdb
 import pytest
 
@@ -43,6 +45,7 @@ SIZE_SENSITIVE = (
 
 CASES = [
     *[(name, tables, "broadcast") for name in QUERIES for tables in ("small", "odd", "empty")],
+    *[(name, "dirty", "broadcast") for name in QUERIES if os.environ.get("TEST_DIRTY_TABLES")],
     *[(name, "odd", "distributed") for name in SIZE_SENSITIVE],
 ]
 

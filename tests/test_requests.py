@@ -92,11 +92,12 @@ def test_requests_for_csv_paths_say_why_they_failed(spark, tmp_path, capsys):
     # Made up for the test: a file that is not what its name says.
     (tmp_path / "broken.csv.gz").write_text("not compressed")
     paths = [*(str(tmp_path / name) for name in ("good.csv", "absent.csv", "broken.csv.gz", "bare.csv")), ""]
-    calls = [(service, path, f"set{number}", "") for service in ("cluster", "mine") for number, path in enumerate(paths)]
+    calls = [(job, path, f"set{number}", "") for job in ("cluster", "mine") for number, path in enumerate(paths)]
     requests_of(spark, *calls).write.parquet(str(tmp_path / "requests"))
     assert main(["serve", str(tmp_path / "requests"), str(tmp_path / "out"), "--tolerance", "0.01"], spark) == 1
     answers = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
-    assert [answer["status"] for answer in answers] == "ok missing failed empty missing ok missing failed ok missing".split()
+    statuses = " ".join(answer["status"] for answer in answers)
+    assert statuses == "ok missing failed empty missing ok missing failed ok missing"
     assert all((answer["reason"] is None) == (answer["status"] == "ok") for answer in answers)
     assert "absent.csv" in answers[1]["reason"] and "broken.csv.gz" in answers[2]["reason"]
     assert len(written_csv(tmp_path / "out" / "km_set0.csv")[1]) == 2
