@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 
+_OPENING_STEPS = 8
+_ROUNDING_NOISE = 1e-4
+
 
 def gradients(scores: np.ndarray, transitions: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The gradients of the negative log-likelihood of ``tags``, for the scores and for the transitions."""
@@ -22,13 +25,19 @@ def gradients(scores: np.ndarray, transitions: np.ndarray, tags: np.ndarray) ->
 
 
 def transfers(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """Each window's best path score for every tag before it and every last tag: (window, before, last)."""
-    moves = np.repeat(transitions[:, :, None], scores.shape[2], axis=2)
-    best = moves + scores[0]
-    for step_scores in scores[1:]:
-        best = (best[:, :, None] + moves).max(axis=1)
-        best += step_scores
-    return best.transpose(2, 0, 1)
+    """Each window's best path score for every tag before it and every last tag: (window, before, last).
+
+    The best paths from different tags soon run together (Maleki et al., PPoPP 2014). In the windows
+    where they have, only one of them is followed further.
+    """
+    opening, rest = scores[1:_OPENING_STEPS], scores[_OPENING_STEPS:]
+    best = _advance(transitions[:, :, None] + scores[0], opening, transitions)
+    lead = best[:, :1] - best[:1, :1]
+    apart = np.flatnonzero((np.abs(best - best[:1] - lead) > _ROUNDING_NOISE).any(axis=(0, 1)))
+    ends = _advance(best[:1], rest, transitions) + lead
+    if len(apart):
+        ends[:, :, apart] = _advance(best[:, :, apart], rest[:, :, apart], transitions)
+    return ends.transpose(2, 0, 1)
 
 
 def reconcile(window_transfers: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -64,3 +73,12 @@ def best_paths(scores: np.ndarray, transitions: np.ndarray, before: np.ndarray,
     for step in range(len(scores) - 1, 0, -1):
         tags[step - 1] = (best[step - 1] + transitions[:, tags[step]]).argmax(axis=0)
     return tags
+
+
+def _advance(best: np.ndarray, scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """Viterbi steps from the path scores ``best`` (origin, tag, window)."""
+    moves = np.repeat(transitions[:, :, None], best.shape[2], axis=2)
+    for step_scores in scores:
+        best = (best[:, :, None] + moves).max(axis=1)
+        best += step_scores
+    return best

@@ -52,6 +52,43 @@ def forward(weights: Weights, symbols: np.ndarray, tape: list | None = None) ->
     return scores[:, 0] + scores[::-1, 1]
 
 
+def predict(weights: Weights, symbols: np.ndarray, margin: int) -> np.ndarray:
+    """The scores of `forward` between the margins, computed in place within one cache-sized buffer.
+
+    Each direction stops where the far margin begins, since nothing after that is needed. ``margin`` is at least 1.
+    """
+    (n_steps, n_windows), embedding = symbols.shape, weights["embedding"]
+    n_features, n_tags, n_hidden = len(embedding), weights["output"].shape[1], weights["gates"].shape[1] // 4
+    by_symbol = np.ascontiguousarray(embedding.T)
+    scores = np.zeros((n_steps - 2 * margin, n_tags, n_windows), np.float32)
+    buffer = _aligned(n_tags + 6 * n_hidden + n_features + 1, n_windows)
+    product, inputs = buffer[: n_tags + 4 * n_hidden], buffer[n_tags + 5 * n_hidden :]
+    step_scores, features, hidden = product[:n_tags], inputs[:n_features], inputs[n_features + 1 :]
+    state = buffer[n_tags : n_tags + 5 * n_hidden].reshape(5, n_hidden, n_windows)
+    # With the rows in this order, one multiplication lets both gates act on what they guard.
+    emit, admit, keep, _, cell = state
+    gates, logistic, guards, guarded = state[:4], state[:3], state[1:3], state[3:]
+    for direction, time in enumerate([slice(None), slice(None, None, -1)]):
+        by_gate = weights["gates"][direction].reshape(4, n_hidden, -1)[[2, 0, 1, 3]]
+        matrix = np.vstack([np.pad(weights["output"][direction], ((0, 0), (n_features, 0))), *by_gate])
+        # The logistic gates are held doubled, and so is the hidden state.
+        matrix[:, n_features + 1 :] /= 2
+        buffer[:], inputs[n_features] = 0, 1
+        for step, read in enumerate(symbols[time][: n_steps - margin + 1]):
+            features[:] = by_symbol.take(read, axis=0).T
+            np.matmul(matrix, inputs, out=product)
+            if step > margin:
+                scores[time][step - margin - 1] += step_scores
+            np.tanh(gates, out=gates)
+            logistic += 1
+            guards *= guarded
+            np.add(admit, keep, out=cell)
+            cell *= 0.5
+            np.tanh(cell, out=hidden)
+            hidden *= emit
+    return scores
+
+
 def backward(weights: Weights, symbols: np.ndarray, tape: list, score_gradient: np.ndarray) -> Weights:
     """The gradient of every weight, by backpropagation through time."""
     *steps, inputs = tape
@@ -79,3 +116,9 @@ def backward(weights: Weights, symbols: np.ndarray, tape: list, score_gradient:
         "gates": (flat_d_gates @ inputs[:-1].mT).sum(axis=0),
         "output": (d_scores @ inputs[1:, :, n_features:].mT).sum(axis=0),
     }
+
+
+def _aligned(n_rows: int, n_columns: int) -> np.ndarray:
+    """An array that starts on a cache line, where vector instructions read it fastest."""
+    spare = np.empty(n_rows * n_columns + 16, np.float32)
+    return spare[-spare.ctypes.data % 64 // spare.itemsize :][: n_rows * n_columns].reshape(n_rows, n_columns)

@@ -16,7 +16,7 @@ _N_SYMBOLS = 128
 # Upper case reads as lower case, every digit as 0, controls as a space, and all beyond ASCII as the last symbol.
 _SYMBOLS = np.array([ord("0" if c.isdigit() else max(c.lower(), " ")) for c in map(chr, range(_N_SYMBOLS))], np.uint8)
 _LETTERS = [*string.ascii_lowercase.encode(), _N_SYMBOLS - 1]
-_WINDOWS_AT_ONCE = 384
+_WINDOWS_AT_ONCE = 752
 
 
 @dataclass(frozen=True)
@@ -62,7 +62,7 @@ class CharacterTagger:
 
     def scores(self, windows: np.ndarray) -> np.ndarray:
         """The scores (time, tag, window) between the windows' margins."""
-        return lstm.forward(self.weights, windows.T)[self.margin : self.margin + self.stride]
+        return lstm.predict(self.weights, np.ascontiguousarray(windows.T), self.margin)
 
     def _scored(self, windows: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
         for start in range(0, len(windows), _WINDOWS_AT_ONCE):

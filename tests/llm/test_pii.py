@@ -42,7 +42,8 @@ def embedded(value, seed):
 def tagger(spark):
     random = Random(8)
     texts = [embedded(invent(kind, random), seed)[0] for seed, kind in enumerate(KINDS * 100)]
-    return fit_tagger(label_spans(documents(spark, [*enumerate(texts), *odd_rows(), *((n, prose(30, n)) for n in range(99))])))
+    texts += [prose(30, seed) for seed in range(99)]
+    return fit_tagger(label_spans(documents(spark, [*enumerate(texts), *odd_rows()])))
 
 
 def test_patterns_equal_their_plain_definitions():
@@ -61,7 +62,8 @@ def test_patterns_stay_linear_on_endless_runs():
 
 def test_gradients_equal_finite_differences():
     random = np.random.default_rng(0)
-    weights = lstm.initial_weights(random.normal(size=(3, 6)), 4, 3, random) | {"transitions": random.normal(size=(3, 3))}
+    weights = lstm.initial_weights(random.normal(size=(3, 6)), 4, 3, random)
+    weights["transitions"] = random.normal(size=(3, 3))
     weights = {name: value.astype(float) for name, value in weights.items()}
     symbols, tags = random.integers(0, 6, (5, 1)), random.integers(0, 3, (5, 1))
 
@@ -76,6 +78,22 @@ def test_gradients_equal_finite_differences():
         assert change / 2 == pytest.approx((gradient * step).sum(), rel=1e-4)
 
 
+def test_prediction_equals_the_training_pass():
+    random = np.random.default_rng(1)
+    weights = lstm.initial_weights(random.normal(size=(3, 6)), 4, 3, random)
+    symbols = random.integers(0, 6, (30, 5))
+    assert lstm.predict(weights, symbols, 4) == pytest.approx(lstm.forward(weights, symbols)[4:-4], abs=1e-5)
+
+
+def test_transfers_equal_a_viterbi_pass_from_every_tag():
+    random = np.random.default_rng(2)
+    scores, transitions = random.normal(size=(30, 3, 200)), 3 * np.eye(3) + random.normal(size=(3, 3))
+    best = transitions + scores[0].T[:, None]
+    for step in scores[1:]:
+        best = (best[..., None] + transitions).max(axis=2) + step.T[:, None]
+    assert crf.transfers(scores, transitions) == pytest.approx(best)
+
+
 def path_score(scores, transitions, path):
     return scores[range(len(path)), path].sum() + transitions[path[:-1], path[1:]].sum()
 
@@ -94,7 +112,8 @@ def test_reconciled_windows_give_the_best_path_through_the_whole_text(seed):
 
 def test_tagger_finds_held_out_spans_wherever_the_windows_end(tagger):
     random = Random(10)
-    cases = [(tag, *embedded(invent(kind, random), 1000 + seed)) for seed in range(60) for tag, kind in enumerate(KINDS, 1)]
+    kinds = list(enumerate(KINDS, 1))
+    cases = [(tag, *embedded(invent(kind, random), 1000 + seed)) for seed in range(60) for tag, kind in kinds]
     assert sum(start // tagger.stride != end // tagger.stride for _, _, start, end in cases) > 5
     found = tagger.spans([text for _, text, _, _ in cases])
     assert np.mean([spans == [(tag, start, end)] for spans, (tag, _, start, end) in zip(found, cases)]) > 0.9
@@ -105,7 +124,8 @@ def test_tagger_adds_other_spellings_and_leaves_harmless_numbers(spark, tagger):
     harmless = ["1987", "2024-05-06", "12.50", "1,250,000", "3.11.4", "12:30"]
     rows = [(number, embedded(value, 7)[0]) for number, value in enumerate([*personal, *harmless])]
     expected = [embedded(value, 7)[0] for value in [*(f"<{kind}>" for kind in personal.values()), *harmless]]
-    assert_same_rows(mask_personal_data(documents(spark, rows + odd_rows()), tagger), [*enumerate(expected), *odd_rows()])
+    masked = mask_personal_data(documents(spark, rows + odd_rows()), tagger)
+    assert_same_rows(masked, [*enumerate(expected), *odd_rows()])
 
 
 def test_spans_that_start_together_and_overlap(spark):
