@@ -36,7 +36,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders and bring ``n_chars`` up to date. Every row stays, and so does a null text."""
+    """Replace personal data by placeholders and update ``n_chars``. Every row stays, and a null text stays null."""
     masked = mask_personal_data(docs, fit_tagger(label_spans(docs)))
     if "n_chars" not in docs.columns:
         return masked

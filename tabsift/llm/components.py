@@ -21,7 +21,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     while edges.n_rows:
         step += 1
         ranked = [F.struct(F.xxhash64(end, F.lit(step)).alias("rank"), F.col(end).alias("name")) for end in "ab"]
-        leaders = _both_ways(edges.rows).groupBy(F.col("a").alias("old")).agg(F.min(F.least(*ranked))["name"].alias("new"))
+        leader = F.min(F.least(*ranked))["name"].alias("new")
+        leaders = _both_ways(edges.rows).groupBy(F.col("a").alias("old")).agg(leader)
         renames = SizedTable.measure(leaders.where("old != new"))
         edges = _simple_graph(_rename(_rename(edges.rows, "a", renames), "b", renames))
         labels = _rename(labels, "component", renames)

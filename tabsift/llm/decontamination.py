@@ -69,7 +69,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, width: int, min_containment: f
     texts = spread(docs).select(*named(document_key()), "text")
     candidates = SizedTable.measure(_candidates(texts, items.rows, width, min_containment, miss_rate))
 
-    suspects = candidates.join_to(texts, ["text_hash"]).select("doc_id", "text_hash", "item_hash", _words().alias("words"))
+    suspects = candidates.join_to(texts, ["text_hash"]).withColumn("words", _words()).drop("text")
     shared = F.size(F.array_intersect(_shingles(width), F.col("shingles")))
     # Aggregating before the filter merges repeated rows and lets Spark intersect each pair only once.
     verified = (
@@ -122,8 +122,8 @@ def _collision_chance(spare_bits: int, min_containment: float) -> float:
 
 def _spare_bits(n_needed: int, min_containment: float, miss_rate: float) -> int:
     """The fewest bins with which ``n_needed`` shared shingles almost surely collide at least once."""
-    enough = (bits for bits in range(-32, 64) if (1 - _collision_chance(bits, min_containment)) ** n_needed <= miss_rate)
-    return next(enough, 64)
+    chances = {bits: _collision_chance(bits, min_containment) for bits in range(-32, 64)}
+    return min((bits for bits, chance in chances.items() if (1 - chance) ** n_needed <= miss_rate), default=64)
 
 
 def _words() -> Column:

@@ -50,7 +50,7 @@ class _State:
 def learn_automaton(examples: Iterable[str], significance: float = 0.001) -> Automaton:
     """Build the examples' prefix tree and merge each state into the first kept one that it does not differ from."""
     kept = [_prefix_tree(examples)]
-    while frontier := [(state, label) for state in kept for label, child in state.children.items() if child not in kept]:
+    while frontier := [(each, label) for each in kept for label, child in each.children.items() if child not in kept]:
         parent, label = max(frontier, key=lambda edge: edge[0].children[edge[1]].signs.total())
         child = parent.children[label]
         twin = next((state for state in kept if _compatible(state, child, significance)), None)
@@ -87,7 +87,8 @@ def _compatible(kept: _State, subtree: _State, significance: float) -> bool:
                 return False
         # Below this count no difference can be significant, here or further down.
         if n_right > spread**2:
-            pairs += [(left.children[label], child) for label, child in right.children.items() if label in left.children]
+            shared = left.children.keys() & right.children.keys()
+            pairs += [(left.children[label], right.children[label]) for label in shared]
     return True
 
 

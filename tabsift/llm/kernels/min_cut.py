@@ -43,7 +43,9 @@ def _search(
     return came_from, None
 
 
-def _augment(start: int, end: int, came_from: dict[int, int], supply: list[int], residual: list[dict[int, int]]) -> None:
+def _augment(
+    start: int, end: int, came_from: dict[int, int], supply: list[int], residual: list[dict[int, int]]
+) -> None:
     path, node = [], end
     while node != start:
         path.append((came_from[node], node))

@@ -104,7 +104,7 @@ def _zones(elements: Sequence[Element], plain_chars: Sequence[float]) -> list[_Z
     zones = [_Zone()]
     for element in elements[1:]:
         outer, tag, words = zones[element.parent.number], element.tag, _name_words(element)
-        # A form or a layout class around the title and most of the text wraps the article instead of standing beside it.
+        # A form or a layout class around the title and most of the text is only a wrapper.
         share = plain_chars[element.number] / max(plain_chars[0], 1)
         wraps = share > 0.5 if titles[element.number] else share > 0.95 and not titles[0] and tag == "form"
         own_landmark = 3 if tag == "article" else 2 if tag == "main" else int(not _ARTICLE_WORDS.isdisjoint(words))

@@ -67,4 +67,5 @@ def count_spans(spans: str, kind: str) -> Column:
 
 def spans_as_text(spans: str) -> Column:
     """A column's spans as ``kind:start:end``, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    listed = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(listed, ",")

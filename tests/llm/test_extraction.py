@@ -22,7 +22,8 @@ LAYOUTS = {
         <div class="sidebar"><p>{aside}</p></div></div><div class="comment"><p>{long}</p></div></form>""",
     "anonymous": """<div class="x1">{menu}</div><div class="x2">{aside}</div>
         <div class="x3"><h1>{title}</h1>{first}{rest}</div>
-        <div class="x4"><h3>More</h3>{menu}</div><div><div><b>ann</b><p>{aside}</p></div></div><div>&copy; {aside}</div>""",
+        <div class="x4"><h3>More</h3>{menu}</div><div><div><b>ann</b><p>{aside}</p></div></div>
+        <div>&copy; {aside}</div>""",
     "table": """<table><tr><td>{menu}<td><h1>{title}</h1>{first}{rest}<tr><td>{aside}</table>""",
 }
 

@@ -85,7 +85,8 @@ def test_benchmark_leaks(result, docs, table):
 
 
 def test_main_texts(result, table):
-    for row, (page_id, url, page) in zip(result(queries.main_texts), table("pages", "page_id", "url", "html"), strict=True):
+    pages = table("pages", "page_id", "url", "html")
+    for row, (page_id, url, page) in zip(result(queries.main_texts), pages, strict=True):
         parts = re.split("</?(?:p|h1|br)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1].replace("<b>", ""))
         text = "\n".join(" ".join(html.unescape(part).split()) for part in parts if part.strip())
         assert tuple(row) == (page_id, url, text, len(text))
@@ -118,7 +119,8 @@ def test_near_duplicate_groups(result, docs):
 def test_toxicity_scores(result, docs, table):
     rows, labels = result(queries.toxicity_scores), dict(table("labels", "doc_id", "toxic"))
     assert [row[:2] for row in rows] == [(doc_id, zlib.crc32(str(doc_id).encode()) % 5 == 0) for doc_id, _ in docs]
-    assert np.mean([row.predicted == labels[row.doc_id] for row in rows if row.held_out and row.doc_id in labels]) > 0.95
+    unseen = [row for row in rows if row.held_out and row.doc_id in labels]
+    assert np.mean([row.predicted == labels[row.doc_id] for row in unseen]) > 0.95
 
 
 def test_url_verdicts(result, table):
@@ -144,7 +146,8 @@ def write_corpus(spark, folder, rows, item):
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     # The address is made up for the test.
     clean, item, private = prose(900, 1), prose(20, 2), f"{prose(60, 3)} ann@example.org {prose(9, 4)}"
-    rows = [(1, clean), (2, f"{clean} more"), (3, f"{prose(99, 5)} {item}"), (4, private), (5, "again and " * 40), *odd_rows()]
+    texts = [clean, f"{clean} more", f"{prose(99, 5)} {item}", private, "again and " * 40]
+    rows = [*enumerate(texts, 1), *odd_rows()]
     folder = write_corpus(spark, tmp_path, rows, item)
     docs, remaining = spark.read.parquet(f"{folder}/documents.parquet"), []
     for _, stage in corpus_pipeline.STAGES[:-1]:

@@ -24,7 +24,7 @@ def invent(kind, random):
         "hex": signs("0123456789abcdef", 40),
         "service": "demo_" + signs(string.ascii_letters + string.digits, 30),
         "chat": f"bot-{signs(string.digits, 10)}-{signs(string.ascii_letters, 20)}",
-        ORDINARY: random.choice([signs(["inter", "nation", "al", "isation", "over", "-"], 9), signs(string.digits, 18)]),
+        ORDINARY: random.choice([signs("inter nation al isation over -".split(), 9), signs(string.digits, 18)]),
     }[kind]
 
 
@@ -58,7 +58,7 @@ def test_formats_classify_held_out_candidates(spark):
 
 def test_formats_learned_from_pattern_matches_find_what_the_patterns_miss(spark):
     random = Random(14)
-    rows = [(number, f"see {invent(kind, random)} here") for number, kind in enumerate(["access", "hex", ORDINARY] * 100)]
+    rows = enumerate(f"see {invent(kind, random)} here" for kind in ["access", "hex", ORDINARY] * 100)
     text = "é ASIAQ7X2MZ4K9WTB3RNV and internationalisation, token=abcdef"
     docs = documents(spark, [*rows, *odd_rows(), (800, text)])
     found = find_secrets(docs, fit_formats(label_credentials(docs))).collect()

@@ -54,7 +54,7 @@ def test_components_of_a_path_and_a_hub(spark, either_size):
 
 def test_exactly_one_row_of_each_group_stays(spark, either_size):
     first, second, third = (prose(40, seed) for seed in range(3))
-    rows = [(7, first), (3, first), (None, first), (3, second), (3, second), (None, third), (None, third), (8, None), (9, "")]
+    rows = [(7, first), (3, first), (None, first), *[(3, second), (None, third)] * 2, (8, None), (9, "")]
     kept = drop_near_duplicates(with_clashing_columns(documents(spark, rows)))
     assert_same_rows(kept.select("doc_id", "text"), [(3, first), (3, second), (None, third), (8, None)])
     assert_other_columns_kept(kept, [])

@@ -42,9 +42,12 @@ def model(spark, docs):
 
 def test_ratios_are_those_of_direct_counts(model):
     counts = Counter(
-        (is_toxic(doc_id), feature) for doc_id in range(400) for feature in hashed_ngrams(invent_text(doc_id), (4, 6, 8))
+        (is_toxic(doc_id), feature)
+        for doc_id in range(400)
+        for feature in hashed_ngrams(invent_text(doc_id), (4, 6, 8))
     )
-    expected = [math.log((counts[1, feature] + 1) / 69 / ((counts[0, feature] + 1) / 335)) for feature in model.features]
+    # There are 67 toxic and 333 clean texts, and each count is smoothed by one text of two.
+    expected = [math.log((counts[1, each] + 1) / 69 / ((counts[0, each] + 1) / 335)) for each in model.features]
     assert len(expected) == 300 and model.ratios == pytest.approx(expected)
 
 

@@ -92,7 +92,8 @@ def test_many_shared_tokens_do_not_blow_up_and_listed_rules_come_first(spark):
     urls = [f"x://{host}.net/{path}/{number}" for host in ("casino", "news") for number in range(20)]
     mined = mine_url_rules(label_urls(pages_of(spark, [*urls, None]), [], ["casino"]))
     judged = filter_urls(pages_of(spark, ["x://casino.io/", "x://casino.org/", "x://other.net/"]), LISTED_RULES, mined)
-    assert_same_rows(judged.select("host", "verdict"), [("casino.io", "block"), ("casino.org", "allow"), ("other.net", "allow")])
+    expected = [("casino.io", "block"), ("casino.org", "allow"), ("other.net", "allow")]
+    assert_same_rows(judged.select("host", "verdict"), expected)
 
 
 def test_empty_table_and_clashing_columns(spark, no_rules):
