@@ -19,11 +19,13 @@ _FAMILY_GRAM = 24
 def gram_hashes(data: np.ndarray, length: int, starts: np.ndarray | None = None) -> np.ndarray:
     """A hash of the ``length`` bytes at each of ``starts``, by default wherever they fit."""
     n = max(0, len(data) - length + 1)
-    words = words_at(data) & np.uint64(256 ** min(length, 8) - 1)
+    words = words_at(data) if starts is not None else words_at(data).copy()
     hashes = np.zeros(n if starts is None else len(starts), np.uint64)
     for skip in [*range(0, length - 8, 8), max(0, length - 8)]:
-        hashes ^= hashes >> np.uint64(32)
-        hashes += words[skip : skip + n] if starts is None else words[starts + skip]
+        part = words[skip : skip + n] if starts is None else words[starts + skip]
+        # Swapping the bytes brings the well-mixed high bits down before the next word comes in.
+        hashes.byteswap(inplace=True)
+        hashes += part if length >= 8 else part & np.uint64(256**length - 1)
         hashes *= HASH_BASE
     return hashes
 

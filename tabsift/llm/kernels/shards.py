@@ -2,7 +2,8 @@
 
 Both deal in stretches, the bytes from ``start`` to ``end`` of the document with the id ``owner``. One
 without ``data`` is settled: it is to be removed. One with ``data`` holds windows that may have an
-equal in another shard, and ``ranks`` says where they stand in their own shard's suffix array.
+equal in another shard, and ``ranks`` gives their suffix order among those that their shard sends to
+the same bucket.
 """
 
 from __future__ import annotations
@@ -11,11 +12,12 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
 from tabsift.llm.kernels.anchors import anchor_runs, gram_hashes, window_starts
-from tabsift.llm.kernels.batches import among, binary_array, changes, flat_bytes, in_company, mix, offsets_of, ranges
-from tabsift.llm.kernels.suffix_arrays import common_prefixes, merge_runs, suffix_array
+from tabsift.llm.kernels.batches import among, binary_array, changes, flat_bytes, mix, offsets_of, ranges
+from tabsift.llm.kernels.suffix_arrays import common_prefixes, merge_runs, suffix_array, words_at
 
 LAST_OWNER = int(np.iinfo(np.int64).max)
 SPAN_SCHEMA = "owner bigint, text_hash bigint, start bigint, end bigint"
@@ -32,8 +34,8 @@ def tags_of(anchors: np.ndarray) -> np.ndarray:
 
 
 def buckets_of(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
-    """The bucket in which equal hashes meet."""
-    return ((hashes >> np.uint64(32)) % np.uint64(n_buckets)).astype(np.int32)
+    """The bucket in which equal hashes meet. Ascending hashes give ascending buckets."""
+    return ((hashes >> 32) * np.uint64(n_buckets) >> 32).astype(np.int32)
 
 
 def search_shard(
@@ -44,8 +46,7 @@ def search_shard(
     numbered = [text + number.to_bytes(_SEPARATOR_BYTES) for number, text in enumerate(texts)]
     data, offsets = np.frombuffer(b"".join(numbered), np.uint8), offsets_of(list(map(len, numbered)))
     is_window = window_starts(offsets, length + _SEPARATOR_BYTES)
-    window_owners = np.where(is_window, np.repeat(segments["owner"].to_numpy(), np.diff(offsets)), LAST_OWNER)
-    ranks, is_repeat = _rank_windows(data, window_owners, length)
+    ranks, is_repeat = _rank_windows(data, is_window, np.repeat(segments["owner"].to_numpy(), np.diff(offsets)), length)
 
     repeats = np.flatnonzero(is_repeat & is_window)
     settled, firsts = _stretches(segments, offsets, repeats, np.zeros_like(repeats), length)
@@ -53,7 +54,7 @@ def search_shard(
 
     starts, counts, anchors = anchor_runs(data, is_window, length)
     is_hot = among(anchors, hot_anchors)
-    chosen = is_hot | among(tags_of(anchors), np.sort(shared_tags))
+    chosen = is_hot | pc.is_in(tags_of(anchors), pa.array(shared_tags)).to_numpy(zero_copy_only=False)
     windows = ranges(starts[chosen], counts[chosen])
     routes, is_hot = np.repeat(anchors[chosen], counts[chosen]), np.repeat(is_hot[chosen], counts[chosen])
     # The windows around a very common anchor would crowd its bucket, so each goes where its own hash says.
@@ -61,10 +62,12 @@ def search_shard(
     routes, windows = routes[~is_repeat[windows]], windows[~is_repeat[windows]]
     unsettled, firsts = _stretches(segments, offsets, windows, routes, length)
     sizes = np.diff(firsts, append=len(windows)) + length - 1
+    buckets = buckets_of(routes, n_buckets)
+    places = _places_in_runs(buckets, ranks[windows])
     for name, column in {
-        "bucket": pa.array(buckets_of(routes[firsts], n_buckets)),
+        "bucket": pa.array(buckets[firsts]),
         "data": binary_array(data[ranges(windows[firsts], sizes)], offsets_of(sizes)),
-        "ranks": binary_array(ranks[windows].view(np.uint8), ranks.itemsize * np.append(firsts, len(windows))),
+        "ranks": binary_array(places.view(np.uint8), places.itemsize * np.append(firsts, len(windows))),
     }.items():
         unsettled = unsettled.append_column(name, column)
     return pa.concat_tables([unsettled, settled], promote_options="default")
@@ -82,37 +85,56 @@ def merge_bucket(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.
         stretches = batch.filter(batch["data"].is_valid())
         if not len(stretches):
             continue
-        data, offsets = flat_bytes(stretches["data"])
-        counts = np.diff(offsets) - length + 1
-        windows, rows = ranges(offsets[:-1], counts), np.repeat(np.arange(len(counts)), counts)
-        shards, window_owners = stretches["shard"].to_numpy().astype(np.int64), stretches["owner"].to_numpy()[rows]
-        in_suffix_order = (shards[rows] << 32) | flat_bytes(stretches["ranks"])[0].view(np.int32)
-        ordered, picked, run_places = np.unique(in_suffix_order, return_index=True, return_inverse=True)
-        merged, merged_places = merge_runs(sliding_window_view(data, length)[windows[picked]], ordered >> 32)
+        # Of equal stretches, only the first takes part in the merge.
+        kinds = stretches["data"].dictionary_encode().indices.to_numpy()
+        distinct = stretches.take(np.unique(kinds, return_index=True)[1])
+        merged, merged_places, counts = _merge_shards(distinct, length)
 
         n_known = len(known)
         known, places = merge_runs(np.concatenate([known, merged]), np.arange(n_known + len(merged)) >= n_known)
-        window_places = places[n_known:][merged_places][run_places]
+        window_places = places[n_known:][merged_places]
         earlier_owners, first_owners = first_owners, np.full(len(known), LAST_OWNER)
         first_owners[places[:n_known]] = earlier_owners
-        np.minimum.at(first_owners, window_places, window_owners)
+        np.minimum.at(first_owners, window_places, np.repeat(distinct["owner"].to_numpy(), counts))
 
-        repeats = windows[first_owners[window_places] < window_owners]
+        offsets, own_counts = flat_bytes(stretches["data"])[1], counts[kinds]
+        firsts = first_owners[window_places][ranges(offsets_of(counts)[kinds], own_counts)]
+        repeats = ranges(offsets[:-1], own_counts)[firsts < np.repeat(stretches["owner"].to_numpy(), own_counts)]
         spans, _ = _stretches(pa.table(stretches), offsets, repeats, np.zeros_like(repeats), length)
         yield from spans.select(_SPAN_COLUMNS).to_batches()
 
 
-def _rank_windows(data: np.ndarray, window_owners: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each position, the rank of its window among the distinct ones, and whether a smaller owner has it too."""
-    order = suffix_array(data)
-    is_new = common_prefixes(data, order, length) < length
-    ranks = np.empty(len(data), np.int32)
-    ranks[order] = np.cumsum(is_new, dtype=np.int32)
-    in_group = in_company(is_new)
-    positions, heads = order[in_group], np.flatnonzero(is_new[in_group])
-    members = window_owners[positions]
+def _places_in_runs(buckets: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Ranks counted anew within each bucket, in as few bytes as they need."""
+    distinct, inverse = np.unique((buckets.astype(np.int64) << 32) | ranks, return_inverse=True)
+    places = np.arange(len(distinct))
+    places -= np.maximum.accumulate(places * changes(distinct >> 32))
+    return places.astype(np.min_scalar_type(places.max(initial=0)).newbyteorder("<"))[inverse]
+
+
+def _merge_shards(stretches: pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct windows in order, the place of each window of the stretches there, and how many each stretch has."""
+    (data, offsets), (rank_bytes, rank_offsets) = flat_bytes(stretches["data"]), flat_bytes(stretches["ranks"])
+    counts = np.diff(offsets) - length + 1
+    widths = np.repeat(np.diff(rank_offsets) // counts, counts)
+    ranks = words_at(rank_bytes)[offsets_of(widths)[:-1]].view(np.int64) & ((1 << 8 * widths) - 1)
+    in_suffix_order = np.repeat(stretches["shard"].to_numpy().astype(np.int64) << 32, counts) | ranks
+    ordered, picked, run_places = np.unique(in_suffix_order, return_index=True, return_inverse=True)
+    merged, places = merge_runs(sliding_window_view(data, length)[ranges(offsets[:-1], counts)[picked]], ordered >> 32)
+    return merged, places[run_places], counts
+
+
+def _rank_windows(
+    data: np.ndarray, is_window: np.ndarray, owners: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each position, the first rank among the suffixes with its window, and whether a smaller owner has one."""
+    suffixes = suffix_array(data, length)
+    _, ranks, alike = suffixes
+    heads = np.flatnonzero(common_prefixes(data, suffixes, length) < length)
+    sizes, members = np.diff(heads, append=len(alike)), np.where(is_window[alike], owners[alike], LAST_OWNER)
+    ranks[alike] = np.repeat(ranks[alike[heads]], sizes)
     is_repeat = np.zeros(len(data), bool)
-    is_repeat[positions] = members > np.repeat(np.minimum.reduceat(members, heads), np.diff(heads, append=len(members)))
+    is_repeat[alike] = members > np.repeat(np.minimum.reduceat(members, heads), sizes)
     return ranks, is_repeat
 
 

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
 
 from tabsift.llm.kernels.batches import changes, in_company
 
-_LANE_LENGTH = 64
+_LANE_LENGTH = 32
+_PART_LENGTH = 1 << 13
 
 
 def words_at(data: np.ndarray, padding: int = 0) -> np.ndarray:
@@ -15,55 +19,67 @@ def words_at(data: np.ndarray, padding: int = 0) -> np.ndarray:
     return np.ndarray(len(data) + padding + 1, "<u8", padded, strides=(1,))
 
 
-def suffix_array(data: np.ndarray) -> np.ndarray:
-    """The start of every suffix in sorted order (Larsson and Sadakane, 2007).
+class SuffixArray(NamedTuple):
+    """The suffixes' starts in sorted ``order``, the empty suffix first, and each start's place there as its rank.
+
+    ``alike`` lists, in sorted order, all suffixes that may share the prefix length asked for with another.
+    """
+
+    order: np.ndarray
+    ranks: np.ndarray
+    alike: np.ndarray
+
+
+def suffix_array(data: np.ndarray, prefix_length: int) -> SuffixArray:
+    """Sort all suffixes by at least their first ``prefix_length`` bytes (Larsson and Sadakane, 2007).
 
-    Suffixes are first sorted by as many symbols as fit into a word. Each round then refines only the
+    Suffixes are first sorted by as many symbols as fit into a word. Each pass then refines only the
     groups that are still unsorted, by the group of the suffix ``depth`` further on, and doubles ``depth``.
     """
     n, place_bits = len(data), len(data).bit_length()
     keys, depth = _leading_symbols(data, 63 - place_bits)
-    slots = suffixes = np.arange(n)
-    # A suffix's group is the first slot of those it cannot be told from yet, plus 1. The empty suffix has 0.
-    groups = np.zeros(n + 1, np.int32)
-    while len(suffixes):
-        keys, suffixes = _sort_together(keys, suffixes, place_bits)
-        first = changes(keys)
-        refined = np.maximum.accumulate(slots * first) + 1
-        groups[suffixes] = refined
+    keys, suffixes = _sort_together(keys, np.arange(n, dtype=np.int32), place_bits)
+    order, slots, first = np.append(n, suffixes), np.arange(1, n + 1, dtype=np.int32), changes(keys)
+    # A suffix's group is the first slot of those that it cannot be told from yet.
+    groups, alike = np.zeros(n + 1, np.int32), slots
+    while True:
+        groups[suffixes] = np.maximum.accumulate(slots * first)
         unsorted = in_company(first)
-        slots, suffixes = slots[unsorted], suffixes[unsorted]
-        keys = (refined[unsorted] << place_bits) | groups.take(suffixes + depth, mode="clip")
+        slots, suffixes, first = slots[unsorted], suffixes[unsorted], first[unsorted]
+        alike = slots if depth <= prefix_length else alike
+        if depth >= prefix_length or not len(slots):
+            break
+        further = groups[depth:].take(suffixes, mode="clip")
+        for part in _cache_sized_parts(first):
+            keys = (np.cumsum(first[part]) << place_bits) | further[part]
+            keys, suffixes[part] = _sort_together(keys, suffixes[part], place_bits)
+            first[part], order[slots[part]] = changes(keys), suffixes[part]
         depth *= 2
-    order = np.empty(n + 1, np.int64)
-    order[groups] = np.arange(n + 1)
-    return order[1:]
+    groups[suffixes] = slots
+    return SuffixArray(order, groups, order[alike])
 
 
-def common_prefixes(data: np.ndarray, order: np.ndarray, cap: int) -> np.ndarray:
-    """How many bytes, up to ``cap``, each suffix in ``order`` shares with the one before it (Kasai et al., 2001).
+def common_prefixes(data: np.ndarray, suffixes: SuffixArray, cap: int) -> np.ndarray:
+    """How many bytes, up to ``cap``, each ``alike`` suffix shares with the one before it (Kasai et al., 2001).
 
-    In text order that number falls by at most one per step, so a comparison resumes where the last
-    one ended. The text is cut into lanes that take their steps together, comparing eight bytes at once.
+    In text order that number falls by at most one per byte, so a comparison resumes where the last
+    one ended. After reaching ``cap``, beyond which the order is arbitrary, it does so only against the
+    same neighbour. The suffixes are dealt into lanes that step together, comparing eight bytes at once.
     """
-    n = len(data)
-    words = words_at(data, _LANE_LENGTH + cap).copy()
-    neighbours = np.full(n + -n % _LANE_LENGTH, n, np.int32)
-    neighbours[order[1:]] = order[:-1]
-    lanes = neighbours.reshape(-1, _LANE_LENGTH).T.copy()
-    here, shared = np.arange(0, n, _LANE_LENGTH), np.zeros(lanes.shape[1], np.int64)
-    for there in lanes:
-        limit = np.clip(n - np.maximum(here, there), 0, cap)
-        equal = _equal_bytes(words[here + shared] ^ words[there + shared])
-        shared += equal
-        going = np.flatnonzero(equal == 8)
+    n, words = len(data), words_at(data, cap)
+    starts = np.pad(np.sort(suffixes.alike), (0, -len(suffixes.alike) % _LANE_LENGTH), constant_values=n)
+    lanes, found = starts.reshape(-1, _LANE_LENGTH).T.astype(np.int64, order="C"), np.zeros(n + 1, np.int32)
+    reached, distance, is_exact = lanes[0], 0, True
+    for here, there in zip(lanes, suffixes.order[suffixes.ranks[lanes] - 1]):
+        shared = np.maximum(reached - here, 0) * (is_exact | (here - there == distance))
+        limit, going = np.minimum(n - np.maximum(here, there), cap), np.arange(len(here))
         while len(going := going[shared[going] < limit[going]]):
-            equal = _equal_bytes(words[here[going] + shared[going]] ^ words[there[going] + shared[going]])
+            equal = _equal_bytes(words[(here + shared)[going]] ^ words[(there + shared)[going]])
             shared[going] += equal
             going = going[equal == 8]
-        there[:] = shared = np.minimum(shared, limit)
-        here, shared = here + 1, np.maximum(shared - 1, 0)
-    return lanes.T.ravel()[order]
+        found[here] = shared = np.minimum(shared, limit)
+        reached, distance, is_exact = here + shared, here - there, shared < cap
+    return found[suffixes.alike]
 
 
 def merge_runs(keys: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -93,25 +109,39 @@ def merge_runs(keys: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def _leading_symbols(data: np.ndarray, n_bits: int) -> tuple[np.ndarray, int]:
     """The first symbols of each suffix packed into ``n_bits``, over the alphabet in use, and their number."""
-    codes = np.cumsum(np.bincount(data, minlength=256) > 0).astype(np.int16)
-    symbol_bits = max(1, int(codes[-1]).bit_length())
-    depth = n_bits // symbol_bits
-    symbols, keys = np.concatenate([codes[data], np.zeros(depth, np.int16)]), np.zeros(len(data), np.int64)
-    for skip in range(depth):
-        keys <<= symbol_bits
-        keys |= symbols[skip : skip + len(data)]
+    codes = np.cumsum(np.bincount(data, minlength=256) > 0).astype(np.int32)
+    pair_bits = 2 * max(1, int(codes[-1]).bit_length())
+    depth = n_bits // pair_bits * 2
+    symbols = np.concatenate([codes.take(data), np.zeros(depth, np.int32)])
+    pairs = (symbols[:-1] << pair_bits // 2) | symbols[1:]
+    keys = pairs[: len(data)].astype(np.int64)
+    for skip in range(2, depth, 2):
+        keys <<= pair_bits
+        keys |= pairs[skip : skip + len(data)]
     return keys, depth
 
 
+def _cache_sized_parts(first: np.ndarray) -> Iterator[slice]:
+    """Slices of whole groups, given which elements start one."""
+    start = 0
+    while start < len(first):
+        rest = first[start + _PART_LENGTH :]
+        gap = int(rest.argmax()) if len(rest) else 0
+        end = start + _PART_LENGTH + gap if len(rest) and rest[gap] else len(first)
+        yield slice(start, end)
+        start = end
+
+
 def _sort_together(keys: np.ndarray, places: np.ndarray, place_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Both arrays in key order. Where they fit into one word, sorting that is several times faster than an argsort."""
-    if int(keys.max()).bit_length() + place_bits > 63:
+    if int(keys.max(initial=0)).bit_length() + place_bits > 63:
         order = np.argsort(keys)
         return keys[order], places[order]
     keys <<= place_bits
     keys |= places
     keys.sort()
-    return keys >> place_bits, keys & ((1 << place_bits) - 1)
+    places = keys & ((1 << place_bits) - 1)
+    return np.right_shift(keys, place_bits, out=keys), places
 
 
 def _equal_bytes(difference: np.ndarray) -> np.ndarray:

@@ -1,6 +1,8 @@
 """Suffix arrays against sorting, and removed passages against a table of all windows."""
 
 import os
+from collections import Counter
+from itertools import pairwise
 from random import Random
 
 import numpy as np
@@ -12,24 +14,28 @@ from tabsift.llm import substring_dedup
 from tabsift.llm.kernels.suffix_arrays import common_prefixes, merge_runs, suffix_array
 from tabsift.llm.substring_dedup import remove_repeated_passages
 from tests.llm.corpus import assert_other_columns_kept, documents, odd_rows, prose, with_clashing_columns
+from tests.llm.direct import direct_removal
 
 FEW_BYTES = st.sampled_from([0, 1, 97, 255])
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(FEW_BYTES, max_size=90), st.integers(1, 5), st.integers(1, 60))
-def test_suffix_array_and_common_prefixes(unit, n_repeats, cap):
-    text = bytes(unit) * n_repeats
-    data, suffixes = np.frombuffer(text, np.uint8), sorted(text[start:] for start in range(len(text)))
-    order = suffix_array(data)
-    assert [text[start:] for start in order] == suffixes
-    shared = [min(cap, len(os.path.commonprefix(pair))) for pair in zip([b"", *suffixes], suffixes)]
-    assert common_prefixes(data, order, cap).tolist() == shared
+@given(st.lists(FEW_BYTES, max_size=120), st.lists(FEW_BYTES, max_size=6), st.integers(1, 60))
+def test_suffix_array_and_common_prefixes(unit, endings, cap):
+    text = b"".join(bytes([*unit, ending]) for ending in endings)
+    data = np.frombuffer(text, np.uint8)
+    suffixes = suffix_array(data, cap)
+    order, starts = suffixes.order.tolist(), range(len(text) + 1)
+    assert sorted(order) == list(starts)
+    assert [text[start : start + cap] for start in order] == sorted(text[start : start + cap] for start in starts)
+    shared = {b: min(cap, len(os.path.commonprefix([text[a:], text[b:]]))) for a, b in pairwise(order)}
+    assert common_prefixes(data, suffixes, cap).tolist() == [shared[start] for start in suffixes.alike]
+    assert {start for pair in pairwise(order) if shared[pair[1]] == cap for start in pair} <= set(suffixes.alike)
 
 
 def test_suffix_array_of_a_shard_too_large_for_packed_sorting():
     data = np.random.default_rng(0).integers(0, 2, 2_200_000, np.uint8)
-    order, text = suffix_array(data), data.tobytes()
+    order, text = suffix_array(data, 50).order[1:], data.tobytes()
     assert np.array_equal(np.sort(order), np.arange(len(data)))
     assert all(text[left : left + 99] < text[right : right + 99] for left, right in zip(order[::50], order[1::50]))
 
@@ -44,22 +50,11 @@ def test_merged_runs_are_sorted_and_distinct(runs):
 
 
 def assert_equals_direct_removal(spark, rows, length, **options):
-    first = {}
-    ranked = sorted(((2**63 if doc_id is None else doc_id, (text or "").encode()) for doc_id, text in rows))
-    for rank, data in ranked:
-        for start in range(len(data) - length + 1):
-            first.setdefault(data[start : start + length], rank)
     results = remove_repeated_passages(documents(spark, rows), length, **options).collect()
-    assert len(results) == len(rows)
-    for row in results:
-        data, rank = (row.text or "").encode(), 2**63 if row.doc_id is None else row.doc_id
-        removed = np.zeros(len(data), bool)
-        for start in range(len(data) - length + 1):
-            removed[start : start + length] |= first[data[start : start + length]] < rank
-        borders = np.flatnonzero(np.diff(removed, prepend=False, append=False)).tolist()
-        assert list(map(tuple, row.removed_spans)) == list(zip(borders[::2], borders[1::2]))
-        assert bytes(row.kept_bytes) == np.frombuffer(data, np.uint8)[~removed].tobytes()
-        assert (row.n_bytes, row.n_removed) == (len(data), removed.sum())
+    assert Counter(row[:2] for row in results) == Counter(rows)
+    for row, (runs, kept) in zip(results, direct_removal([row[:2] for row in results], length)):
+        assert (list(map(tuple, row.removed_spans)), bytes(row.kept_bytes)) == (runs, kept)
+        assert row.n_bytes == len((row.text or "").encode()) == row.n_removed + len(kept)
     assert any(row.n_removed for row in results)
 
 
