@@ -21,15 +21,21 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabsift.llm.frames import look_up, named, spread, unpack_row, with_text_columns
+from tabsift.llm.frames import named, spread, unpack_row, with_text_columns
 from tabsift.llm.kernels import anchors, batches, shards
-from tabsift.operators.lookup import SizedTable
+from tabsift.operators.lookup import SizedTable, join_salted
+from tabsift.session import temporary_defaults
 from tabsift.workspace import checkpoint
 
 # An anchor is hot if a sample of the segments holds it this often. That changes only the route of its windows.
 _HOT_SAMPLE, _HOT_COUNT, _MAX_HOT_ANCHORS = 1 / 256, 32, 1 << 20
-_ANCHOR_SLICE_BYTES = 2 << 20
 _SEGMENT_KEY = ("owner", "text_hash", "start")
+# The search's shuffles are freed before the texts are shuffled again for cutting. Its tasks need their
+# memory for suffix arrays, so their batches are kept small.
+_SEARCH_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 _CUT_SCHEMA = "removed_spans array<struct<start: bigint, end: bigint>>, kept_bytes binary"
 
 
@@ -47,14 +53,16 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50, shard_bytes:
     """
     if not 0 < min_bytes <= shard_bytes:
         raise ValueError("min_bytes must lie between 1 and shard_bytes")
-    data = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
-    key = {"owner": F.coalesce(F.col("doc_id").cast("bigint"), F.lit(shards.LAST_OWNER)), "text_hash": F.xxhash64(data)}
-    segments = _segments(spread(docs).select(*named(key), data.alias("data")), min_bytes, math.ceil(shard_bytes / 16))
-    spans = _repeated_spans(segments, min_bytes, shard_bytes)
-    per_document = spans.groupBy(*key).agg(F.sort_array(F.collect_set(F.array("start", "end"))).alias("spans"))
-
-    judged = look_up(docs, key, SizedTable.measure(per_document))
-    data = F.coalesce(F.col("row.text").cast("string"), F.lit("")).cast("binary")
+    owner = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(shards.LAST_OWNER))
+    key = {"owner": owner, "text_hash": F.xxhash64(_bytes_of("text"))}
+    texts = spread(docs).select(*named(key), _bytes_of("text").alias("data"))
+    with temporary_defaults(docs.sparkSession, _SEARCH_SETTINGS):
+        spans = _repeated_spans(_segments(texts, min_bytes, math.ceil(shard_bytes / 16)), min_bytes, shard_bytes)
+        in_order = F.sort_array(F.collect_set(F.array("start", "end")))
+        per_document = checkpoint(spans.groupBy(*key).agg(in_order.alias("spans")))
+
+    judged = join_salted(docs.select(F.struct("*").alias("row"), *named(key)), per_document, list(key), "left")
+    data = _bytes_of("row.text")
     cut = F.arrow_udf(_cut, _CUT_SCHEMA)(F.when(F.isnotnull("spans"), data), "spans")
     kept = F.when(F.isnull("spans"), data).otherwise(F.col("cut.kept_bytes"))
     added = {
@@ -66,10 +74,15 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50, shard_bytes:
     return unpack_row(judged.withColumn("cut", cut), added)
 
 
+def _bytes_of(name: str) -> Column:
+    return F.coalesce(F.col(name).cast("string"), F.lit("")).cast("binary")
+
+
 def _segments(texts: DataFrame, length: int, stride: int) -> DataFrame:
     """Parts of the texts that overlap just enough for every window to lie in exactly one."""
     last_start = F.length("data").cast("bigint") - length
-    started = texts.where(last_start >= 0).withColumn("start", F.explode(F.sequence(F.lit(0), last_start, F.lit(stride))))
+    starts = F.sequence(F.lit(0), last_start, F.lit(stride))
+    started = texts.where(last_start >= 0).withColumn("start", F.explode(starts))
     return started.withColumn("data", F.substring("data", F.col("start").cast("int") + 1, stride + length - 1))
 
 
@@ -123,27 +136,23 @@ def _hot_anchors(segments: DataFrame, length: int) -> np.ndarray:
 def _shared_tags(dealt: DataFrame, hot: Broadcast, length: int, n_buckets: int) -> DataFrame:
     """For each ``shard``, the ``tag`` of every anchor that another shard has too, hot anchors aside."""
 
-    def announce(segments: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in segments:
-            done = 0
-            for texts in batches.slices(batch["data"], _ANCHOR_SLICE_BYTES):
-                found, offsets = anchors.text_anchors(texts, length)
-                homes = np.repeat(batch["shard"][done : (done := done + len(texts))].to_numpy(), np.diff(offsets))
-                usual = ~batches.among(found, hot.value)
-                buckets = shards.buckets_of(found[usual], n_buckets)
-                order = np.argsort(buckets)
-                entries = ((shards.tags_of(found).astype(np.int64) << 32) | homes)[usual][order]
-                firsts = np.flatnonzero(batches.changes(buckets[order]))
-                packed = batches.binary_array(entries.view(np.uint8), entries.itemsize * np.append(firsts, len(order)))
-                yield pa.record_batch([buckets[order[firsts]], packed], ["bucket", "entries"])
+    def announce(shard: pa.Table) -> pa.Table:
+        found = np.sort(anchors.text_anchors(shard["data"].combine_chunks(), length)[0])
+        found = found[batches.changes(found) & ~batches.among(found, hot.value)]
+        buckets, tags = shards.buckets_of(found, n_buckets), shards.tags_of(found)
+        firsts = np.flatnonzero(batches.changes(buckets))
+        packed = batches.binary_array(tags.view(np.uint8), tags.itemsize * np.append(firsts, len(tags)))
+        return pa.table({"bucket": buckets[firsts], "shard": pa.repeat(shard["shard"][0], len(firsts)), "tags": packed})
 
     def compare(bucket: pa.Table) -> pa.Table:
-        entries = np.sort(np.frombuffer(b"".join(bucket["entries"].to_pylist()), np.int64))
-        entries = entries[batches.changes(entries)]
-        shared = entries[batches.in_company(batches.changes(entries >> 32))]
+        data, offsets = batches.flat_bytes(bucket["tags"].combine_chunks())
+        homes = np.repeat(bucket["shard"].to_numpy(), np.diff(offsets) // 4)
+        pairs = np.sort((data.view(np.int32).astype(np.int64) << 32) | homes)
+        shared = pairs[batches.in_company(batches.changes(pairs >> 32))]
         return pa.table({"shard": shared.astype(np.int32), "tag": (shared >> 32).astype(np.int32)})
 
-    announced = dealt.select("shard", "data").mapInArrow(announce, "bucket int, entries binary")
+    # Spark reads the same shuffle here as for the search.
+    announced = dealt.groupBy("shard").applyInArrow(announce, "bucket int, shard int, tags binary")
     return announced.groupBy("bucket").applyInArrow(compare, "shard int, tag int")
 
 
