@@ -7,31 +7,37 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tabsift.llm.kernels.batches import binary_array, flat_bytes, offsets_of, slices
 
-_ENCODED_AT_ONCE = 1 << 17
+_ENCODED_AT_ONCE = 1 << 15
+_MEMO_BYTES = 48 << 20
+_STOPS = ".,;:!?#$%&*)"
 
 # Classes of bytes. A character that starts with the byte C2, E1, E2 or E3 may be white space, and has no class.
 _OTHER, _SPACE, _LINE_FEED, _LETTER, _STOP, _WIDE = range(6)
 _CLASSES = np.full(256, _OTHER, np.uint8)
 _CLASSES[[ord(" "), ord("\n")]] = _SPACE, _LINE_FEED
 _CLASSES[list(string.ascii_letters.encode())] = _LETTER
-_CLASSES[list(b".,;:!?")] = _STOP
+_CLASSES[list(_STOPS.encode())] = _STOP
 _CLASSES[[*range(0xC3, 0xE1), *range(0xE4, 0xF5)]] = _WIDE
 
 
-def token_ids(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts without special tokens, one text after the other, and each text's offset among them."""
+def token_ids(tokenizer: Tokenizer, texts: pa.Array, memo: dict) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts without special tokens, one text after the other, and each text's offset among them.
+
+    ``memo`` starts empty and carries a bounded number of encoded words from one call to the next.
+    """
     if not _splits_into_words(tokenizer):
         encoded = _encode(tokenizer, texts)
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()
     data, offsets = flat_bytes(texts)
     borders = _word_borders(data, offsets)
     words = binary_array(data, borders).dictionary_encode()
-    encoded = _encode(tokenizer, words.dictionary).take(words.indices)
+    encoded = _recall_or_encode(tokenizer, words.dictionary, memo).take(words.indices)
     return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(borders, offsets)]
 
 
@@ -43,7 +49,7 @@ def _splits_into_words(tokenizer: Tokenizer) -> bool:
         and isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and all(token.content[0] == "<" and set(token.content).isdisjoint(" \n.,;:!?") for token in added)
+        and all(token.content[0] == "<" and set(token.content).isdisjoint(f" \n{_STOPS}") for token in added)
         and not any(token.lstrip or token.rstrip or token.single_word for token in added)
     )
 
@@ -58,6 +64,18 @@ def _word_borders(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_border)
 
 
+def _recall_or_encode(tokenizer: Tokenizer, words: pa.Array, memo: dict) -> pa.ListArray:
+    known, known_ids = memo.get("words", words[:0]), memo.get("ids", _encode(tokenizer, words[:0]))
+    found, places = pc.index_in(known, words), np.full(len(words), -1)
+    places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
+    new = np.flatnonzero(places < 0)
+    places[new] = len(known) + np.arange(len(new))
+    ids = pa.concat_arrays([known_ids, _encode(tokenizer, words.take(new))])
+    if known.nbytes + known_ids.nbytes < _MEMO_BYTES:
+        memo.update(words=pa.concat_arrays([known, words.take(new)]), ids=ids)
+    return ids.take(places)
+
+
 def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     lengths, ids = [], [np.empty(0, np.uint32)]
     for part in slices(texts, _ENCODED_AT_ONCE):

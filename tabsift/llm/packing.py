@@ -98,14 +98,15 @@ def pack_documents(
 def _store_pieces(docs: DataFrame, tokenizer: Tokenizer, longest: int, end_id: int, id_type: np.dtype) -> DataFrame:
     """Tokenize once into the shared folder, with ids as narrow as the vocabulary allows and a number for each piece."""
     spark = docs.sparkSession
-    definition = spark.sparkContext.broadcast(tokenizer.to_str())
+    # A worker unpacks a broadcast once, so its copy of the memo serves all the tasks that it runs.
+    shared = spark.sparkContext.broadcast((tokenizer, {}))
 
     def cut(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs a task on every core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = Tokenizer.from_str(definition.value)
+        encoder, memo = shared.value
         for batch in rows:
-            ids, offsets = token_ids(encoder, batch["text"])
+            ids, offsets = token_ids(encoder, batch["text"], memo)
             ids, doc_tokens = np.insert(ids.astype(id_type), offsets[1:], end_id), np.diff(offsets).astype(np.int64) + 1
             n_pieces = -(-doc_tokens // longest)
             docs_of = np.repeat(np.arange(len(batch)), n_pieces)
@@ -131,7 +132,8 @@ def _place(pieces: DataFrame, step: int, capacity: int, max_padding: float) -> D
     # There is at most one pattern for each size, so the runs are few however many pieces there are.
     runs = F.broadcast(local_table(pieces.sparkSession, _plan_runs(demand, max_padding), _RUN_SCHEMA))
     ranked = number_in_ranges(sized, ["size"], ["doc_id", "start", "length", "piece"], "rank")
-    position = F.expr("first_position + (rank - first_rank) div together * stride + (rank - first_rank) % together * size")
+    place = "(rank - first_rank)"
+    position = F.expr(f"first_position + {place} div together * stride + {place} % together * size")
     positioned = ranked.join(runs, "size").where("first_rank <= rank AND rank < end_rank")
     positioned = positioned.select("piece", "length", position.alias("position")).withColumn(
         "room", (capacity - F.col("position") % capacity) * step

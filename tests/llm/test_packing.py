@@ -25,9 +25,9 @@ def assert_round_trip(rows, packing):
     """Every id lies in exactly one piece, and the pieces fill their sequences without gaps. Returns the padding."""
     tokenizer, pieces = Tokenizer.from_file(tokenizer_file()), packing.pieces.orderBy("offset").collect()
     encoded = [(doc_id, [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]) for doc_id, text in rows]
-    assert Counter((row.doc_id, row.doc_tokens, *token) for row in pieces for token in enumerate(ids_of(row), row.start)) == (
-        Counter((doc_id, len(ids), *token) for doc_id, ids in encoded for token in enumerate(ids))
-    )
+    packed = [(row.doc_id, row.doc_tokens, *token) for row in pieces for token in enumerate(ids_of(row), row.start)]
+    expected = [(doc_id, len(ids), *token) for doc_id, ids in encoded for token in enumerate(ids)]
+    assert Counter(packed) == Counter(expected)
     filled = defaultdict(list)
     for row in pieces:
         assert (row.offset, row.length) == (len(filled[row.sequence_id]), len(ids_of(row))) and row.length > 0
@@ -70,11 +70,13 @@ def test_empty_table(spark):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_batch_tokenizing_equals_encoding_each_text(name):
     tokenizer, random = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name)), Random(7)
-    parts = [*"  \n\n\t.,!?'ast1é𝔘-", "the", "'ll", " ", " ", "　", "\x85", "\x1f", "<|endoftext|>"]
-    texts = ["".join(random.choices(parts, k=random.randrange(30))) for _ in range(3000)]
-    ids, offsets = token_ids(tokenizer, pa.array(texts, pa.binary()))
-    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-    assert [ids[start:end].tolist() for start, end in zip(offsets, offsets[1:])] == expected
+    parts = [*"  \n\n\t.,!?%)'ast1é𝔘-", "the", "'ll", " ", " ", "　", "\x85", "\x1f", "<|endoftext|>"]
+    memo = {}
+    for _ in range(3):
+        texts = ["".join(random.choices(parts, k=random.randrange(30))) for _ in range(2000)]
+        ids, offsets = token_ids(tokenizer, pa.array(texts, pa.binary()), memo)
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [ids[start:end].tolist() for start, end in zip(offsets, offsets[1:])] == expected
 
 
 def test_column_generation_reaches_the_textbook_optimum():
