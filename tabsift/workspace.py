@@ -47,7 +47,18 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder and cut its lineage."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    stored = frame.checkpoint()
+    if estimated_bytes(stored) < 1 << 63:
+        return stored
+    # A checkpoint inherits its plan's size estimate, and joins multiply estimates. In a loop their digits
+    # would grow exponentially until planning stalls, so one that has lost all meaning is dropped.
+    rows, schema = stored._jdf.queryExecution().toRdd(), stored._jdf.schema()
+    return DataFrame(frame.sparkSession._jsparkSession.internalCreateDataFrame(rows, schema, False), frame.sparkSession)
+
+
+def estimated_bytes(frame: DataFrame) -> int:
+    """Spark's guess at the size of ``frame``, made without running it."""
+    return int(str(frame._jdf.queryExecution().analyzed().stats().sizeInBytes()))
 
 
 def _temporary_folder(spark: SparkSession) -> str:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tabsift.operators.lookup import SizedTable
 from tabsift.operators.ranking import exact_quantiles, greatest_per_key, number_rows, top_per_group
 from tabsift.sources.tables import local_table
+from tabsift.workspace import checkpoint, estimated_bytes
 from tests.support import assert_same_rows, plan_of, rows_of, setting
 
 
@@ -65,3 +66,21 @@ def test_top_rows_are_cut_down_before_a_group_is_gathered(spark, n, early_cuts):
 def test_greatest_row_treats_null_as_lowest(spark):
     rows = local_table(spark, [(1, None, 9), (1, 5, 1), (1, 5, 2), (2, None, None)], "k int, at int, id int")
     assert rows_of(greatest_per_key(rows, ["k"], ["at", "id"])) == [(1, 5, 2), (2, None, None)]
+
+
+def test_size_estimates_do_not_grow_from_one_checkpoint_to_the_next(spark):
+    rows = spark.range(3)
+    for _ in range(5):
+        rows = checkpoint(rows.join(rows, "id").join(rows, "id"))
+        assert estimated_bytes(rows) < 2**63
+    assert rows_of(rows) == [(0,), (1,), (2,)]
+
+
+def test_a_stream_meets_a_large_table_salted(spark, nothing_is_small, tmp_path):
+    spark.range(40).selectExpr("id % 2 AS key").write.parquet(str(tmp_path / "in"))
+    table = SizedTable.measure(local_table(spark, [(0, "even"), (1, "odd")], "key bigint, name string"))
+    joined = table.join_to(spark.readStream.schema("key bigint").parquet(str(tmp_path / "in")), ["key"])
+    writer = joined.withColumn("task", F.spark_partition_id()).writeStream.trigger(availableNow=True)
+    writer.start(str(tmp_path / "out"), checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    result = spark.read.parquet(str(tmp_path / "out")).where("name = 'even'")
+    assert result.count() == 20 and result.select("task").distinct().count() > 1
