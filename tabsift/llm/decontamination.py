@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from tabsift.llm.frames import document_key, look_up, named, spread, text_or_empty
 from tabsift.operators.lookup import SizedTable
+from tabsift.workspace import checkpoint
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
+_FILTER_WORDS = 1 << 20
 
 
 def find_leaks(
@@ -105,6 +107,8 @@ def _candidates(texts: DataFrame, items: DataFrame, width: int, min_containment:
         .withColumn("partition", F.coalesce(F.ceil(F.log2(F.size("hashes"))).cast("int"), F.lit(0)))
     )
     signatures = _one_row_per_hash(text_hashes).where(in_signature).drop("previous")
+    if not index.is_small:
+        signatures = checkpoint(_maybe_indexed(signatures, index.rows))
     # The index serves every partition: an item's signature is picked from it once the partition is known.
     collisions = index.join_to(signatures, ["hash"]).where(in_signature & (n_needed <= F.pow(2, partition)))
     # Hoeffding's bound on how many of the shared shingles may fail to collide.
@@ -114,6 +118,15 @@ def _candidates(texts: DataFrame, items: DataFrame, width: int, min_containment:
     return counted.where(F.col("n") >= enough).select("text_hash", "item_hash")
 
 
+def _maybe_indexed(signatures: DataFrame, index: DataFrame) -> DataFrame:
+    """The rows that pass a Bloom filter of fixed size, so that few are shuffled to an index too large to broadcast."""
+    word = F.pmod("hash", F.lit(_FILTER_WORDS)).alias("word")
+    mask = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(hash, {shift}) & 63))" for shift in (20, 26, 32)))
+    words = index.groupBy(word).agg(F.bit_or(mask).alias("bits"))
+    probed = signatures.select("*", word).join(F.broadcast(words), "word")
+    return probed.where(F.col("bits").bitwiseAND(mask) == mask).drop("word", "bits")
+
+
 def _collision_chance(spare_bits: int, min_containment: float) -> float:
     """How likely a shared shingle is the least of its bin, when 2^p shingles get 2^(p + spare_bits) bins."""
     load = 2.0**-spare_bits / min_containment
