@@ -49,13 +49,13 @@ def reconcile(window_transfers: np.ndarray, offsets: np.ndarray) -> tuple[np.nda
     best = np.full((len(starts), window_transfers.shape[1]), -np.inf)
     best[:, 0] = 0
     came_from = np.zeros(window_transfers.shape[:2], np.intp)
-    rounds = [np.flatnonzero(counts > place) for place in range(counts.max(initial=0))]
-    for place, texts in enumerate(rounds):
+    reaching = [np.flatnonzero(counts > place) for place in range(counts.max(initial=0))]
+    for place, texts in enumerate(reaching):
         paths = best[texts, :, None] + window_transfers[starts[texts] + place]
         best[texts], came_from[starts[texts] + place] = paths.max(axis=1), paths.argmax(axis=1)
     tag = best.argmax(axis=1)
     before, last = np.zeros((2, len(window_transfers)), np.intp)
-    for place, texts in reversed(list(enumerate(rounds))):
+    for place, texts in reversed(list(enumerate(reaching))):
         windows = starts[texts] + place
         last[windows] = tag[texts]
         before[windows] = tag[texts] = came_from[windows, tag[texts]]

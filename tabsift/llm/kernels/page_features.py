@@ -101,15 +101,19 @@ def _subtree_sums(elements: Sequence[Element], amounts: Sequence[tuple[Element,
 
 def _zones(elements: Sequence[Element], plain_chars: Sequence[float]) -> list[_Zone]:
     titles = _subtree_sums(elements, [(element, 1) for element in elements if element.tag in ("h1", "main")])
+    shares = [n_chars / max(plain_chars[0], 1) for n_chars in plain_chars]
+    # Beside a sizeable article that has the title, the other articles are teasers and comments.
+    has_lead = any(each.tag == "article" and titles[each.number] and shares[each.number] > 0.2 for each in elements)
     zones = [_Zone()]
     for element in elements[1:]:
         outer, tag, words = zones[element.parent.number], element.tag, _name_words(element)
         # A form or a layout class around the title and most of the text is only a wrapper.
-        share = plain_chars[element.number] / max(plain_chars[0], 1)
-        wraps = share > 0.5 if titles[element.number] else share > 0.95 and not titles[0] and tag == "form"
+        share, has_title = shares[element.number], bool(titles[element.number])
+        wraps = share > 0.5 if has_title else share > 0.95 and not titles[0] and tag == "form"
         own_landmark = 3 if tag == "article" else 2 if tag == "main" else int(not _ARTICLE_WORDS.isdisjoint(words))
-        is_header = not wraps and "header" in words or tag == "header"
-        is_furniture = tag in _FURNITURE_TAGS or not wraps and (tag == "form" or not _FURNITURE_WORDS.isdisjoint(words))
+        is_header = tag == "header" or ("header" in words and not wraps)
+        is_named = (tag == "form" or not _FURNITURE_WORDS.isdisjoint(words)) and not wraps
+        is_furniture = tag in _FURNITURE_TAGS or is_named or (tag == "article" and has_lead and not has_title)
         zones.append(
             _Zone(
                 outer.furniture or is_furniture,

@@ -24,6 +24,8 @@ LAYOUTS = {
         <div class="x3"><h1>{title}</h1>{first}{rest}</div>
         <div class="x4"><h3>More</h3>{menu}</div><div><div><b>ann</b><p>{aside}</p></div></div>
         <div>&copy; {aside}</div>""",
+    "nested": """<article><h1>{title}</h1>{first}{rest}<article><p>{long}</p></article></article>
+        <article><h2>Next</h2><p>{aside}</p></article>""",
     "table": """<table><tr><td>{menu}<td><h1>{title}</h1>{first}{rest}<tr><td>{aside}</table>""",
 }
 
