@@ -10,8 +10,9 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabsift.llm.frames import look_up, text_or_empty, unpack_row
+from tabsift.llm.frames import text_or_empty, unpack_row
 from tabsift.operators.lookup import SizedTable
+from tabsift.operators.mining.baskets import small_vocabulary
 from tabsift.session import shuffle_partitions
 from tabsift.workspace import checkpoint
 
@@ -46,10 +47,13 @@ def filter_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame
     of any length are matched whole. Repeated rows and null ids pass through, an empty table stays
     empty, and input columns of the added names are replaced.
     """
-    urls = pages.select(text_or_empty("url").alias("url")).distinct().withColumn("tokens", url_tokens())
+    rules = SizedTable.measure(mined)
+    # Urls that agree in the tokens that any rule uses are matched together.
+    tokens = _only(url_tokens(), small_vocabulary(rules.rows.select(F.explode("rule_tokens")).distinct()))
     rank = F.struct("confidence", "support", "verdict", F.array_join("rule_tokens", " ").alias("name"))
-    best = SizedTable.measure(_matches(urls, mined).groupBy("url").agg(F.max(rank).alias("best")))
-    judged = look_up(pages, {"url": text_or_empty("url")}, best)
+    matches = _matches(pages.select(tokens.alias("tokens")).distinct(), rules)
+    best = SizedTable.measure(matches.groupBy(_joined("tokens")).agg(F.max(rank).alias("best")))
+    judged = best.join_to(pages.select(F.struct("*").alias("row"), "url", _joined(tokens)), ["joined"], "left")
     rule = listed_rule(listed)
     added = {
         "host": url_host(),
@@ -79,20 +83,23 @@ def mine_url_rules(
     there are no rules.
     """
     known = labelled.where(F.col("verdict").isin(ALLOW, BLOCK))
-    examples = SizedTable.measure(
+    urls = SizedTable.measure(
         known.select(text_or_empty("url").alias("url"), F.col("verdict").alias("label"))
         .distinct()
         .select(url_tokens().alias("tokens"), "label")
     )
-    min_count = max(min_urls, math.ceil(round(min_support * examples.n_rows, 9)), 1)
-    candidates = _frequent_combinations(examples.rows, min_count, max_rule_tokens)
-    n_right = F.count_if(F.col("label") == F.col("verdict"))
+    min_count = max(min_urls, math.ceil(round(min_support * urls.n_rows, 9)), 1)
+    counts = urls.rows.select(F.explode("tokens").alias("token")).groupBy("token").count()
+    frequent = SizedTable.measure(counts.where(F.col("count") >= min_count))
+    pruned = urls.rows.withColumn("tokens", _only(F.col("tokens"), small_vocabulary(frequent.rows.select("token"))))
+    candidates = SizedTable.measure(_indexed(_frequent_combinations(pruned, min_count, max_rule_tokens), frequent))
+    n_right = F.sum(F.when(F.col("label") == F.col("verdict"), F.col("count")))
     rules = checkpoint(
-        _matches(examples.rows, candidates)
+        _matches(pruned.groupBy("tokens", "label").count(), candidates)
         .groupBy("rule_tokens", "index_token", "verdict")
-        .agg(n_right.alias("n_right"), (n_right / F.count("*")).alias("confidence"))
+        .agg(n_right.alias("n_right"), (n_right / F.sum("count")).alias("confidence"))
         .where((F.col("n_right") >= min_count) & (F.col("confidence") >= min_confidence))
-        .withColumn("support", F.col("n_right") / max(examples.n_rows, 1))
+        .withColumn("support", F.col("n_right") / max(urls.n_rows, 1))
         .drop("n_right")
     )
     return _without_redundant(rules)
@@ -146,6 +153,15 @@ def _url_part(number: int) -> Column:
     return F.regexp_extract(text_or_empty("url"), _URL_PARTS, number)
 
 
+def _only(tokens: Column, vocabulary: list[str] | None) -> Column:
+    """The tokens of a vocabulary, or all if it was too large to list; the others cannot change a match."""
+    return tokens if vocabulary is None else F.filter(tokens, lambda token: token.isin(vocabulary))
+
+
+def _joined(tokens: Column | str) -> Column:
+    return F.array_join(tokens, " ").alias("joined")
+
+
 def _frequent_combinations(examples: DataFrame, min_count: int, max_rule_tokens: int) -> DataFrame:
     """Candidate rules: the token sets that are frequent together with a label."""
     stride = _WINDOW_TOKENS // 2
@@ -156,21 +172,25 @@ def _frequent_combinations(examples: DataFrame, min_count: int, max_rule_tokens:
         minSupport=min(1.0, (min_count - 0.5) / max(transactions.count(), 1)),
         numPartitions=shuffle_partitions(examples.sparkSession),
     )
-    itemsets = checkpoint(miner.fit(transactions).freqItemsets.where(F.size("items") <= max_rule_tokens + 1))
+    itemsets = miner.fit(transactions).freqItemsets.where(F.size("items") <= max_rule_tokens + 1)
     verdicts = F.lit([ALLOW, BLOCK])
-    candidates = itemsets.select(
+    return itemsets.select(
         F.sort_array(F.array_except("items", verdicts)).alias("rule_tokens"),
         F.explode(F.array_intersect("items", verdicts)).alias("verdict"),
     )
-    counts = SizedTable.measure(itemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq"))
+
+
+def _indexed(candidates: DataFrame, counts: SizedTable) -> DataFrame:
+    """Add each candidate's rarest token as ``index_token``."""
     counted = counts.join_to(candidates.withColumn("token", F.explode("rule_tokens")), ["token"])
-    return counted.groupBy("rule_tokens", "verdict").agg(F.min(F.struct("freq", "token"))["token"].alias("index_token"))
+    rarest = F.min_by("token", F.struct("count", "token")).alias("index_token")
+    return counted.groupBy("rule_tokens", "verdict").agg(rarest)
 
 
-def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
+def _matches(urls: DataFrame, rules: SizedTable) -> DataFrame:
     """Every url with every rule whose tokens it holds. An inverted index lists each rule under its rarest token."""
     probes = urls.withColumn("index_token", F.explode_outer("tokens"))
-    listed = SizedTable.measure(rules).join_to(probes, ["index_token"])
+    listed = rules.join_to(probes, ["index_token"])
     return listed.where(F.forall("rule_tokens", lambda token: F.array_contains("tokens", token)))
 
 
