@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from tabsift.llm.kernels.batches import slices
 from tabsift.operators.lookup import SizedTable
-from tabsift.operators.ranking import top_per_group
+from tabsift.workspace import checkpoint
 
 _SMALL_INPUT_BYTES = 24 << 20
 
@@ -80,8 +81,14 @@ def unpack_row(rows: DataFrame, added: Mapping[str, Column]) -> DataFrame:
 
 
 def sample_per_class(rows: DataFrame, by: str, n: int) -> DataFrame:
-    """For each of the few values of ``by``, the ``n`` distinct rows of lowest hash, numbered as ``draw``.
+    """For each of the few non-null values of ``by``, the ``n`` distinct rows of lowest hash.
 
     The sample is uniform and does not depend on how the rows are partitioned.
     """
-    return top_per_group(rows.distinct(), [by], [F.xxhash64(*rows.columns)], n, "draw")
+    stored, draw = checkpoint(rows.distinct()), F.shiftrightunsigned(F.xxhash64(*rows.columns), 1) / 2.0**63
+    # Only about twice as many rows as are wanted reach the task that picks the lowest.
+    samples = [
+        stored.where((F.col(by) == value) & (draw < (2 * n + 50) / count)).orderBy(draw).limit(n)
+        for value, count in stored.groupBy(by).count().collect()
+    ]
+    return reduce(DataFrame.union, samples, stored.limit(0))

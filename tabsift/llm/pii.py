@@ -169,7 +169,7 @@ def _examples(text: str) -> Iterator[tuple[str, str, str, str]]:
 def _draw_batch(strata: Sequence[Sequence[Row]], random: Random) -> tuple[list[str], np.ndarray]:
     texts, tags = [], np.zeros((_BATCH_SIZE, _TRAINING_WINDOW), np.intp)
     for row in tags:
-        kind, before, value, after, _ = random.choice(random.choice(strata))
+        kind, before, value, after = random.choice(random.choice(strata))
         if kind in KINDS:
             opening, closing = random.choice(_SURROUNDINGS).split("{}")
             before, after = before + opening, closing + after

@@ -38,7 +38,7 @@ class SecretFormats:
     max_surprise: float
 
     def kind_of(self, candidate: str) -> str | None:
-        """The likeliest format, if the candidate is typical of it and far likelier under it than as an ordinary token."""
+        """The likeliest format, if the candidate is typical of it and far less likely as an ordinary token."""
         best, threshold = None, self.ordinary.log_likelihood(candidate) + self.min_evidence
         for kind, (automaton, usual_bits) in self.formats.items():
             likelihood = automaton.log_likelihood(candidate)
@@ -70,7 +70,7 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def label_credentials(docs: DataFrame) -> DataFrame:
-    """Examples for `fit_formats` from a corpus without hand labels: what the patterns match, and the other long tokens."""
+    """Examples for `fit_formats` from a corpus without hand labels: the pattern matches, and other long tokens."""
 
     def examples(text: str) -> list[tuple[str, str]]:
         matches = list(_matches(text))
@@ -97,7 +97,7 @@ def fit_formats(
     """
     usable = examples.where(F.isnotnull("kind") & F.col("value").rlike(rf"\A[!-~]{{1,{_LONGEST_EXAMPLE}}}\z"))
     by_kind: dict[str, list[str]] = {}
-    for kind, value, _ in sorted(sample_per_class(usable.select("kind", "value"), "kind", max_per_kind).collect()):
+    for kind, value in sorted(sample_per_class(usable.select("kind", "value"), "kind", max_per_kind).collect()):
         by_kind.setdefault(kind, []).append(value)
     ordinary, formats = learn_automaton(by_kind.pop(ORDINARY, [])), {}
     for kind, values in by_kind.items():
