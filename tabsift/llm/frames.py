@@ -6,14 +6,15 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tabsift.llm.kernels.batches import slices
 from tabsift.operators.lookup import SizedTable
-from tabsift.workspace import checkpoint
+from tabsift.session import add_defaults
+from tabsift.workspace import checkpoint, estimated_bytes
 
 _SMALL_INPUT_BYTES = 24 << 20
 
@@ -40,16 +41,21 @@ def free_name(rows: DataFrame) -> str:
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out over all cores, since one task would read all of it. A large one is not moved."""
-    estimate = int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))
-    if estimate > _SMALL_INPUT_BYTES:
+    if estimated_bytes(rows) > _SMALL_INPUT_BYTES:
         return rows
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Send texts to Python 8 MiB at a time, unless the session says otherwise. Spark's own limit suits short rows."""
+    add_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"})
+
+
 def with_text_columns(
     rows: DataFrame, text: Column, schema: str, compute: Callable[[pa.Array], Sequence], slice_bytes: int = 1 << 20
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` derives from the UTF-8 bytes of a slice of whole texts."""
+    limit_batches(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(struct))
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tabsift.llm.frames import spread, text_or_empty
+from tabsift.llm.frames import limit_batches, spread, text_or_empty
 from tabsift.llm.kernels import batches
 from tabsift.llm.kernels.cutting_stock import round_patterns, solve_relaxation
 from tabsift.llm.kernels.tokenizing import token_ids
@@ -98,6 +98,7 @@ def pack_documents(
 def _store_pieces(docs: DataFrame, tokenizer: Tokenizer, longest: int, end_id: int, id_type: np.dtype) -> DataFrame:
     """Tokenize once into the shared folder, with ids as narrow as the vocabulary allows and a number for each piece."""
     spark = docs.sparkSession
+    limit_batches(spark)
     # A worker unpacks a broadcast once, so its copy of the memo serves all the tasks that it runs.
     shared = spark.sparkContext.broadcast((tokenizer, {}))
 
@@ -115,6 +116,7 @@ def _store_pieces(docs: DataFrame, tokenizer: Tokenizer, longest: int, end_id: i
             packed = batches.binary_array(ids.view(np.uint8), batches.offsets_of(lengths) * id_type.itemsize)
             columns = [batch["doc_id"].take(docs_of), starts, lengths, doc_tokens[docs_of], packed]
             yield pa.record_batch(columns, ["doc_id", "start", "length", "doc_tokens", "ids"])
+            pa.default_memory_pool().release_unused()
 
     texts = spread(docs).select(F.col("doc_id").cast("bigint"), text_or_empty().cast("binary").alias("text"))
     pieces = texts.mapInArrow(cut, "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary")

@@ -30,12 +30,8 @@ from tabsift.workspace import checkpoint
 # An anchor is hot if a sample of the segments holds it this often. That changes only the route of its windows.
 _HOT_SAMPLE, _HOT_COUNT, _MAX_HOT_ANCHORS = 1 / 256, 32, 1 << 20
 _SEGMENT_KEY = ("owner", "text_hash", "start")
-# The search's shuffles are freed before the texts are shuffled again for cutting. Its tasks need their
-# memory for suffix arrays, so their batches are kept small.
-_SEARCH_SETTINGS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
-}
+# The search's shuffles are freed before the texts are shuffled again for cutting.
+_SEARCH_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _CUT_SCHEMA = "removed_spans array<struct<start: bigint, end: bigint>>, kept_bytes binary"
 
 
