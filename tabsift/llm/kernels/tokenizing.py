@@ -14,7 +14,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from tabsift.llm.kernels.batches import binary_array, flat_bytes, offsets_of, slices
 
 _ENCODED_AT_ONCE = 1 << 15
-_MEMO_BYTES = 48 << 20
+_MEMO_BYTES = 16 << 20
 _STOPS = ".,;:!?#$%&*)"
 
 # Classes of bytes. A character that starts with the byte C2, E1, E2 or E3 may be white space, and has no class.
