@@ -28,6 +28,8 @@ _COUNT_TYPE = np.dtype([("place", "<u2"), ("count", "<u4")])
 # Texts are scaled to the length of one with this many distinct n-grams.
 _USUAL_NGRAMS = 3000
 _TEXTS_PER_TASK = 2000
+# The chi-square that chance alone exceeds for one n-gram in a thousand.
+_SIGNIFICANT = 10.83
 
 
 @dataclass(frozen=True)
@@ -77,7 +79,7 @@ def fit_toxicity(
     """Train on the documents whose ``doc_id`` has ``toxic`` 0 or 1 in ``labels``.
 
     At most ``max_per_label`` ids of each label are sampled, which bounds what is broadcast to find their
-    texts. The ``n_features`` n-grams of highest chi-square are kept.
+    texts. Of the n-grams with a significant chi-square, the ``n_features`` highest are kept.
 
     Null and other labels and null ids are ignored, and an id with both labels is toxic. Unless both
     labels occur, the model gives every text the same score, which is below 0.5 without toxic examples.
@@ -97,8 +99,10 @@ def fit_toxicity(
     def compute(texts: pa.Array) -> list[tuple]:
         return list(zip(*model.vectors(texts)))
 
-    described = with_text_columns(labelled, text_or_empty(), "places array<int>, ratios array<double>", compute, 4 << 20)
-    vectors = described.select("label", sparse_vector(len(features), F.col("places"), F.col("ratios")).alias("features"))
+    schema = "places array<int>, ratios array<double>"
+    described = with_text_columns(labelled, text_or_empty(), schema, compute, slice_bytes=4 << 20)
+    vector = sparse_vector(len(features), F.col("places"), F.col("ratios"))
+    vectors = described.select("label", vector.alias("features"))
     regression = LogisticRegression(regParam=regularisation, standardization=False, maxIter=40, tol=1e-4)
     fitted = regression.fit(checkpoint(vectors))
     return replace(model, weights=fitted.coefficients.toArray(), intercept=fitted.intercept)
@@ -123,8 +127,10 @@ def _log_count_ratios(
     """The most telling features, and the log of how much likelier a toxic text is to hold each than a clean one."""
     n_clean, n_toxic = float(n_texts[0]), float(n_texts[1])
     clean, toxic = F.col("clean"), F.col("toxic")
-    chi_square = F.pow(toxic * n_clean - clean * n_toxic, 2) / ((clean + toxic) * (n_clean + n_toxic + 1 - clean - toxic))
-    telling = _text_counts(labelled, lengths).where(chi_square > 0).orderBy(chi_square.desc(), "feature")
+    holders, n_all = clean + toxic, n_clean + n_toxic
+    margins = n_clean * n_toxic * holders * (n_all - holders)
+    chi_square = F.try_divide(n_all * F.pow(toxic * n_clean - clean * n_toxic, 2), margins)
+    telling = _text_counts(labelled, lengths).where(chi_square >= _SIGNIFICANT).orderBy(chi_square.desc(), "feature")
     best = telling.limit(n_features).toArrow().sort_by("feature")
     shares = [(best[name].to_numpy() + 1) / (n + 2) for name, n in (("toxic", n_toxic), ("clean", n_clean))]
     return best["feature"].to_numpy(), np.log(shares[0] / shares[1])
