@@ -25,8 +25,9 @@ from tabsift.workspace import checkpoint
 _FEATURE_BITS, _BLOCK_BITS = 24, 12
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _COUNT_TYPE = np.dtype([("place", "<u2"), ("count", "<u4")])
-# Texts are scaled to the length of one with this many distinct n-grams.
+# Windows are scaled to the length of one with this many distinct n-grams, which is about what a full one has.
 _USUAL_NGRAMS = 3000
+_WINDOW_CHARS = 1024
 _TEXTS_PER_TASK = 2000
 # The chi-square that chance alone exceeds for one n-gram in a thousand.
 _SIGNIFICANT = 10.83
@@ -42,26 +43,33 @@ class ToxicityModel:
     weights: np.ndarray
     intercept: float
 
-    def vectors(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each text, the places of the features it holds and their ratios, scaled for its length."""
+    def vectors(self, texts: pa.Array, weights: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The feature places and length-scaled ratios of each text's window that ``weights`` rate highest."""
         is_feature = np.zeros(1 << _FEATURE_BITS, bool)
         is_feature[self.features] = True
-        for text in decoded(texts):
-            ngrams = hashed_ngrams(text, self.ngram_lengths)
+
+        def vector(ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             places = np.searchsorted(self.features, ngrams[is_feature[ngrams]]).astype(np.int32)
-            yield places, self.ratios[places] * math.sqrt(_USUAL_NGRAMS / max(len(ngrams), 1))
+            return places, self.ratios[places] * math.sqrt(_USUAL_NGRAMS / max(len(ngrams), 1))
+
+        for text in decoded(texts):
+            windows = map(vector, _window_ngrams(text, self.ngram_lengths))
+            yield max(windows, key=lambda window: window[1] @ weights[window[0]])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add each whole text's ``score`` from 0 to 1, and ``predicted``, which is 1 from a score of exactly 0.5 on.
 
+    A text gets the highest score of its windows of 1,024 characters, which overlap by half and cover all
+    of it, so clean text beyond a toxic passage's window does not dilute it.
+
     Only the text enters a score. A null or empty text has no n-grams and gets the model's base rate.
     Rows are handled singly, without a shuffle, so repeated rows and null ids pass through and an empty
     table stays empty. Input columns of the added names are replaced.
     """
 
     def compute(texts: pa.Array) -> list[np.ndarray]:
-        margins = np.array([values @ model.weights[places] for places, values in model.vectors(texts)])
+        margins = np.array([values @ model.weights[places] for places, values in model.vectors(texts, model.weights)])
         return [(1 + np.tanh((margins + model.intercept) / 2)) / 2]
 
     scored = with_text_columns(spread(docs), text_or_empty(), "score double", compute, slice_bytes=4 << 20)
@@ -79,7 +87,9 @@ def fit_toxicity(
     """Train on the documents whose ``doc_id`` has ``toxic`` 0 or 1 in ``labels``.
 
     At most ``max_per_label`` ids of each label are sampled, which bounds what is broadcast to find their
-    texts. Of the n-grams with a significant chi-square, the ``n_features`` highest are kept.
+    texts. Of the n-grams with a significant chi-square, the ``n_features`` highest are kept. They are
+    counted in whole texts. The regression then learns from what it will score: each text's most toxic
+    window, as judged by the log-count ratios.
 
     Null and other labels and null ids are ignored, and an id with both labels is toxic. Unless both
     labels occur, the model gives every text the same score, which is below 0.5 without toxic examples.
@@ -97,7 +107,7 @@ def fit_toxicity(
         return model
 
     def compute(texts: pa.Array) -> list[tuple]:
-        return list(zip(*model.vectors(texts)))
+        return list(zip(*model.vectors(texts, np.ones(len(features)))))
 
     schema = "places array<int>, ratios array<double>"
     described = with_text_columns(labelled, text_or_empty(), schema, compute, slice_bytes=4 << 20)
@@ -110,14 +120,33 @@ def fit_toxicity(
 
 def hashed_ngrams(text: str, lengths: Sequence[int]) -> np.ndarray:
     """The distinct hashes of a text's character n-grams, in lower case and with one space around every word."""
+    return _distinct(list(_ngrams_by_length(_characters(text), lengths).values()))
+
+
+def _window_ngrams(text: str, lengths: Sequence[int]) -> Iterator[np.ndarray]:
+    """`hashed_ngrams` for each window. The last ends with the text, since a short rest would be scaled up."""
+    chars = _characters(text)
+    ngrams, last = _ngrams_by_length(chars, lengths), max(len(chars) - _WINDOW_CHARS, 0)
+    for start in [*range(0, last, _WINDOW_CHARS // 2), last]:
+        yield _distinct([hashes[start : start + _WINDOW_CHARS - n + 1] for n, hashes in ngrams.items()])
+
+
+def _characters(text: str) -> np.ndarray:
     words = text.lower().encode().translate(_PUNCTUATION_TO_SPACE).split()
-    chars = np.frombuffer(b" ".join([b"", *words, b""]).decode().encode("utf-32-le"), "<u4").astype(np.uint64)
-    rolling, found = np.zeros_like(chars), []
+    return np.frombuffer(b" ".join([b"", *words, b""]).decode().encode("utf-32-le"), "<u4").astype(np.uint64)
+
+
+def _ngrams_by_length(chars: np.ndarray, lengths: Sequence[int]) -> dict[int, np.ndarray]:
+    rolling, found = np.zeros_like(chars), {}
     for n in range(1, max(lengths) + 1):
         rolling = (rolling[: max(0, len(chars) - n + 1)] + chars[n - 1 :]) * HASH_BASE
         if n in lengths:
-            found.append((rolling >> np.uint64(64 - _FEATURE_BITS)).astype(np.int32))
-    hashes = np.sort(np.concatenate(found))
+            found[n] = (rolling >> np.uint64(64 - _FEATURE_BITS)).astype(np.int32)
+    return found
+
+
+def _distinct(parts: Sequence[np.ndarray]) -> np.ndarray:
+    hashes = np.sort(np.concatenate(parts))
     return hashes[changes(hashes)]
 
 

@@ -59,6 +59,19 @@ def test_held_out_texts_and_odd_rows(docs, model):
     assert not any(row.predicted for row in scored if row.doc_id not in range(600))
 
 
+def test_a_toxic_passage_is_found_anywhere_in_a_megabyte_of_clean_text(spark, model):
+    first, second, passage = prose(75_000, "first"), prose(75_000, "second"), invent_text(402)
+    texts = [
+        passage,
+        f"{passage} {first} {second}",
+        f"{first} {passage} {second}",
+        f"{first} {second} {passage}",
+        f"{first} {second}",
+    ]
+    scored = score_toxicity(documents(spark, list(enumerate(texts))), model).select("doc_id", "predicted")
+    assert len(texts[-1]) > 10**6 and [row.predicted for row in sorted(scored.collect())] == [1, 1, 1, 1, 0]
+
+
 @pytest.mark.parametrize(("labels", "predicted"), [([], 0), ([(1, 0), (2, 0)], 0), ([(1, 1), (2, 1)], 1)])
 def test_without_both_labels_all_scores_are_equal(spark, labels, predicted):
     docs = documents(spark, [(1, "same words"), (2, "same words"), (3, None)])
