@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -20,8 +21,8 @@ ALLOW, BLOCK = "allow", "block"
 
 _URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-# A transaction of n tokens has 2^n subsets, so longer URLs are mined in overlapping windows of this many.
-_WINDOW_TOKENS = 12
+# FP-growth lists up to 2^n subsets of n tokens, so urls with more than this many are counted level by level.
+_FP_GROWTH_TOKENS = 12
 
 
 class ListedRule(NamedTuple):
@@ -79,6 +80,9 @@ def mine_url_rules(
     ``min_urls``. Its ``confidence`` is their share of the urls that hold its tokens. A rule is pruned if
     dropping one of its tokens leaves a rule that is as confident.
 
+    Every url is mined whole, however far apart a rule's tokens stand. The combinations in urls too long
+    for FP-growth are counted directly, with the same result.
+
     Repeated rows count once, and rows whose verdict is null or unknown not at all. Without labels
     there are no rules.
     """
@@ -164,10 +168,15 @@ def _joined(tokens: Column | str) -> Column:
 
 def _frequent_combinations(examples: DataFrame, min_count: int, max_rule_tokens: int) -> DataFrame:
     """Candidate rules: the token sets that are frequent together with a label."""
-    stride = _WINDOW_TOKENS // 2
-    starts = F.sequence(F.lit(1), F.greatest(F.size("tokens") - stride, F.lit(1)), F.lit(stride))
-    window = F.array_append(F.slice("tokens", F.col("start"), _WINDOW_TOKENS), F.col("label"))
-    transactions = examples.withColumn("start", F.explode(starts)).select(window.alias("items"))
+    marked = examples.withColumn("is_long", F.size("tokens") > _FP_GROWTH_TOKENS)
+    grown = _grown_combinations(marked.where("NOT is_long"), min_count, max_rule_tokens)
+    if marked.where("is_long").isEmpty():
+        return grown
+    return reduce(DataFrame.union, _counted_combinations(marked, min_count, max_rule_tokens), grown)
+
+
+def _grown_combinations(examples: DataFrame, min_count: int, max_rule_tokens: int) -> DataFrame:
+    transactions = examples.select(F.array_append("tokens", F.col("label")).alias("items"))
     miner = FPGrowth(
         minSupport=min(1.0, (min_count - 0.5) / max(transactions.count(), 1)),
         numPartitions=shuffle_partitions(examples.sparkSession),
@@ -180,6 +189,25 @@ def _frequent_combinations(examples: DataFrame, min_count: int, max_rule_tokens:
     )
 
 
+def _counted_combinations(examples: DataFrame, min_count: int, max_rule_tokens: int) -> Iterator[DataFrame]:
+    """For each size, the candidates that some long url holds. Short urls count towards their support too."""
+    url, combination = ["url_id", "count", "is_long"], ["label", "prefix", "token"]
+    alike = examples.groupBy("tokens", "label", "is_long").count()
+    groups = alike.withColumns({"url_id": F.monotonically_increasing_id(), "prefix": F.array().cast("array<string>")})
+    held = checkpoint(groups).select(*url, "label", "prefix", F.explode("tokens").alias("token"))
+    extended = F.array_append("prefix", F.col("token"))
+    for _ in range(max_rule_tokens):
+        counted = held.groupBy(*combination).agg(F.sum("count").alias("n"), F.bool_or("is_long").alias("in_long"))
+        frequent = SizedTable.measure(counted.where((F.col("n") >= min_count) & F.col("in_long")).select(*combination))
+        yield frequent.rows.select(extended.alias("rule_tokens"), F.col("label").alias("verdict"))
+        # A longer combination can be frequent only if it joins two frequent ones that differ in their last token.
+        kept = frequent.join_to(held, combination)
+        groups = kept.groupBy(*url, "label", "prefix").agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+        firsts = groups.select("*", F.posexplode("tokens").alias("place", "token"))
+        later = F.slice("tokens", F.col("place") + 2, F.size("tokens"))
+        held = firsts.withColumn("prefix", extended).select(*url, "label", "prefix", F.explode(later).alias("token"))
+
+
 def _indexed(candidates: DataFrame, counts: SizedTable) -> DataFrame:
     """Add each candidate's rarest token as ``index_token``."""
     counted = counts.join_to(candidates.withColumn("token", F.explode("rule_tokens")), ["token"])

@@ -96,6 +96,19 @@ def test_many_shared_tokens_do_not_blow_up_and_listed_rules_come_first(spark):
     assert_same_rows(judged.select("host", "verdict"), expected)
 
 
+@pytest.mark.parametrize("max_vocabulary", [10_000, 0])
+def test_rule_tokens_may_stand_twenty_places_apart(spark, monkeypatch, max_vocabulary):
+    monkeypatch.setattr("tabsift.operators.mining.baskets.MAX_VOCABULARY", max_vocabulary)
+    path = "/".join("abcdefghijklmnopqrst")
+    # Made-up urls. Only the two long and the two short blocked ones together reach the least count.
+    rows = [(f"x://free/{part}?win=now#{number}", "block") for part in (path, "") for number in range(2)]
+    harmless = [f"x://news/{path}?win=now", f"x://free/{path}?win", f"x://free/{path}?now"]
+    rows += [(f"{url}#{number}", "allow") for url in harmless for number in range(2)]
+    mined = mine_url_rules(labelled(spark, rows), min_urls=4)
+    expected = [(["host:free", "query:now", "query:win"], "block", 1.0, 0.4)]
+    assert_same_rows(mined.select("rule_tokens", "verdict", "confidence", "support"), expected)
+
+
 def test_empty_table_and_clashing_columns(spark, no_rules):
     assert filter_urls(pages_of(spark, []), LISTED_RULES, no_rules).collect() == []
     judged = filter_urls(with_clashing_columns(pages_of(spark, ["x://y"])), LISTED_RULES, no_rules)
