@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+import string
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
 from statistics import median
 
 import pyarrow as pa
@@ -24,22 +26,43 @@ _ASSIGNMENT = re.compile(
 _ACCESS_KEY = re.compile("(AKIA[A-Z0-9]{16,})")
 _HEX_KEY = re.compile("([0-9a-f][0-9a-f]{23,})")
 _SHORTEST_VALUE = 6
-_CANDIDATE = re.compile("(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+_TOKEN = re.compile(f"[A-Za-z0-9+/_.-]{{{_SHORTEST_VALUE},}}={{0,2}}")
+_KEY_SIGNS = frozenset(string.ascii_letters + string.digits + "+/_-")
+_LONG_RUN = 16
 _LONGEST_EXAMPLE = 256
+# Ordinary tokens are learned by the first of these shapes they have, or short words would crowd out the others.
+_ORDINARY_SHAPES = {
+    ORDINARY: re.compile(f"[A-Za-z0-9+/_-]{{{_LONG_RUN},}}={{0,2}}"),
+    f"{ORDINARY} short": re.compile("[A-Za-z0-9+/_-]+={0,2}"),
+    f"{ORDINARY} punctuated": re.compile("[!-~]*"),
+}
 
 
 @dataclass(frozen=True)
 class SecretFormats:
-    """An automaton for each kind of credential with its usual bits per sign, and one for ordinary long tokens."""
+    """An automaton for each kind of credential with its usual bits per sign, and one for each shape of ordinary token.
+
+    ``runs`` holds the patterns that find candidates, each with the punctuation to strip from a match's ends.
+    """
 
     formats: dict[str, tuple[Automaton, float]]
-    ordinary: Automaton
+    ordinary: dict[str, Automaton]
+    runs: set[tuple[re.Pattern, str]]
     min_evidence: float
     max_surprise: float
 
+    def candidates(self, text: str) -> Iterator[tuple[int, int]]:
+        """The start and end of each run, without the punctuation that belongs to the sentence around it."""
+        for run, punctuation in self.runs:
+            for match in run.finditer(text):
+                if run.fullmatch(inner := match[0].strip(punctuation)):
+                    start = match.end() - len(match[0].lstrip(punctuation))
+                    yield start, start + len(inner)
+
     def kind_of(self, candidate: str) -> str | None:
         """The likeliest format, if the candidate is typical of it and far less likely as an ordinary token."""
-        best, threshold = None, self.ordinary.log_likelihood(candidate) + self.min_evidence
+        shape = next(name for name, pattern in _ORDINARY_SHAPES.items() if pattern.fullmatch(candidate))
+        best, threshold = None, self.ordinary[shape].log_likelihood(candidate) + self.min_evidence
         for kind, (automaton, usual_bits) in self.formats.items():
             likelihood = automaton.log_likelihood(candidate)
             if likelihood > threshold and -likelihood <= (usual_bits + self.max_surprise) * len(candidate):
@@ -50,18 +73,24 @@ class SecretFormats:
 def find_secrets(docs: DataFrame, formats: SecretFormats) -> DataFrame:
     """Add the credentials of each whole text.
 
-    ``pattern_spans`` are those of `pattern_spans`. ``spans`` adds every other run of 16 or more key
-    characters that ``formats`` recognises, and ``masked_text`` has a placeholder such as ``<HEX>`` for each.
+    ``pattern_spans`` are those of `pattern_spans`. ``spans`` adds every other run that ``formats``
+    recognises, and ``masked_text`` has a placeholder such as ``<HEX>`` for each. A run may be as short as
+    the credentials that a format was learned from, and may hold any of their signs. Of overlapping runs the
+    longest is reported.
 
     A null or empty text has no spans and stays as it is. Of equally likely formats the first by name
     wins. Rows are handled singly, without a shuffle, so repeated rows and null ids pass through and an
     empty table stays empty. Input columns of the added names are replaced.
     """
 
-    def recognised(text: str) -> list[Span]:
-        return [(kind, *match.span()) for match in _CANDIDATE.finditer(text) if (kind := formats.kind_of(match[0]))]
+    def recognised(texts: list[str]) -> Iterator[list[Span]]:
+        kind_of = cache(formats.kind_of)
+        for text in texts:
+            runs = formats.candidates(text)
+            found = [(kind, start, end) for start, end in runs if (kind := kind_of(text[start:end]))]
+            yield _longest(clear_of(found, pattern_spans(text)), len(text)) if found else []
 
-    return with_spans(docs, pattern_spans, lambda texts: list(map(recognised, texts)))
+    return with_spans(docs, pattern_spans, lambda texts: list(recognised(texts)))
 
 
 def pattern_spans(text: str) -> list[Span]:
@@ -70,16 +99,24 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def label_credentials(docs: DataFrame) -> DataFrame:
-    """Examples for `fit_formats` from a corpus without hand labels: the pattern matches, and other long tokens."""
-
-    def examples(text: str) -> list[tuple[str, str]]:
-        matches = list(_matches(text))
-        tokens = [(ORDINARY, *match.span()) for match in _CANDIDATE.finditer(text)]
-        others = clear_of(tokens, [(kind, *match.span()) for kind, match in matches])
-        return [(kind, match[1]) for kind, match in matches] + [(kind, text[start:end]) for kind, start, end in others]
+    """Examples for `fit_formats` from a corpus without hand labels: the pattern matches, and other tokens."""
+
+    def examples(text: str, seen: set[str]) -> list[tuple[str, str]]:
+        matches, tokens = list(_matches(text)), set()
+        taken = [(kind, *match.span()) for kind, match in matches]
+        for run in (_TOKEN, _ORDINARY_SHAPES[ORDINARY]):
+            if taken:
+                others = clear_of([(ORDINARY, *match.span()) for match in run.finditer(text)], taken)
+                tokens.update(text[start:end] for _, start, end in others)
+            else:
+                tokens.update(run.findall(text))
+        new = tokens - seen
+        seen |= new
+        return [(kind, match[1]) for kind, match in matches] + [(ORDINARY, token) for token in sorted(new)]
 
     def compute(texts: pa.Array) -> list[list]:
-        return [list(map(examples, decoded(texts)))]
+        seen: set[str] = set()
+        return [[examples(text, seen) for text in decoded(texts)]]
 
     schema = "examples array<struct<kind: string, value: string>>"
     return with_text_columns(spread(docs), text_or_empty(), schema, compute).select(F.inline("examples"))
@@ -96,14 +133,43 @@ def fit_formats(
     spaces and have a kind. With none of a credential, nothing is recognised.
     """
     usable = examples.where(F.isnotnull("kind") & F.col("value").rlike(rf"\A[!-~]{{1,{_LONGEST_EXAMPLE}}}\z"))
+    shapes = [F.when(F.col("value").rlike(rf"\A{run.pattern}\z"), name) for name, run in _ORDINARY_SHAPES.items()]
+    group = F.when(F.col("kind") == ORDINARY, F.coalesce(*shapes)).otherwise(F.col("kind")).alias("kind")
     by_kind: dict[str, list[str]] = {}
-    for kind, value in sorted(sample_per_class(usable.select("kind", "value"), "kind", max_per_kind).collect()):
+    for kind, value in sorted(sample_per_class(usable.select(group, "value"), "kind", max_per_kind).collect()):
         by_kind.setdefault(kind, []).append(value)
-    ordinary, formats = learn_automaton(by_kind.pop(ORDINARY, [])), {}
+    by_shape = {name: by_kind.pop(name, []) for name in _ORDINARY_SHAPES}
+    of_any_shape = [value for values in by_shape.values() for value in values]
+    ordinary = {name: learn_automaton(values or of_any_shape) for name, values in by_shape.items()}
+    formats, runs = {}, set()
     for kind, values in by_kind.items():
         automaton = learn_automaton(values)
         formats[kind] = automaton, median(-automaton.log_likelihood(value) / len(value) for value in values)
-    return SecretFormats(formats, ordinary, min_evidence, max_surprise)
+        runs |= _runs(values)
+    return SecretFormats(formats, ordinary, runs, min_evidence, max_surprise)
+
+
+def _runs(values: Sequence[str]) -> set[tuple[re.Pattern, str]]:
+    """Patterns for runs like these credentials: one with their punctuation, and one for what stands between it."""
+    bodies = [re.sub("={1,2}$", "", value) or value for value in values]
+    shortest = min(_LONG_RUN, *map(len, bodies))
+    ends, runs = {value[place] for value in values for place in (0, -1)}, set()
+    for punctuation in ("", "".join(sorted(set("".join(bodies)) - _KEY_SIGNS))):
+        sign = f"[{re.escape(''.join(sorted(_KEY_SIGNS)) + punctuation)}]"
+        run = re.compile(f"(?<!{sign}){sign}{{{shortest},}}={{0,2}}")
+        # Punctuation that some credential starts or ends with is tried both ways.
+        runs |= {(run, punctuation), (run, "".join(sorted(set(punctuation) - ends)))}
+    return runs
+
+
+def _longest(spans: Sequence[Span], n_chars: int) -> list[Span]:
+    """Spans that do not overlap, taken from the longest down."""
+    kept, covered = [], bytearray(n_chars)
+    for kind, start, end in sorted(spans, key=lambda span: (span[1] - span[2], span[1])):
+        if covered.find(1, start, end) < 0:
+            covered[start:end] = b"\1" * (end - start)
+            kept.append((kind, start, end))
+    return kept
 
 
 def _matches(text: str) -> Iterator[tuple[str, re.Match]]:

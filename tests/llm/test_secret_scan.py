@@ -11,7 +11,7 @@ import pytest
 from tabsift.llm.kernels.automata import learn_automaton
 from tabsift.llm.secret_scan import KINDS, ORDINARY, find_secrets, fit_formats, label_credentials, pattern_spans
 from tabsift.sources.tables import local_table
-from tests.llm.corpus import assert_other_columns_kept, documents, odd_rows, with_clashing_columns
+from tests.llm.corpus import assert_other_columns_kept, documents, odd_rows, prose, with_clashing_columns
 from tests.llm.direct import plain_secret_spans
 
 
@@ -68,6 +68,18 @@ def test_formats_learned_from_pattern_matches_find_what_the_patterns_miss(spark)
     assert len(found) == docs.count() and all(row.masked_text == row.text for row in found if not row.spans)
 
 
+@pytest.mark.parametrize("layout", ["pk_######", "QZ.########.########.######"])
+def test_short_and_dotted_credentials_are_found_whole(spark, layout):
+    random = Random(15)
+    # Made-up keys, with a digit for each # of the layout.
+    *known, key = ["".join(random.choice(string.digits) if c == "#" else c for c in layout) for _ in range(301)]
+    rows = [(number, f"{prose(20, number)}. token={value} at www.example.org") for number, value in enumerate(known)]
+    text = "Please use {0} or rather {0}. Nothing else at docs.example.org changed since 20240131, version 1.22.333."
+    formats = fit_formats(label_credentials(documents(spark, rows)))
+    found = find_secrets(documents(spark, [*rows, (800, text.format(key))]), formats).collect()
+    assert [row.masked_text for row in found if row.spans != row.pattern_spans] == [text.format("<ASSIGN>")]
+
+
 def test_empty_table_and_clashing_columns(spark):
     formats = fit_formats(label_credentials(documents(spark, [])))
     assert find_secrets(documents(spark, []), formats).collect() == []
