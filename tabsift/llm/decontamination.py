@@ -5,6 +5,7 @@ length would miss it in long documents. Documents are therefore partitioned by s
 Ensemble (Zhu et al., VLDB 2016). A partition's upper size turns the containment threshold into a
 signature length and a number of collisions to ask for. Signatures are one-permutation MinHash (Li,
 Owen and Zhang, NIPS 2012): the hash range is cut into bins, and each bin keeps its least hash.
+Items shorter than a shingle need no signature: they are looked up by their opening and matched exactly.
 """
 
 from __future__ import annotations
@@ -19,6 +20,9 @@ from tabsift.operators.lookup import SizedTable
 from tabsift.workspace import checkpoint
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\u30fc\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+# A word, or one sign of a script without spaces, in which a quotation may start and end anywhere.
+_UNIT = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]+|[\p{{L}}\p{{M}}\p{{N}}]"
 _FILTER_WORDS = 1 << 20
 
 
@@ -36,9 +40,13 @@ def find_leaks(
     search overlooks a pair at the threshold with a probability of about ``miss_rate``, and a pair
     above it more rarely still, however long the document is.
 
-    A text that is null, empty or under ``shingle_words`` words long has no shingles and matches
-    nothing. Rows that repeat an id and its text count once; other rows with a null or repeated id
-    count separately. An empty table gives no pairs, and other columns are ignored.
+    An item of fewer than ``shingle_words`` words is one shingle, which a document holds if it has those
+    words in a row. In scripts without spaces, such as Chinese or Thai, they may start and end within a
+    run of letters. No such pair is overlooked.
+
+    A text that is null or has no words matches nothing. Rows that repeat an id and its text count once;
+    other rows with a null or repeated id count separately. An empty table gives no pairs, and other
+    columns are ignored.
     """
     return _leaks(docs, benchmark, shingle_words, min_containment, miss_rate).drop("text_hash", "item_hash")
 
@@ -80,6 +88,9 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, width: int, min_containment: f
         .agg(F.max(shared).alias("shared_shingles"))
         .where("shared_shingles >= n_needed")
     )
+    short = listed.where(F.size(_words()).between(1, width - 1))
+    if not short.isEmpty():
+        verified = verified.drop("n_needed").unionByName(_quotations(texts, short, width))
     item_ids = SizedTable.measure(listed.select("item_hash", "item_id").distinct())
     return item_ids.join_to(verified, ["item_hash"]).select(
         "doc_id",
@@ -118,6 +129,35 @@ def _candidates(texts: DataFrame, items: DataFrame, width: int, min_containment:
     return counted.where(F.col("n") >= enough).select("text_hash", "item_hash")
 
 
+def _quotations(texts: DataFrame, items: DataFrame, width: int) -> DataFrame:
+    """The pairs in which the text holds the whole of an item that is shorter than a shingle."""
+    split = items.select("item_hash", _words(_UNIT).alias("words")).distinct()
+    opening = F.slice("words", 1, width)
+    phrases = SizedTable.measure(split.select("item_hash", _phrase(F.col("words")).alias("phrase")))
+    index = SizedTable.measure(split.select("item_hash", F.xxhash64(F.concat_ws(" ", opening)).alias("hash")))
+    lengths = [length for (length,) in split.select(F.size(opening)).distinct().collect()]
+
+    ngrams = F.concat(*map(_shingles, lengths))
+    probes = (
+        texts.select("text_hash", _words(_UNIT).alias("words"))
+        .select("text_hash", F.explode_outer(F.array_distinct(_sorted_hashes(ngrams))).alias("hash"))
+        .where("hash IS NOT NULL")
+    )
+    if not index.is_small:
+        probes = checkpoint(_maybe_indexed(probes, index.rows))
+    pairs = checkpoint(index.join_to(probes, ["hash"]).select("text_hash", "item_hash").distinct())
+    by_text = phrases.join_to(pairs, ["item_hash"]).groupBy("text_hash")
+    candidates = SizedTable.measure(by_text.agg(F.collect_list(F.struct("item_hash", "phrase")).alias("items")))
+
+    # The text goes through an array so that it is split once, and not once for each of its items.
+    whole = F.array(_phrase(_words(_UNIT)))
+    held = F.transform(whole, lambda text: F.filter("items", lambda item: text.contains(item["phrase"])))[0]
+    suspects = candidates.join_to(texts, ["text_hash"])
+    found = suspects.select("doc_id", "text_hash", F.explode_outer(held).alias("item")).where("item IS NOT NULL")
+    counts = {"item_shingles": F.lit(1), "shared_shingles": F.lit(1)}
+    return found.select("doc_id", "text_hash", "item.item_hash").distinct().withColumns(counts)
+
+
 def _maybe_indexed(signatures: DataFrame, index: DataFrame) -> DataFrame:
     """The rows that pass a Bloom filter of fixed size, so that few are shuffled to an index too large to broadcast."""
     word = F.pmod("hash", F.lit(_FILTER_WORDS)).alias("word")
@@ -139,8 +179,12 @@ def _spare_bits(n_needed: int, min_containment: float, miss_rate: float) -> int:
     return min((bits for bits, chance in chances.items() if (1 - chance) ** n_needed <= miss_rate), default=64)
 
 
-def _words() -> Column:
-    return F.regexp_extract_all(F.lower(text_or_empty()), F.lit(_WORD), 0)
+def _words(word: str = _WORD) -> Column:
+    return F.regexp_extract_all(F.lower(text_or_empty()), F.lit(word), 0)
+
+
+def _phrase(words: Column) -> Column:
+    return F.concat(F.lit(" "), F.concat_ws(" ", words), F.lit(" "))
 
 
 def _shingles(width: int) -> Column:

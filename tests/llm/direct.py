@@ -54,16 +54,17 @@ def close_pairs(prints, distance):
     return [pair for pair in combinations(prints, 2) if ((pair[0] ^ pair[1]) % 2**64).bit_count() <= distance]
 
 
-def shingles(text):
+def shingles(text, widths=(5,)):
     words = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
-    return {tuple(words[start : start + 5]) for start in range(len(words) - 4)}
+    return {tuple(words[start : start + n]) for n in widths for start in range(max(len(words) - n + 1, 1)) if words}
 
 
 def direct_leaks(rows, items):
     item_sets = [(item_id, shingles(text)) for item_id, text in set(items)]
+    widths = {len(shingle) for _, item in item_sets for shingle in item}
     return [
         (doc_id, item_id, len(item), len(item & held), len(item & held) / len(item))
-        for doc_id, held in [(doc_id, shingles(text)) for doc_id, text in set(rows)]
+        for doc_id, held in [(doc_id, shingles(text, widths)) for doc_id, text in set(rows)]
         for item_id, item in item_sets
         if item and 5 * len(item & held) >= 4 * len(item)
     ]

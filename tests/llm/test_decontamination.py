@@ -42,6 +42,17 @@ def test_the_threshold_is_inclusive_and_only_leaking_rows_go(spark, either_size)
     assert_other_columns_kept(kept, [])
 
 
+def test_items_shorter_than_a_shingle_are_matched_whole(spark, either_size):
+    items = benchmark(spark, [(1, "Zebra"), (2, "two plus two equals"), (3, "今天天气很好，我们去公园"), (4, "?!")])
+    quoting = [(1, "zebra"), (2, f"{prose(500, 2)} Two, plus TWO equals a zebra."), (None, "他说今天天气很好，我们去公园吧")]
+    others = [(4, "zebras: two plus two never equals"), (5, "今天天气很好，我们回家"), (6, "?!"), (7, None)]
+    docs = documents(spark, [*quoting, quoting[0], *others])
+    with recorded_plans() as plans:
+        assert_same_rows(find_leaks(docs, items), [(*pair, 1, 1, 1.0) for pair in [(1, 1), (2, 1), (2, 2), (None, 3)]])
+    assert not re.search("Python|Pandas|InArrow|Cartesian|NestedLoop", "".join(plans))
+    assert_same_rows(drop_contaminated(docs, items), others)
+
+
 def test_empty_tables(spark):
     text = prose(20, 1)
     assert find_leaks(documents(spark, []), benchmark(spark, [(1, text)])).collect() == []
