@@ -26,7 +26,11 @@ SIZE, COST, MOVED = -3, -2, -1
 # Distances within this factor tie, so that the order of additions never decides a row's cluster.
 TIE_FACTOR = 1 + 1e-12
 
-_SLOT_BITS = 32
+# A key holds a slot in this many low bits, and its group in the others.
+SLOT_BITS = 32
+
+# Arithmetic on up to this many rows stays within the processor's cache.
+_PIECE_ROWS = 10_000
 _PENDING_ENTRIES = 1 << 20
 
 
@@ -44,7 +48,13 @@ class Block(NamedTuple):
 
     def slots(self) -> np.ndarray:
         """The slot that each categorical column sets in each row, or -1."""
-        return np.where(self.keys < 0, -1, self.keys % (1 << _SLOT_BITS))[self.hot]
+        return np.where(self.keys < 0, -1, self.keys % (1 << SLOT_BITS))[self.hot]
+
+    def pieces(self) -> Iterator[Block]:
+        """The rows a few thousand at a time, all with the block's ``keys``."""
+        for start in range(0, len(self.group), _PIECE_ROWS):
+            rows = slice(start, start + _PIECE_ROWS)
+            yield Block(self.group[rows], self.weight[rows], self.numbers[:, rows], self.keys, self.hot[:, rows])
 
 
 class Sparse(NamedTuple):
@@ -88,24 +98,34 @@ def block_of(group: pa.Array, numbers: pa.ListArray, hot: pa.ListArray, weight:
         return np.ascontiguousarray(values.reshape(n_rows, len(values) // max(n_rows, 1)).T)
 
     weights = np.ones(n_rows) if weight is None else weight.to_numpy()
-    keys, places = np.unique((group.to_numpy() << _SLOT_BITS) | by_column(hot), return_inverse=True)
+    keys, places = np.unique((group.to_numpy() << SLOT_BITS) | by_column(hot), return_inverse=True)
     return Block(group.to_numpy(), weights, by_column(numbers), keys, places)
 
 
+def to_bytes(array: np.ndarray) -> bytes:
+    """An array's values, compressed, behind their size."""
+    return array.nbytes.to_bytes(8) + pa.compress(array.tobytes(), "lz4", asbytes=True)
+
+
+def from_bytes(packed: pa.BinaryScalar, dtype: type) -> np.ndarray:
+    """The values stored by `to_bytes`, as a flat array."""
+    stored = packed.as_buffer()
+    return np.frombuffer(pa.decompress(stored[8:], int.from_bytes(stored[:8]), "lz4", asbytes=True), dtype)
+
+
 def pack(block: Block) -> pa.RecordBatch:
     """A block as one row of bytes, which later passes read without converting it row by row."""
     arrays = block._replace(group=block.group.astype(np.int32), hot=block.hot.astype(np.int32))
-    return pa.RecordBatch.from_pydict({name: [array.tobytes()] for name, array in arrays._asdict().items()})
+    return pa.RecordBatch.from_pydict({name: [to_bytes(array)] for name, array in arrays._asdict().items()})
 
 
 def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
     """The blocks in batches of packed rows."""
     for batch in batches:
-        for row in batch.to_pylist():
-            group = np.frombuffer(row["group"], np.int32).astype(np.int64)
-            numbers = np.frombuffer(row["numbers"]).reshape(-1, len(group))
-            hot = np.frombuffer(row["hot"], np.int32).reshape(-1, len(group))
-            yield Block(group, np.frombuffer(row["weight"]), numbers, np.frombuffer(row["keys"], np.int64), hot)
+        for row in zip(*(batch[name] for name in Block._fields)):
+            group, weight, numbers, keys, hot = map(from_bytes, row, (np.int32, float, float, np.int64, np.int32))
+            by_column = (-1, len(group))
+            yield Block(group.astype(np.int64), weight, numbers.reshape(by_column), keys, hot.reshape(by_column))
 
 
 def slot_lengths(centers: Sparse, n_numbers: int) -> np.ndarray:
@@ -122,7 +142,7 @@ class Distances:
         self._no_slot_set = np.ascontiguousarray(slot_lengths(centers, n_numbers).T)
         group, cluster, dim = centers.indices()
         is_slot = dim >= n_numbers
-        keys, places = np.unique(((group << _SLOT_BITS) + dim - n_numbers)[is_slot], return_inverse=True)
+        keys, places = np.unique(((group << SLOT_BITS) + dim - n_numbers)[is_slot], return_inverse=True)
         # Setting a slot turns its term from share² into (1 - share)². The first entry is "no slot",
         # and the last is any slot that no center has.
         self._keys = np.concatenate([[-1], keys, [np.iinfo(np.int64).max]])
@@ -133,14 +153,23 @@ class Distances:
         """An array of shape (clusters, rows)."""
         found = np.searchsorted(self._keys, block.keys)
         changes = self._slot_change.take(np.where(self._keys[found] == block.keys, found, -1), axis=1)
-        distances = self._no_slot_set.take(block.group, axis=1)
-        for places in block.hot:
-            distances += changes.take(places, axis=1)
-        np.maximum(distances, 0, out=distances)
-        for values, coordinates in zip(block.numbers, self._numbers):
-            gaps = values - (coordinates if coordinates.shape[1] == 1 else coordinates.take(block.group, axis=1))
-            distances += np.square(gaps, out=gaps)
-        return distances
+        return squared_distances(block, self._numbers, self._no_slot_set, changes)
+
+
+def squared_distances(block: Block, numbers: np.ndarray, lengths: np.ndarray, changes: np.ndarray) -> np.ndarray:
+    """An array of shape (clusters, rows).
+
+    The centers are given by their ``numbers`` of (dims, clusters, groups), their squared ``lengths`` over the
+    slots of (clusters, groups), and the ``changes`` of (clusters, keys) that setting each of the block's slots makes.
+    """
+    distances = lengths.take(block.group, axis=1)
+    for places in block.hot:
+        distances += changes.take(places, axis=1)
+    np.maximum(distances, 0, out=distances)
+    for values, coordinates in zip(block.numbers, numbers):
+        gaps = values - (coordinates if coordinates.shape[1] == 1 else coordinates.take(block.group, axis=1))
+        distances += np.square(gaps, out=gaps)
+    return distances
 
 
 def nearest_of(distances: np.ndarray) -> np.ndarray:
@@ -172,7 +201,7 @@ class Tally:
         sums = np.bincount((block.hot * np.int64(k) + nearest).ravel(), np.tile(block.weight, len(block.hot)))
         filled = np.flatnonzero(sums)
         filled = filled[block.keys[filled // k] >= 0]
-        group, slot = np.divmod(block.keys[filled // k], 1 << _SLOT_BITS)
+        group, slot = np.divmod(block.keys[filled // k], 1 << SLOT_BITS)
         self._slots.append(((group * k + filled % k) * width + len(block.numbers) + slot, sums[filled]))
         self._n_pending += len(filled)
         if self._n_pending > _PENDING_ENTRIES:

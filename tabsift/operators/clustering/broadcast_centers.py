@@ -108,19 +108,18 @@ class BlockScanner(Scanner):
     def __init__(self, points: Points):
         self._space = points.space
         self._candidates: list[pa.Table] = []
-
-        def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (vectors.pack(vectors.block_of(*batch.columns)) for batch in batches)
-
-        blocks = points.rows.select(GROUP, NUMBERS, HOT, WEIGHT).mapInArrow(pack, vectors.PACKED_SCHEMA)
-        self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        self._blocks = self._cache(points.rows)
 
     def add_candidates(self, candidates: DataFrame) -> None:
         self._candidates.append(candidates.toArrow())
 
     def visit(self, visitor: Visitor, schema: str) -> DataFrame:
         candidates = pa.concat_tables(self._candidates) if self._candidates else None
-        return self._blocks.mapInArrow(lambda batches: visitor(vectors.unpack(batches), candidates), schema)
+
+        def visit_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return visitor((piece for block in vectors.unpack(batches) for piece in block.pieces()), candidates)
+
+        return self._blocks.mapInArrow(visit_pieces, schema)
 
     def steps(self, pairs: Sequence[tuple[BroadcastCenters, BroadcastCenters | None]]) -> list[Step]:
         arrays = [(centers.array, previous and previous.array) for centers, previous in pairs]
@@ -146,6 +145,13 @@ class BlockScanner(Scanner):
     def close(self) -> None:
         self._blocks.unpersist()
 
+    def _cache(self, rows: DataFrame) -> DataFrame:
+        def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (vectors.pack(vectors.block_of(*batch.columns)) for batch in batches)
+
+        blocks = rows.select(GROUP, NUMBERS, HOT, WEIGHT).mapInArrow(pack, vectors.PACKED_SCHEMA)
+        return blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+
     @cached_property
     def _n_tasks(self) -> int:
         return self._blocks.rdd.getNumPartitions()
@@ -155,16 +161,24 @@ def _step(centers: BroadcastCenters, places: np.ndarray, sums: np.ndarray) -> St
     before = centers.array
     totals, width = vectors.Sparse.summed(before.shape, [(places, sums)]), before.shape[2]
     sizes, costs, moved = totals.dense(range(width - vectors.N_TOTALS, width)).transpose(2, 0, 1)
-    is_spread = costs.sum(axis=1) > NEGLIGIBLE_DISTANCE * sizes.sum(axis=1)
-    used, means = np.nonzero(sizes), vectors.means(totals, before)
-    shifts = vectors.Sparse.summed(before.shape, [(means.places, means.values), (before.places, -before.values)])
+    means = vectors.means(totals, before)
+    ways = vectors.Sparse.summed(before.shape, [(means.places, means.values), (before.places, -before.values)])
+    shifts = ways.per_center(ways.values**2)
+    return step_of(centers.spark, BroadcastCenters(centers.spark, means, centers.space), sizes, costs, moved, shifts)
+
+
+def step_of(
+    spark: SparkSession, means: Centers, sizes: np.ndarray, costs: np.ndarray, moved: np.ndarray, shifts: np.ndarray
+) -> Step:
+    """The outcome of a pass, from its figures by group and cluster; ``shifts`` are squared."""
+    used, is_spread = np.nonzero(sizes), costs.sum(axis=1) > NEGLIGIBLE_DISTANCE * sizes.sum(axis=1)
     return Step(
-        means=BroadcastCenters(centers.spark, means, centers.space),
-        clusters=lambda: _table_of(centers.spark, [*used, sizes[used].round(), costs[used]], CLUSTERS_SCHEMA),
+        means=means,
+        clusters=lambda: _table_of(spark, [*used, sizes[used].round(), costs[used]], CLUSTERS_SCHEMA),
         wssse=float(costs.sum()),
-        wssse_at_means=float(costs.sum() - (sizes * shifts.per_center(shifts.values**2)).sum()),
+        wssse_at_means=float(costs.sum() - (sizes * shifts).sum()),
         n_moved=round(moved.sum()),
-        squared_shift=float(shifts.per_center(shifts.values**2).max(initial=0)),
+        squared_shift=float(shifts.max(initial=0)),
         has_vacancy=bool((is_spread & (sizes == 0).any(axis=1)).any()),
     )
 

@@ -10,13 +10,16 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabsift.functions.cells import column
 from tabsift.operators.clustering.broadcast_centers import BlockScanner, BroadcastCenters
 from tabsift.operators.clustering.centers import COORDINATE_BYTES, NEGLIGIBLE_DISTANCE, Centers, Scanner, Step
 from tabsift.operators.clustering.seeding import CANDIDATES_PER_CLUSTER, Start, draw_seeds, fill_vacancies
+from tabsift.operators.clustering.sharded_centers import ShardScanner
 from tabsift.operators.clustering.table_centers import JoinScanner, TableCenters
 from tabsift.operators.points import Points, Space
 from tabsift.session import broadcast_limit
@@ -78,23 +81,28 @@ def fit_together(
     check_settings(min(start.k for start in starts), max_iter, tolerance)
     load, open_scanner = _methods(points.rows, points.space, sum(start.k for start in starts))
     with closing(open_scanner(points)) as scanner:
-        seeds = draw_seeds(scanner, points.space, starts)
-        seeds = checkpoint(seeds) if len(starts) > 1 else seeds
-        fits = [
-            _Fit(load(seeds.where(F.col("start") == place), points.space, start.k), max_iter, repairs_left=2 * start.k)
-            for place, start in enumerate(starts)
-        ]
-        while moving := [fit for fit in fits if not fit.is_done]:
-            _measure(scanner, moving)
-            for fit in moving:
-                if fit.step.has_vacancy and fit.repairs_left:
-                    repaired = fill_vacancies(points.rows, fit.centers, fit.step.clusters())
-                    fit.restart_from(load(repaired, points.space, fit.centers.k))
-                else:
-                    fit.advance(tolerance)
-        # Ties go to the lowest cluster, so centers that change their numbers are measured again.
-        _measure(scanner, [fit for fit in fits if fit.put_in_order()])
-    return [fit.model() for fit in fits]
+        return _fit_models(scanner, load, points, starts, max_iter, tolerance)
+
+
+def fit_and_label(
+    points: Points,
+    keep: Sequence[str],
+    k: int = DEFAULT_K,
+    max_iter: int = DEFAULT_MAX_ITER,
+    seed: int = DEFAULT_SEED,
+    tolerance: float = DEFAULT_TOLERANCE,
+) -> DataFrame:
+    """The ``keep`` columns of ``points``, with each row's ``cluster`` under the model of `fit_kmeans`.
+
+    With very many levels, this spares the shuffles of encoding the rows again and joining them to the centers.
+    """
+    check_settings(k, max_iter, tolerance)
+    load, open_scanner = _methods(points.rows, points.space, k, keep)
+    with closing(open_scanner(points)) as scanner:
+        (model,) = _fit_models(scanner, load, points, [Start(k, seed)], max_iter, tolerance)
+        if isinstance(scanner, ShardScanner):
+            return scanner.label(model.centers)
+    return model.centers.assign(points.rows).select(*map(column, keep), "cluster")
 
 
 def refine_centers(
@@ -158,6 +166,28 @@ class _Fit:
         return KMeansModel(self.centers, self.step, tuple(self.history))
 
 
+def _fit_models(
+    scanner: Scanner, load: _Loader, points: Points, starts: Sequence[Start], max_iter: int, tolerance: float
+) -> list[KMeansModel]:
+    seeds = draw_seeds(scanner, points.space, starts)
+    seeds = checkpoint(seeds) if len(starts) > 1 else seeds
+    fits = [
+        _Fit(load(seeds.where(F.col("start") == place), points.space, start.k), max_iter, repairs_left=2 * start.k)
+        for place, start in enumerate(starts)
+    ]
+    while moving := [fit for fit in fits if not fit.is_done]:
+        _measure(scanner, moving)
+        for fit in moving:
+            if fit.step.has_vacancy and fit.repairs_left:
+                repaired = fill_vacancies(points.rows, fit.centers, fit.step.clusters())
+                fit.restart_from(load(repaired, points.space, fit.centers.k))
+            else:
+                fit.advance(tolerance)
+    # Ties go to the lowest cluster, so centers that change their numbers are measured again.
+    _measure(scanner, [fit for fit in fits if fit.put_in_order()])
+    return [fit.model() for fit in fits]
+
+
 def _measure(scanner: Scanner, fits: Sequence[_Fit]) -> None:
     if fits:
         for fit, step in zip(fits, scanner.steps([(fit.centers, fit.previous) for fit in fits])):
@@ -165,10 +195,14 @@ def _measure(scanner: Scanner, fits: Sequence[_Fit]) -> None:
             fit.history.append((step.wssse, step.n_moved))
 
 
-def _methods(rows: DataFrame, space: Space, n_centers: int) -> tuple[_Loader, Callable[[Points], Scanner]]:
+def _methods(
+    rows: DataFrame, space: Space, n_centers: int, keep: Sequence[str] = ()
+) -> tuple[_Loader, Callable[[Points], Scanner]]:
     """How to hold centers and how to pass over points, by the size of the model and of its candidates."""
     n_candidate_values = space.n_groups * CANDIDATES_PER_CLUSTER * (space.n_numbers + len(space.slot_ranges))
-    n_bytes = n_centers * max(space.n_coordinates, n_candidate_values) * COORDINATE_BYTES
-    if n_bytes <= broadcast_limit(rows.sparkSession):
-        return BroadcastCenters.collect, BlockScanner
-    return TableCenters, JoinScanner
+    limit = broadcast_limit(rows.sparkSession)
+    if n_centers * n_candidate_values * COORDINATE_BYTES > limit:
+        return TableCenters, JoinScanner
+    if n_centers * space.n_coordinates * COORDINATE_BYTES > limit:
+        return TableCenters, partial(ShardScanner, k=n_centers, keep=keep)
+    return BroadcastCenters.collect, BlockScanner

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabsift.functions.cells import cell_columns, column, parse_number, scaled, text_cells, trimmed
-from tabsift.operators.lookup import SizedTable
+from tabsift.functions.arrays import computed_array
+from tabsift.functions.cells import cell_columns, column, parse_number, scaled, trimmed
+from tabsift.operators.lookup import SizedTable, find_hot_keys
 from tabsift.operators.points import GROUP, HOT, NO_SLOT, NUMBERS, WEIGHT, Points, Space
 from tabsift.operators.profiling import CellProfile
 from tabsift.operators.ranking import number_rows
@@ -39,19 +41,25 @@ def encode_per_group(rows: DataFrame, columns: Sequence[str], by: Sequence[str])
 
     # A column's slots start at the same number in all groups. Centers are sparse, so unused ones cost nothing.
     most_slots = dict(layout.groupBy("col_index").agg(F.max("n_slots")).collect())
-    joined, slots, slot_ranges = groups.join_to(rows, by), [], []
+    joined, slots, slot_ranges = rows, [], []
     parts = SizedTable.measure_parts(dictionary, "col_index")
     for place, levels in sorted(parts.items()):
         index, first_slot = f"_level_index_{place}", sum(map(len, slot_ranges))
         own = replace(levels, rows=levels.rows.select(*by, "level", "level_index").toDF(*by, "_level", index))
-        joined = own.join_to(joined.withColumn("_level", trimmed(column(names[place]))), [*by, "_level"], "left")
+        # The level comes first, since a shuffle join sorts fastest by a key that tells most rows apart.
+        level, key = trimmed(column(names[place])), ["_level", *by]
+        # Sampling the joined rows instead would run all earlier joins again.
+        hot_keys = partial(find_hot_keys, rows.withColumn("_level", level), key)
+        joined = own.join_to(joined.withColumn("_level", level), key, "left", hot_keys)
         slots.append(F.coalesce(first_slot + F.col(index), F.lit(NO_SLOT)))
         slot_ranges.append(range(first_slot, first_slot + most_slots[place]))
 
-    encoded = joined.select(
+    # The specs outweigh a row's cells, so they are joined last and pass through none of the shuffles above.
+    numbers = [_scaled_or_zero(column(name).cast("string"), F.col("_specs")[place]) for place, name in enumerate(names)]
+    encoded = groups.join_to(joined, by, hot_keys=partial(find_hot_keys, rows, by)).select(
         *map(column, rows.columns),
         "vector_width",
-        F.zip_with(text_cells(names), "_specs", _scaled_or_zero).alias(NUMBERS),
+        computed_array(numbers).alias(NUMBERS),
         F.array(*slots).cast("array<bigint>").alias(HOT),
         F.lit(1.0).alias(WEIGHT),
         GROUP,

@@ -18,6 +18,7 @@ from tabsift.operators.clustering.kmeans import (
     DEFAULT_TOLERANCE,
     KMeansModel,
     check_settings,
+    fit_and_label,
     fit_kmeans,
 )
 from tabsift.operators.clustering.selection import describe_centers
@@ -94,7 +95,7 @@ def cluster_each_group(
     check_settings(k, max_iter, tolerance)
     require_free_names(rows, ["n_slots", "vector_width", "cluster", "sq_distance"])
     points = encode_per_group(rows.withColumn("_key", column(by)), columns, ["_key"])
-    labelled = fit_kmeans(points, k, max_iter, seed, tolerance).centers.assign(points.rows)
+    labelled = fit_and_label(points, [*rows.columns, "vector_width"], k, max_iter, seed, tolerance)
     return labelled.select(*map(column, rows.columns), F.col("vector_width").alias("n_slots"), "cluster")
 
 
