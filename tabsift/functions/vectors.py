@@ -31,7 +31,9 @@ SLOT_BITS = 32
 
 # Arithmetic on up to this many rows stays within the processor's cache.
 _PIECE_ROWS = 10_000
-_PENDING_ENTRIES = 1 << 20
+
+# Sorting entries takes several times their size, so a tally sorts only about this many at a time.
+_PENDING_ENTRIES = 1 << 16
 
 
 class Block(NamedTuple):
@@ -71,6 +73,15 @@ class Sparse(NamedTuple):
         distinct, inverse = np.unique(places, return_inverse=True)
         return cls(shape, distinct, np.bincount(inverse, values).astype(float))
 
+    def absorb(self, parts: Sequence[tuple[np.ndarray, np.ndarray]]) -> Sparse:
+        """The sum of this array, which is used up but not sorted again, and pairs of places and values."""
+        _, places, values = self.summed(self.shape, parts)
+        found = np.searchsorted(self.places, places)
+        is_new = found == np.searchsorted(self.places, places, "right")
+        self.values[found[~is_new]] += values[~is_new]
+        at, places, values = found[is_new], places[is_new], values[is_new]
+        return Sparse(self.shape, np.insert(self.places, at, places), np.insert(self.values, at, values))
+
     def indices(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each entry's group, cluster and dim."""
         centers, dims = np.divmod(self.places, self.shape[2])
@@ -135,9 +146,14 @@ def slot_lengths(centers: Sparse, n_numbers: int) -> np.ndarray:
 
 
 class Distances:
-    """Squared distances from rows to the centers of their group, at a cost independent of the slots."""
+    """Squared distances from rows to the centers of their group, at a cost independent of the slots.
+
+    Preparing this takes several times the memory of the centers, so tasks are sent a finished one.
+    """
 
     def __init__(self, centers: Sparse, n_numbers: int):
+        self.shape = centers.shape
+        self.n_numbers = n_numbers
         self._numbers = np.ascontiguousarray(centers.dense(range(n_numbers)).T)
         self._no_slot_set = np.ascontiguousarray(slot_lengths(centers, n_numbers).T)
         group, cluster, dim = centers.indices()
@@ -180,13 +196,14 @@ def nearest_of(distances: np.ndarray) -> np.ndarray:
 class Tally:
     """Running sums, sizes and costs of the rows nearest to each center."""
 
-    def __init__(self, centers: Sparse, previous: Sparse | None, n_numbers: int):
-        self._distances = Distances(centers, n_numbers)
-        self._previous = None if previous is None else Distances(previous, n_numbers)
-        self._shape = n_groups, k, width = centers.shape
-        self._dense_dims = np.array([*range(n_numbers), *range(width - N_TOTALS, width)])
+    def __init__(self, distances: Distances, previous: Distances | None):
+        self._distances = distances
+        self._previous = previous
+        self._shape = n_groups, k, width = distances.shape
+        self._dense_dims = np.array([*range(distances.n_numbers), *range(width - N_TOTALS, width)])
         self._dense = np.zeros((len(self._dense_dims), n_groups * k))
-        self._slots: list[tuple[np.ndarray, np.ndarray]] = []
+        self._slots = Sparse.summed(self._shape, [])
+        self._pending: list[tuple[np.ndarray, np.ndarray]] = []
         self._n_pending = 0
 
     def add(self, block: Block) -> None:
@@ -202,16 +219,16 @@ class Tally:
         filled = np.flatnonzero(sums)
         filled = filled[block.keys[filled // k] >= 0]
         group, slot = np.divmod(block.keys[filled // k], 1 << SLOT_BITS)
-        self._slots.append(((group * k + filled % k) * width + len(block.numbers) + slot, sums[filled]))
+        self._pending.append(((group * k + filled % k) * width + len(block.numbers) + slot, sums[filled]))
         self._n_pending += len(filled)
         if self._n_pending > _PENDING_ENTRIES:
-            self._slots, self._n_pending = [Sparse.summed(self._shape, self._slots)[1:]], 0
+            self._slots, self._pending, self._n_pending = self._slots.absorb(self._pending), [], 0
 
     def totals(self) -> Sparse:
-        """Everything counted so far, for the clusters that have rows."""
+        """Everything counted, for the clusters that have rows. This ends the tally."""
         used = np.flatnonzero(self._dense[SIZE])
         places = used * self._shape[2] + self._dense_dims[:, None]
-        return Sparse.summed(self._shape, [*self._slots, (places.ravel(), self._dense[:, used].ravel())])
+        return self._slots.absorb([*self._pending, (places.ravel(), self._dense[:, used].ravel())])
 
 
 def means(totals: Sparse, centers: Sparse) -> Sparse:

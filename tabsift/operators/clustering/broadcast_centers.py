@@ -67,9 +67,10 @@ class BroadcastCenters(Centers):
             measured = with_looked_up_distances(rows.withColumns(self._literals()), self, range(n_categories))
             return measured.select(*map(column, rows.columns), DISTANCES)
 
+        measure = self.distances()
+
         @F.arrow_udf("array<double>")
         def squared_distances(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-            measure = vectors.Distances(array, n_numbers)
             for columns in batches:
                 distances = measure(vectors.block_of(*columns))
                 offsets = np.arange(0, distances.size + 1, len(distances), dtype=np.int32)
@@ -77,6 +78,10 @@ class BroadcastCenters(Centers):
 
         return rows.withColumn(DISTANCES, squared_distances(GROUP, NUMBERS, HOT))
 
+    def distances(self) -> vectors.Distances:
+        """The centers in the form in which tasks measure rows against them."""
+        return vectors.Distances(self.array, self.space.n_numbers)
+
     def in_order(self) -> Centers:
         numbers = self.array.dense(range(self.space.n_numbers)).transpose(2, 0, 1)
         order = np.lexsort([*numbers[::-1], self.array.per_center() == 0])
@@ -122,11 +127,10 @@ class BlockScanner(Scanner):
         return self._blocks.mapInArrow(visit_pieces, schema)
 
     def steps(self, pairs: Sequence[tuple[BroadcastCenters, BroadcastCenters | None]]) -> list[Step]:
-        arrays = [(centers.array, previous and previous.array) for centers, previous in pairs]
-        n_numbers = self._space.n_numbers
+        measures = [(centers.distances(), previous and previous.distances()) for centers, previous in pairs]
 
         def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tallies = [vectors.Tally(centers, previous, n_numbers) for centers, previous in arrays]
+            tallies = [vectors.Tally(distances, previous) for distances, previous in measures]
             for block in vectors.unpack(batches):
                 for each in tallies:
                     each.add(block)

@@ -7,8 +7,8 @@ and does not need the centers to fit into memory.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from contextlib import closing
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -22,7 +22,7 @@ from tabsift.operators.clustering.seeding import CANDIDATES_PER_CLUSTER, Start,
 from tabsift.operators.clustering.sharded_centers import ShardScanner
 from tabsift.operators.clustering.table_centers import JoinScanner, TableCenters
 from tabsift.operators.points import Points, Space
-from tabsift.session import broadcast_limit
+from tabsift.session import broadcast_limit, temporary_defaults
 from tabsift.workspace import checkpoint
 
 # Defaults of the clustering job: number of clusters, iteration limit and random seed.
@@ -33,6 +33,9 @@ DEFAULT_SEED = 42
 # A fit ends once no center would move farther than this, in encoded space.
 DEFAULT_TOLERANCE = 1e-4
 
+# A cached row is a whole block of points, so Spark's limit on the rows in a batch does not keep batches small.
+_PASS_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 _Loader = Callable[[DataFrame, Space, int], Centers]
 
 
@@ -80,7 +83,7 @@ def fit_together(
     """Fit one model per start. The models that are still moving share each pass over the points."""
     check_settings(min(start.k for start in starts), max_iter, tolerance)
     load, open_scanner = _methods(points.rows, points.space, sum(start.k for start in starts))
-    with closing(open_scanner(points)) as scanner:
+    with _scanning(open_scanner, points) as scanner:
         return _fit_models(scanner, load, points, starts, max_iter, tolerance)
 
 
@@ -98,7 +101,7 @@ def fit_and_label(
     """
     check_settings(k, max_iter, tolerance)
     load, open_scanner = _methods(points.rows, points.space, k, keep)
-    with closing(open_scanner(points)) as scanner:
+    with _scanning(open_scanner, points) as scanner:
         (model,) = _fit_models(scanner, load, points, [Start(k, seed)], max_iter, tolerance)
         if isinstance(scanner, ShardScanner):
             return scanner.label(model.centers)
@@ -115,7 +118,7 @@ def refine_centers(
     """
     _, open_scanner = _methods(points.rows, points.space, start.k)
     fit = _Fit(start, max_iter, count_moves=count_moves)
-    with closing(open_scanner(points)) as scanner:
+    with _scanning(open_scanner, points) as scanner:
         while not fit.is_done:
             _measure(scanner, [fit])
             fit.advance(tolerance=0.0)
@@ -166,6 +169,12 @@ class _Fit:
         return KMeansModel(self.centers, self.step, tuple(self.history))
 
 
+@contextmanager
+def _scanning(open_scanner: Callable[[Points], Scanner], points: Points) -> Iterator[Scanner]:
+    with temporary_defaults(points.rows.sparkSession, _PASS_DEFAULTS), closing(open_scanner(points)) as scanner:
+        yield scanner
+
+
 def _fit_models(
     scanner: Scanner, load: _Loader, points: Points, starts: Sequence[Start], max_iter: int, tolerance: float
 ) -> list[KMeansModel]:

@@ -1,5 +1,7 @@
 """K-means and k-modes on small tables with known answers."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.ml.clustering import KMeans
@@ -13,7 +15,7 @@ from tabsift.operators.clustering.prototypes import Prototypes
 from tabsift.operators.clustering.selection import describe_centers
 from tabsift.operators.encoding import encode_table
 from tabsift.operators.group_encoding import encode_per_group
-from tabsift.operators.points import NUMBERS
+from tabsift.operators.points import GROUP, HOT, NUMBERS, WEIGHT, Points, Space
 from tabsift.plans.cluster_job import cluster_each_group, cluster_table
 from tabsift.plans.nodes import merge_node_clusters
 from tabsift.queries.inputs import complete_panels
@@ -80,6 +82,30 @@ def test_one_wide_group_does_not_widen_the_others(spark):
     assert centers.assign(points.rows).select("node", "cluster").distinct().count() == 5 * 501
 
 
+def test_a_task_with_many_rows_and_levels_needs_little_python_memory(spark, monkeypatch):
+    n_rows, n_slots = 1_500_000, 200_000
+    rows = spark.range(0, n_rows, 1, 1).selectExpr(
+        f"0L AS {GROUP}", f"array(rand(1)) AS {NUMBERS}", f"array(id % {n_slots}) AS {HOT}", f"1D AS {WEIGHT}"
+    )
+    map_in_arrow = type(rows).mapInArrow
+
+    def map_within_budget(frame, function, schema):
+        def traced(batches):
+            tracemalloc.start()
+            yield from function(batches)
+            _, peak = tracemalloc.get_traced_memory()
+            tracemalloc.stop()
+            if peak > 32 << 20:
+                raise MemoryError(f"A task took {peak >> 20} MiB")
+
+        return map_in_arrow(frame, traced, schema)
+
+    monkeypatch.setattr(type(rows), "mapInArrow", map_within_budget)
+    model = fit_kmeans(Points(rows, Space(1, (range(n_slots),))), k=2, max_iter=1)
+    assert sum(row.n_rows for row in model.clusters().collect()) == n_rows
+    assert model.centers.array.dense(range(1, n_slots + 1)).sum(axis=2) == pytest.approx(np.ones((1, 2)))
+
+
 def test_fewer_distinct_rows_than_clusters(spark):
     result = cluster_table(local_table(spark, [(0.1, "a"), (0.7, "b"), (0.3, "b")] * 50, "x double, c string"))
     assert rows_of(result.model.clusters().select("cluster", "n_rows")) == [(0, 50), (1, 50), (2, 50)]
