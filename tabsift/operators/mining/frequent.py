itemsets_per_provider: count subsets where a group's baskets meet

Symptom: With thousands of groups, the tasks that list subsets held nearly every subset they listed, which is what spills as the claims grow.
Evidence: On 0.06 GB of claims that stage turned 1.02 million baskets into 7.24 million shuffled rows and held 273 MB in one task, because each provider's baskets were scattered over all tasks.
Fix: With many groups, frequent_itemsets gathers the pruned baskets by group, cuts large groups into slices, adds tasks as the baskets grow, and drops an uncut group's rare subsets before the last shuffle.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1052 -> 703 s, shuffle 4.95 -> 2.06 GB, spill 1.84 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 35 -> 8 s, peak JVM execution memory of a task 889 -> 302 MB; at 6 GB of input CPU 4631 -> 3208 s, shuffle 33.89 -> 14.17 GB, spill 13.28 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 77 -> 15 s, peak JVM execution memory of a task 2315 -> 773 MB; with hot keys, at 1 GB of input CPU 889 -> 688 s, shuffle 4.17 -> 1.80 GB, spill 1.53 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 29 -> 8 s, peak JVM execution memory of a task 856 -> 235 MB.

@@ -1,7 +1,7 @@
 """Exact frequent itemsets of a whole table, or of each of its groups.
 
-Every step is a sum that tasks pre-aggregate, so a hot item, a hot group or a much-repeated row never
-sends its baskets to one task, and no task's memory grows with the table.
+Every step is a sum that tasks pre-aggregate or share in slices, so a hot item, a hot group or a
+much-repeated row never sends its baskets to one task, and no task's memory grows with the table.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from tabsift.operators.lookup import SizedTable
 from tabsift.operators.mining.baskets import SHORT_BASKET, Baskets, small_vocabulary, table_baskets
 from tabsift.operators.mining.levelwise import grow_itemsets
 from tabsift.operators.points import GROUP
+from tabsift.session import shuffle_partitions
 from tabsift.workspace import checkpoint
 
 # The mining job's default share of rows that must hold an itemset.
@@ -27,6 +28,15 @@ DEFAULT_MIN_SUPPORT = 0.05
 # The chance that one itemset's sampled support misses the stated error.
 _MISS_CHANCE = 1e-9
 
+# With up to this many groups, any task has enough baskets of each for their subsets to repeat.
+_FEW_GROUPS = 100
+
+# With more, a task lists the subsets of about this many basket rows at most.
+_ROWS_PER_TASK = 100_000
+
+# A task gets several slices, which evens out the tasks' loads.
+_SLICES_PER_TASK = 4
+
 
 def frequent_itemsets(
     baskets: Baskets,
@@ -46,12 +56,15 @@ def frequent_itemsets(
     totals = counts.where(F.col("item").isNull()).select(*by, F.col("frequency").alias("n_rows"))
     items = counts.where(F.col("item").isNotNull())
     if by:
-        singles, pruned = _prune_groups(baskets, SizedTable.measure(totals).join_to(items, by).where(is_frequent), by)
+        groups = SizedTable.measure(totals)
+        singles, pruned = _prune_groups(baskets, groups.join_to(items, by).where(is_frequent), by)
     else:
         n_rows = F.lit(sum(total.n_rows for total in totals.collect())).cast("bigint")
         singles, pruned = _prune_table(baskets, items.withColumn("n_rows", n_rows).where(is_frequent), n_rows)
 
-    if baskets.is_short:
+    if baskets.is_short and by and groups.n_rows > _FEW_GROUPS:
+        found = _frequent_in_slices(baskets, pruned, by, is_frequent)
+    elif baskets.is_short:
         found = _count_subsets(pruned, by).where(is_frequent)
     else:
         rows = pruned.merged([GROUP]).rows if _mostly_repeat(singles) else pruned.rows
@@ -105,6 +118,23 @@ def _count_subsets(pruned: Baskets, by: Sequence[str]) -> DataFrame:
     return listed.groupBy(*by, "n_rows", "items").agg(F.sum("weight").alias("frequency"))
 
 
+def _frequent_in_slices(baskets: Baskets, pruned: Baskets, by: Sequence[str], is_frequent: Column) -> DataFrame:
+    """The frequent subsets of many groups, each counted where its ``pruned`` baskets are gathered.
+
+    Scattered over all tasks, a group's subsets would hardly repeat within one, and every task would hold
+    nearly all that it lists. A large group is cut into as many slices as its share of ``baskets`` calls for.
+    """
+    n_basket_rows, n_baskets = baskets.rows.agg(F.count("*"), F.sum("weight")).first()
+    n_tasks = max(shuffle_partitions(baskets.rows.sparkSession), math.ceil(n_basket_rows / _ROWS_PER_TASK))
+    n_slices = F.floor(F.col("n_rows") / (n_baskets or 1) * n_tasks * _SLICES_PER_TASK) + 1
+    # A row's partition is the same when a task is retried, and tells identical rows apart.
+    sliced = pruned.rows.withColumn("_slice", F.pmod(F.xxhash64("items", F.spark_partition_id()), n_slices))
+    counted = _count_subsets(replace(pruned, rows=sliced.repartition(n_tasks, *by, "_slice")), [*by, "_slice"])
+    # The counts of an uncut group are complete, so its rare subsets need not travel on.
+    possible = counted.where(is_frequent | (n_slices > 1))
+    return possible.groupBy(*by, "n_rows", "items").agg(F.sum("frequency").alias("frequency")).where(is_frequent)
+
+
 def _prune_table(baskets: Baskets, frequent: DataFrame, n_rows: Column) -> tuple[DataFrame, Baskets]:
     """The frequent items as itemsets, and the baskets cut down to them, all in group 0."""
     group = F.lit(0).cast("bigint").alias(GROUP)

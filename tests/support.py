@@ -2,6 +2,7 @@
 
 import csv
 import threading
+from collections import namedtuple
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -14,6 +15,8 @@ from tabsift.sources.tables import local_table
 
 LINES_SCHEMA = "line_id bigint, dataset_path string, file_name string, line_text string"
 
+Shuffle = namedtuple("Shuffle", "n_rows task_bytes")
+
 _recording = threading.local()
 
 
@@ -57,6 +60,22 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles_of(frame):
+    """Run ``frame`` and list its shuffles, last first: the rows of each, and the bytes that each task gets."""
+
+    def within(node):
+        if node.nodeName() == "ShuffleQueryStage":
+            n_rows = node.shuffle().metrics().apply("shuffleRecordsWritten").value()
+            yield Shuffle(n_rows, list(node.mapStats().get().bytesByPartitionId()))
+        if node.nodeName().endswith("QueryStage"):
+            yield from within(node.plan())
+        for place in range(node.children().size()):
+            yield from within(node.children().apply(place))
+
+    frame.collect()
+    return list(within(frame._jdf.queryExecution().executedPlan().executedPlan()))
+
+
 @contextmanager
 def recorded_plans():
     """A list that receives the plan of everything this thread checkpoints, collects or writes."""

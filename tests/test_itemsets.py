@@ -16,7 +16,7 @@ from tabsift.operators.mining.top_k import top_k_itemsets
 from tabsift.plans.mine_job import mine_table
 from tabsift.sources.tables import local_table
 from tests.brute_force import itemset_counts
-from tests.support import recorded_plans, rows_of
+from tests.support import recorded_plans, rows_of, shuffles_of
 
 
 def random_baskets(seed, n_baskets, n_items, max_length):
@@ -61,6 +61,38 @@ def test_many_groups_are_mined_without_gathering_their_candidates(spark, nothing
     )
 
 
+@pytest.mark.parametrize("min_count", [1, 5])
+def test_many_groups_of_short_baskets_are_mined_apart(spark, either_size, min_count):
+    groups = {node: random_baskets(node, 1 + node % 20, 6, 5) for node in range(150)}
+    groups |= {None: random_baskets(0, 400, 9, 5), -1: [["i1", "i2"]] * 400 + [[]], -2: [[]] * 9}
+    rows = [(node, basket, 2) for node, baskets in groups.items() for basket in baskets]
+    baskets = Baskets(local_table(spark, rows, "node int, items array<string>, weight bigint"), 5)
+    expected = set()
+    for node, own in groups.items():
+        n_rows = 2 * len(own)
+        counts = itemset_counts(2 * own, max(math.ceil(0.05 * n_rows), min_count)) | {(): n_rows}
+        expected |= {(node, items, count, n_rows) for items, count in counts.items()}
+    found = frequent_itemsets(baskets, 0.05, ["node"], min_count, include_empty=True).collect()
+    assert len(found) == len(expected)
+    assert {(node, tuple(items), count, n_rows) for node, items, count, n_rows in found} == expected
+
+
+def test_the_rare_subsets_of_small_groups_are_not_shuffled(spark):
+    rows = [(node, basket, 1) for node in range(200) for basket in random_baskets(node, 20, 8, 5)]
+    baskets = Baskets(local_table(spark, rows, "node int, items array<string>, weight bigint"), 5)
+    found = frequent_itemsets(baskets, by=["node"], min_count=5)
+    assert sum(shuffle.n_rows for shuffle in shuffles_of(found)) <= len(rows) + found.count()
+
+
+def test_tasks_for_many_groups_grow_with_the_baskets_and_share_a_hot_group(spark, monkeypatch):
+    monkeypatch.setattr("tabsift.operators.mining.frequent._ROWS_PER_TASK", 1000)
+    items = "array('a' || id % 7, 'b' || id % 11, 'c' || id % 13) AS items"
+    rows = spark.range(30_000).selectExpr("if(id % 2 = 0, 0, id % 999) AS node", items, "1L AS weight")
+    gathering = shuffles_of(frequent_itemsets(Baskets(rows, 3), by=["node"]))[-1]
+    assert len(gathering.task_bytes) == 30
+    assert max(gathering.task_bytes) < sum(gathering.task_bytes) / 8
+
+
 def test_joined_baskets_shuffle_the_facts_once_and_salted(spark):
     facts = spark.range(3000).selectExpr("if(id % 3 = 0, 0, nullif(id % 50, 7)) AS member", "id % 2 AS kind")
     members = spark.range(50).selectExpr("nullif(id, 7) AS member", "'all' AS plan")
