stream_pattern_support: shuffle watched items as small numbers

Symptom: The pattern watch shuffled almost twice as many bytes as it read.
Evidence: On 0.06 GB of claims, 69 MB went to deduplication as five text cells a claim, watched or not, and another 39 MB to the daily merge as arrays of item texts.
Fix: Each record is cut down to its watched items before deduplication, and records and patterns both name an item by its place in the watched vocabulary; lists of over 10,000 distinct items keep the old path, so that dictionary stays bounded.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 775 -> 674 s, shuffle 1.20 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2613 -> 2206 s, shuffle 5.63 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.00 GB, longest task 17 -> 26 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 735 -> 675 s, shuffle 1.20 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
+from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,6 +46,17 @@ class Baskets:
             return self
         return replace(self, rows=self.rows.withColumn("items", F.filter("items", lambda item: item.isin(*vocabulary))))
 
+    def numbered(self, vocabulary: Sequence[str]) -> Baskets:
+        """Like `only`, but an item becomes its place in the sorted `small_vocabulary`. This needs ``max_items``."""
+        labels = sorted(set(vocabulary))
+        # The indexer would read broken UTF-8 as U+FFFD. It gives nulls and unknown items the place after the last.
+        texts = {f"_item_{place}": F.try_validate_utf8(F.get("items", place)) for place in range(self.max_items)}
+        numbers = [f"{name}_number" for name in texts]
+        indexer = StringIndexerModel.from_arrays_of_labels([labels] * len(texts), list(texts), numbers, "keep")
+        known = F.array_remove(F.array(*numbers), float(len(labels))).cast("array<smallint>")
+        rows = indexer.transform(self.rows.withColumns(texts)).withColumn("items", known)
+        return replace(self, rows=rows.drop(*texts, *numbers))
+
     def merged(self, keep: Sequence[str] = ()) -> Baskets:
         """One row for all baskets that are equal in their items and the ``keep`` columns."""
         return replace(self, rows=self.rows.groupBy(*keep, "items").agg(F.sum("weight").alias("weight")))

@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabsift.functions.arrays import constant
 from tabsift.functions.items import as_itemset, subsets
 from tabsift.operators.lookup import SizedTable
 from tabsift.operators.mining.baskets import Baskets, small_vocabulary
@@ -28,6 +29,12 @@ class ItemsetList:
         """The items that occur in the list, or None if there are too many."""
         return small_vocabulary(self.table.rows.select(F.explode("wanted")).distinct())
 
+    def numbered(self) -> ItemsetList:
+        """The same list for baskets that are `Baskets.numbered` by its `vocabulary`."""
+        labels = constant(sorted(set(self.vocabulary)), "array<string>")
+        numbers = F.transform("wanted", lambda item: F.array_position(labels, item) - 1)
+        return ItemsetList(self.table.rows.withColumn("wanted", numbers.cast("array<smallint>")))
+
     def matches(self, baskets: Baskets) -> DataFrame:
         """One row per basket row and list row that it holds, with the columns of both.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tabsift.functions.cells import column, month_of
 from tabsift.operators.lookup import SizedTable
-from tabsift.operators.mining.baskets import Baskets, row_baskets
+from tabsift.operators.mining.baskets import Baskets, item_baskets, row_baskets
 from tabsift.operators.mining.containment import ItemsetList
 from tabsift.operators.mining.frequent import DEFAULT_MIN_SUPPORT, frequent_itemsets
 from tabsift.operators.ranking import greatest_per_key
@@ -28,14 +28,19 @@ class Records:
     time_column: str
     item_columns: Sequence[str]
 
-    def first_deliveries(self, stream: DataFrame, period: Column) -> DataFrame:
-        """Each dated record once, with its ``period`` and its item columns."""
+    def first_deliveries(
+        self, stream: DataFrame, period: Column, shorten: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """Each dated record once, with its ``period`` and its item columns, or what ``shorten`` makes of those.
+
+        Every record is shuffled to the task that remembers its id, so it pays to shorten it first.
+        """
         dated = stream.dropna(subset=self.time_column)
         rows = dated.select(self.id_column, period.alias("period"), *map(column, self.item_columns))
-        return first_deliveries(rows, [self.id_column])
+        return first_deliveries(shorten(rows) if shorten else rows, [self.id_column])
 
-    def baskets(self, batch: DataFrame) -> Baskets:
-        return row_baskets(batch, self.item_columns, ["period"])
+    def baskets(self, rows: DataFrame, keep: Sequence[str] = ()) -> Baskets:
+        return row_baskets(rows, self.item_columns, [*keep, "period"])
 
 
 class MonthlyItemsets(BatchwiseJob):
@@ -91,7 +96,10 @@ class DailyPatternSupport(BatchwiseJob):
         self._min_support = min_support
         # A pattern without id and items matches every record, and so counts each day's total.
         everything = local_table(self._spark, [(None, [])], "pattern_id bigint, wanted array<string>")
-        self._patterns = ItemsetList(patterns.select("pattern_id", "wanted").union(everything))
+        listed = ItemsetList(patterns.select("pattern_id", "wanted").union(everything))
+        # Unless the watched items are too many to number, a record is shuffled with nothing but their numbers.
+        self._vocabulary = listed.vocabulary
+        self._patterns = listed.numbered() if self._vocabulary else listed
         self._counts = MergedTable(
             self._spark,
             f"{folder}/counts",
@@ -112,8 +120,16 @@ class DailyPatternSupport(BatchwiseJob):
         )
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
-        return self._records.first_deliveries(stream, F.to_date(self._records.time_column))
+        shorten = self._watched_items if self._vocabulary else None
+        return self._records.first_deliveries(stream, F.to_date(self._records.time_column), shorten)
+
+    def _watched_items(self, rows: DataFrame) -> DataFrame:
+        return self._records.baskets(rows, [self._records.id_column]).numbered(self._vocabulary).rows.drop("weight")
 
     def _store(self, batch: DataFrame, version: int) -> None:
-        counted = self._patterns.frequencies(self._records.baskets(batch), ["period"])
+        if self._vocabulary:
+            baskets = item_baskets(batch, F.col("items"), ["period"], len(self._records.item_columns))
+        else:
+            baskets = self._records.baskets(batch)
+        counted = self._patterns.frequencies(baskets, ["period"])
         self._counts.upsert(counted.drop("wanted"), version)

@@ -1,5 +1,6 @@
 """Streaming jobs give the same tables however rows are batched, and survive a stop at any point."""
 
+import re
 from datetime import date
 from pathlib import Path
 
@@ -11,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from tabsift.queries.inputs import MEMBER_CELLS, UPDATE_ORDER_SCHEMA, delivered_lines, members_and_personas
 from tabsift.queries.streams import CLAIM_RECORDS
-from tabsift.sources.tables import read_table, stream_table
+from tabsift.sources.tables import local_table, read_table, stream_table
 from tabsift.streaming.clusters import CurrentClusters, MonthlyKMeans
 from tabsift.streaming.ingest import CsvIngest
 from tabsift.streaming.itemsets import DailyPatternSupport, MonthlyItemsets, Records
@@ -27,6 +28,9 @@ SOURCES = {
     "pattern support": "claims",
 }
 
+MAY, JUNE = date(2025, 5, 1), date(2025, 6, 1)
+AWKWARD_RECORDS = Records("id", "day", ["weight", "c"])
+
 
 @pytest.fixture(scope="module")
 def new_job(spark, data_dirs):
@@ -51,6 +55,32 @@ def deliver(folder, table):
     pq.write_table(table, feed / f"{len(list(feed.iterdir()))}.parquet")
 
 
+def awkward_records():
+    """Two days of records, with a copy, an undated one, blank cells and made-up broken UTF-8."""
+    rows = [
+        (1, MAY, b" x ", 70),
+        (1, MAY, b" x ", 70),
+        (2, MAY, b"x", None),
+        (3, MAY, b"X", 70),
+        (4, MAY, b"\t", None),
+        (None, MAY, None, 70),
+        (5, None, b"x", 70),
+        (6, JUNE, b"\xff", None),
+        (7, JUNE, "\ufffd".encode(), None),
+        (8, JUNE, b"x\x1f70", None),
+    ]
+    ids, days, cells, weights = map(list, zip(*rows))
+    return pa.table({"id": ids, "day": days, "c": pa.array(cells).view(pa.string()), "weight": weights})
+
+
+def shuffled_columns(job, folder):
+    """Run ``job`` over the table ``feed`` and name the columns that it sends to the state of seen ids."""
+    query = job.start(stream_table(job._spark, str(folder), "feed"))
+    query.awaitTermination()
+    (columns,) = re.findall(r"MapInArrow drop_copies\((.*?)\)", query._jsq.explainInternal(False))
+    return re.findall(r"(\w+)#", columns)
+
+
 def forget_commit(folder, batch):
     """Leave the job as a stop would that came after the batch was stored but before Spark recorded that."""
     for path in (folder / "progress" / "commits").glob(f"*{batch}*"):
@@ -108,3 +138,28 @@ def test_itemsets_that_fall_below_the_threshold_are_removed_also_after_a_crash(s
         run(Crashing)
     assert run(MonthlyItemsets) == [("2025-06", ["c_x"], 1, 1)]
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_watched_records_are_shuffled_without_their_cells(spark, tmp_path):
+    deliver(tmp_path, awkward_records())
+    watched = local_table(spark, [(1, ["weight_70", "c_x"])], "pattern_id bigint, wanted array<string>")
+    job = DailyPatternSupport(watched, str(tmp_path / "job"), AWKWARD_RECORDS)
+    assert shuffled_columns(job, tmp_path) == ["id", "period", "items"]
+    prepared = job._prepare(read_table(spark, str(tmp_path), "feed")).where("id < 5")
+    assert rows_of(prepared.select("id", "items")) == [(1, [0, 1]), (2, [0]), (3, [1]), (4, [])]
+
+
+@pytest.mark.parametrize("max_vocabulary", [100, 2], ids=["numbered", "too many to number"])
+def test_awkward_patterns_are_counted_in_awkward_records(spark, tmp_path, monkeypatch, max_vocabulary):
+    monkeypatch.setattr("tabsift.operators.mining.baskets.MAX_VOCABULARY", max_vocabulary)
+    deliver(tmp_path, awkward_records())
+    wanted = [None, ["c_x"], ["weight_70", None, "c_x", "weight_70"], ["c_\ufffd"], ["c_x", "other"], [""]]
+    watched = local_table(spark, enumerate(wanted), "pattern_id bigint, wanted array<string>")
+    job = DailyPatternSupport(watched, str(tmp_path / "job"), AWKWARD_RECORDS, min_support=0.4)
+    assert rows_of(job.catch_up(stream_table(spark, str(tmp_path), "feed"))) == [
+        (0, MAY, 5, 5, True),
+        (0, JUNE, 3, 3, True),
+        (1, MAY, 2, 5, True),
+        (2, MAY, 1, 5, False),
+        (3, JUNE, 1, 3, False),
+    ]
