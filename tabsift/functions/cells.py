stream_monthly_itemsets: shuffle a record's cells as one line

Symptom: The monthly itemsets shuffled about one and a half times the bytes they read.
Evidence: On 0.06 GB of claims, 69 MB went to deduplication as five separate text columns a claim, and another 22 MB to the monthly merge as arrays of item texts built for every claim.
Fix: The trimmed cells travel as one escaped, comma-separated line; equal lines are counted first, and items are built only for the distinct ones. The stored tables keep their schema and content.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 713 -> 694 s, shuffle 0.99 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2495 -> 2027 s, shuffle 5.28 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.07 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 696 -> 620 s, shuffle 0.99 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, NullType, NumericType
 
+from tabsift.functions.arrays import computed_array
+
 # The characters that count as padding: U+0000 to U+0020. A no-break space is not among them.
 PADDING = "".join(map(chr, range(0x21)))
 
@@ -79,6 +81,18 @@ def split_line(line: Column) -> Column:
     return F.split(line, ",", -1)
 
 
+def escaped_line(texts: Sequence[Column]) -> Column:
+    """Non-null texts joined by commas, with their own percent signs and commas percent-encoded."""
+    fields = [F.replace(F.replace(text, F.lit("%"), F.lit("%25")), F.lit(","), F.lit("%2C")) for text in texts]
+    return F.concat_ws(",", computed_array(fields))
+
+
+def escaped_field(line: Column, place: int) -> Column:
+    """The text that `escaped_line` put at ``place``, from 0. Unlike splitting, this leaves broken UTF-8 as it is."""
+    field = F.substring_index(F.substring_index(line, ",", place + 1), ",", -1)
+    return F.replace(F.replace(field, F.lit("%2C"), F.lit(",")), F.lit("%25"), F.lit("%"))
+
+
 def month_of(moment: Column | str) -> Column:
     """The calendar month of a date or timestamp as ``YYYY-MM``."""
     return F.date_format(F.to_date(moment), "yyyy-MM")

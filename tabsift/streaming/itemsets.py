@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabsift.functions.cells import column, month_of
+from tabsift.functions.cells import cell_columns, column, escaped_field, escaped_line, month_of, trimmed
 from tabsift.operators.lookup import SizedTable
 from tabsift.operators.mining.baskets import Baskets, item_baskets, row_baskets
 from tabsift.operators.mining.containment import ItemsetList
@@ -42,6 +42,18 @@ class Records:
     def baskets(self, rows: DataFrame, keep: Sequence[str] = ()) -> Baskets:
         return row_baskets(rows, self.item_columns, [*keep, "period"])
 
+    def as_lines(self, rows: DataFrame) -> DataFrame:
+        """The records with their trimmed item columns as one ``_line``, which is much smaller to shuffle."""
+        line = escaped_line([trimmed(column(name)) for name in cell_columns(rows, self.item_columns)])
+        return rows.select(self.id_column, "period", line.alias("_line"))
+
+    def line_baskets(self, lines: DataFrame) -> Baskets:
+        """The `baskets` of records given `as_lines`. Equal lines are counted first, and so split only once."""
+        counted = lines.groupBy("period", "_line").agg(F.count("*").alias("_count"))
+        cells = [escaped_field(F.col("_line"), place).alias(name) for place, name in enumerate(self.item_columns)]
+        baskets = self.baskets(counted.select("period", "_count", *cells), ["_count"])
+        return replace(baskets, rows=baskets.rows.select("period", "items", F.col("_count").alias("weight")))
+
 
 class MonthlyItemsets(BatchwiseJob):
     """Keeps every month's frequent itemsets exact.
@@ -73,10 +85,10 @@ class MonthlyItemsets(BatchwiseJob):
         return current.select(F.col("period").alias("month"), "items", "frequency", "n_rows")
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
-        return self._records.first_deliveries(stream, month_of(self._records.time_column))
+        return self._records.first_deliveries(stream, month_of(self._records.time_column), self._records.as_lines)
 
     def _store(self, batch: DataFrame, version: int) -> None:
-        arrived = checkpoint(self._records.baskets(batch).merged(["period"]).rows)
+        arrived = checkpoint(self._records.line_baskets(batch).merged(["period"]).rows)
         self._baskets.upsert(arrived, version)
         is_touched = F.col("period").isin([row.period for row in arrived.select("period").distinct().collect()])
         baskets = Baskets(self._baskets.read(version).where(is_touched), len(self._records.item_columns))

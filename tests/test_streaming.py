@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -163,3 +164,38 @@ def test_awkward_patterns_are_counted_in_awkward_records(spark, tmp_path, monkey
         (2, MAY, 1, 5, False),
         (3, JUNE, 1, 3, False),
     ]
+
+
+def test_monthly_records_are_shuffled_as_one_line(spark, tmp_path):
+    deliver(tmp_path, awkward_records())
+    job = MonthlyItemsets(spark, str(tmp_path / "job"), AWKWARD_RECORDS)
+    assert shuffled_columns(job, tmp_path) == ["id", "period", "_line"]
+
+
+@pytest.mark.parametrize("columns", [["a"], ["a", "a_b", "c"]])
+def test_lines_give_the_same_baskets_as_their_cells(spark, columns):
+    cells = [None, "", " ", ",", "b_x", " x,\ny ", "x", "%", "%2C", "%252C", "\u00a0"]
+    rows = local_table(
+        spark,
+        [(number, "2025-05", *row) for number, row in enumerate(product(cells, repeat=3))],
+        "id int, period string, a string, a_b string, c string",
+    )
+    records = Records("id", "day", columns)
+    from_lines = records.line_baskets(records.as_lines(rows))
+    assert rows_of(from_lines.merged(["period"]).rows) == rows_of(records.baskets(rows).merged(["period"]).rows)
+
+
+def test_awkward_records_keep_their_items_in_monthly_itemsets(spark, tmp_path):
+    deliver(tmp_path, awkward_records())
+    job = MonthlyItemsets(spark, str(tmp_path / "job"), AWKWARD_RECORDS)
+    found = job.catch_up(stream_table(spark, str(tmp_path), "feed"))
+    assert rows_of(found.withColumn("items", found["items"].cast("array<binary>"))) == [
+        ("2025-05", [b"c_X"], 1, 5),
+        ("2025-05", [b"c_X", b"weight_70"], 1, 5),
+        ("2025-05", [b"c_x"], 2, 5),
+        ("2025-05", [b"c_x", b"weight_70"], 1, 5),
+        ("2025-05", [b"weight_70"], 3, 5),
+        ("2025-06", [b"c_x\x1f70"], 1, 3),
+        ("2025-06", ["c_\ufffd".encode()], 1, 3),
+        ("2025-06", [b"c_\xff"], 1, 3),
+    ]
