itemsets_per_provider: merge equal baskets after gathering them

Symptom: With many groups, baskets were shuffled twice before their subsets were counted: once to merge equal ones and once to gather them by group.
Evidence: Merging had its own exchange with the session's fixed partition count, so its number of tasks did not grow with the baskets.
Fix: Gather the pruned baskets into slices first and merge equal ones there; identical baskets of a large group are spread by their input partition.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1052 -> 703 s, shuffle 4.95 -> 2.06 GB, spill 1.84 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 35 -> 8 s, peak JVM execution memory of a task 889 -> 302 MB; at 6 GB of input CPU 4631 -> 3208 s, shuffle 33.89 -> 14.17 GB, spill 13.28 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 77 -> 15 s, peak JVM execution memory of a task 2315 -> 773 MB; with hot keys, at 1 GB of input CPU 889 -> 688 s, shuffle 4.17 -> 1.80 GB, spill 1.53 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 29 -> 8 s, peak JVM execution memory of a task 856 -> 235 MB.

@@ -63,11 +63,10 @@ def frequent_itemsets(
         singles, pruned = _prune_table(baskets, items.withColumn("n_rows", n_rows).where(is_frequent), n_rows)
 
     if baskets.is_short:
-        distinct = pruned.merged([*by, "n_rows"]).rows
         if by and groups.n_rows > _FEW_GROUPS:
-            found = _frequent_in_slices(baskets, distinct, by, is_frequent)
+            found = _frequent_in_slices(baskets, pruned, by, is_frequent)
         else:
-            found = _count_subsets(distinct, by).where(is_frequent)
+            found = _count_subsets(pruned.merged([*by, "n_rows"]).rows, by).where(is_frequent)
     else:
         rows = pruned.merged([GROUP]).rows if _mostly_repeat(singles) else pruned.rows
         found = grow_itemsets(rows, singles, lambda level: level.where(is_frequent))
@@ -119,8 +118,8 @@ def _count_subsets(distinct: DataFrame, by: Sequence[str]) -> DataFrame:
     return listed.groupBy(*by, "n_rows", "items").agg(F.sum("weight").alias("frequency"))
 
 
-def _frequent_in_slices(baskets: Baskets, distinct: DataFrame, by: Sequence[str], is_frequent: Column) -> DataFrame:
-    """The frequent subsets of many groups, each counted where its ``distinct`` baskets are gathered.
+def _frequent_in_slices(baskets: Baskets, pruned: Baskets, by: Sequence[str], is_frequent: Column) -> DataFrame:
+    """The frequent subsets of many groups, each counted where its ``pruned`` baskets are gathered.
 
     Scattered over all tasks, a group's subsets would hardly repeat within one, and every task would hold
     nearly all that it lists. A large group is cut into as many slices as its share of ``baskets`` calls for.
@@ -128,8 +127,10 @@ def _frequent_in_slices(baskets: Baskets, distinct: DataFrame, by: Sequence[str]
     n_basket_rows, n_baskets = baskets.rows.agg(F.count("*"), F.sum("weight")).first()
     n_tasks = max(shuffle_partitions(baskets.rows.sparkSession), math.ceil(n_basket_rows / _ROWS_PER_TASK))
     n_slices = F.floor(F.col("n_rows") / (n_baskets or 1) * n_tasks * _SLICES_PER_TASK) + 1
-    sliced = distinct.withColumn("_slice", F.pmod(F.xxhash64("items"), n_slices))
-    counted = _count_subsets(sliced.repartition(n_tasks, *by, "_slice"), [*by, "_slice"])
+    # A row's partition is the same when a task is retried, and tells identical rows apart.
+    sliced = pruned.rows.withColumn("_slice", F.pmod(F.xxhash64("items", F.spark_partition_id()), n_slices))
+    gathered = replace(pruned, rows=sliced.repartition(n_tasks, *by, "_slice"))
+    counted = _count_subsets(gathered.merged([*by, "_slice", "n_rows"]).rows, [*by, "_slice"])
     # The counts of an uncut group are complete, so its rare subsets need not travel on.
     possible = counted.where(is_frequent | (n_slices > 1))
     return possible.groupBy(*by, "n_rows", "items").agg(F.sum("frequency").alias("frequency")).where(is_frequent)
